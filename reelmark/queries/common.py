@@ -1,0 +1,120 @@
+"""Inputs that many queries start from, and the same inputs as SQL table expressions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmark.operators import rankings
+from reelmark.operators.cleaning import clean
+from reelmark.sources.csv_files import CsvLayout
+from reelmark.sources.scratch import materialize, new_folder
+from reelmark.sources.tables import RawTables
+from reelmark.sources.year_table import YearTable
+
+
+def stored_ratings(tables: RawTables) -> DataFrame:
+    """The clean ratings, written once for a query that scans them several times."""
+    return materialize(clean(tables.ratings), "clean-ratings")
+
+
+def new_silver(spark: SparkSession) -> YearTable:
+    """A place for a silver table."""
+    return YearTable(spark, new_folder(spark, "silver"))
+
+
+def stored_silver(tables: RawTables) -> YearTable:
+    """The clean ratings, stored by year."""
+    silver = new_silver(tables.spark)
+    silver.overwrite(clean(tables.ratings))
+    return silver
+
+
+def clean_totals(raw: DataFrame) -> DataFrame:
+    """The count and sum of each movie's clean ratings."""
+    return rankings.movie_totals(clean(raw))
+
+
+def titled_means(raw: DataFrame, movies: DataFrame) -> DataFrame:
+    """The catalog rows of the movies that have enough clean votes, with their rounded means."""
+    return rankings.with_genres(rankings.trusted_means(clean_totals(raw)), movies)
+
+
+def restored_csv(lines: DataFrame, layout: CsvLayout) -> str:
+    """A new folder that holds an archived lines table as CSV files."""
+    folder = new_folder(lines.sparkSession, f"{layout.kind}-csv")
+    layout.restore(lines, folder)
+    return folder
+
+
+COMPLETE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"
+VALID = f"{COMPLETE} AND rating BETWEEN 0.5 AND 5"
+RATING_DATE = "DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)"
+ARRIVAL_DATE = "DATE '1970-01-01' + CAST(floor(epoch(arrived_at) / 86400) AS INTEGER)"
+ROUNDED_MEAN = "floor((200 * sum(rating) + count(*)) / (2 * count(*))) / 100"
+BEST_FIRST = "avg_rating DESC, n_votes DESC, movie_id"
+WITH_FEED = "(FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM rating_feed)"
+
+MOVIE_GENRES = """(
+    SELECT DISTINCT movie_id, genre
+    FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+    WHERE genre <> '(no genres listed)')"""
+
+
+def cleaned(source: str) -> str:
+    """SQL for the clean rows of ``source``."""
+    return f"""(
+    SELECT user_id, movie_id, rating, ts, {RATING_DATE} AS rating_date,
+           CAST(year({RATING_DATE}) AS INTEGER) AS rating_year
+    FROM (SELECT * FROM {source} WHERE {COMPLETE}
+          QUALIFY row_number() OVER (
+              PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1)
+    WHERE rating BETWEEN 0.5 AND 5)"""
+
+
+def titled(source: str, catalog: str = "movies") -> str:
+    """SQL for `titled_means`."""
+    return f"""(
+    SELECT movie_id, title, genres, avg_rating, n_votes
+    FROM (SELECT movie_id, {ROUNDED_MEAN} AS avg_rating, count(*) AS n_votes
+          FROM {cleaned(source)} GROUP BY movie_id HAVING count(*) >= 50)
+    JOIN {catalog} USING (movie_id))"""
+
+
+def genre_chart(source: str, catalog: str = "movies", once: bool = False) -> str:
+    """SQL for the three best movies of each genre."""
+    pieces = "string_split(genres, '|')"
+    return f"""(
+    SELECT genre,
+           CAST(row_number() OVER (PARTITION BY genre ORDER BY {BEST_FIRST}, title NULLS FIRST)
+                AS INTEGER) AS genre_rank,
+           movie_id, title, avg_rating, n_votes
+    FROM (SELECT *, unnest({f"list_distinct({pieces})" if once else pieces}) AS genre
+          FROM {titled(source, catalog)})
+    WHERE genre <> '(no genres listed)'
+    QUALIFY genre_rank <= 3)"""
+
+
+def whole_number(text: str) -> str:
+    """SQL for a CSV field as a 64-bit integer."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END"
+
+
+def decimal_number(text: str) -> str:
+    """SQL for a CSV field as a double."""
+    pattern = r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN) *"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
+
+
+CLEAN = cleaned("ratings")
+
+IS_RECORD = "line_no <> 1 AND trim(raw_line, ' ') <> ''"
+CSV_FIELDS = """[
+    nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+    FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
+
+CSV_RATINGS = f"""(
+    SELECT {whole_number("f[1]")} AS user_id, {whole_number("f[2]")} AS movie_id,
+           {decimal_number("f[3]")} AS rating, {whole_number("f[4]")} AS ts
+    FROM (SELECT {CSV_FIELDS} AS f FROM rating_lines WHERE {IS_RECORD}))"""
+
+CSV_MOVIES = f"""(
+    SELECT {whole_number("f[1]")} AS movie_id, f[2] AS title, f[3] AS genres
+    FROM (SELECT {CSV_FIELDS} AS f FROM movie_lines WHERE {IS_RECORD}))"""
