@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 GENRE_SEPARATOR = r"\|"
 NO_GENRES = "(no genres listed)"
 
-# Four digits in round brackets at the very end of a title, trailing spaces aside.
+# Four digits in parentheses at the very end of a title, trailing spaces aside.
 RELEASE_YEAR = r"\(([0-9]{4})\) *\z"
 
 

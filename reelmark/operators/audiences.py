@@ -1,0 +1,116 @@
+"""All pairs of movies whose audiences overlap strongly, found exactly with a prefix filter.
+
+Such a pair shares at least the required part of either audience. It therefore still meets after
+each movie has put a smaller part into reserve, its most active raters (Chaudhuri, Ganti and
+Kaushik, 2006). Reserves are never paired up, only probed for the pairs that can still qualify.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmark.operators.co_rating import history_lengths, link_by_user
+from reelmark.operators.joins import lookup_join
+from reelmark.rules import DEFAULT_RULES, Rules
+from reelmark.sources.schemas import PAIR
+from reelmark.sources.scratch import materialize
+
+MIN_OVERLAP = Fraction(3, 10)
+
+# The part of the required overlap that may go into reserve. The rest has to show up among the
+# other raters, which rules out nearly all pairs that meet by chance.
+RESERVE_SHARE = Fraction(2, 3)
+
+# Users are graded by activity on a logarithmic scale with this many levels per doubling.
+LEVELS_PER_DOUBLING = 8
+
+CANDIDATE = ["movie_id", "other_id"]
+
+
+def shared_audiences(
+    ratings: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The pairs of movies with enough votes whose Jaccard ``overlap`` reaches ``min_overlap``."""
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
+    members = _with_reserves(_graded_audiences(ratings, rules), min_overlap * RESERVE_SHARE)
+    in_reserve = F.col("level") > F.col("top_level")
+    candidates = _candidates(members.where(~in_reserve).drop("level"), min_overlap)
+
+    reserves = members.where(in_reserve).select(PAIR)
+    probes = lookup_join(reserves, candidates.select(CANDIDATE), "movie_id")
+    others = members.select("user_id", F.col("movie_id").alias("other_id"))
+    found = probes.join(others, ["user_id", "other_id"], "semi").groupBy(CANDIDATE).count()
+
+    n_shared = F.col("n_met") + F.coalesce("count", F.lit(0))
+    n_either = F.col("sizes") - n_shared
+    return (
+        candidates.join(found, CANDIDATE, "left")
+        .where(_reaches(n_shared, n_either, min_overlap))
+        .select(
+            F.least(*CANDIDATE).alias("movie_a"),
+            F.greatest(*CANDIDATE).alias("movie_b"),
+            n_shared.alias("n_shared"),
+            (n_shared / n_either).alias("overlap"),
+        )
+    )
+
+
+def _graded_audiences(ratings: DataFrame, rules: Rules) -> DataFrame:
+    """Who rated which movie with enough votes, with its ``size`` and their activity ``level``."""
+    sizes = ratings.groupBy("movie_id").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= rules.min_votes), "audience-sizes")
+    audiences = materialize(lookup_join(ratings.select(PAIR), sizes, "movie_id"), "audiences")
+    linking = lookup_join(audiences, history_lengths(audiences), "user_id")
+    level = F.floor(F.log2("n_movies") * LEVELS_PER_DOUBLING)
+    return materialize(linking.withColumn("level", level), "graded-audiences")
+
+
+def _with_reserves(graded: DataFrame, share: Fraction) -> DataFrame:
+    """Add the ``top_level`` that each movie keeps and its ``reserve``, the raters above that.
+
+    Cutting between levels takes a small histogram per movie instead of a sort of its audience.
+    """
+    from_top = F.sum("count").over(Window.partitionBy("movie_id").orderBy(F.desc("level")))
+    cuts = (
+        graded.groupBy("movie_id", "size", "level")
+        .count()
+        .withColumn("from_top", from_top)
+        .where(_reaches(F.col("from_top"), F.col("size"), share))
+        .groupBy("movie_id")
+        .agg(
+            F.max("level").alias("top_level"),
+            F.min(F.col("from_top") - F.col("count")).alias("reserve"),
+        )
+    )
+    return materialize(lookup_join(graded, materialize(cuts, "cuts"), "movie_id"), "members")
+
+
+def _candidates(prefixes: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """The pairs that would qualify if the whole reserve of ``movie_id`` were shared.
+
+    ``movie_id`` is the movie with the lower top level. Up to that level all shared raters have
+    met and are counted in ``n_met``; any others must be in its reserve.
+    """
+    a_is_lower = F.col("a.top_level") <= F.col("b.top_level")
+    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+    higher = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
+    at_best = F.col("n_met") + F.col("reserve")
+    candidates = (
+        link_by_user(prefixes)
+        .where(_reaches(F.least("a.size", "b.size"), F.greatest("a.size", "b.size"), min_overlap))
+        .groupBy(lower["movie_id"].alias("movie_id"), higher["movie_id"].alias("other_id"))
+        .agg(
+            F.count("*").alias("n_met"),
+            F.max(lower["reserve"]).alias("reserve"),
+            F.max(F.col("a.size") + F.col("b.size")).alias("sizes"),
+        )
+        .where(_reaches(at_best, F.col("sizes") - at_best, min_overlap))
+    )
+    return materialize(candidates, "candidate-pairs")
+
+
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether ``part / whole`` is at least ``share``, decided in whole numbers."""
+    return part * share.denominator >= whole * share.numerator

@@ -11,6 +11,7 @@ from reelmark.functions.dates import utc_date
 from reelmark.functions.votes import in_range, is_complete, vote
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import count_up, scan_in_order
+from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
 from reelmark.sources.scratch import materialize
@@ -126,8 +127,14 @@ def new_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
     ``old_rating`` and ``old_ts`` describe the displaced row and are null for a new pair. A row
     that is already stored does not beat itself, so a repeated batch yields nothing.
     """
-    incoming = materialize(latest_per_pair(drop_incomplete(batch)), "incoming")
-    rivals = stored.join(incoming.select(PAIR), PAIR, "semi")
+    incoming = latest_per_pair(drop_incomplete(batch))
+    if stored.isEmpty():
+        nothing = F.lit(None)
+        return incoming.withColumns(
+            {"old_rating": nothing.cast("double"), "old_ts": nothing.cast("long")}
+        )
+    incoming = materialize(incoming, "incoming")
+    rivals = rows_with_keys(stored, incoming.select(PAIR))
     incumbents = rivals.groupBy(PAIR).agg(F.max(vote()).alias("old"))
     return (
         incoming.join(incumbents, PAIR, "left")

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def assign_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give distinct ``nodes``, a single column, their component's ``group_id`` and ``group_size``."""
+    """Give a column of distinct ``nodes`` their component's ``group_id`` and ``group_size``."""
     (key,) = nodes.columns
     roots = connected_components(links).toDF(key, "root")
     grouped = nodes.join(roots, key, "left").select(key, F.coalesce("root", key).alias("group_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.functions.catalog import genre_list, genre_set
+from reelmark.functions.catalog import NO_GENRES, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.rankings import movie_totals
@@ -25,6 +25,18 @@ def genre_sizes(movies: DataFrame) -> DataFrame:
     return entries.groupBy("genre").agg(F.count("*").alias("n_movies"))
 
 
+def spelling_variants(movies: DataFrame) -> DataFrame:
+    """Genres that differ from a commoner one, or from the placeholder, only in case or padding.
+
+    Genres are compared verbatim everywhere else, so each of these gets a chart of its own.
+    """
+    folded = F.lower(F.regexp_replace("genre", r"(?U)^\s+|\s+$", ""))
+    commonest_first = Window.partitionBy(folded).orderBy(F.desc("n_movies"), "genre")
+    usual = F.when(folded == NO_GENRES, NO_GENRES).otherwise(F.first("genre").over(commonest_first))
+    spellings = genre_sizes(movies).select("genre", usual.alias("usual_spelling"), "n_movies")
+    return spellings.where(F.col("genre") != F.col("usual_spelling"))
+
+
 def ratings_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating once per ``genre`` of its movie; ``genre_no`` counts these rows from 0."""
     joined = lookup_join(ratings, genre_sets(movies), "movie_id")
@@ -70,10 +82,10 @@ def yearly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("genre", "rating_year")
         .agg(F.sum("n_votes").alias("n_votes"), F.sum("rating_sum").alias("rating_sum"))
     )
-    year_total = F.max("n_votes").over(Window.partitionBy("rating_year"))
+    share = F.col("n_votes") / F.max("n_votes").over(Window.partitionBy("rating_year"))
     year_before = Window.partitionBy("genre").orderBy("rating_year").rangeBetween(-1, -1)
     return (
-        cells.withColumns({"avg_rating": mean_rating(), "vote_share": F.col("n_votes") / year_total})
+        cells.withColumns({"avg_rating": mean_rating(), "vote_share": share})
         .where(F.col("genre").isNotNull())
         .withColumn("prev_avg_rating", F.max("avg_rating").over(year_before))
         .drop("rating_sum")

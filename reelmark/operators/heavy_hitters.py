@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketches are merged in this many groups first, so that no task merges those of all others.
-MERGE_GROUPS = 64
+MERGE_GROUPS = 1_024
 
 # A frequent-items sketch with k counters undercounts by less than this factor times N / k.
 ERROR_FACTOR = 3.5

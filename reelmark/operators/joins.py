@@ -80,12 +80,17 @@ class HotKeys:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a stored ``lookup`` so that no key overloads a task.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and the keys have the same types on both
-    sides. A lookup that is too large to broadcast costs one more scan of the facts' keys.
+    sides. A lookup that is too large to broadcast costs one more scan of the facts' keys. If the
+    facts are costly to compute, ``skew_of`` names a stored table with the same keys to scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _check_join(facts, lookup, keys, how)
@@ -93,7 +98,7 @@ def lookup_join(
         lookup = lookup.select(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = HotKeys.find(facts, keys)
+    hot = HotKeys.find(facts if skew_of is None else skew_of, keys)
     if not hot.salts:
         return facts.join(lookup, keys, how)
     return hot.scatter(facts).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)

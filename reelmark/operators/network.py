@@ -54,7 +54,7 @@ def pagerank(
 ) -> DataFrame:
     """PageRank of the movies in the undirected graph of users and the movies that they like.
 
-    Movie scores depend only on the user scores of the iteration before, and the other way round.
+    Movie scores depend only on the user scores of the iteration before, and vice versa.
     So only one side is computed per iteration, starting on the side that ends at the movies.
     """
     likes = materialize(ratings.where(F.col("rating") >= min_like).select(PAIR), "likes")

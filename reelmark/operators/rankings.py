@@ -6,7 +6,7 @@ weighs no more in a join than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import decade, genre_list, genre_set, release_year
@@ -55,8 +55,8 @@ def with_genres(means: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_overall(titled: DataFrame, size: int) -> DataFrame:
     """The best ``size`` rows of `with_genres`. Each task passes on only its own best."""
-    best = top_per_group(titled.orderBy(best_first()).limit(size), [], best_first(), size, "list_rank")
-    return best.select("list_rank", *CHART_COLUMNS)
+    place = F.row_number().over(Window.orderBy(best_first()))
+    return titled.orderBy(best_first()).limit(size).select(place.alias("list_rank"), *CHART_COLUMNS)
 
 
 def top_per_genre(titled: DataFrame, rules: Rules = DEFAULT_RULES, once: bool = False) -> DataFrame:

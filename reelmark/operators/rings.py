@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.dates import SECONDS_PER_HOUR, time_slot
+from reelmark.functions.votes import mean_rating, published_mean
 from reelmark.operators.components import assign_groups
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.rankings import movie_totals
@@ -65,6 +66,27 @@ def find_rings(
     return members.select("ring_id", "ring_size", *RATING_COLUMNS, "direction")
 
 
+def ring_impact(
+    ratings: DataFrame, ring_votes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For each movie in the result of `find_rings`, its average with and without those votes.
+
+    ``needs_rings`` marks a movie that has enough votes to be ranked only thanks to them.
+    """
+    pushed = movie_totals(ring_votes).toDF("movie_id", "n_ring_votes", "ring_sum")
+    n_other = F.col("n_votes") - F.col("n_ring_votes")
+    other_mean = F.try_divide(F.col("rating_sum") - F.col("ring_sum"), n_other)
+    needs_rings = (F.col("n_votes") >= rules.min_votes) & (n_other < rules.min_votes)
+    return pushed.join(movie_totals(ratings), "movie_id").select(
+        "movie_id",
+        "n_votes",
+        "n_ring_votes",
+        published_mean(mean_rating()).alias("avg_rating"),
+        published_mean(other_mean).alias("avg_without_rings"),
+        needs_rings.alias("needs_rings"),
+    )
+
+
 def _surge_votes(ratings: DataFrame, criteria: RingCriteria, rules: Rules) -> DataFrame:
     """The ratings that fall into a surge of their own direction, with its ``first_slot``."""
     middle = (rules.min_rating + rules.max_rating) / 2
@@ -104,10 +126,7 @@ def _suspects(surge_votes: DataFrame, ratings: DataFrame, criteria: RingCriteria
     """The accounts whose part in surges is too large or too regular for chance."""
     involved = surge_votes.groupBy("user_id").agg(F.count("*").alias("n_surges"))
     histories = lookup_join(ratings.select("user_id"), involved, "user_id")
-    n_surges = F.col("n_surges")
-    suspects = (
-        histories.groupBy("user_id", "n_surges")
-        .count()
-        .where((n_surges >= criteria.min_share * F.col("count")) | (n_surges >= criteria.min_surges))
-    )
+    is_throwaway = F.col("n_surges") >= criteria.min_share * F.col("count")
+    is_regular = F.col("n_surges") >= criteria.min_surges
+    suspects = histories.groupBy("user_id", "n_surges").count().where(is_throwaway | is_regular)
     return materialize(suspects.select("user_id"), "suspects")

@@ -1,33 +1,20 @@
-"""Movies that share raters. Both measures are exact.
+"""Exact nearest neighbours of movies by the cosine of their ratings.
 
-Two movies are compared only if a user links them. A user's links grow with the square of their
-history, so each measure first sets aside the most active users where it can prove that no result
-depends on them alone, and adds their part afterwards without pairing their movies.
+Partners must share ``min_shared`` raters, so they share one who is not among the ``min_shared - 1``
+busiest users. Those users' histories are never paired up. Their ratings travel with each movie as
+a short vector and are added to the pairs that other users have linked.
 """
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.operators.co_rating import history_lengths, link_by_user
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import top_per_group
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize
 
-# Longer histories are cut into tiles of about this many movies, which different tasks pair up.
-TILE_SIZE = 256
-
-# Users are graded by activity on a logarithmic scale with this many levels per doubling.
-LEVELS_PER_DOUBLING = 8
-
-# The part of the required overlap that may be set aside. The rest has to show up among the other
-# users, which rules out nearly all pairs that meet by chance.
-SET_ASIDE = Fraction(2, 3)
-
-MIN_OVERLAP = Fraction(3, 10)
-
 
 def rated_alike(
     ratings: DataFrame,
@@ -36,36 +23,48 @@ def rated_alike(
     min_shared: int = 5,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each catalog movie with enough votes, the ``size`` nearest by cosine of their ratings.
-
-    Partners must share ``min_shared`` raters. They therefore share one who is not among the
-    ``min_shared - 1`` most active users, whose ratings travel with the movies as short vectors.
-    """
-    rating = F.col("rating")
+    """For each catalog movie with enough votes, the ``size`` most similar such movies."""
     known = (
         ratings.groupBy("movie_id")
-        .agg(F.count("*").alias("n_votes"), F.sum(rating * rating).alias("squares"))
+        .agg(F.count("*").alias("n_votes"), F.sum(F.col("rating") ** 2).alias("squares"))
         .where(F.col("n_votes") >= rules.min_votes)
         .join(movies.select("movie_id"), "movie_id", "semi")
     )
     known = materialize(known.drop("n_votes"), "known-movies")
     entries = lookup_join(ratings.select(*PAIR, "rating"), known, "movie_id", "semi")
     entries = materialize(entries, "known-ratings")
-    histories = _history_lengths(entries)
+
+    histories = history_lengths(entries)
     busiest = histories.orderBy(F.desc("n_movies"), "user_id").take(min_shared - 1)
     set_aside = [row.user_id for row in busiest]
-    is_set_aside = F.col("user_id").isin(set_aside)
+    traits = _with_ratings_by(set_aside, known, entries)
+    others = lookup_join(entries.where(~F.col("user_id").isin(set_aside)), histories, "user_id")
+    others = lookup_join(others, traits.select("movie_id", "reserve"), "movie_id", skew_of=entries)
+
+    linked = _partial_products(materialize(others, "linking-ratings"), min_shared)
+    pairs = _complete_cosines(linked, traits, len(set_aside)).where(F.col("n_shared") >= min_shared)
+    both_ways = F.stack(F.lit(2), "movie_a", "movie_b", "movie_b", "movie_a")
+    partners = pairs.select(both_ways.alias("movie_id", "similar_movie_id"), "*")
+    order = [F.desc("similarity"), F.asc("similar_movie_id")]
+    nearest = top_per_group(partners, ["movie_id"], order, size, "list_rank")
+    return nearest.select("movie_id", "list_rank", "similar_movie_id", "n_shared", "similarity")
 
-    slots = [F.max(F.when(F.col("user_id") == user, rating)) for user in set_aside]
-    vectors = entries.where(is_set_aside).groupBy("movie_id").agg(F.array(*slots).alias("aside"))
-    traits = known.join(vectors, "movie_id", "left")
-    traits = materialize(traits.select("movie_id", F.struct("squares", "aside").alias("t")), "norms")
 
-    # A pair that stays short even with all set-aside raters of one movie is dropped before joins.
-    n_aside = F.coalesce(F.size(F.array_compact("t.aside")), F.lit(0))
-    reserves = traits.select("movie_id", F.greatest(n_aside, F.lit(0)).alias("reserve"))
+def _with_ratings_by(users: list[int], known: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each movie's ratings by ``users`` as ``aside``, and their number as ``reserve``."""
+    slots = [F.max(F.when(F.col("user_id") == user, F.col("rating"))) for user in users]
+    vectors = (
+        entries.where(F.col("user_id").isin(users))
+        .groupBy("movie_id")
+        .agg(F.array(*slots).cast("array<double>").alias("aside"), F.count("*").alias("reserve"))
+    )
+    return materialize(known.join(vectors, "movie_id", "left").fillna(0, "reserve"), "movie-traits")
+
+
+def _partial_products(entries: DataFrame, min_shared: int) -> DataFrame:
+    """Shared raters and inner products of the pairs that their reserves could still qualify."""
     linked = (
-        _link_by_user(lookup_join(entries.where(~is_set_aside), reserves, "movie_id"), histories)
+        link_by_user(entries)
         .groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
         .agg(
             F.count("*").alias("n_shared"),
@@ -74,127 +73,18 @@ def rated_alike(
         )
         .where(F.col("n_shared") + F.col("reserve") >= min_shared)
     )
-    pairs = materialize(linked.drop("reserve"), "linked-movies")
-    pairs = lookup_join(pairs, traits.toDF("movie_a", "a"), "movie_a")
-    pairs = lookup_join(pairs, traits.toDF("movie_b", "b"), "movie_b")
+    return materialize(linked.drop("reserve"), "linked-movies")
+
 
-    extras = [F.get("a.aside", slot) * F.get("b.aside", slot) for slot in range(len(set_aside))]
+def _complete_cosines(linked: DataFrame, traits: DataFrame, n_aside: int) -> DataFrame:
+    """Add the part of the users who were set aside, and divide by the movies' norms."""
+    packed = traits.select("movie_id", F.struct("squares", "aside"))
+    pairs = lookup_join(linked, packed.toDF("movie_a", "a"), "movie_a")
+    pairs = lookup_join(pairs, packed.toDF("movie_b", "b"), "movie_b", skew_of=linked)
+    extras = [F.get("a.aside", slot) * F.get("b.aside", slot) for slot in range(n_aside)]
     n_shared = sum((extra.isNotNull().cast("long") for extra in extras), F.col("n_shared"))
     product = sum((F.coalesce(extra, F.lit(0.0)) for extra in extras), F.col("product"))
     cosine = F.try_divide(product, F.sqrt(F.col("a.squares") * F.col("b.squares")))
-    both_ways = F.stack(F.lit(2), "movie_a", "movie_b", "movie_b", "movie_a")
-    partners = (
-        pairs.withColumns({"n_shared": n_shared, "similarity": F.round(cosine, 6)})
-        .where(F.col("n_shared") >= min_shared)
-        .select(both_ways.alias("movie_id", "similar_movie_id"), "n_shared", "similarity")
-    )
-    order = [F.desc("similarity"), F.asc("similar_movie_id")]
-    nearest = top_per_group(partners, ["movie_id"], order, size, "list_rank")
-    return nearest.select("movie_id", "list_rank", "similar_movie_id", "n_shared", "similarity")
-
-
-def shared_audiences(
-    ratings: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """All pairs of movies with enough votes whose audiences overlap by ``min_overlap`` (Jaccard).
-
-    This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Such a pair shares at least
-    ``min_overlap`` of either audience, so it still meets after each movie has set aside a smaller
-    part, its most active raters. These are looked up only for pairs that can still qualify.
-    """
-    if not 0 < min_overlap <= 1:
-        raise ValueError("min_overlap must be above 0 and at most 1")
-    members = _graded_audiences(ratings, min_overlap, rules)
-    is_set_aside = F.col("level") > F.col("top_level")
-    kept = members.where(~is_set_aside).drop("level")
-
-    def suffices(n_shared, n_either):
-        return n_shared * min_overlap.denominator >= n_either * min_overlap.numerator
-
-    # Up to the lower top level all shared users are counted; the others are in that movie's reserve.
-    a_is_lower = F.col("a.top_level") <= F.col("b.top_level")
-    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
-    higher = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
-    at_best = F.col("n_met") + F.col("reserve")
-    candidates = (
-        _link_by_user(kept, _history_lengths(kept))
-        .where(suffices(F.least("a.size", "b.size"), F.greatest("a.size", "b.size")))
-        .groupBy(lower["movie_id"].alias("movie_id"), higher["movie_id"].alias("other_id"))
-        .agg(
-            F.count("*").alias("n_met"),
-            F.max(lower["reserve"]).alias("reserve"),
-            F.max(F.col("a.size") + F.col("b.size")).alias("sizes"),
-        )
-        .where(suffices(at_best, F.col("sizes") - at_best))
-    )
-    candidates = materialize(candidates, "candidate-pairs")
-
-    pair = ["movie_id", "other_id"]
-    probes = lookup_join(members.where(is_set_aside).select(PAIR), candidates.select(pair), pair[0])
-    others = members.select("user_id", F.col("movie_id").alias("other_id"))
-    found = probes.join(others, ["user_id", "other_id"], "semi").groupBy(pair).count()
-    n_shared = F.col("n_met") + F.coalesce("count", F.lit(0))
-    n_either = F.col("sizes") - n_shared
-    return (
-        candidates.join(found, pair, "left")
-        .where(suffices(n_shared, n_either))
-        .select(
-            F.least(*pair).alias("movie_a"),
-            F.greatest(*pair).alias("movie_b"),
-            n_shared.alias("n_shared"),
-            (n_shared / n_either).alias("overlap"),
-        )
+    return pairs.select(
+        "movie_a", "movie_b", n_shared.alias("n_shared"), F.round(cosine, 6).alias("similarity")
     )
-
-
-def _graded_audiences(ratings: DataFrame, min_overlap: Fraction, rules: Rules) -> DataFrame:
-    """Who rated which movie with enough votes, for users who rated more than one.
-
-    Each row has the user's activity ``level`` and the movie's audience ``size``, the ``top_level``
-    that it keeps and the ``reserve`` of raters above that. Cutting between levels takes a
-    histogram per movie instead of a sort of its audience.
-    """
-    sizes = ratings.groupBy("movie_id").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= rules.min_votes), "audience-sizes")
-    audiences = lookup_join(ratings.select(PAIR), sizes, "movie_id")
-    level = F.floor(F.log2("n_movies") * LEVELS_PER_DOUBLING).alias("level")
-    graded = lookup_join(audiences, _history_lengths(audiences).select("user_id", level), "user_id")
-    graded = materialize(graded, "graded-audiences")
-
-    from_top = F.sum("count").over(Window.partitionBy("movie_id").orderBy(F.desc("level")))
-    can_go = F.col("from_top") <= F.col("size") * float(min_overlap * SET_ASIDE)
-    cuts = (
-        graded.groupBy("movie_id", "size", "level")
-        .count()
-        .withColumn("from_top", from_top)
-        .where(~can_go)
-        .groupBy("movie_id")
-        .agg(
-            F.max("level").alias("top_level"),
-            F.min(F.col("from_top") - F.col("count")).alias("reserve"),
-        )
-    )
-    return materialize(lookup_join(graded, materialize(cuts, "cuts"), "movie_id"), "audiences")
-
-
-def _history_lengths(entries: DataFrame) -> DataFrame:
-    """``n_movies`` of each user who has more than one and can therefore link two."""
-    lengths = entries.groupBy("user_id").agg(F.count("*").alias("n_movies"))
-    return materialize(lengths.where(F.col("n_movies") > 1), "history-lengths")
-
-
-def _link_by_user(entries: DataFrame, histories: DataFrame) -> DataFrame:
-    """Entries of the same user side by side as structs ``a`` and ``b``, the lower movie first.
-
-    The join key names a tile of the user's history on either side, so no key yields much more
-    than the square of `TILE_SIZE`, however long the history is.
-    """
-    tiles = histories.select("user_id", F.ceil(F.col("n_movies") / TILE_SIZE).alias("n_tiles"))
-    tiled = materialize(lookup_join(entries, tiles, "user_id"), "tiled-histories")
-    entry = F.struct(*entries.drop("user_id").columns)
-    own = F.pmod(F.xxhash64("movie_id"), F.col("n_tiles"))
-    every = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    left = tiled.select("user_id", own.alias("tile_a"), every.alias("tile_b"), entry.alias("a"))
-    right = tiled.select("user_id", every.alias("tile_a"), own.alias("tile_b"), entry.alias("b"))
-    linked = left.join(right.hint("merge"), ["user_id", "tile_a", "tile_b"])
-    return linked.where(F.col("a.movie_id") < F.col("b.movie_id")).select("a", "b")

@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 # About 100 MB of Parquet.
 ROWS_PER_FILE = 8_000_000
 
-REPORT = "rating_year int, n_rows bigint, rating_sum double, files_before bigint, files_after bigint"
+REPORT = (
+    "rating_year int, n_rows bigint, rating_sum double, files_before bigint, files_after bigint"
+)
 
 
 class YearInventory(NamedTuple):
@@ -30,6 +32,9 @@ class YearInventory(NamedTuple):
     rating_sum: float
 
 
+Inventory = dict[int | None, YearInventory]
+
+
 def compact(table: YearTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Bring each year down to the files that its rows need, and report on all years.
 
@@ -55,7 +60,7 @@ def compact(table: YearTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     return small_frame(table.spark, rows, REPORT)
 
 
-def _inventory(table: YearTable) -> dict[int | None, YearInventory]:
+def _inventory(table: YearTable) -> Inventory:
     rows = table.read()
     by_file = rows.groupBy(YEAR, F.col("_metadata.file_path")).agg(
         F.count("*").alias("n_rows"),
@@ -81,8 +86,8 @@ def _deal_into_files(rows: DataFrame, targets: dict[int | None, int]) -> DataFra
     )
 
 
-def _verify(expected: dict[int | None, YearInventory], found: dict[int | None, YearInventory]) -> None:
-    def contents(inventory):
+def _verify(expected: Inventory, found: Inventory) -> None:
+    def contents(inventory: Inventory) -> set[tuple]:
         return {(year, held.n_rows, held.checksum) for year, held in inventory.items()}
 
     differing = {year for year, *_ in contents(expected) ^ contents(found)}

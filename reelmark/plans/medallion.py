@@ -71,8 +71,11 @@ def run_from_csv(
     run_id: str | None = None,
     strict: bool = False,
 ) -> MedallionResult:
-    """Run the whole job on rating and catalog CSV files, or folders of them."""
+    """Run the whole job on rating and catalog CSV files, or folders of them.
+
+    A ``strict`` run fails on a file with a wrong header and on ratings of unknown movies.
+    """
     job = Medallion(YearTable(spark, silver_path), gold_path, rules, run_id, strict)
-    raw = RATINGS_CSV.read(spark, ratings_csv)
-    with cached(MOVIES_CSV.read(spark, movies_csv)) as movies:
+    raw = RATINGS_CSV.read(spark, ratings_csv, check_header=strict)
+    with cached(MOVIES_CSV.read(spark, movies_csv, check_header=strict)) as movies:
         return job.run(raw, movies)

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.dates import utc_year
 from reelmark.functions.votes import in_range
-from reelmark.operators.cleaning import as_silver, clean, new_winners, stage_counts, tally_pairs
+from reelmark.operators.cleaning import (
+    as_silver,
+    drop_incomplete,
+    latest_per_pair,
+    new_winners,
+    stage_counts,
+    tally_pairs,
+)
+from reelmark.operators.sifting import rows_without_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.session import cached
 from reelmark.sources import files, schemas
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
 from reelmark.sources.scratch import materialize, scratch_scope
 from reelmark.sources.tables import empty_frame
-from reelmark.sources.year_table import YEAR, YearTable, grouped_by_year, in_years
+from reelmark.sources.year_table import YearTable, grouped_by_year, in_years
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +77,7 @@ def merge_into_silver(
         years = _touched_years(changes, rules)
         if years:
             displaced = changes.where(in_range(rules, "old_rating")).select(PAIR)
-            staying = table.read().where(in_years(years)).join(displaced, PAIR, "anti")
+            staying = rows_without_keys(table.read().where(in_years(years)), displaced)
             arriving = grouped_by_year(as_silver(changes, rules))
             table.replace_years(years, table.stage(staying.unionByName(arriving)))
         # This comes last: a withheld row no longer counts as a change when the batch is repeated.
@@ -78,16 +86,19 @@ def merge_into_silver(
     return years
 
 
-def backfill_year(raw: DataFrame, table: YearTable, year: int, rules: Rules = DEFAULT_RULES) -> None:
+def backfill_year(
+    raw: DataFrame, table: YearTable, year: int, rules: Rules = DEFAULT_RULES
+) -> None:
     """Replace one year of ``table`` by that year's part of all of ``raw`` cleaned together.
 
     Rows of earlier years cannot beat a row of ``year``, so the scan skips them.
     """
     table.recover()
     first_second = int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp())
-    rows = clean(raw.where(F.col("ts") >= first_second), rules).where(F.col(YEAR) == year)
-    with scratch_scope(table.spark):
-        table.replace_years([year], table.stage(grouped_by_year(rows)))
+    winners = latest_per_pair(drop_incomplete(raw).where(F.col("ts") >= first_second))
+    with scratch_scope(table.spark), cached(winners.where(utc_year(F.col("ts")) == year)) as rows:
+        table.replace_years([year], table.stage(grouped_by_year(as_silver(rows, rules))))
+        _withhold(rows, table, rules)
 
 
 def _touched_years(changes: DataFrame, rules: Rules) -> set[int | None]:

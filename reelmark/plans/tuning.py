@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from contextlib import redirect_stdout
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators import rankings
@@ -28,7 +28,9 @@ JOIN_HINTS = {"shuffle": "merge", "shuffle_hash": "shuffle_hash", "broadcast": "
 # The largest catalog that a measurement will broadcast, whatever the session's own threshold.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-JOIN_REPORT = "strategy string, n_movies bigint, n_votes bigint, seconds double, plan_summary string"
+JOIN_REPORT = (
+    "strategy string, n_movies bigint, n_votes bigint, seconds double, plan_summary string"
+)
 SHUFFLE_REPORT = (
     "shuffle_partitions int, adaptive boolean, n_movies bigint, n_votes bigint, "
     "actual_partitions int, seconds double"
@@ -96,7 +98,8 @@ def compare_shuffles(
         )
         means = rankings.movie_means(rankings.movie_totals(YearTable(session, silver.path).read()))
         run = _run_completely(means)
-        rows.append((*setting, run.n_movies, run.n_votes, means.rdd.getNumPartitions(), run.seconds))
+        n_partitions = means.rdd.getNumPartitions()
+        rows.append((*setting, run.n_movies, run.n_votes, n_partitions, run.seconds))
     return small_frame(silver.spark, rows, SHUFFLE_REPORT)
 
 
@@ -108,7 +111,7 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def _run_completely(result: DataFrame) -> _Run:
-    every_column: Column = F.bit_xor(F.xxhash64(*result.columns))
+    every_column = F.bit_xor(F.xxhash64(*result.columns))
     totals = result.agg(F.count("*"), F.sum("n_votes"), every_column)
     started = time.perf_counter()
     [(n_movies, n_votes, _)] = totals.collect()

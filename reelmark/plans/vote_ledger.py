@@ -30,6 +30,8 @@ class VoteLedger:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count a batch of raw ratings. Ids must rise; a repeated id counts once."""
+        if self._totals.has_reached(batch_id):
+            return
         with scratch_scope(self.spark):
             winners = new_winners(self._votes.read(before=batch_id), batch)
             winners = self._votes.write(batch_id, winners)

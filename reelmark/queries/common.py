@@ -44,7 +44,9 @@ def restored_csv(lines: DataFrame, layout: CsvLayout) -> str:
     return folder
 
 
-COMPLETE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"
+COMPLETE = (
+    "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"
+)
 VALID = f"{COMPLETE} AND rating BETWEEN 0.5 AND 5"
 RATING_DATE = "DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)"
 ARRIVAL_DATE = "DATE '1970-01-01' + CAST(floor(epoch(arrived_at) / 86400) AS INTEGER)"

@@ -19,6 +19,23 @@ WHERE genre <> '(no genres listed)'
 """
 
 
+def genre_spelling_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre names that are only another spelling of a commoner one and so split its chart."""
+    return genres.spelling_variants(RawTables(spark, data_dir).movies)
+
+
+GENRE_SPELLING_CHECK_SQL = f"""
+SELECT genre,
+       CASE WHEN folded = '(no genres listed)' THEN folded
+            ELSE first_value(genre) OVER (PARTITION BY folded ORDER BY n_movies DESC, genre)
+            END AS usual_spelling,
+       n_movies
+FROM (SELECT genre, lower(trim(genre)) AS folded, count(*) AS n_movies
+      FROM {MOVIE_GENRES} GROUP BY ALL)
+QUALIFY genre <> usual_spelling
+"""
+
+
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's catalog size, votes, audience and mean rating."""
     tables = RawTables(spark, data_dir)

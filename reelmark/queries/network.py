@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.operators import network, rankings, similarity
+from reelmark.operators import network, rankings
+from reelmark.operators.audiences import shared_audiences
 from reelmark.operators.cleaning import clean
 from reelmark.operators.components import assign_groups
-from reelmark.operators.rings import find_rings
+from reelmark.operators.rings import find_rings, ring_impact
+from reelmark.operators.similarity import rated_alike
 from reelmark.queries.common import CLEAN, ROUNDED_MEAN, stored_ratings
 from reelmark.sources.tables import RawTables
 
@@ -83,7 +85,7 @@ FROM peeled WHERE is_stable GROUP BY movie_id
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each well-known movie, the ten movies that are rated most alike."""
     tables = RawTables(spark, data_dir)
-    return similarity.rated_alike(stored_ratings(tables), tables.movies)
+    return rated_alike(stored_ratings(tables), tables.movies)
 
 
 SIMILAR_MOVIES_SQL = f"""
@@ -105,10 +107,10 @@ QUALIFY list_rank <= 10
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies rated by largely the same people, such as sequels. None is missed."""
-    return similarity.shared_audiences(stored_ratings(RawTables(spark, data_dir)))
+    return shared_audiences(stored_ratings(RawTables(spark, data_dir)))
 
 
-SHARED_AUDIENCES_SQL = f"""
+APPROX_SHARED_AUDIENCES_SQL = f"""
 WITH known AS (
     SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM {CLEAN} QUALIFY size >= 50)
 SELECT movie_a, movie_b, n_shared, n_shared / n_either AS overlap
@@ -124,11 +126,11 @@ def audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and fan circles: movies linked through chains of strongly overlapping audiences."""
     ratings = stored_ratings(RawTables(spark, data_dir))
     known = rankings.trusted_means(rankings.movie_totals(ratings)).select("movie_id")
-    return assign_groups(known, similarity.shared_audiences(ratings).select("movie_a", "movie_b"))
+    return assign_groups(known, shared_audiences(ratings).select("movie_a", "movie_b"))
 
 
 AUDIENCE_GROUPS_SQL = f"""
-WITH RECURSIVE pairs AS MATERIALIZED ({SHARED_AUDIENCES_SQL}),
+WITH RECURSIVE pairs AS MATERIALIZED ({APPROX_SHARED_AUDIENCES_SQL}),
 links AS (SELECT movie_a, movie_b FROM pairs UNION ALL SELECT movie_b, movie_a FROM pairs),
 reached AS (
     SELECT movie_id, movie_id AS other FROM {CLEAN} GROUP BY movie_id HAVING count(*) >= 50
@@ -141,3 +143,9 @@ SELECT movie_id, min(other) AS group_id, count(*) AS group_size FROM reached GRO
 def vote_ring_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of groups of accounts that push the same movies the same way at the same time."""
     return find_rings(stored_ratings(RawTables(spark, data_dir)))
+
+
+def vote_ring_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far vote rings moved each of their movies, and which are ranked only thanks to them."""
+    ratings = stored_ratings(RawTables(spark, data_dir))
+    return ring_impact(ratings, find_rings(ratings))

@@ -38,7 +38,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in memory or on disk for the actions in the block, then release it."""
+    """Keep ``frame`` in memory or on disk for the actions in the block, then release it.
+
+    A cache that the caller made earlier is used and left in place.
+    """
+    if frame.storageLevel.useMemory or frame.storageLevel.useDisk:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

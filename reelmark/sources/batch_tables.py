@@ -53,6 +53,10 @@ class Snapshot:
         stored = self._versions()
         return self._read(stored[max(stored)] if stored else None)
 
+    def has_reached(self, version: int) -> bool:
+        """Whether ``version`` or a later one is complete."""
+        return any(number >= version for number in self._versions())
+
     def update(self, change: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
         """Store ``change(current rows)`` as the next version.
 

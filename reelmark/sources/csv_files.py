@@ -2,17 +2,40 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reelmark.functions.positions import row_in_partition
 from reelmark.sources import schemas
+from reelmark.sources.scratch import materialize
 
 # The dialect of all deliveries: two quotes mean one and a backslash is ordinary text. The column
 # limit is raised because one line with more fields than that would fail the whole read.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "maxColumns": "1000000", "mode": "PERMISSIVE"}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a lines table of ``file_name``, ``line_no`` and ``raw_line``.
+
+    A large file is read in many blocks. Lines are counted within each, and the counts of the
+    blocks before it turn that into line numbers.
+    """
+    block = ["file_name", "block_start"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("raw_line"),
+    )
+    lines = materialize(lines, "lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = lines.groupBy(block).agg((last_line_no - F.max("row_id")).alias("shift"))
+    numbered = lines.join(materialize(shifts, "blocks"), block)
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return numbered.select("file_name", line_no, "raw_line")
+
+
 def is_header() -> Column:
     """Whether a row of a lines table is its file's first line."""
     return F.col("line_no") == 1
@@ -35,9 +58,16 @@ class CsvLayout:
     header: str
     schema: str
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a CSV file or a folder of them."""
-        return spark.read.schema(self.schema).options(header=True, **DIALECT).csv(path)
+    def read(self, spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
+        """Read a CSV file or a folder of them.
+
+        With ``check_header``, a file whose header names other columns fails the read.
+        """
+        columns = StructType.fromDDL(self.schema)
+        names = self.header.split(DIALECT["sep"])
+        as_delivered = [StructField(name, field.dataType) for name, field in zip(names, columns)]
+        reader = spark.read.options(header=True, enforceSchema=not check_header, **DIALECT)
+        return reader.schema(StructType(as_delivered)).csv(path).toDF(*columns.names)
 
     def read_stream(
         self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None

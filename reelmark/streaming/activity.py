@@ -1,16 +1,17 @@
 """Activity by the time a rating was given. Redelivered rows count once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import genre_set
 from reelmark.functions.dates import time_slot
 from reelmark.functions.votes import mean_rating
 from reelmark.operators.cleaning import with_calendar
+from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.batch_tables import BatchLog, Snapshot
 from reelmark.sources.scratch import materialize
-from reelmark.streaming.job import BatchwiseJob, dated_ratings
+from reelmark.streaming.job import BatchwiseJob, valid_ratings
 
 GENRE_DAYS = "rating_date date, genre string, n_events bigint, rating_sum double"
 SPANS = "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint, rating_sum double"
@@ -27,7 +28,7 @@ class GenreActivity(BatchwiseJob):
         self._days = Snapshot(spark, f"{folder}/genre_days", GENRE_DAYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = with_calendar(dated_ratings(stream, self.rules).dropDuplicates())
+        events = with_calendar(_dated_events(stream, self.rules))
         return events.where(F.col("rating_date").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,14 +63,18 @@ class RatingSessions(BatchwiseJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap_seconds: int = 1800, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_seconds: int = 1_800,
+        rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, folder, rules)
         self._gap_seconds = gap_seconds
         self._log = BatchLog(spark, f"{folder}/sessions", SPANS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated_ratings(stream, self.rules).dropDuplicates()
+        return _dated_events(stream, self.rules)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         slot = time_slot(F.col("ts"), self._gap_seconds + 1).alias("slot")
@@ -80,7 +85,7 @@ class RatingSessions(BatchwiseJob):
             F.sum("rating").alias("rating_sum"),
         )
         new = materialize(slots.drop("slot"), "slots")
-        old = _current(self._log.read(batch_id).join(new.select("user_id"), "user_id", "semi"))
+        old = _current(rows_with_keys(self._log.read(before=batch_id), new.select("user_id")))
         spans = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         self._log.write(batch_id, self._merge(spans).where("is_new").drop("is_new"))
 
@@ -103,12 +108,17 @@ class RatingSessions(BatchwiseJob):
         )
 
 
-def _timeline():
+def _dated_events(stream: DataFrame, rules: Rules) -> DataFrame:
+    """The valid ratings that say when they were given, each on its first delivery."""
+    return valid_ratings(stream, rules).where(F.col("ts").isNotNull()).dropDuplicates()
+
+
+def _timeline() -> WindowSpec:
     """A user's spans by their start; of two that start together, the larger comes first."""
     return Window.partitionBy("user_id").orderBy("first_ts", F.desc("n_events"))
 
 
-def _reach_of_earlier():
+def _reach_of_earlier() -> Column:
     return F.max("last_ts").over(_timeline().rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -119,7 +129,7 @@ def _current(logged: DataFrame) -> DataFrame:
     return marked.where(reach.isNull() | (reach < F.col("first_ts"))).drop("reach")
 
 
-def _sums():
+def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_events", "rating_sum")]
 
 

@@ -1,19 +1,24 @@
 """Live charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.dates import utc_date
 from reelmark.operators import rankings
 from reelmark.operators.ordering import top_per_group
+from reelmark.operators.sifting import rows_with_keys
 from reelmark.plans.gold import publish_chart
 from reelmark.plans.vote_ledger import VoteLedger
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.sources.batch_tables import Snapshot
+from reelmark.sources.batch_tables import BatchLog, Snapshot
 from reelmark.sources.schemas import PAIR
-from reelmark.sources.scratch import materialize
-from reelmark.streaming.job import BatchwiseJob, dated_ratings
+from reelmark.streaming.job import BatchwiseJob, valid_ratings
 
+GENRE_CHART = (
+    "genre string, genre_rank int, movie_id bigint, title string, avg_rating double, n_votes bigint"
+)
+RATING_DAYS = "user_id bigint, movie_id bigint, day date"
+GAINS = "movie_id bigint, first_window int, last_window int, n_raters bigint"
 TRENDS = "window_start date, trend_rank int, movie_id bigint, n_raters bigint"
 
 
@@ -34,11 +39,17 @@ class GenreChart(BatchwiseJob):
         publish_chart(titled, f"{self.folder}/top_per_genre", self.rules)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/top_per_genre")
+        return self.spark.read.schema(GENRE_CHART).parquet(f"{self.folder}/top_per_genre")
 
 
 class TrendingChart(BatchwiseJob):
-    """Tracks the movies with the most distinct raters in windows that start on every UTC day."""
+    """Tracks the movies with the most distinct raters in windows that start on every UTC day.
+
+    Remembering each rater once per window would multiply the state by the window's length.
+    Instead the days on which a user rated a movie are logged. A new day gains the movie a rater in
+    a run of windows, those that no other day of the pair covers, and equal runs are added up
+    before they are expanded.
+    """
 
     def __init__(
         self,
@@ -53,36 +64,53 @@ class TrendingChart(BatchwiseJob):
         self._window_days = window_days
         self._size = size
         self._min_raters = min_raters
+        self._days = BatchLog(spark, f"{folder}/rating_days", RATING_DAYS)
+        self._gains = BatchLog(spark, f"{folder}/gains", GAINS)
         self._chart = Snapshot(spark, f"{folder}/chart", TRENDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The counts that a batch has raised, once they are high enough for the chart."""
-        days_before = F.explode(F.sequence(F.lit(0), F.lit(self._window_days - 1)))
-        window_start = F.date_sub(utc_date(F.col("ts")), "days_before")
-        return (
-            dated_ratings(stream, self.rules)
-            .withColumn("days_before", days_before)
-            .select(window_start.alias("window_start"), *PAIR)
-            .where(F.col("window_start").isNotNull())
-            .dropDuplicates()
+        day = utc_date(F.col("ts")).alias("day")
+        return valid_ratings(stream, self.rules).select(*PAIR, day).dropna()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        new_days = self._days.write(batch_id, batch.distinct())
+        old_days = rows_with_keys(self._days.read(before=batch_id), new_days.select(PAIR))
+        gains = self._gains.write(batch_id, self._gained_windows(old_days, new_days))
+        raised = (
+            rows_with_keys(self._gains.read(), gains.select("movie_id"))
+            .withColumn("window_start", F.explode(F.sequence("first_window", "last_window")))
             .groupBy("window_start", "movie_id")
-            .agg(F.count("*").alias("n_raters"))
+            .agg(F.sum("n_raters").alias("n_raters"))
             .where(F.col("n_raters") >= self._min_raters)
+            .withColumn("window_start", F.date_from_unix_date("window_start"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Counts only rise, so the old chart and the raised counts hold all of the new chart."""
-        risers = materialize(self._best(batch), "risers")
-
+        # Counts only rise, so the old chart and the raised counts hold all of the new chart.
         def merge(chart: DataFrame) -> DataFrame:
-            entries = chart.unionByName(risers).groupBy("window_start", "movie_id")
-            return self._best(entries.agg(F.max("n_raters").alias("n_raters")))
+            entries = raised.union(chart.select(raised.columns)).groupBy("window_start", "movie_id")
+            counts = entries.agg(F.max("n_raters").alias("n_raters"))
+            order = [F.desc("n_raters"), F.asc("movie_id")]
+            return top_per_group(counts, ["window_start"], order, self._size, "trend_rank")
 
         self._chart.update(merge)
 
     def result(self) -> DataFrame:
         return self._chart.read()
 
-    def _best(self, counts: DataFrame) -> DataFrame:
-        order = [F.desc("n_raters"), F.asc("movie_id")]
-        return top_per_group(counts, ["window_start"], order, self._size, "trend_rank")
+    def _gained_windows(self, old_days: DataFrame, new_days: DataFrame) -> DataFrame:
+        day = F.unix_date("day")
+        pair = Window.partitionBy(PAIR)
+        day_before = F.lag(day).over(pair.orderBy("day"))
+        next_old_day = F.min(F.when(F.col("is_old"), day)).over(pair.orderBy(F.desc("day")))
+        return (
+            old_days.withColumn("is_old", F.lit(True))
+            .union(new_days.withColumn("is_old", F.lit(False)))
+            .select(
+                "movie_id",
+                F.greatest(day - self._window_days + 1, day_before + 1).alias("first_window"),
+                F.least(day, next_old_day - self._window_days).alias("last_window"),
+            )
+            .where(F.col("first_window") <= F.col("last_window"))
+            .groupBy("movie_id", "first_window", "last_window")
+            .agg(F.count("*").alias("n_raters"))
+        )

@@ -106,7 +106,8 @@ class OrphanRelease(BatchwiseJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         unknown = materialize(integrity.orphans(batch, self._movies).distinct(), "unknown")
         is_event = F.col("user_id").isNotNull()
-        old_events, old_movies = self._events.read(batch_id), self._arrivals.read(batch_id)
+        old_events = self._events.read(before=batch_id)
+        old_movies = self._arrivals.read(before=batch_id)
         new_events = self._events.write(batch_id, unknown.where(is_event).subtract(old_events))
         arrivals = unknown.where(~is_event).select("movie_id")
         new_movies = self._arrivals.write(batch_id, arrivals.subtract(old_movies))

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmark.functions.votes import in_range
@@ -12,12 +11,14 @@ from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.scratch import scratch_scope
 
 # Without a watermark, state grows with the feed. These settings keep it in RocksDB on the
-# executors' disks instead of their heaps, and upload only each batch's changes.
+# executors' disks instead of their heaps, upload only each batch's changes, and save a lookup
+# per write that would serve only a metric.
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
 
@@ -70,8 +71,3 @@ class BatchwiseJob(StreamJob):
 def valid_ratings(stream: DataFrame, rules: Rules) -> DataFrame:
     """The complete rows whose rating is in range, repeats included."""
     return drop_incomplete(stream).where(in_range(rules))
-
-
-def dated_ratings(stream: DataFrame, rules: Rules) -> DataFrame:
-    """The `valid_ratings` that say when they were given."""
-    return valid_ratings(stream, rules).where(F.col("ts").isNotNull())
