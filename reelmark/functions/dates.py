@@ -17,10 +17,15 @@ def time_slot(seconds: Column, width: int) -> Column:
     return towards_zero - (seconds < towards_zero * width).cast("long")
 
 
+def has_date(seconds: Column) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999. Any others come from a broken clock."""
+    return seconds.between(FIRST_SECOND, LAST_SECOND)
+
+
 def utc_date(seconds: Column) -> Column:
-    """UTC date of epoch seconds; null outside the years 1 to 9999, where a clock is broken."""
+    """UTC date of epoch seconds; null unless `has_date` holds."""
     day = time_slot(seconds, SECONDS_PER_DAY).try_cast("int")
-    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.date_from_unix_date(day))
+    return F.when(has_date(seconds), F.date_from_unix_date(day))
 
 
 def utc_year(seconds: Column) -> Column:

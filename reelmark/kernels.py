@@ -1,0 +1,77 @@
+"""The three steps that run as NumPy or Arrow code inside tasks, each on a batch of bounded size."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The functions travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+USERS_PER_PRODUCT = 512
+
+
+def add_up_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count how often each movie meets each later partner, and sum the products of the ratings.
+
+    A row is one ``rating`` of the movie at ``place``, with the same user's ``partners`` and their
+    ``marks``. Rows are sorted by place. Partners met fewer than ``needed`` times are left out,
+    except for the movies at either end of a batch, whose rows may continue in another.
+    """
+    for batch in batches:
+        place = batch["place"].to_numpy()
+        at_an_end = np.isin(place, [*place[:1], *place[-1:]])
+        needed = np.where(at_an_end, 1, batch["needed"].to_numpy())
+        row = pc.list_parent_indices(batch["partners"]).to_numpy()
+        meetings = pa.table(
+            {
+                "place": place[row],
+                "partner": batch["partners"].flatten(),
+                "needed": needed[row],
+                "product": batch["rating"].to_numpy()[row] * batch["marks"].flatten().to_numpy(),
+            }
+        )
+        sums = meetings.group_by(["place", "partner"], use_threads=False).aggregate(
+            [([], "count_all"), ("product", "sum"), ("needed", "min")]
+        )
+        is_later = pc.greater(sums["partner"], sums["place"])
+        kept = sums.filter(pc.and_(is_later, pc.less_equal(sums["needed_min"], sums["count_all"])))
+        columns = kept.select(["place", "partner", "count_all", "product_sum"])
+        yield from columns.rename_columns(["place", "partner", "n_shared", "product"]).to_batches()
+
+
+def best_on_page(users: pa.Table, page: pa.Table, size: int) -> pa.Table:
+    """Each user's ``size`` highest scores on a page of movies, without the slots they have seen."""
+    schema = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
+    if not users.num_rows or not page.num_rows:
+        return schema.empty_table()
+    page = page.sort_by("slot")
+    movie_ids, movie_biases = page["movie_id"].to_numpy(), page["bias"].to_numpy()
+    movie_factors = _factor_matrix(page).T
+    n_kept = min(size, page.num_rows)
+    parts = []
+    for start in range(0, users.num_rows, USERS_PER_PRODUCT):
+        part = users.slice(start, USERS_PER_PRODUCT)
+        scores = _factor_matrix(part) @ movie_factors + movie_biases
+        seen = part["seen"].combine_chunks()
+        n_seen = pc.list_value_length(seen).fill_null(0).to_numpy()
+        scores[np.repeat(np.arange(len(part)), n_seen), seen.flatten().to_numpy()] = -np.inf
+        slots = np.argpartition(scores, -n_kept, axis=1)[:, -n_kept:]
+        best = np.take_along_axis(scores, slots, axis=1) + part["bias"].to_numpy()[:, None]
+        rows, places = np.nonzero(np.isfinite(best))
+        user_ids = part["user_id"].to_numpy()[rows]
+        columns = [user_ids, movie_ids[slots[rows, places]], best[rows, places]]
+        parts.append(pa.table(columns, schema=schema))
+    return pa.concat_tables(parts)
+
+
+def fold_spelling(names: pa.Array) -> pa.Array:
+    """Names without padding, in lower case and with accents composed."""
+    return pc.utf8_normalize(pc.utf8_lower(pc.utf8_trim_whitespace(names)), "NFC")
+
+
+def _factor_matrix(table: pa.Table) -> np.ndarray:
+    return pc.list_flatten(table["factors"]).to_numpy().reshape(table.num_rows, -1)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.genres import genre_sets, user_genre_totals
+from reelmark.operators.genres import genre_sets, ratings_by_genre, user_genre_totals
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import top_per_group
 from reelmark.operators.rankings import movie_totals
@@ -25,13 +25,13 @@ PROFILE_WEIGHT = 1_000_000
 
 
 def segment_users(
-    ratings: DataFrame, movies: DataFrame, n_segments: int = 8, min_ratings: int = 10, seed: int = 1
+    by_genre: DataFrame, n_segments: int = 8, min_ratings: int = 10, seed: int = 1
 ) -> DataFrame:
     """Cluster users by the fraction of their ratings that falls to each genre.
 
     Only ratings of catalog movies with a genre count, and only users with ``min_ratings`` of them.
     """
-    totals = materialize(user_genre_totals(ratings, movies).drop("rating_sum"), "user-genres")
+    totals = materialize(user_genre_totals(by_genre).drop("rating_sum"), "user-genres")
     votes = totals.groupBy("genre").agg(F.sum("n_ratings").alias("n_votes"))
     names = [row.genre for row in votes.orderBy(F.desc("n_votes"), "genre").take(OWN_DIMENSIONS)]
     width = len(names) + (SHARED_DIMENSIONS if len(names) == OWN_DIMENSIONS else 0)
@@ -74,7 +74,8 @@ def genres_from_audience(
     catalog = materialize(catalog.withColumn("has_genres", F.size("genre_set") > 0), "catalog")
     targets = catalog.where(F.col("n_votes") >= rules.min_votes)
 
-    totals = materialize(user_genre_totals(ratings, movies).drop("rating_sum"), "user-genres")
+    by_genre = ratings_by_genre(ratings.select(*PAIR, "rating"), movies)
+    totals = materialize(user_genre_totals(by_genre).drop("rating_sum"), "user-genres")
     lengths = totals.groupBy("user_id").agg(F.sum("n_leading").alias("n_movies"))
     profiles = lookup_join(totals.drop("n_leading"), materialize(lengths, "lengths"), "user_id")
     raters = lookup_join(ratings.select(PAIR), targets.select("movie_id", "has_genres"), "movie_id")

@@ -1,6 +1,7 @@
 """Transformations from DataFrames to DataFrames.
 
 Arguments are named alike throughout: ``raw`` holds ratings as delivered, ``ratings`` clean ones,
-``totals`` their count and sum per movie, and ``movies`` the catalog. An operator may scan
-``ratings`` more than once, so pass a stored table such as silver.
+``totals`` their count and sum per movie, ``by_genre`` the result of `genres.ratings_by_genre`, and
+``movies`` the catalog. An operator may scan ``ratings`` more than once, so pass a stored table such
+as silver.
 """

@@ -7,7 +7,7 @@ latest rating is out of range disappears even if an older rating was valid.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.functions.dates import utc_date
+from reelmark.functions.dates import has_date, utc_date
 from reelmark.functions.votes import in_range, is_complete, vote
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import count_up, scan_in_order
@@ -51,16 +51,20 @@ def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def tally_pairs(raw: DataFrame) -> DataFrame:
     """Each pair's winning row, null if none is complete, with ``n_raw`` and ``n_complete``.
 
-    One pass thus serves both `as_silver` and `stage_counts`.
+    One pass thus serves both `as_silver` and `rows_left`.
     """
     counts = {"n_raw": F.count("*"), "n_complete": F.count_if(is_complete())}
     return _per_pair(raw, F.when(is_complete(), vote()), counts)
 
 
+def rows_left(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates over the result of `tally_pairs`: the rows left after each of the `STAGES`."""
+    left = [F.sum("n_raw"), F.sum("n_complete"), F.count("rating"), F.count_if(in_range(rules))]
+    return [F.zeroifnull(count).alias(stage) for stage, count in zip(STAGES, left, strict=True)]
+
+
 def stage_counts(tally: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows left and dropped after each cleaning stage, from the result of `tally_pairs`."""
-    left = [F.sum("n_raw"), F.sum("n_complete"), F.count("rating"), F.count_if(in_range(rules))]
-    counts = tally.agg(*(F.coalesce(n, F.lit(0)).alias(stage) for stage, n in zip(STAGES, left)))
     stages = [
         F.struct(
             F.lit(number).alias("stage_no"),
@@ -70,7 +74,7 @@ def stage_counts(tally: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         )
         for number, stage in enumerate(STAGES)
     ]
-    return counts.select(F.inline(F.array(*stages)))
+    return tally.agg(*rows_left(rules)).select(F.inline(F.array(*stages)))
 
 
 def rejected_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -146,7 +150,7 @@ def new_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def summarize(rows: DataFrame, stage: str) -> DataFrame:
     """One row that describes raw or clean ratings: their number, ids, dates and extremes."""
-    date = utc_date(F.col("ts"))
+    ts = F.when(has_date(F.col("ts")), F.col("ts"))
     rating = F.when(~F.isnan("rating"), F.col("rating"))
     return rows.agg(
         F.lit(stage).alias("stage"),
@@ -154,8 +158,8 @@ def summarize(rows: DataFrame, stage: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
         F.count_if(F.col("ts").isNull()).alias("n_undated"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
+        utc_date(F.min(ts)).alias("first_date"),
+        utc_date(F.max(ts)).alias("last_date"),
         F.min(rating).alias("min_rating"),
         F.max(rating).alias("max_rating"),
     )

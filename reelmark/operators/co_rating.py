@@ -1,38 +1,161 @@
-"""Link movies through the users who rated both, the step that similarity measures start from.
+"""Pairs of movies that share many raters, found exactly and without listing each user's pairs.
 
-A user's links grow with the square of their history. Callers therefore first set aside the most
-active users wherever they can prove that no result depends on those alone. What remains is cut
-into tiles here, so that no user is handled by one task.
+This is a sparse matrix product, computed row by row. Movies get a ``place`` by the size of their
+audience. Each rating carries the later part of its user's history to its movie as one array, and
+the movie's task adds these arrays up. Only partners that it met often enough become rows. The
+most-rated movies come last, so next to nothing is carried to them.
+
+A history costs the square of its length. Each movie therefore puts its raters with the longest
+histories into reserve, fewer than a partner has to share with it, so that every true partner is
+still met through the others (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Reserves
+are only looked up for the partners that were met.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmark.kernels import add_up_partners
 from reelmark.operators.joins import lookup_join
+from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize
 
-# Longer histories are cut into tiles of about this many movies.
-TILE_SIZE = 256
+# The most movies that travel as one array. Longer histories are reserved or cut into chunks.
+CHUNK_SIZE = 1_024
+
+# A movie with more votes is added up in several tasks, its lanes.
+VOTES_PER_LANE = 100_000
+
+# The part of a movie's ``min_shared`` raters that may be in reserve. It must stay below one.
+RESERVE_SHARE = 0.8
+
+# Long histories are graded on a logarithmic scale with this many levels per doubling.
+LEVELS_PER_DOUBLING = 8
+
+MEETING = ["place", "partner"]
+SUMS = "place bigint, partner bigint, n_shared bigint, product double"
+
 
+def co_rated_pairs(
+    ratings: DataFrame,
+    known: DataFrame,
+    chunk_size: int = CHUNK_SIZE,
+    votes_per_lane: int = VOTES_PER_LANE,
+) -> DataFrame:
+    """Every two ``known`` movies that share as many raters as both of them ask for, once.
+
+    ``known`` has ``movie_id``, ``n_votes``, a positive ``min_shared`` and any further columns. The
+    result has the two movies' rows as the structs ``a`` and ``b``, the exact ``n_shared``, and as
+    ``product`` the sum over the shared raters of one rating times the other.
+    """
+    numbered = known.orderBy("n_votes", "movie_id").select(
+        "*", F.monotonically_increasing_id().alias("place")
+    )
+    numbered = materialize(numbered, "known-movies")
+    n_lanes = F.ceil(F.col("n_votes") / votes_per_lane).alias("n_lanes")
+    routes = numbered.select("movie_id", "place", F.col("min_shared").alias("needed"), n_lanes)
+    entries = lookup_join(ratings.select(*PAIR, "rating"), routes, "movie_id").drop("movie_id")
+    entries = materialize(entries, "known-ratings")
 
-def history_lengths(entries: DataFrame) -> DataFrame:
-    """A stored table of ``n_movies`` for each user who has more than one and can link two."""
     lengths = entries.groupBy("user_id").agg(F.count("*").alias("n_movies"))
-    return materialize(lengths.where(F.col("n_movies") > 1), "history-lengths")
+    long_histories = materialize(lengths.where(F.col("n_movies") > chunk_size), "long-histories")
+    if long_histories.isEmpty():
+        sums = _add_up(_with_later_movies(entries))
+    else:
+        sums = _add_up_with_reserves(entries, long_histories, chunk_size)
+    sums = materialize(sums, "co-ratings")
+
+    movies = numbered.select("place", F.struct(*known.columns))
+    pairs = lookup_join(sums, movies.toDF("place", "a"), "place")
+    pairs = lookup_join(pairs, movies.toDF("partner", "b"), "partner", skew_of=sums)
+    enough = F.col("n_shared") >= F.greatest("a.min_shared", "b.min_shared")
+    return pairs.where(enough).select("a", "b", "n_shared", "product")
+
+
+def _with_later_movies(entries: DataFrame) -> DataFrame:
+    """Give each entry of a short history the places and ratings that follow it there."""
+    history = F.sort_array(F.collect_list(F.struct("place", "rating", "needed", "n_lanes")))
+    n_later = F.size("partners") - F.col("index") - 1
+    later = [F.slice(name, F.col("index") + 2, n_later).alias(name) for name in ("partners", "marks")]
+    return (
+        entries.groupBy("user_id")
+        .agg(history.alias("history"))
+        .withColumns({"partners": F.col("history.place"), "marks": F.col("history.rating")})
+        .select("user_id", "partners", "marks", F.posexplode("history").alias("index", "entry"))
+        .where(n_later > 0)
+        .select("user_id", "entry.*", *later)
+    )
 
 
-def link_by_user(entries: DataFrame) -> DataFrame:
-    """Stored entries of the same user side by side as ``a`` and ``b``, the lower movie first.
+def _with_chunks(entries: DataFrame, histories: DataFrame, chunk_size: int) -> DataFrame:
+    """Repeat each entry of a long history with every chunk of that history."""
+    n_chunks = F.ceil(F.col("n_movies") / chunk_size)
+    chunks = (
+        histories.groupBy("user_id", F.pmod(F.xxhash64("place"), n_chunks).alias("chunk"))
+        .agg(F.collect_list(F.struct("place", "rating")).alias("part"))
+        .withColumns({"partners": F.col("part.place"), "marks": F.col("part.rating")})
+    )
+    requests = entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    return requests.join(chunks, ["user_id", "chunk"])
 
-    Entries have ``user_id``, the user's ``n_movies``, ``movie_id`` and whatever else the two
-    structs should hold. The join key names a tile of the history on either side, so no key yields
-    much more than the square of `TILE_SIZE`.
+
+def _add_up(carried: DataFrame) -> DataFrame:
+    """The sums per meeting. A lane sees only part of a movie, so it may leave no partner out."""
+    lane = F.pmod(F.xxhash64("user_id"), F.col("n_lanes"))
+    needed = F.when(F.col("n_lanes") == 1, F.col("needed")).otherwise(1).alias("needed")
+    return _total(
+        carried.repartition("place", lane)
+        .select("place", "rating", needed, "partners", "marks")
+        .sortWithinPartitions("place")
+        .mapInArrow(add_up_partners, SUMS)
+    )
+
+
+def _add_up_with_reserves(
+    entries: DataFrame, long_histories: DataFrame, chunk_size: int
+) -> DataFrame:
+    """Meet partners through the raters outside the reserves, then add what the reserves share."""
+    level = F.floor(F.log2("n_movies") * LEVELS_PER_DOUBLING)
+    avid = lookup_join(entries, long_histories, "user_id").withColumn("level", level)
+    avid = materialize(avid, "long-history-ratings")
+    reserves = materialize(_reserves(avid), "reserves")
+
+    def with_reserve(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, reserves, "place", "left", skew_of=entries)
+        return joined.withColumn("needed", F.col("needed") - F.zeroifnull("n_reserved"))
+
+    graded = with_reserve(avid)
+    is_reserved = F.coalesce(F.col("level") >= F.col("from_level"), F.lit(False))
+    short = _with_later_movies(with_reserve(lookup_join(entries, long_histories, "user_id", "anti")))
+    chunked = _with_chunks(graded.where(~is_reserved), avid, chunk_size)
+    met = materialize(_add_up(short.union(chunked.select(short.columns))), "met-partners")
+
+    reserved = graded.where(is_reserved).select("user_id", "place", "rating")
+    marks = avid.select("user_id", F.col("place").alias("partner"), F.col("rating").alias("mark"))
+    found = (
+        lookup_join(reserved, met.select(MEETING), "place", skew_of=avid)
+        .join(marks, ["user_id", "partner"])
+        .select(*MEETING, F.lit(1), F.col("rating") * F.col("mark"))
+    )
+    return _total(met.union(found))
+
+
+def _reserves(avid: DataFrame) -> DataFrame:
+    """Per movie, the level from which its raters are in reserve, and how many those are.
+
+    Cutting between levels takes a small histogram per movie instead of a sort of its audience.
     """
-    entry = F.struct(*entries.drop("user_id", "n_movies").columns)
-    n_tiles = F.ceil(F.col("n_movies") / TILE_SIZE)
-    own = F.pmod(F.xxhash64("movie_id"), n_tiles)
-    every = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    left = entries.select("user_id", own.alias("tile_a"), every.alias("tile_b"), entry.alias("a"))
-    right = entries.select("user_id", every.alias("tile_a"), own.alias("tile_b"), entry.alias("b"))
-    linked = left.join(right.hint("merge"), ["user_id", "tile_a", "tile_b"])
-    return linked.where(F.col("a.movie_id") < F.col("b.movie_id")).select("a", "b")
+    from_top = F.sum("count").over(Window.partitionBy("place").orderBy(F.desc("level")))
+    return (
+        avid.groupBy("place", "needed", "level")
+        .count()
+        .withColumn("from_top", from_top)
+        .where(F.col("from_top") <= RESERVE_SHARE * F.col("needed"))
+        .groupBy("place")
+        .agg(F.min("level").alias("from_level"), F.max("from_top").alias("n_reserved"))
+    )
+
+
+def _total(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(MEETING).agg(
+        F.sum("n_shared").alias("n_shared"), F.sum("product").alias("product")
+    )

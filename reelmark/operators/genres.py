@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import NO_GENRES, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
+from reelmark.kernels import fold_spelling
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.rankings import movie_totals
 
@@ -26,41 +27,47 @@ def genre_sizes(movies: DataFrame) -> DataFrame:
 
 
 def spelling_variants(movies: DataFrame) -> DataFrame:
-    """Genres that differ from a commoner one, or from the placeholder, only in case or padding.
+    """Genres that are a commoner one, or the placeholder, in other case, padding or composition.
 
     Genres are compared verbatim everywhere else, so each of these gets a chart of its own.
     """
-    folded = F.lower(F.regexp_replace("genre", r"(?U)^\s+|\s+$", ""))
-    commonest_first = Window.partitionBy(folded).orderBy(F.desc("n_movies"), "genre")
-    usual = F.when(folded == NO_GENRES, NO_GENRES).otherwise(F.first("genre").over(commonest_first))
-    spellings = genre_sizes(movies).select("genre", usual.alias("usual_spelling"), "n_movies")
+    sizes = genre_sizes(movies).withColumn("folded", F.arrow_udf(fold_spelling, "string")("genre"))
+    commonest = F.first("genre").over(
+        Window.partitionBy("folded").orderBy(F.desc("n_movies"), "genre")
+    )
+    usual = F.when(F.col("folded") == NO_GENRES, NO_GENRES).otherwise(commonest)
+    spellings = sizes.select("genre", usual.alias("usual_spelling"), "n_movies")
     return spellings.where(F.col("genre") != F.col("usual_spelling"))
 
 
-def ratings_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each rating once per ``genre`` of its movie; ``genre_no`` counts these rows from 0."""
-    joined = lookup_join(ratings, genre_sets(movies), "movie_id")
+def ratings_by_genre(
+    ratings: DataFrame, movies: DataFrame, skew_of: DataFrame | None = None
+) -> DataFrame:
+    """Each rating once per ``genre`` of its movie; ``genre_no`` counts these rows from 0.
+
+    ``skew_of`` is passed on to `lookup_join`.
+    """
+    joined = lookup_join(ratings, genre_sets(movies), "movie_id", skew_of=skew_of)
     return joined.select(*ratings.columns, F.posexplode("genre_set").alias("genre_no", "genre"))
 
 
-def user_genre_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def user_genre_totals(by_genre: DataFrame) -> DataFrame:
     """``n_ratings`` and ``rating_sum`` per user and genre.
 
     ``n_leading`` counts a rating only under its movie's first genre, so over a user's rows it
     adds up to their number of ratings of movies that have a genre.
     """
-    entries = ratings_by_genre(ratings.select("user_id", "movie_id", "rating"), movies)
-    return entries.groupBy("user_id", "genre").agg(
+    return by_genre.groupBy("user_id", "genre").agg(
         F.count("*").alias("n_ratings"),
         F.sum("rating").alias("rating_sum"),
         F.count_if(F.col("genre_no") == 0).alias("n_leading"),
     )
 
 
-def compare_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def compare_genres(by_genre: DataFrame, movies: DataFrame) -> DataFrame:
     """Each catalog genre's movies, votes, exact number of raters and mean rating."""
     audiences = (
-        user_genre_totals(ratings, movies)
+        user_genre_totals(by_genre)
         .groupBy("genre")
         .agg(
             F.sum("n_ratings").alias("n_votes"),

@@ -8,6 +8,7 @@ would overload a task are salted.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ SALT = "_salt"
 MIN_HOT_SHARE = 1e-4
 
 # An iterative job stores its state after this many joins, so a lost executor costs few steps.
-JOINS_BETWEEN_CUTS = 3
+JOINS_BETWEEN_CUTS = 5
 
 BYTES_PER_FIELD = 8
 
@@ -50,7 +51,7 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def find(cls, facts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
         """Scan the key columns for keys that would fill over half of a shuffle partition."""
         share = max(0.5 / shuffle_width(facts.sparkSession), MIN_HOT_SHARE)
         hot = heavy_hitters(facts, F.xxhash64(*keys), share, share / 4).collect()
@@ -105,50 +106,57 @@ def lookup_join(
 
 
 class RepeatedJoin:
-    """The inner join of an iterative job: the same facts, a new lookup each time.
+    """The inner joins of an iterative job: the same stored facts, a new lookup each time.
 
-    The first lookup decides the strategy, so later ones must not have more rows or columns, and
-    all hold numbers only. Small lookups are broadcast. For large ones the facts are salted,
-    partitioned and sorted once and kept that way until the ``with`` block ends, so that each
-    iteration shuffles only the lookup.
+    The first lookup on a key decides the strategy for that key, so later ones must not have more
+    rows or columns, and all hold numbers only. Small lookups are broadcast. For large ones the
+    facts are salted, partitioned and sorted once and kept that way until the ``with`` block ends,
+    so that each iteration shuffles only the lookup.
     """
 
-    def __init__(self, facts: DataFrame, key: str) -> None:
+    def __init__(self, facts: DataFrame) -> None:
         self._facts = facts
-        self._key = key
-        self._hot: HotKeys | None = None
-        self._n_joins = 0
+        self._broadcast_keys: set[str] = set()
+        self._arranged: dict[str, tuple[HotKeys, DataFrame]] = {}
+        self._joins_since_cut = 0
 
-    def __enter__(self) -> "RepeatedJoin":
+    def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        if self._hot is not None:
-            self._facts.unpersist()
+    def __exit__(self, *error: object) -> None:
+        for _, facts in self._arranged.values():
+            facts.unpersist()
 
-    def join(self, lookup: DataFrame) -> DataFrame:
-        """The facts that have a row in ``lookup``, with its columns."""
-        if self._n_joins % JOINS_BETWEEN_CUTS == 0:
+    def join(self, lookup: DataFrame, key: str) -> DataFrame:
+        """The facts whose ``key`` has a row in ``lookup``, with its columns."""
+        is_new_key = key not in self._broadcast_keys and key not in self._arranged
+        if is_new_key or self._joins_since_cut == JOINS_BETWEEN_CUTS:
             lookup = materialize(lookup, "iteration")
-        if self._n_joins == 0:
-            self._choose_strategy(lookup)
-        self._n_joins += 1
-        if self._hot is None:
-            return self._facts.join(F.broadcast(lookup), self._key)
-        salted = self._hot.replicate(lookup).hint("merge")
-        return self._facts.join(salted, [self._key, SALT]).drop(SALT)
-
-    def _choose_strategy(self, lookup: DataFrame) -> None:
-        _check_join(self._facts, lookup, [self._key], "inner")
+            self._joins_since_cut = 0
+        self._joins_since_cut += 1
+        if is_new_key:
+            self._choose_strategy(lookup, key)
+
+        if key in self._arranged:
+            hot, facts = self._arranged[key]
+            return facts.join(hot.replicate(lookup).hint("merge"), [key, SALT]).drop(SALT)
+        # Facts that are partitioned by another key add up by that key before they are shuffled.
+        facts = next((facts for _, facts in self._arranged.values()), self._facts)
+        return facts.drop(SALT).join(F.broadcast(lookup), key)
+
+    def _choose_strategy(self, lookup: DataFrame, key: str) -> None:
+        _check_join(self._facts, lookup, [key], "inner")
         spark = lookup.sparkSession
         row_bytes = BYTES_PER_FIELD * (len(lookup.columns) + 1)
         if lookup.count() * row_bytes <= broadcast_limit(spark):
+            self._broadcast_keys.add(key)
             return
-        self._hot = HotKeys.find(self._facts, [self._key])
-        salted = self._hot.scatter(self._facts).repartition(shuffle_width(spark), self._key, SALT)
-        self._facts = salted.sortWithinPartitions(self._key, SALT).persist()
+        hot = HotKeys.find(self._facts, [key])
+        salted = hot.scatter(self._facts).repartition(shuffle_width(spark), key, SALT)
+        facts = salted.sortWithinPartitions(key, SALT).persist()
+        self._arranged[key] = hot, facts
         # Spark relies on the partitioning of a cache only once the cache is filled.
-        self._facts.count()
+        facts.count()
 
 
 def _check_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:

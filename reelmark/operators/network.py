@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.joins import RepeatedJoin
-from reelmark.operators.rankings import movie_totals, trusted_means
+from reelmark.operators.rankings import movie_totals, overall_mean, trusted_means
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize
 
 
-def overall_mean(ratings: DataFrame) -> float | None:
-    """The mean of all ratings; None if there are none."""
-    return ratings.agg(F.avg("rating")).first()[0]
-
-
 def adjust_for_raters(
     ratings: DataFrame, iterations: int = 10, movie_damping: int = 25, user_damping: int = 10
 ) -> DataFrame:
@@ -36,11 +31,12 @@ def adjust_for_raters(
     user_offset = unexplained / (F.count("*") + user_damping)
 
     with_user_offsets = edges.withColumn("offset", F.lit(0.0))
-    with RepeatedJoin(edges, "movie_id") as by_movie, RepeatedJoin(edges, "user_id") as by_user:
+    with RepeatedJoin(edges) as graph:
         for _ in range(iterations - 1):
             movies = with_user_offsets.groupBy("movie_id").agg(movie_offset.alias("offset"))
-            users = by_movie.join(movies).groupBy("user_id").agg(user_offset.alias("offset"))
-            with_user_offsets = by_user.join(users)
+            with_movie_offsets = graph.join(movies, "movie_id")
+            users = with_movie_offsets.groupBy("user_id").agg(user_offset.alias("offset"))
+            with_user_offsets = graph.join(users, "user_id")
         scores = with_user_offsets.groupBy("movie_id").agg(
             F.count("*").alias("n_votes"),
             F.avg("rating").alias("avg_rating"),
@@ -65,10 +61,10 @@ def pagerank(
 
     side, other = PAIR if iterations % 2 else reversed(PAIR)
     scores = likes.groupBy(side).agg(degree, F.lit(1 / n_nodes).alias("score"))
-    with RepeatedJoin(likes, side) as from_side, RepeatedJoin(likes, other) as from_other:
+    with RepeatedJoin(likes) as graph:
         for _ in range(iterations):
-            scores = from_side.join(scores.select(side, share)).groupBy(other).agg(degree, score)
-            side, other, from_side, from_other = other, side, from_other, from_side
+            scores = graph.join(scores.select(side, share), side).groupBy(other).agg(degree, score)
+            side, other = other, side
         return materialize(scores, "pagerank")
 
 
@@ -88,10 +84,10 @@ def established_core(
 
     core = survivors(edges, movies)
     n_before, n_movies = None, core.count()
-    with RepeatedJoin(edges, "movie_id") as by_movie, RepeatedJoin(edges, "user_id") as by_user:
+    with RepeatedJoin(edges) as graph:
         while n_movies not in (0, n_before):
-            histories = by_movie.join(core.select("movie_id")).groupBy("user_id").count()
+            histories = graph.join(core.select("movie_id"), "movie_id").groupBy("user_id").count()
             users = histories.where(F.col("count") >= min_ratings).select("user_id")
-            core = survivors(by_user.join(users), core)
+            core = survivors(graph.join(users, "user_id"), core)
             n_before, n_movies = n_movies, core.count()
     return trusted_means(core, rules)

@@ -1,15 +1,14 @@
 """Ranks, running totals and sequences that never put a whole group into one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.positions import partition_of, row_in_partition
 from reelmark.session import core_count
 from reelmark.sources.scratch import materialize
-from reelmark.sources.tables import small_frame
 
 # The fewest numbers that `count_up` hands to a task at a time.
 MIN_RUN_LENGTH = 1_024
@@ -33,12 +32,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], position: str)
     partition is gathered, to turn those counts into positions.
     """
     tagged = rows.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
-    stored = materialize(tagged, "sorted").withColumn("_range", partition_of(F.col("_row_id")))
-    sizes = dict(sorted(stored.groupBy("_range").count().collect()))
-    starts = list(zip(sizes, accumulate(sizes.values(), initial=1)))
-    offsets = small_frame(rows.sparkSession, starts, "_range bigint, _start bigint")
-    number = F.col("_start") + row_in_partition(F.col("_row_id"))
-    return stored.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(position))
+    stored = materialize(tagged, "sorted")
+    partition = partition_of(F.col("_row_id"))
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = np.cumsum([1, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))])
+    number = F.lit(starts)[partition] + row_in_partition(F.col("_row_id"))
+    return stored.select(*rows.columns, number.alias(position))
 
 
 def scan_in_order(
@@ -47,32 +46,36 @@ def scan_in_order(
     order: Sequence[str],
     running: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and next-row values within groups of any size.
+    """Add running sums, next-row values and overall sums within groups of any size.
 
     ``order`` is ascending and unique within a group. ``running`` names sums of non-null values up
-    to and including each row; ``following`` names values of the group's next row. The rows are
-    cut into ranges of even size, so a large group spans several. Each range is scanned by itself
-    and then corrected from one summary row per range.
+    to and including each row, and ``overall`` sums over its whole group; ``following`` names values
+    of the group's next row. The rows are cut into ranges of even size, so a large group spans
+    several. Each range is scanned by itself and then corrected from one summary row per range.
     """
-    running, following = running or {}, following or {}
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
 
     within = Window.partitionBy(*group, "_range").orderBy(*order)
     across = Window.partitionBy(*group).orderBy("_range")
     summaries, carried, results = [], {}, []
-    for name, value in running.items():
+    for name, value in (running or {}).items():
         summary = f"_{name}"
         summaries.append(F.sum(value).alias(summary))
         carried[summary] = F.sum(summary).over(across) - F.col(summary)
         results.append((F.sum(value).over(within) + F.col(summary)).alias(name))
-    for name, value in following.items():
+    for name, value in (following or {}).items():
         # The struct tells a next row whose value is null from no next row.
         summary, boxed = f"_{name}", F.struct(value.alias("value"))
         summaries.append(F.min_by(boxed, F.struct(*order)).alias(summary))
         carried[summary] = F.lead(summary).over(across)
         results.append(F.coalesce(F.lead(boxed).over(within), summary)["value"].alias(name))
+    for name, value in (overall or {}).items():
+        summaries.append(F.sum(value).alias(name))
+        carried[name] = F.sum(name).over(Window.partitionBy(*group))
+        results.append(F.col(name))
 
     carry = stored.groupBy(*group, "_range").agg(*summaries).withColumns(carried)
     return stored.join(carry, [*group, "_range"]).select(*rows.columns, *results)

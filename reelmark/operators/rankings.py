@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import decade, genre_list, genre_set, release_year
 from reelmark.functions.votes import best_first, mean_rating, published_mean
-from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import scan_in_order, top_per_group, with_position
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import MOVIE_COLUMNS
@@ -31,6 +30,11 @@ def movie_totals(ratings: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def overall_mean(ratings: DataFrame) -> float | None:
+    """The mean of all ratings; None if there are none."""
+    return ratings.agg(F.avg("rating")).first()[0]
+
+
 def movie_means(totals: DataFrame) -> DataFrame:
     """Every rated movie's unrounded mean and vote count."""
     return totals.select("movie_id", mean_rating().alias("avg_rating"), "n_votes")
@@ -143,24 +147,25 @@ def rating_spread(ratings: DataFrame, movies: DataFrame, rules: Rules = DEFAULT_
     All three come from the count of each distinct rating, so no movie's ratings are gathered.
     """
     rating, n, n_votes = F.col("rating"), F.col("n"), F.col("n_votes")
-    levels = ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("n"))
-    levels = materialize(levels, "rating-levels")
-    trusted = (
-        levels.groupBy("movie_id")
-        .agg(F.sum(n).alias("n_votes"), (F.sum(rating * n) / F.sum(n)).alias("mean"))
-        .where(n_votes >= rules.min_votes)
-        .join(movies.select("movie_id"), "movie_id", "semi")
+    levels = scan_in_order(
+        ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("n")),
+        ["movie_id"],
+        ["rating"],
+        running={"up_to": n},
+        overall={"n_votes": n, "rating_sum": rating * n},
     )
-    levels = lookup_join(levels, materialize(trusted, "trusted-movies"), "movie_id")
-    levels = scan_in_order(levels, ["movie_id"], ["rating"], running={"up_to": n})
-
     # A level holds a middle rating if at most half of the votes lie on either side of it.
     is_middle = (2 * (F.col("up_to") - n) <= n_votes) & (2 * F.col("up_to") >= n_votes)
     bar = F.ceil(rating * BARS_PER_STAR)
     bars = [F.sum(F.when(bar == k, n).otherwise(0)) for k in range(1, N_BARS + 1)]
-    squares = F.sum(n * (rating - F.col("mean")) ** 2)
-    return levels.groupBy("movie_id", "n_votes").agg(
-        F.array(*bars).alias("histogram"),
-        F.avg(F.when(is_middle, rating)).alias("median_rating"),
-        F.sqrt(F.try_divide(squares, n_votes - 1)).alias("stddev_rating"),
+    squares = F.sum(n * (rating - mean_rating()) ** 2)
+    return (
+        levels.where(n_votes >= rules.min_votes)
+        .groupBy("movie_id", "n_votes")
+        .agg(
+            F.array(*bars).alias("histogram"),
+            F.avg(F.when(is_middle, rating)).alias("median_rating"),
+            F.sqrt(F.try_divide(squares, n_votes - 1)).alias("stddev_rating"),
+        )
+        .join(movies.select("movie_id"), "movie_id", "semi")
     )

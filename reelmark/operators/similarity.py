@@ -1,19 +1,16 @@
-"""Exact nearest neighbours of movies by the cosine of their ratings.
+"""Movies that are alike by who rated them and how. All results are exact."""
 
-Partners must share ``min_shared`` raters, so they share one who is not among the ``min_shared - 1``
-busiest users. Those users' histories are never paired up. Their ratings travel with each movie as
-a short vector and are added to the pairs that other users have linked.
-"""
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.co_rating import history_lengths, link_by_user
-from reelmark.operators.joins import lookup_join
+from reelmark.operators.co_rating import co_rated_pairs
+from reelmark.operators.components import assign_groups
 from reelmark.operators.ordering import top_per_group
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.sources.schemas import PAIR
-from reelmark.sources.scratch import materialize
+
+MIN_OVERLAP = Fraction(3, 10)
 
 
 def rated_alike(
@@ -23,68 +20,61 @@ def rated_alike(
     min_shared: int = 5,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each catalog movie with enough votes, the ``size`` most similar such movies."""
-    known = (
-        ratings.groupBy("movie_id")
-        .agg(F.count("*").alias("n_votes"), F.sum(F.col("rating") ** 2).alias("squares"))
-        .where(F.col("n_votes") >= rules.min_votes)
-        .join(movies.select("movie_id"), "movie_id", "semi")
-    )
-    known = materialize(known.drop("n_votes"), "known-movies")
-    entries = lookup_join(ratings.select(*PAIR, "rating"), known, "movie_id", "semi")
-    entries = materialize(entries, "known-ratings")
-
-    histories = history_lengths(entries)
-    busiest = histories.orderBy(F.desc("n_movies"), "user_id").take(min_shared - 1)
-    set_aside = [row.user_id for row in busiest]
-    traits = _with_ratings_by(set_aside, known, entries)
-    others = lookup_join(entries.where(~F.col("user_id").isin(set_aside)), histories, "user_id")
-    others = lookup_join(others, traits.select("movie_id", "reserve"), "movie_id", skew_of=entries)
+    """For each catalog movie with enough votes, the ``size`` such movies with the highest cosine.
 
-    linked = _partial_products(materialize(others, "linking-ratings"), min_shared)
-    pairs = _complete_cosines(linked, traits, len(set_aside)).where(F.col("n_shared") >= min_shared)
-    both_ways = F.stack(F.lit(2), "movie_a", "movie_b", "movie_b", "movie_a")
-    partners = pairs.select(both_ways.alias("movie_id", "similar_movie_id"), "*")
+    A partner must share ``min_shared`` raters with the movie.
+    """
+    known = _audiences(ratings, rules).join(movies.select("movie_id"), "movie_id", "semi")
+    pairs = co_rated_pairs(ratings, known.withColumn("min_shared", F.lit(max(min_shared, 1))))
+    cosine = F.try_divide("product", F.sqrt(F.col("a.squares") * F.col("b.squares")))
+    both_ways = F.stack(F.lit(2), "a.movie_id", "b.movie_id", "b.movie_id", "a.movie_id")
+    partners = pairs.withColumn("similarity", F.round(cosine, 6)).select(
+        both_ways.alias("movie_id", "similar_movie_id"), "n_shared", "similarity"
+    )
     order = [F.desc("similarity"), F.asc("similar_movie_id")]
     nearest = top_per_group(partners, ["movie_id"], order, size, "list_rank")
     return nearest.select("movie_id", "list_rank", "similar_movie_id", "n_shared", "similarity")
 
 
-def _with_ratings_by(users: list[int], known: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add each movie's ratings by ``users`` as ``aside``, and their number as ``reserve``."""
-    slots = [F.max(F.when(F.col("user_id") == user, F.col("rating"))) for user in users]
-    vectors = (
-        entries.where(F.col("user_id").isin(users))
-        .groupBy("movie_id")
-        .agg(F.array(*slots).cast("array<double>").alias("aside"), F.count("*").alias("reserve"))
-    )
-    return materialize(known.join(vectors, "movie_id", "left").fillna(0, "reserve"), "movie-traits")
-
+def shared_audiences(
+    ratings: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The pairs of movies with enough votes whose Jaccard ``overlap`` reaches ``min_overlap``.
 
-def _partial_products(entries: DataFrame, min_shared: int) -> DataFrame:
-    """Shared raters and inner products of the pairs that their reserves could still qualify."""
-    linked = (
-        link_by_user(entries)
-        .groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
-        .agg(
-            F.count("*").alias("n_shared"),
-            F.sum(F.col("a.rating") * F.col("b.rating")).alias("product"),
-            F.max(F.least("a.reserve", "b.reserve")).alias("reserve"),
+    Such a pair shares at least that part of either audience, which rules out nearly all others
+    before they are formed.
+    """
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
+    part, whole = min_overlap.numerator, min_overlap.denominator
+    min_shared = F.ceil(F.col("n_votes") * part / whole).alias("min_shared")
+    known = _audiences(ratings, rules).select("movie_id", "n_votes", min_shared)
+    n_shared = F.col("n_shared")
+    n_either = F.col("a.n_votes") + F.col("b.n_votes") - n_shared
+    return (
+        co_rated_pairs(ratings, known)
+        .where(n_shared * whole >= n_either * part)
+        .select(
+            F.least("a.movie_id", "b.movie_id").alias("movie_a"),
+            F.greatest("a.movie_id", "b.movie_id").alias("movie_b"),
+            n_shared,
+            (n_shared / n_either).alias("overlap"),
         )
-        .where(F.col("n_shared") + F.col("reserve") >= min_shared)
     )
-    return materialize(linked.drop("reserve"), "linked-movies")
 
 
-def _complete_cosines(linked: DataFrame, traits: DataFrame, n_aside: int) -> DataFrame:
-    """Add the part of the users who were set aside, and divide by the movies' norms."""
-    packed = traits.select("movie_id", F.struct("squares", "aside"))
-    pairs = lookup_join(linked, packed.toDF("movie_a", "a"), "movie_a")
-    pairs = lookup_join(pairs, packed.toDF("movie_b", "b"), "movie_b", skew_of=linked)
-    extras = [F.get("a.aside", slot) * F.get("b.aside", slot) for slot in range(n_aside)]
-    n_shared = sum((extra.isNotNull().cast("long") for extra in extras), F.col("n_shared"))
-    product = sum((F.coalesce(extra, F.lit(0.0)) for extra in extras), F.col("product"))
-    cosine = F.try_divide(product, F.sqrt(F.col("a.squares") * F.col("b.squares")))
-    return pairs.select(
-        "movie_a", "movie_b", n_shared.alias("n_shared"), F.round(cosine, 6).alias("similarity")
+def audience_circles(
+    ratings: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each movie with enough votes in the group that chains of `shared_audiences` link it to."""
+    links = shared_audiences(ratings, min_overlap, rules).select("movie_a", "movie_b")
+    return assign_groups(_audiences(ratings, rules).select("movie_id"), links)
+
+
+def _audiences(ratings: DataFrame, rules: Rules) -> DataFrame:
+    """The movies with enough votes, with ``n_votes`` and the sum of their ratings' ``squares``."""
+    rating = F.col("rating")
+    movies = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_votes"), F.sum(rating * rating).alias("squares")
     )
+    return movies.where(F.col("n_votes") >= rules.min_votes)

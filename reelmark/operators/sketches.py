@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.genres import ratings_by_genre
-
 # 2**14 registers take 8 KiB and give a standard error of 0.8%.
 REGISTER_BITS = 14
 
@@ -14,11 +12,10 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 2_000
 
 
-def rater_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def rater_sketches(by_genre: DataFrame) -> DataFrame:
     """Per genre and year, the number of votes and a HyperLogLog sketch of who gave them."""
-    dated = ratings.where(F.col("rating_year").isNotNull())
-    entries = ratings_by_genre(dated.select("user_id", "movie_id", "rating_year"), movies)
-    return entries.groupBy("genre", "rating_year").agg(
+    dated = by_genre.where(F.col("rating_year").isNotNull())
+    return dated.groupBy("genre", "rating_year").agg(
         F.count("*").alias("n_votes"), F.hll_sketch_agg("user_id", REGISTER_BITS).alias("raters")
     )
 

@@ -3,13 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmark.functions.votes import best_first
 from reelmark.operators import integrity, rankings
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.session import cached
+from reelmark.session import cached, side_by_side
 from reelmark.sources.sorted_table import write_sorted
 
 logger = logging.getLogger(__name__)
@@ -50,24 +50,28 @@ def publish_gold(
         if strict and n_orphans:
             raise OrphanRatingsError(f"{n_orphans} ratings have no movie in the catalog")
         top_rated = rankings.top_rated(totals, movies, rules)
-        top_rated = write_sorted(top_rated, f"{path}/top_rated", best_first())
-    titled = rankings.with_genres(top_rated, movies)
-    titled = write_sorted(titled, f"{path}/with_genres", [*best_first(), F.asc("title")])
-    chart = publish_chart(titled, f"{path}/top_per_genre", rules)
-    return GoldTables(top_rated, titled, chart, orphan_movies, n_orphans)
+        with cached(rankings.with_genres(rankings.trusted_means(totals, rules), movies)) as titled:
+            published = side_by_side(
+                ratings.sparkSession,
+                lambda: write_sorted(top_rated, f"{path}/top_rated", best_first()),
+                lambda: write_sorted(titled, f"{path}/with_genres", [*best_first(), "title"]),
+                lambda: publish_chart(titled, f"{path}/top_per_genre", rules),
+            )
+    return GoldTables(*published, orphan_movies, n_orphans)
 
 
 def publish_chart(titled: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overwrite ``path`` with the best movies of each genre and return them as read back."""
-    chart = rankings.top_per_genre(titled, rules)
-    return write_sorted(chart, path, [F.asc("genre"), F.asc("genre_rank")])
+    return write_sorted(rankings.top_per_genre(titled, rules), path, ["genre", "genre_rank"])
 
 
 def _report_orphans(totals: DataFrame, movies: DataFrame, path: str) -> tuple[DataFrame, int]:
-    missing = integrity.orphan_movies(totals, movies)
-    missing.hint("rebalance").write.mode("overwrite").parquet(path)
+    missing = integrity.orphan_movies(totals, movies).hint("rebalance")
+    written = Observation()
+    counted = missing.observe(written, F.zeroifnull(F.sum("n_orphans")).alias("n_orphans"))
+    counted.write.mode("overwrite").parquet(path)
     report = totals.sparkSession.read.schema(missing.schema).parquet(path)
-    n_orphans = report.agg(F.sum("n_orphans")).first()[0] or 0
+    n_orphans = written.get["n_orphans"]
     if n_orphans:
         costliest = report.orderBy(F.desc("n_orphans"), "movie_id").take(ORPHAN_IDS_IN_LOG)
         ids = [row.movie_id for row in costliest]

@@ -2,9 +2,10 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmark.functions.dates import utc_year
@@ -14,8 +15,9 @@ from reelmark.operators.cleaning import (
     drop_incomplete,
     latest_per_pair,
     new_winners,
-    stage_counts,
+    rows_left,
     tally_pairs,
+    with_calendar,
 )
 from reelmark.operators.sifting import rows_without_keys
 from reelmark.rules import DEFAULT_RULES, Rules
@@ -28,8 +30,8 @@ from reelmark.sources.year_table import YearTable, grouped_by_year, in_years
 
 logger = logging.getLogger(__name__)
 
-# Winning rows that are out of range are kept beside the table under this name. Without them, a
-# later merge could not tell that an older valid rating of the same pair has to stay out.
+# Out-of-range ratings are kept beside the table under this name. Without them, a later merge
+# could not tell that an older valid rating of the same pair has to stay out.
 WITHHELD = "withheld"
 
 
@@ -37,26 +39,38 @@ WITHHELD = "withheld"
 class LoadReport:
     """The rows left after each cleaning stage, and the rows per year as read back."""
 
-    stages: list[Row]
+    rows_left: dict[str, int]
     rows_per_year: dict[int | None, int]
 
+    @property
+    def rows_dropped(self) -> dict[str, int]:
+        """The rows that each cleaning stage removed."""
+        left = self.rows_left
+        return {"raw": 0} | {stage: left[before] - left[stage] for before, stage in pairwise(left)}
+
 
 def load_silver(raw: DataFrame, table: YearTable, rules: Rules = DEFAULT_RULES) -> LoadReport:
-    """Replace ``table`` by the clean rows of ``raw``, which is read once, and verify the result."""
-    with cached(tally_pairs(raw)) as tally:
-        stages = stage_counts(tally, rules).collect()
-        for row in stages:
-            logger.info("stage %s: %d rows left, %d dropped", row.stage, row.n_rows, row.n_dropped)
-        table.overwrite(as_silver(tally, rules))
-        _withhold(tally, table, rules)
-
-    rows_per_year = dict(table.year_counts().collect())
-    for year in sorted(rows_per_year, key=lambda year: year or 0):
-        logger.info("year %s: %d rows", year, rows_per_year[year])
-    n_stored, n_clean = sum(rows_per_year.values()), stages[-1].n_rows
-    if n_stored != n_clean:
-        raise RuntimeError(f"{table.path} holds {n_stored} rows instead of {n_clean}")
-    return LoadReport(stages, rows_per_year)
+    """Replace ``table`` by the clean rows of ``raw`` and verify the result.
+
+    Cleaning, counting and writing are one job. The counts are taken in its last stage, where Spark
+    adds each task's figures once even if the task had to be run again.
+    """
+    counts = Observation()
+    tally = grouped_by_year(with_calendar(tally_pairs(raw))).observe(counts, *rows_left(rules))
+    table.overwrite(as_silver(tally, rules))
+    left = counts.get
+    if left["deduplicated"] > left["in_range"]:
+        _withhold(latest_per_pair(drop_incomplete(raw).where(~in_range(rules))), table, rules)
+
+    report = LoadReport(left, dict(table.year_counts().collect()))
+    for stage, n_dropped in report.rows_dropped.items():
+        logger.info("stage %s: %d rows left, %d dropped", stage, left[stage], n_dropped)
+    for year in sorted(report.rows_per_year, key=lambda year: year or 0):
+        logger.info("year %s: %d rows", year, report.rows_per_year[year])
+    n_stored = sum(report.rows_per_year.values())
+    if n_stored != left["in_range"]:
+        raise RuntimeError(f"{table.path} holds {n_stored} rows instead of {left['in_range']}")
+    return report
 
 
 def merge_into_silver(
@@ -94,7 +108,7 @@ def backfill_year(
     Rows of earlier years cannot beat a row of ``year``, so the scan skips them.
     """
     table.recover()
-    first_second = int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp())
+    first_second = int(datetime(year, 1, 1, tzinfo=UTC).timestamp())
     winners = latest_per_pair(drop_incomplete(raw).where(F.col("ts") >= first_second))
     with scratch_scope(table.spark), cached(winners.where(utc_year(F.col("ts")) == year)) as rows:
         table.replace_years([year], table.stage(grouped_by_year(as_silver(rows, rules))))

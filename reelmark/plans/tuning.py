@@ -72,6 +72,8 @@ def compare_joins(
     A catalog above ``max_broadcast_bytes`` is shuffled instead, and the plan summary says so.
     """
     means = rankings.trusted_means(rankings.movie_totals(ratings), rules)
+    # An untimed run keeps compilation and cold caches from counting against the first strategy.
+    _run_completely(rankings.with_genres(means, movies))
     rows = []
     for strategy in strategies:
         hint, remark = JOIN_HINTS[strategy], ""
@@ -97,8 +99,9 @@ def compare_shuffles(
             },
         )
         means = rankings.movie_means(rankings.movie_totals(YearTable(session, silver.path).read()))
-        run = _run_completely(means)
+        # Adaptive execution has to run the shuffle to answer, which also warms the session up.
         n_partitions = means.rdd.getNumPartitions()
+        run = _run_completely(means)
         rows.append((*setting, run.n_movies, run.n_votes, n_partitions, run.seconds))
     return small_frame(silver.spark, rows, SHUFFLE_REPORT)
 

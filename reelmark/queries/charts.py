@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmark.functions.votes import best_first
 from reelmark.operators import rankings, timelines
 from reelmark.operators.cleaning import clean
-from reelmark.queries.common import (
+from reelmark.queries.inputs import clean_totals, titled_means
+from reelmark.queries.sql_parts import (
     BEST_FIRST,
     CLEAN,
     MOVIE_GENRES,
     ROUNDED_MEAN,
     WITH_FEED,
-    clean_totals,
     genre_chart,
     titled,
-    titled_means,
 )
 from reelmark.sources.tables import RawTables
 

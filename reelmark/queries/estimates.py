@@ -7,8 +7,8 @@ from reelmark.operators import sketches
 from reelmark.operators.cleaning import clean
 from reelmark.operators.heavy_hitters import heavy_hitters
 from reelmark.operators.users import sample_users
-from reelmark.queries.common import stored_ratings
-from reelmark.sources.schemas import RATING_COLUMNS
+from reelmark.queries.inputs import genre_ratings
+from reelmark.sources.schemas import PAIR, RATING_COLUMNS
 from reelmark.sources.scratch import materialize
 from reelmark.sources.tables import RawTables
 
@@ -17,9 +17,9 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def approx_genre_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raters per genre and year, and over all years, from one stored sketch per year."""
-    tables = RawTables(spark, data_dir)
-    yearly = sketches.rater_sketches(stored_ratings(tables), tables.movies)
-    return sketches.rater_estimates(materialize(yearly, "rater-sketches"))
+    by_genre = genre_ratings(RawTables(spark, data_dir), [*PAIR, "rating_year"])
+    yearly = materialize(sketches.rater_sketches(by_genre), "rater-sketches")
+    return sketches.rater_estimates(yearly)
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

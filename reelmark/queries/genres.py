@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.operators import genres
 from reelmark.operators.cleaning import clean
-from reelmark.queries.common import CLEAN, MOVIE_GENRES, clean_totals, stored_ratings
+from reelmark.queries.inputs import clean_totals, genre_ratings
+from reelmark.queries.sql_parts import CLEAN, MOVIE_GENRES
 from reelmark.sources.tables import RawTables
 
 
@@ -39,7 +40,7 @@ QUALIFY genre <> usual_spelling
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's catalog size, votes, audience and mean rating."""
     tables = RawTables(spark, data_dir)
-    return genres.compare_genres(stored_ratings(tables), tables.movies)
+    return genres.compare_genres(genre_ratings(tables), tables.movies)
 
 
 GENRE_STATS_SQL = f"""

@@ -12,18 +12,20 @@ from reelmark.plans.gold import publish_gold
 from reelmark.plans.medallion import run_from_csv
 from reelmark.plans.silver import backfill_year, load_silver, merge_into_silver
 from reelmark.plans.vote_ledger import VoteLedger, refresh_top_rated
-from reelmark.queries.common import (
+from reelmark.queries.inputs import (
+    clean_totals,
+    new_silver,
+    restored_csv,
+    stored_ratings,
+    stored_silver,
+)
+from reelmark.queries.sql_parts import (
     CLEAN,
     CSV_MOVIES,
     CSV_RATINGS,
     WITH_FEED,
-    clean_totals,
     cleaned,
     genre_chart,
-    new_silver,
-    restored_csv,
-    stored_ratings,
-    stored_silver,
     titled,
 )
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV

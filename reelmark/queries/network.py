@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.operators import network, rankings
-from reelmark.operators.audiences import shared_audiences
+from reelmark.operators import network, rings, similarity
 from reelmark.operators.cleaning import clean
-from reelmark.operators.components import assign_groups
-from reelmark.operators.rings import find_rings, ring_impact
-from reelmark.operators.similarity import rated_alike
-from reelmark.queries.common import CLEAN, ROUNDED_MEAN, stored_ratings
+from reelmark.queries.inputs import stored_ratings
+from reelmark.queries.sql_parts import CLEAN, ROUNDED_MEAN
+from reelmark.sources.schemas import RATING_COLUMNS
 from reelmark.sources.tables import RawTables
 
 
@@ -85,7 +83,7 @@ FROM peeled WHERE is_stable GROUP BY movie_id
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each well-known movie, the ten movies that are rated most alike."""
     tables = RawTables(spark, data_dir)
-    return rated_alike(stored_ratings(tables), tables.movies)
+    return similarity.rated_alike(stored_ratings(tables), tables.movies)
 
 
 SIMILAR_MOVIES_SQL = f"""
@@ -107,7 +105,7 @@ QUALIFY list_rank <= 10
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies rated by largely the same people, such as sequels. None is missed."""
-    return shared_audiences(stored_ratings(RawTables(spark, data_dir)))
+    return similarity.shared_audiences(stored_ratings(RawTables(spark, data_dir)))
 
 
 APPROX_SHARED_AUDIENCES_SQL = f"""
@@ -124,9 +122,7 @@ WHERE 10 * n_shared >= 3 * n_either
 
 def audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and fan circles: movies linked through chains of strongly overlapping audiences."""
-    ratings = stored_ratings(RawTables(spark, data_dir))
-    known = rankings.trusted_means(rankings.movie_totals(ratings)).select("movie_id")
-    return assign_groups(known, shared_audiences(ratings).select("movie_a", "movie_b"))
+    return similarity.audience_circles(stored_ratings(RawTables(spark, data_dir)))
 
 
 AUDIENCE_GROUPS_SQL = f"""
@@ -142,10 +138,10 @@ SELECT movie_id, min(other) AS group_id, count(*) AS group_size FROM reached GRO
 
 def vote_ring_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of groups of accounts that push the same movies the same way at the same time."""
-    return find_rings(stored_ratings(RawTables(spark, data_dir)))
+    return rings.find_rings(stored_ratings(RawTables(spark, data_dir), RATING_COLUMNS))
 
 
 def vote_ring_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far vote rings moved each of their movies, and which are ranked only thanks to them."""
-    ratings = stored_ratings(RawTables(spark, data_dir))
-    return ring_impact(ratings, find_rings(ratings))
+    ratings = stored_ratings(RawTables(spark, data_dir), RATING_COLUMNS)
+    return rings.ring_impact(ratings, rings.find_rings(ratings))

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.operators import cleaning, integrity, timelines
-from reelmark.queries.common import (
+from reelmark.queries.inputs import clean_totals, restored_csv
+from reelmark.queries.sql_parts import (
     ARRIVAL_DATE,
     CLEAN,
     COMPLETE,
@@ -14,9 +15,7 @@ from reelmark.queries.common import (
     CSV_RATINGS,
     IS_RECORD,
     RATING_DATE,
-    clean_totals,
     decimal_number,
-    restored_csv,
     whole_number,
 )
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV

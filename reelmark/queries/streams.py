@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.models.taste import TasteTrainer
-from reelmark.queries.common import (
+from reelmark.queries.inputs import stored_ratings
+from reelmark.queries.sql_parts import (
     ARRIVAL_DATE,
     COMPLETE,
     CSV_RATINGS,
@@ -12,7 +13,6 @@ from reelmark.queries.common import (
     VALID,
     cleaned,
     genre_chart,
-    stored_ratings,
 )
 from reelmark.sources.csv_files import RATINGS_CSV
 from reelmark.sources.scratch import new_folder

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.operators import rankings, users
-from reelmark.queries.common import (
-    BEST_FIRST,
-    CLEAN,
-    MOVIE_GENRES,
-    ROUNDED_MEAN,
-    stored_ratings,
-    titled,
-)
+from reelmark.queries.inputs import genre_ratings, stored_ratings
+from reelmark.queries.sql_parts import BEST_FIRST, CLEAN, MOVIE_GENRES, ROUNDED_MEAN, titled
+from reelmark.sources.schemas import PAIR
 from reelmark.sources.tables import RawTables
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how long each user rates, and how generous they are beside the others."""
-    return users.activity(stored_ratings(RawTables(spark, data_dir)))
+    ratings = stored_ratings(RawTables(spark, data_dir), [*PAIR, "rating", "rating_date"])
+    return users.activity(ratings)
 
 
 USER_ACTIVITY_SQL = f"""
@@ -30,8 +26,7 @@ GROUP BY user_id
 
 def user_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three favourite genres."""
-    tables = RawTables(spark, data_dir)
-    return users.favourite_genres(stored_ratings(tables), tables.movies)
+    return users.favourite_genres(genre_ratings(RawTables(spark, data_dir)))
 
 
 USER_TOP_GENRES_SQL = f"""

@@ -1,12 +1,17 @@
 """Sessions and settings. No job changes the settings of the session it is given."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
+MAX_CONCURRENT_JOBS = 4
+
 
 def build_session(app_name: str = "reelmark", settings: Settings | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width come from ``spark-submit``."""
@@ -50,3 +55,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one's short stages fill the other's gaps.
+
+    The results come in the order of ``actions``. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Each action needs a copy of its own of the caller's job group and scratch scope.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in running]

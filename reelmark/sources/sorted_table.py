@@ -11,7 +11,7 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_sorted(
-    rows: DataFrame, path: str, order: Sequence[Column], rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, path: str, order: Sequence[Column | str], rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Overwrite ``path`` with ``rows`` in ``order`` and return the table as stored.
 
@@ -19,7 +19,7 @@ def write_sorted(
     ranges, and the order of the file names continues the order of the rows.
     """
     with cached(rows):
-        n_files = max(1, math.ceil(rows.count() / rows_per_file))
-        ordered = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-        ordered.write.mode("overwrite").parquet(path)
+        n_files = math.ceil(rows.count() / rows_per_file)
+        parts = rows.repartitionByRange(n_files, *order) if n_files > 1 else rows.coalesce(1)
+        parts.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

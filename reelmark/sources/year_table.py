@@ -50,13 +50,16 @@ class YearTable:
         return self.read().groupBy(YEAR).agg(F.count("*").alias("n_rows"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table; years that ``rows`` lacks disappear."""
-        self._write(grouped_by_year(rows), "static")
+        """Replace the whole table; years that ``rows`` lacks disappear.
+
+        Each task writes a file for every year that it holds, so pass rows `grouped_by_year`.
+        """
+        self._write(rows, "static")
 
     def stage(self, rows: DataFrame) -> "YearTable":
         """Write ``rows``, which may derive from this table, to a new table for `replace_years`."""
         staged = YearTable(self.spark, new_folder(self.spark, "staged-years"))
-        staged._write(rows, "static")
+        staged.overwrite(rows)
         return staged
 
     def replace_years(self, years: Years, staged: "YearTable") -> None:

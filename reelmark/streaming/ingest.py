@@ -71,8 +71,9 @@ class QualityRouter(BatchwiseJob):
         )
         checked = lookup_join(batch, self._listed, "movie_id", "left")
         with cached(checked.select(*batch.columns, fault.alias("route"))) as routed:
-            self.accepted.write(batch_id, routed.where(F.col("route").isNull()).drop("route"))
-            self.quarantine.write(batch_id, routed.where(F.col("route").isNotNull()))
+            is_sound = F.col("route").isNull()
+            self.accepted.write(batch_id, routed.where(is_sound).drop("route"))
+            self.quarantine.write(batch_id, routed.where(~is_sound))
 
     def result(self) -> DataFrame:
         """The number of stored rows per UTC day of arrival and route."""
