@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.dates import has_date, utc_date
 from reelmark.functions.votes import in_range, is_complete, vote
 from reelmark.operators.joins import lookup_join
-from reelmark.operators.ordering import count_up, scan_in_order
+from reelmark.operators.ordering import count_up, scan_in_order, top_per_group
 from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
@@ -24,12 +24,13 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(is_complete()).select(RATING_COLUMNS)
 
 
-def latest_per_pair(rows: DataFrame, **measures: Column) -> DataFrame:
-    """The winning row of each user and movie, with any further aggregates of the pair.
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    """The row with the greatest `vote` of each user and movie.
 
-    This is an aggregation, so each task reduces its copies of a pair to one before the shuffle.
+    Each task reduces its copies of a pair to one before the shuffle.
     """
-    return _per_pair(rows, vote(), measures)
+    latest_first = [F.desc_nulls_last("ts"), F.desc("rating")]
+    return top_per_group(rows, PAIR, latest_first, 1, "place").drop("place")
 
 
 def with_calendar(ratings: DataFrame) -> DataFrame:
@@ -53,8 +54,12 @@ def tally_pairs(raw: DataFrame) -> DataFrame:
 
     One pass thus serves both `as_silver` and `rows_left`.
     """
-    counts = {"n_raw": F.count("*"), "n_complete": F.count_if(is_complete())}
-    return _per_pair(raw, F.when(is_complete(), vote()), counts)
+    pairs = raw.groupBy(PAIR).agg(
+        F.max(F.when(is_complete(), vote())).alias("winner"),
+        F.count("*").alias("n_raw"),
+        F.count_if(is_complete()).alias("n_complete"),
+    )
+    return pairs.select(*PAIR, "winner.rating", "winner.ts", "n_raw", "n_complete")
 
 
 def rows_left(rules: Rules = DEFAULT_RULES) -> list[Column]:
@@ -80,8 +85,8 @@ def stage_counts(tally: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def rejected_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every row that `clean` removes, repeats included, with the ``reason``."""
     complete = drop_incomplete(raw)
-    is_repeated = F.col("n_rows") > 1
-    winners = latest_per_pair(complete, n_rows=F.count("*"))
+    is_repeated = F.col("n_complete") > 1
+    winners = tally_pairs(complete).drop("n_raw")
     suspects = materialize(winners.where(is_repeated | ~in_range(rules)), "suspect-pairs")
 
     repeated = suspects.where(is_repeated).select(*PAIR, vote().alias("winner"))
@@ -163,9 +168,3 @@ def summarize(rows: DataFrame, stage: str) -> DataFrame:
         F.min(rating).alias("min_rating"),
         F.max(rating).alias("max_rating"),
     )
-
-
-def _per_pair(rows: DataFrame, claim: Column, measures: dict[str, Column]) -> DataFrame:
-    named = [measure.alias(name) for name, measure in measures.items()]
-    pairs = rows.groupBy(PAIR).agg(F.max(claim).alias("winner"), *named)
-    return pairs.select(*PAIR, "winner.rating", "winner.ts", *measures)
