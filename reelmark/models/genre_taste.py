@@ -57,8 +57,9 @@ def segment_users(
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=n_segments, maxIter=KMEANS_ITERATIONS, seed=seed, predictionCol="segment")
-        labelled = kmeans.fit(points).transform(points)
+        # The block solver fails if there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=n_segments, maxIter=KMEANS_ITERATIONS, seed=seed, solver="row")
+        labelled = kmeans.setPredictionCol("segment").fit(points).transform(points)
     return labelled.select("user_id", "n_ratings", "segment")
 
 

@@ -14,7 +14,7 @@ are only looked up for the partners that were met.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.kernels import add_up_partners
+from reelmark.kernels.partners import add_up_partners
 from reelmark.operators.joins import lookup_join
 from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize

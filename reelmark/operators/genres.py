@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import NO_GENRES, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
-from reelmark.kernels import fold_spelling
+from reelmark.kernels.spelling import fold_spelling
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.rankings import movie_totals
 

@@ -53,19 +53,19 @@ def scan_in_order(
     ``order`` is ascending and unique within a group. ``running`` names sums of non-null values up
     to and including each row, and ``overall`` sums over its whole group; ``following`` names values
     of the group's next row. The rows are cut into ranges of even size, so a large group spans
-    several. Each range is scanned by itself and then corrected from one summary row per range.
+    several. Each range is scanned by itself, and the groups that were cut are then corrected.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
 
-    within = Window.partitionBy(*group, "_range").orderBy(*order)
-    across = Window.partitionBy(*group).orderBy("_range")
-    summaries, carried, results = [], {}, []
+    piece, pieces = Window.partitionBy(*group, "_range"), Window.partitionBy(*group)
+    within, across = piece.orderBy(*order), pieces.orderBy("_range")
+    summaries, carried, results = [], {"_is_cut": F.count("*").over(pieces) > 1}, []
     for name, value in (running or {}).items():
         summary = f"_{name}"
         summaries.append(F.sum(value).alias(summary))
         carried[summary] = F.sum(summary).over(across) - F.col(summary)
-        results.append((F.sum(value).over(within) + F.col(summary)).alias(name))
+        results.append((F.sum(value).over(within) + F.zeroifnull(summary)).alias(name))
     for name, value in (following or {}).items():
         # The struct tells a next row whose value is null from no next row.
         summary, boxed = f"_{name}", F.struct(value.alias("value"))
@@ -73,12 +73,17 @@ def scan_in_order(
         carried[summary] = F.lead(summary).over(across)
         results.append(F.coalesce(F.lead(boxed).over(within), summary)["value"].alias(name))
     for name, value in (overall or {}).items():
-        summaries.append(F.sum(value).alias(name))
-        carried[name] = F.sum(name).over(Window.partitionBy(*group))
-        results.append(F.col(name))
-
-    carry = stored.groupBy(*group, "_range").agg(*summaries).withColumns(carried)
-    return stored.join(carry, [*group, "_range"]).select(*rows.columns, *results)
+        summary = f"_{name}"
+        summaries.append(F.sum(value).alias(summary))
+        carried[summary] = F.sum(summary).over(pieces)
+        results.append(F.coalesce(summary, F.sum(value).over(piece)).alias(name))
+
+    # Only the first and the last group of a range can be cut, which bounds the broadcast.
+    corrections = stored.groupBy(*group, "_range").agg(*summaries).withColumns(carried)
+    key = F.struct(*group, "_range").alias("_piece")
+    corrections = F.broadcast(corrections.where("_is_cut").select(key, *carried))
+    corrected = stored.select("*", key).join(corrections, "_piece", "left")
+    return corrected.select(*rows.columns, *results)
 
 
 def count_up(rows: DataFrame, stop: str, number: str) -> DataFrame:

@@ -10,6 +10,7 @@ from reelmark.functions.votes import best_first
 from reelmark.operators import integrity, rankings
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.session import cached, side_by_side
+from reelmark.sources.files import read_table
 from reelmark.sources.sorted_table import write_sorted
 
 logger = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def _report_orphans(totals: DataFrame, movies: DataFrame, path: str) -> tuple[Da
     written = Observation()
     counted = missing.observe(written, F.zeroifnull(F.sum("n_orphans")).alias("n_orphans"))
     counted.write.mode("overwrite").parquet(path)
-    report = totals.sparkSession.read.schema(missing.schema).parquet(path)
+    report = read_table(totals.sparkSession, missing.schema, path)
     n_orphans = written.get["n_orphans"]
     if n_orphans:
         costliest = report.orderBy(F.desc("n_orphans"), "movie_id").take(ORPHAN_IDS_IN_LOG)

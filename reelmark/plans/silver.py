@@ -130,4 +130,4 @@ def _withheld(table: YearTable) -> DataFrame:
     path = table.state_path(WITHHELD)
     if not files.exists(table.spark, path):
         return empty_frame(table.spark, schemas.RATINGS)
-    return table.spark.read.schema(schemas.RATINGS).parquet(path)
+    return files.read_table(table.spark, schemas.RATINGS, path)

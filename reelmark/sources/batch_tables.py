@@ -23,17 +23,17 @@ class BatchLog:
         folder = f"{self.path}/batch={batch_id}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return files.read_table(self.spark, self.schema, folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all completely written batches, or of those numbered below ``before``."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = files.matching(self.spark, self.path, "batch=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         if before is not None:
             folders = [folder for folder in folders if _number_of(folder) < before]
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return files.read_table(self.spark, self.schema, *folders)
 
 
 @dataclass(frozen=True)
@@ -75,13 +75,13 @@ class Snapshot:
         files.write_note(self.spark, f"{self.path}/{target}/_version_{version}")
 
     def _versions(self) -> dict[int, str]:
-        markers = files.matching(self.spark, f"{self.path}/[ab]/_version_*")
+        markers = files.matching(self.spark, self.path, "[ab]/_version_*")
         return {_number_of(marker): marker.split("/")[-2] for marker in markers}
 
     def _read(self, folder: str | None) -> DataFrame:
         if folder is None:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        return files.read_table(self.spark, self.schema, f"{self.path}/{folder}")
 
 
 def _number_of(path: str) -> int:

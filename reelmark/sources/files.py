@@ -1,7 +1,15 @@
-"""Listings and small notes on whichever file system Spark reads a path from."""
+"""Tables, listings and small notes on whichever file system Spark reads a path from."""
+
+import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The Parquet files at exactly these paths, with a declared schema."""
+    return spark.read.schema(schema).parquet(*map(_literally, paths))
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -16,9 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern."""
+    file_system, location = locate(spark, f"{_literally(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
@@ -42,3 +50,8 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _literally(path: str) -> str:
+    """Spark writes to a path as it is spelled, but reads it as a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

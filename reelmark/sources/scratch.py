@@ -48,7 +48,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, label)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return files.read_table(spark, frame.schema, path)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from reelmark.session import cached
+from reelmark.sources.files import read_table
 
 ROWS_PER_FILE = 2_000_000
 
@@ -22,4 +23,4 @@ def write_sorted(
         n_files = math.ceil(rows.count() / rows_per_file)
         parts = rows.repartitionByRange(n_files, *order) if n_files > 1 else rows.coalesce(1)
         parts.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_table(rows.sparkSession, rows.schema, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmark.sources import schemas
+from reelmark.sources import files, schemas
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class RawTables:
         return self._read("movie_lines", schemas.CSV_LINES)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return files.read_table(self.spark, schema, f"{self.folder}/{name}.parquet")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -39,7 +39,7 @@ class YearTable:
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on the year reads only that year's files."""
-        return self.spark.read.schema(schemas.SILVER).parquet(self.path)
+        return files.read_table(self.spark, schemas.SILVER, self.path)
 
     def read_period(self, first_year: int, last_year: int) -> DataFrame:
         """The rows of a range of years, both ends included."""
@@ -80,7 +80,7 @@ class YearTable:
         pending = json.loads(note)
         staged = YearTable(self.spark, pending["staged"])
         self._write(staged.read().where(in_years(pending["years"])), "dynamic")
-        filled = {p.rsplit("/", 1)[1] for p in files.matching(self.spark, f"{staged.path}/*")}
+        filled = {path.rsplit("/", 1)[1] for path in files.matching(self.spark, staged.path, "*")}
         for folder in {_folder_of(year) for year in pending["years"]} - filled:
             no_rows = empty_frame(self.spark, schemas.SILVER).drop(YEAR)
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")

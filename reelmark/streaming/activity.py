@@ -11,13 +11,13 @@ from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.batch_tables import BatchLog, Snapshot
 from reelmark.sources.scratch import materialize
-from reelmark.streaming.job import BatchwiseJob, valid_ratings
+from reelmark.streaming.job import StreamJob, first_deliveries, valid_ratings
 
 GENRE_DAYS = "rating_date date, genre string, n_events bigint, rating_sum double"
 SPANS = "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint, rating_sum double"
 
 
-class GenreActivity(BatchwiseJob):
+class GenreActivity(StreamJob):
     """Keeps the number and mean of the ratings per UTC day and genre."""
 
     def __init__(
@@ -51,7 +51,7 @@ class GenreActivity(BatchwiseJob):
         return _with_mean(self._days.read())
 
 
-class RatingSessions(BatchwiseJob):
+class RatingSessions(StreamJob):
     """Groups each user's events into sessions that end with more than ``gap_seconds`` of silence.
 
     Spark's session windows need a watermark and sort all of a user's events in one task. Here
@@ -110,7 +110,7 @@ class RatingSessions(BatchwiseJob):
 
 def _dated_events(stream: DataFrame, rules: Rules) -> DataFrame:
     """The valid ratings that say when they were given, each on its first delivery."""
-    return valid_ratings(stream, rules).where(F.col("ts").isNotNull()).dropDuplicates()
+    return first_deliveries(valid_ratings(stream, rules).where(F.col("ts").isNotNull()))
 
 
 def _timeline() -> WindowSpec:

@@ -11,8 +11,9 @@ from reelmark.plans.gold import publish_chart
 from reelmark.plans.vote_ledger import VoteLedger
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.batch_tables import BatchLog, Snapshot
+from reelmark.sources.files import read_table
 from reelmark.sources.schemas import PAIR
-from reelmark.streaming.job import BatchwiseJob, valid_ratings
+from reelmark.streaming.job import StreamJob, valid_ratings
 
 GENRE_CHART = (
     "genre string, genre_rank int, movie_id bigint, title string, avg_rating double, n_votes bigint"
@@ -22,7 +23,7 @@ GAINS = "movie_id bigint, first_window int, last_window int, n_raters bigint"
 TRENDS = "window_start date, trend_rank int, movie_id bigint, n_raters bigint"
 
 
-class GenreChart(BatchwiseJob):
+class GenreChart(StreamJob):
     """Replaces ``<folder>/top_per_genre`` after each batch with the best movies so far."""
 
     def __init__(
@@ -39,10 +40,10 @@ class GenreChart(BatchwiseJob):
         publish_chart(titled, f"{self.folder}/top_per_genre", self.rules)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(GENRE_CHART).parquet(f"{self.folder}/top_per_genre")
+        return read_table(self.spark, GENRE_CHART, f"{self.folder}/top_per_genre")
 
 
-class TrendingChart(BatchwiseJob):
+class TrendingChart(StreamJob):
     """Tracks the movies with the most distinct raters in windows that start on every UTC day.
 
     Remembering each rater once per window would multiply the state by the window's length.

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmark.functions.dates import utc_date
 from reelmark.functions.votes import in_range, is_complete
@@ -16,10 +15,10 @@ from reelmark.sources import schemas
 from reelmark.sources.batch_tables import BatchLog
 from reelmark.sources.scratch import materialize
 from reelmark.sources.year_table import YearTable
-from reelmark.streaming.job import BatchwiseJob, StreamJob, valid_ratings
+from reelmark.streaming.job import StreamJob, first_deliveries, valid_ratings
 
 
-class SilverFeed(BatchwiseJob):
+class SilverFeed(StreamJob):
     """Merges a stream of raw ratings into a silver table, by default ``<folder>/silver``."""
 
     def __init__(
@@ -42,15 +41,21 @@ class SilverFeed(BatchwiseJob):
 class DistinctEvents(StreamJob):
     """Appends each complete rating event to ``<folder>/events`` the first time it is delivered."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = drop_incomplete(stream).dropDuplicates()
-        return events.writeStream.format("parquet").option("path", f"{self.folder}/events")
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(spark, folder, rules)
+        self._events = BatchLog(spark, f"{folder}/events", schemas.RATINGS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(drop_incomplete(stream))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._events.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RATINGS).parquet(f"{self.folder}/events")
+        return self._events.read()
 
 
-class QualityRouter(BatchwiseJob):
+class QualityRouter(StreamJob):
     """Sends each feed row to the ``accepted`` table, or with its fault to ``quarantine``."""
 
     def __init__(
@@ -83,7 +88,7 @@ class QualityRouter(BatchwiseJob):
         return stored.groupBy(arrival_date, "route").agg(F.count("*").alias("n_rows"))
 
 
-class OrphanRelease(BatchwiseJob):
+class OrphanRelease(StreamJob):
     """Holds ratings of unknown movies until the stream of catalog changes brings the movie.
 
     Start it with the rating feed and the change feed. Held events wait in a table, not in a

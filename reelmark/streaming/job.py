@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.votes import in_range
 from reelmark.operators.cleaning import drop_incomplete
@@ -36,28 +37,28 @@ class StreamJob(ABC):
         It works off what has arrived and stops, or keeps running if ``every`` gives an interval
         such as ``"5 minutes"``.
         """
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
-
-    @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query and its sink."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's output so far, read from its stored tables."""
-
-
-class BatchwiseJob(StreamJob):
-    """A job that stores each micro-batch itself."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 self.store(batch, batch_id)
 
-        return self.prepare(*streams).writeStream.outputMode("update").foreachBatch(store_and_tidy)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(store_and_tidy)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """`start` the job and wait until it ends. An interrupt stops it."""
+        query = self.start(*streams, every=every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming query."""
@@ -67,7 +68,24 @@ class BatchwiseJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. After a stop Spark passes the last one again, which must be harmless."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output so far, read from its stored tables."""
+
 
 def valid_ratings(stream: DataFrame, rules: Rules) -> DataFrame:
     """The complete rows whose rating is in range, repeats included."""
     return drop_incomplete(stream).where(in_range(rules))
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation combines
+    them before the shuffle. Spark fixes the clock for the length of a batch, also when it repeats
+    one, so a row is new if it has been seen at a single time only.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    seen = stamped.groupBy(stream.columns).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").select(stream.columns)

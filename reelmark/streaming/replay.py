@@ -103,9 +103,5 @@ def replay(job: StreamJob, *recordings: Recording, n_deliveries: int = N_DELIVER
         for recording, part, folder in zip(recordings, delivery, folders):
             recording.deliver(part, folder)
             streams.append(recording.open(session, folder))
-        query = job.start(*streams)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        job.run(*streams)
     return job.result()

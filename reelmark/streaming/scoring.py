@@ -6,12 +6,12 @@ from reelmark.models.taste import TasteModel
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources import schemas
 from reelmark.sources.batch_tables import BatchLog
-from reelmark.streaming.job import BatchwiseJob, valid_ratings
+from reelmark.streaming.job import StreamJob, valid_ratings
 
 SCORED = f"{schemas.RATINGS}, is_known boolean, prediction double"
 
 
-class ModelScoring(BatchwiseJob):
+class ModelScoring(StreamJob):
     """Appends each valid feed row to ``<folder>/scored`` with the model's prediction for it."""
 
     def __init__(
