@@ -3,168 +3,83 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
-
-from reelmark.operators.integrity import audit_files
-from reelmark.plans import tuning
-from reelmark.plans.compaction import ROWS_PER_FILE, compact
-from reelmark.plans.medallion import Medallion, run_from_csv
-from reelmark.plans.silver import backfill_year, merge_into_silver
-from reelmark.queries import (
-    charts,
-    estimates,
-    genres,
-    layers,
-    learning,
-    network,
-    quality,
-    streams,
-    users,
-)
+from reelmark.commands import COMMANDS
+from reelmark.plans.compaction import ROWS_PER_FILE
+from reelmark.queries.registry import QUERIES
 from reelmark.rules import Rules
 from reelmark.session import build_session
-from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV, read_lines
+from reelmark.sources.csv_files import LAYOUTS
 from reelmark.sources.scratch import scratch_scope
-from reelmark.sources.year_table import YearTable
-from reelmark.streaming.ingest import SilverFeed
 
-QUERY_MODULES = (layers, quality, charts, genres, users, streams, estimates, network, learning)
-LAYOUTS = {layout.kind: layout for layout in (RATINGS_CSV, MOVIES_CSV)}
 PREVIEW_ROWS = 40
 
-PATH_OPTIONS = {
-    "ratings": "rating CSV file or folder",
-    "movies": "catalog CSV file or folder",
-    "silver": "folder of the silver table",
-    "gold": "folder of the gold tables",
-    "data": "folder of the raw Parquet tables",
+# How each parameter of a command is asked for. One without a default is required.
+OPTIONS = {
+    "ratings": {"help": "rating CSV file or folder"},
+    "movies": {"help": "catalog CSV file or folder"},
+    "silver": {"help": "folder of the silver table"},
+    "gold": {"help": "folder of the gold tables"},
+    "state": {"help": "folder in which the job remembers what it has seen"},
+    "model": {"help": "folder of the taste model"},
+    "data": {"help": "folder of the raw Parquet tables"},
+    "files": {"help": "CSV file or folder"},
+    "kind": {"choices": LAYOUTS, "help": "what the files hold"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "year": {"type": int, "help": "the UTC year to replace"},
+    "batch_id": {"type": int, "help": "rising number of the batch; a repeated one counts once"},
+    "rows_per_file": {"type": int, "default": ROWS_PER_FILE, "help": "default: %(default)s"},
+    "run_id": {"default": None, "help": "lets a repeated attempt skip a finished silver stage"},
+    "every": {"default": None, "help": "keep running and look this often, such as '5 minutes'"},
+    "strict": {"action": "store_true", "default": False, "help": "fail on orphans, wrong headers"},
+    "output": {"default": None, "help": "new folder for the result; default: show its start"},
+} | {
+    rule.name: {"type": rule.type, "default": rule.default, "help": "default: %(default)s"}
+    for rule in fields(Rules)
 }
 
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by the name of their function."""
-    return {
-        name: function
-        for module in QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__
-    }
+RULE_NAMES = [rule.name for rule in fields(Rules)]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Intermediate tables are removed once it has succeeded."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
+    command, output = options.pop("command"), options.pop("output")
+    if rules := {name: options.pop(name) for name in RULE_NAMES if name in options}:
+        try:
+            options["rules"] = Rules(**rules)
+        except ValueError as error:
+            parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmark").setLevel(logging.INFO)
-    spark = build_session(f"reelmark {args.command}")
+    spark = build_session(f"reelmark {command.__name__}")
     with scratch_scope(spark):
-        result = args.action(spark, args)
-        if args.output:
-            result.write.parquet(args.output)
+        result = command(spark, **options)
+        if output:
+            result.write.parquet(output)
         else:
             result.show(PREVIEW_ROWS, truncate=80)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV files into silver and publish the gold rankings."""
-    paths = (args.ratings, args.movies, args.silver, args.gold)
-    return run_from_csv(spark, *paths, _rules(args), args.run_id, args.strict).gold.top_per_genre
-
-
-def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the gold rankings from stored silver."""
-    job = Medallion(YearTable(spark, args.silver), args.gold, _rules(args), strict=args.strict)
-    return job.build_gold(MOVIES_CSV.read(spark, args.movies, args.strict)).top_per_genre
-
-
-def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge new rating files into silver."""
-    silver = YearTable(spark, args.silver)
-    merge_into_silver(RATINGS_CSV.read(spark, args.ratings), silver, _rules(args))
-    return silver.year_counts().orderBy("rating_year")
-
-
-def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge the rating files that have landed in a folder since the last call into silver."""
-    job = SilverFeed(spark, args.state, args.silver, _rules(args))
-    job.start(RATINGS_CSV.read_stream(spark, args.ratings), every=args.every).awaitTermination()
-    return job.result().groupBy("rating_year").count().orderBy("rating_year")
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Recompute one year of silver from all rating files."""
-    silver = YearTable(spark, args.silver)
-    backfill_year(RATINGS_CSV.read(spark, args.ratings), silver, args.year, _rules(args))
-    return silver.year_counts().orderBy("rating_year")
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the years of silver that have too many small files."""
-    return compact(YearTable(spark, args.silver), args.rows_per_file).orderBy("rating_year")
-
-
-def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check CSV files for wrong headers and malformed lines."""
-    return audit_files(read_lines(spark, args.path), LAYOUTS[args.kind]).orderBy("file_name")
-
-
-def _compare_joins(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Time each strategy for joining the catalog to the movie averages."""
-    ratings, movies = YearTable(spark, args.silver).read(), MOVIES_CSV.read(spark, args.movies)
-    return tuning.compare_joins(ratings, movies, list(tuning.JOIN_HINTS), _rules(args))
-
-
-def _compare_shuffles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Time the per-movie aggregation under several shuffle settings."""
-    return tuning.compare_shuffles(YearTable(spark, args.silver))
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of raw Parquet tables."""
-    return named_queries()[args.name](spark, args.data)
-
-
-def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules)})
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmark", description="Movie ratings on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(name: str, action: Callable, *paths: str, rules: bool = True):
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for path in paths:
-            command.add_argument(f"--{path}", required=True, help=PATH_OPTIONS[path])
-        for rule in fields(Rules) if rules else ():
-            flag = "--" + rule.name.replace("_", "-")
-            command.add_argument(flag, type=rule.type, default=rule.default, help="(%(default)s)")
-        command.add_argument("--output", help="new folder for the result; default: show its start")
-        return command
-
-    run = add("run", _run, "ratings", "movies", "silver", "gold")
-    run.add_argument("--run-id", help="lets a repeated attempt skip a finished silver stage")
-    publish = add("publish", _publish, "silver", "movies", "gold")
-    for command in (run, publish):
-        command.add_argument("--strict", action="store_true", help="fail on orphans, wrong headers")
+    subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in COMMANDS:
+        about = command.__doc__
+        subparser = subparsers.add_parser(_dashed(command.__name__), help=about, description=about)
+        subparser.set_defaults(command=command)
+        _, *parameters = inspect.signature(command).parameters
+        for parameter in [*parameters, "output"]:
+            for name in RULE_NAMES if parameter == "rules" else [parameter]:
+                option = OPTIONS[name]
+                flag = f"--{_dashed(name)}"
+                subparser.add_argument(flag, required="default" not in option, **option)
+    return parser
 
-    add("merge", _merge, "ratings", "silver")
-    watch = add("watch", _watch, "ratings", "silver")
-    watch.add_argument("--state", required=True, help="folder that remembers the files seen")
-    watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
-    add("backfill", _backfill, "ratings", "silver").add_argument("--year", type=int, required=True)
-    compaction = add("compact", _compact, "silver", rules=False)
-    compaction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
-    audit = add("audit", _audit, rules=False)
-    audit.add_argument("kind", choices=LAYOUTS)
-    audit.add_argument("path", help="CSV file or folder")
-    add("compare-joins", _compare_joins, "silver", "movies")
-    add("compare-shuffles", _compare_shuffles, "silver", rules=False)
-    query = add("query", _query, "data", rules=False)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    return parser
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

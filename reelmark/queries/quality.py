@@ -82,31 +82,31 @@ FROM {CSV_MOVIES} GROUP BY movie_id HAVING count(*) > 1 OR movie_id IS NULL
 """
 
 
-def dated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_date_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw rating with the UTC date and year that it would be stored under."""
     return cleaning.with_calendar(RawTables(spark, data_dir).ratings)
 
 
-DATED_RATINGS_SQL = f"""
+DERIVE_DATE_YEAR_SQL = f"""
 SELECT *, {RATING_DATE} AS rating_date, CAST(year(rating_date) AS INTEGER) AS rating_year
 FROM ratings
 """
 
 
-def complete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows after the first cleaning stage: those with a user, a movie and a rating."""
     return cleaning.drop_incomplete(RawTables(spark, data_dir).ratings)
 
 
-COMPLETE_RATINGS_SQL = f"SELECT * FROM ratings WHERE {COMPLETE}"
+DROP_INCOMPLETE_SQL = f"SELECT * FROM ratings WHERE {COMPLETE}"
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows after the second cleaning stage: one per user and movie, in range or not."""
-    return cleaning.latest_per_pair(complete_ratings(spark, data_dir))
+    return cleaning.latest_per_pair(drop_incomplete(spark, data_dir))
 
 
-LATEST_RATINGS_SQL = f"""
+DEDUP_LATEST_SQL = f"""
 SELECT DISTINCT ON (user_id, movie_id) * FROM ratings WHERE {COMPLETE}
 ORDER BY ts DESC NULLS LAST, rating DESC
 """

@@ -4,9 +4,12 @@ import pytest
 
 from reelmark.session import build_session, isolated_session
 from reelmark.sources.scratch import scratch_scope
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.guarantees")
+
+# Thousands of short jobs gain nothing from the JVM's slower, optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,8 @@ def spark():
         "reelmark tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
             "spark.sql.shuffle.partitions": 8,
@@ -58,6 +63,11 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("planted"), planted_tables.build())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})

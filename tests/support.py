@@ -1,23 +1,41 @@
 """Building small frames, comparing rows, and plain-Python versions of the cleaning rules."""
 
 import math
-from datetime import UTC, datetime
+from collections import Counter
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reelmark.operators.cleaning import with_calendar
 from reelmark.plans.tuning import executed_plan
+from reelmark.queries.registry import MODULES
 from reelmark.sources import schemas
 from reelmark.sources.tables import small_frame
 from tests.awkward_tables import COLUMNS
 
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in MODULES
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
 
 def epoch(*date_and_time):
     return int(datetime(*date_and_time, tzinfo=UTC).timestamp())
 
 
+def year_of(ts):
+    return (datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=ts)).year
+
+
 def raw_frame(spark, rows):
     return small_frame(spark, rows, schemas.RATINGS)
 
@@ -39,6 +57,17 @@ def table_rows(folder, name):
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 
 
+def write_lines(path, *lines):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def partition_sizes(frame):
+    """The number of rows in each non-empty partition, smallest first."""
+    return sorted(Counter(rows_of(frame, F.spark_partition_id())).values())
+
+
 def final_plan(frame):
     frame.collect()
     return executed_plan(frame)

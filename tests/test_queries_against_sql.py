@@ -1,24 +1,15 @@
 """Every query that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
-import sys
-
 import pytest
 
-from reelmark.cli import QUERY_MODULES, named_queries
-from tests.support import assert_matches_sql
+from reelmark.queries.registry import QUERIES
+from tests.support import STATEMENTS, assert_matches_sql
 
-QUERIES = named_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
 ALWAYS_HAVE_ROWS = {"join_strategy_report": 2, "shuffle_settings_report": 4}
 
 
 def test_every_statement_belongs_to_a_query():
-    constants = {name for module in QUERY_MODULES for name in vars(module) if name.endswith("_SQL")}
-    assert constants == {f"{name.upper()}_SQL" for name in STATEMENTS}
+    assert STATEMENTS.keys() <= QUERIES.keys()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
