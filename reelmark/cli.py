@@ -3,11 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from reelmark.commands import COMMANDS
-from reelmark.plans.compaction import ROWS_PER_FILE
+from reelmark.commands import COMMANDS, STREAM_JOBS, UsageError
 from reelmark.queries.registry import QUERIES
 from reelmark.rules import Rules
 from reelmark.session import build_session
@@ -16,7 +15,7 @@ from reelmark.sources.scratch import scratch_scope
 
 PREVIEW_ROWS = 40
 
-# How each parameter of a command is asked for. One without a default is required.
+# How each parameter of a command is asked for.
 OPTIONS = {
     "ratings": {"help": "rating CSV file or folder"},
     "movies": {"help": "catalog CSV file or folder"},
@@ -25,22 +24,19 @@ OPTIONS = {
     "state": {"help": "folder in which the job remembers what it has seen"},
     "model": {"help": "folder of the taste model"},
     "data": {"help": "folder of the raw Parquet tables"},
+    "feed": {"help": "folder in which Parquet files of the rating feed land"},
+    "changes": {"help": "folder in which Parquet files of catalog changes land"},
+    "job": {"choices": STREAM_JOBS},
     "files": {"help": "CSV file or folder"},
     "kind": {"choices": LAYOUTS, "help": "what the files hold"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "year": {"type": int, "help": "the UTC year to replace"},
     "batch_id": {"type": int, "help": "rising number of the batch; a repeated one counts once"},
-    "rows_per_file": {"type": int, "default": ROWS_PER_FILE, "help": "default: %(default)s"},
-    "run_id": {"default": None, "help": "lets a repeated attempt skip a finished silver stage"},
-    "every": {"default": None, "help": "keep running and look this often, such as '5 minutes'"},
-    "strict": {"action": "store_true", "default": False, "help": "fail on orphans, wrong headers"},
-    "output": {"default": None, "help": "new folder for the result; default: show its start"},
-} | {
-    rule.name: {"type": rule.type, "default": rule.default, "help": "default: %(default)s"}
-    for rule in fields(Rules)
-}
-
-RULE_NAMES = [rule.name for rule in fields(Rules)]
+    "rows_per_file": {"type": int, "help": "default: %(default)s"},
+    "run_id": {"help": "lets a repeated attempt skip a finished silver stage"},
+    "every": {"help": "keep running and look this often, such as '5 minutes'"},
+    "strict": {"action": "store_true", "help": "fail on orphans and on wrong headers"},
+} | {rule.name: {"type": rule.type, "help": "default: %(default)s"} for rule in fields(Rules)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,9 +44,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(argv))
     command, output = options.pop("command"), options.pop("output")
-    if rules := {name: options.pop(name) for name in RULE_NAMES if name in options}:
+    if "rules" in inspect.signature(command).parameters:
         try:
-            options["rules"] = Rules(**rules)
+            options["rules"] = Rules(*(options.pop(rule.name) for rule in fields(Rules)))
         except ValueError as error:
             parser.error(str(error))
 
@@ -58,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelmark").setLevel(logging.INFO)
     spark = build_session(f"reelmark {command.__name__}")
     with scratch_scope(spark):
-        result = command(spark, **options)
+        try:
+            result = command(spark, **options)
+        except UsageError as error:
+            parser.error(str(error))
         if output:
             result.write.parquet(output)
         else:
@@ -72,14 +71,20 @@ def _parser() -> argparse.ArgumentParser:
         about = command.__doc__
         subparser = subparsers.add_parser(_dashed(command.__name__), help=about, description=about)
         subparser.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters
-        for parameter in [*parameters, "output"]:
-            for name in RULE_NAMES if parameter == "rules" else [parameter]:
-                option = OPTIONS[name]
-                flag = f"--{_dashed(name)}"
-                subparser.add_argument(flag, required="default" not in option, **option)
+        _add_options(subparser, command)
+        subparser.add_argument("--output", help="new folder for the result; default: show its start")
     return parser
 
 
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name == "rules":
+            _add_options(parser, Rules)
+        elif name != "spark":
+            is_required = parameter.default is parameter.empty
+            presence = {"required": True} if is_required else {"default": parameter.default}
+            parser.add_argument(f"--{_dashed(name)}", **presence, **OPTIONS[name])
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

@@ -3,17 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.models.taste import TasteModel, TasteTrainer
-from reelmark.operators.cleaning import rejected_rows
-from reelmark.operators.integrity import audit_files
+from reelmark.operators.cleaning import clean, rejected_rows
+from reelmark.operators.integrity import audit_files, stale_years
 from reelmark.plans import compaction, tuning
 from reelmark.plans.medallion import Medallion, run_from_csv
 from reelmark.plans.silver import backfill_year, merge_into_silver
 from reelmark.plans.vote_ledger import VoteLedger, refresh_top_rated
 from reelmark.queries.registry import QUERIES
 from reelmark.rules import Rules
+from reelmark.session import isolated_session
+from reelmark.sources import schemas
 from reelmark.sources.csv_files import LAYOUTS, MOVIES_CSV, RATINGS_CSV, read_lines
 from reelmark.sources.year_table import YEAR, YearTable
-from reelmark.streaming.ingest import SilverFeed
+from reelmark.streaming.activity import GenreActivity, RatingSessions
+from reelmark.streaming.charts import GenreChart, TrendingChart
+from reelmark.streaming.ingest import DistinctEvents, OrphanRelease, QualityRouter, SilverFeed
+from reelmark.streaming.job import DISK_STATE_SETTINGS
+from reelmark.streaming.scoring import ModelScoring
+
+# The jobs on the rating feed, with the options that each needs besides the feed.
+STREAM_JOBS = {
+    "distinct-events": (DistinctEvents, ()),
+    "sessions": (RatingSessions, ()),
+    "trending": (TrendingChart, ()),
+    "quality-routing": (QualityRouter, ("movies",)),
+    "genre-activity": (GenreActivity, ("movies",)),
+    "genre-chart": (GenreChart, ("movies",)),
+    "orphan-release": (OrphanRelease, ("movies", "changes")),
+    "scoring": (ModelScoring, ("model",)),
+}
+
+
+class UsageError(ValueError):
+    """The options of a command do not fit together."""
 
 
 def run(
@@ -23,8 +45,8 @@ def run(
     silver: str,
     gold: str,
     rules: Rules,
-    run_id: str | None,
-    strict: bool,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load CSV files into silver and publish the gold rankings."""
     result = run_from_csv(spark, ratings, movies, silver, gold, rules, run_id, strict)
@@ -32,7 +54,7 @@ def run(
 
 
 def publish(
-    spark: SparkSession, silver: str, movies: str, gold: str, rules: Rules, strict: bool
+    spark: SparkSession, silver: str, movies: str, gold: str, rules: Rules, strict: bool = False
 ) -> DataFrame:
     """Publish the gold rankings from stored silver."""
     job = Medallion(YearTable(spark, silver), gold, rules, strict=strict)
@@ -47,7 +69,12 @@ def merge(spark: SparkSession, ratings: str, silver: str, rules: Rules) -> DataF
 
 
 def watch(
-    spark: SparkSession, ratings: str, silver: str, state: str, every: str | None, rules: Rules
+    spark: SparkSession,
+    ratings: str,
+    silver: str,
+    state: str,
+    rules: Rules,
+    every: str | None = None,
 ) -> DataFrame:
     """Merge the rating files that have landed in a folder since the last call into silver."""
     job = SilverFeed(spark, state, silver, rules)
@@ -55,6 +82,12 @@ def watch(
     return job.silver.year_counts().orderBy(YEAR)
 
 
+def reconcile(spark: SparkSession, ratings: str, silver: str, rules: Rules) -> DataFrame:
+    """Tell which years of silver differ from a rebuild from all rating files."""
+    expected = clean(RATINGS_CSV.read(spark, ratings), rules)
+    return stale_years(YearTable(spark, silver).read(), expected).orderBy(YEAR)
+
+
 def backfill(spark: SparkSession, ratings: str, silver: str, year: int, rules: Rules) -> DataFrame:
     """Recompute one year of silver from all rating files."""
     table = YearTable(spark, silver)
@@ -62,7 +95,9 @@ def backfill(spark: SparkSession, ratings: str, silver: str, year: int, rules: R
     return table.year_counts().orderBy(YEAR)
 
 
-def compact(spark: SparkSession, silver: str, rows_per_file: int) -> DataFrame:
+def compact(
+    spark: SparkSession, silver: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
     """Rewrite the years of silver that have too many small files."""
     return compaction.compact(YearTable(spark, silver), rows_per_file).orderBy(YEAR)
 
@@ -82,6 +117,33 @@ def refresh(
     return refresh_top_rated(ledger, batch, batch_id, catalog, f"{gold}/top_rated")
 
 
+def stream(
+    spark: SparkSession,
+    job: str,
+    feed: str,
+    state: str,
+    rules: Rules,
+    movies: str | None = None,
+    changes: str | None = None,
+    model: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Run a streaming job on the Parquet files that land in a feed folder."""
+    job_type, needs = STREAM_JOBS[job]
+    options = {"movies": movies, "changes": changes, "model": model}
+    if {name for name, value in options.items() if value} != set(needs):
+        raise UsageError(f"of {', '.join(options)}, {job} takes {' and '.join(needs) or 'none'}")
+    inputs = [MOVIES_CSV.read(spark, movies)] if movies else [model] if model else []
+    running = job_type(spark, state, *inputs, rules=rules)
+
+    session = isolated_session(spark, DISK_STATE_SETTINGS)
+    streams = [session.readStream.schema(schemas.RATING_FEED).parquet(feed)]
+    if changes:
+        streams.append(session.readStream.schema(schemas.MOVIE_CHANGES).parquet(changes))
+    running.run(*streams, every=every)
+    return running.result()
+
+
 def audit(spark: SparkSession, kind: str, files: str) -> DataFrame:
     """Check CSV files for wrong headers and malformed lines."""
     return audit_files(read_lines(spark, files), LAYOUTS[kind]).orderBy("file_name")
@@ -124,9 +186,11 @@ COMMANDS = (
     publish,
     merge,
     watch,
+    reconcile,
     backfill,
     compact,
     refresh,
+    stream,
     audit,
     quarantine,
     train,

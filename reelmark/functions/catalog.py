@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmark.kernels.spelling import fold_spelling
+
 # How the catalog writes genre lists: the separator, as a pattern, and the entry for "none".
 GENRE_SEPARATOR = r"\|"
 NO_GENRES = "(no genres listed)"
@@ -21,6 +23,11 @@ def genre_set(column: str = "genres") -> Column:
     return F.array_distinct(genre_list(column))
 
 
+def folded(column: str) -> Column:
+    """A name without padding, in lower case and with accents composed."""
+    return F.arrow_udf(fold_spelling, "string")(column)
+
+
 def release_year(column: str = "title") -> Column:
     """The year that ends a title such as ``Velmor, The (1987)``; null if it ends otherwise."""
     return F.regexp_extract(column, RELEASE_YEAR, 1).try_cast("int")

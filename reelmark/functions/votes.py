@@ -49,6 +49,11 @@ def published_mean(mean: Column) -> Column:
     return F.round(F.round(mean, 12), 2)
 
 
+def rmse(prediction: Column) -> Column:
+    """The aggregate root mean squared error of a prediction of ``rating``."""
+    return F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
+
+
 def best_first() -> list[Column]:
     """The total order of all movie rankings: average, then votes, then the lower id."""
     return [F.desc("avg_rating"), F.desc("n_votes"), F.asc("movie_id")]

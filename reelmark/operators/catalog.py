@@ -1,10 +1,13 @@
-"""Edits to the movie catalog: which one decides, what it replaces and whom it affects."""
+"""The movie catalog: which edit decides, what it replaces, and which entries are twins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.functions.catalog import folded
+from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import scan_in_order
 from reelmark.sources.schemas import MOVIE_COLUMNS
+from reelmark.sources.scratch import materialize
 
 CHANGE_COLUMNS = ["change_id", *MOVIE_COLUMNS, "is_deleted", "changed_at"]
 
@@ -55,3 +58,20 @@ def listing_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("status", F.when(F.col("is_deleted"), "orphaned").otherwise("recovered"))
         .select("movie_id", "status")
     )
+
+
+def title_twins(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """The entries that share their title with another, case, padding and composition aside.
+
+    ``main_movie_id`` is the one among them with the most votes, then the lowest id.
+    """
+    named = movies.select("movie_id", "title", folded("title").alias("name")).where("name <> ''")
+    entries = named.join(totals.select("movie_id", "n_votes"), "movie_id", "left")
+    entries = materialize(entries.fillna(0, ["n_votes"]), "titles")
+    twins = entries.groupBy("name").agg(
+        F.min_by("movie_id", F.struct(-F.col("n_votes"), "movie_id")).alias("main_movie_id"),
+        F.count("*").alias("n_entries"),
+        F.sum("n_votes").alias("combined_votes"),
+    )
+    twins = materialize(twins.where(F.col("n_entries") > 1), "twin-titles")
+    return lookup_join(entries, twins, "name").drop("name")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.functions.catalog import NO_GENRES, genre_list, genre_set
+from reelmark.functions.catalog import NO_GENRES, folded, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
-from reelmark.kernels.spelling import fold_spelling
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.rankings import movie_totals
 
@@ -31,7 +30,7 @@ def spelling_variants(movies: DataFrame) -> DataFrame:
 
     Genres are compared verbatim everywhere else, so each of these gets a chart of its own.
     """
-    sizes = genre_sizes(movies).withColumn("folded", F.arrow_udf(fold_spelling, "string")("genre"))
+    sizes = genre_sizes(movies).withColumn("folded", folded("genre"))
     commonest = F.first("genre").over(
         Window.partitionBy("folded").orderBy(F.desc("n_movies"), "genre")
     )

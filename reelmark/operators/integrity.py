@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.operators.joins import lookup_join
 from reelmark.sources.csv_files import CsvLayout, is_header, is_record
-from reelmark.sources.schemas import MOVIE_COLUMNS
+from reelmark.sources.schemas import MOVIE_COLUMNS, RATING_COLUMNS
 
 
 def orphans(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -38,6 +38,27 @@ def match_report(totals: DataFrame, movies: DataFrame) -> DataFrame:
     return counts.fillna(0).withColumn("is_consistent", F.col("n_orphans") == 0)
 
 
+def stale_years(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per year, the rows of two sets of clean ratings and whether the sets differ.
+
+    Each side is reduced to a count and a 64-bit checksum per year, so no rating is shuffled.
+    """
+
+    def fingerprints(ratings: DataFrame, side: str) -> DataFrame:
+        checksum = F.bit_xor(F.xxhash64(*RATING_COLUMNS)).alias("checksum")
+        return ratings.groupBy("rating_year").agg(F.count("*").alias(f"n_{side}"), checksum)
+
+    both = fingerprints(stored, "stored").unionByName(
+        fingerprints(expected, "expected"), allowMissingColumns=True
+    )
+    n_stored, n_expected = (F.zeroifnull(F.sum(name)) for name in ("n_stored", "n_expected"))
+    return both.groupBy("rating_year").agg(
+        n_stored.alias("n_stored"),
+        n_expected.alias("n_expected"),
+        ((n_stored != n_expected) | (F.bit_xor("checksum") != 0)).alias("is_stale"),
+    )
+
+
 def key_faults(movies: DataFrame) -> DataFrame:
     """Catalog ids that repeat or are missing, with their rows and their distinct versions."""
     versions = movies.groupBy(MOVIE_COLUMNS).agg(F.count("*").alias("n_copies"))

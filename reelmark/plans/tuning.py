@@ -4,12 +4,10 @@ Timing a bare ``count`` would let the optimizer drop the mean, the titles and mo
 each timed run here has to produce every column.
 """
 
-import io
 import re
 import time
 from collections import Counter
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -108,9 +106,7 @@ def compare_shuffles(
 
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan of ``frame``; after ``collect``, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _run_completely(result: DataFrame) -> _Run:

@@ -31,7 +31,7 @@ SELECT genre,
             ELSE first_value(genre) OVER (PARTITION BY folded ORDER BY n_movies DESC, genre)
             END AS usual_spelling,
        n_movies
-FROM (SELECT genre, lower(trim(genre)) AS folded, count(*) AS n_movies
+FROM (SELECT genre, nfc_normalize(lower(trim(genre))) AS folded, count(*) AS n_movies
       FROM {MOVIE_GENRES} GROUP BY ALL)
 QUALIFY genre <> usual_spelling
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.operators import catalog, integrity, rankings
+from reelmark.operators.cleaning import clean
 from reelmark.plans import tuning
 from reelmark.plans.catalog_store import CatalogStore
 from reelmark.plans.gold import publish_gold
@@ -133,6 +134,22 @@ UNION ALL SELECT * FROM {cleaned(WITH_FEED)} WHERE rating_year = 2024
 """
 
 
+def stale_silver_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which years of stored silver differ from a rebuild with the feed, and so need a backfill."""
+    tables = RawTables(spark, data_dir)
+    return integrity.stale_years(stored_silver(tables).read(), clean(tables.ratings_with_feed))
+
+
+STALE_SILVER_YEARS_SQL = f"""
+SELECT rating_year, count(*) FILTER (is_stored) AS n_stored,
+       count(*) FILTER (is_expected) AS n_expected, bool_or(is_stored <> is_expected) AS is_stale
+FROM (SELECT rating_year, bool_or(side = 1) AS is_stored, bool_or(side = 2) AS is_expected
+      FROM (SELECT *, 1 AS side FROM {CLEAN} UNION ALL SELECT *, 2 FROM {cleaned(WITH_FEED)})
+      GROUP BY rating_year, user_id, movie_id, rating, ts)
+GROUP BY rating_year
+"""
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-rated table, built from the history and refreshed with each batch of the feed."""
     tables = RawTables(spark, data_dir)

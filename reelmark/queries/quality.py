@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.operators import cleaning, integrity, timelines
+from reelmark.operators import catalog, cleaning, integrity, timelines
 from reelmark.queries.inputs import clean_totals, restored_csv
 from reelmark.queries.sql_parts import (
     ARRIVAL_DATE,
@@ -82,6 +82,24 @@ FROM {CSV_MOVIES} GROUP BY movie_id HAVING count(*) > 1 OR movie_id IS NULL
 """
 
 
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries with the same title, which may be one movie whose votes are split."""
+    tables = RawTables(spark, data_dir)
+    return catalog.title_twins(clean_totals(tables.ratings), tables.movies)
+
+
+DUPLICATE_TITLES_SQL = f"""
+SELECT movie_id, title, n_votes,
+       first_value(movie_id) OVER (PARTITION BY name ORDER BY n_votes DESC, movie_id)
+           AS main_movie_id,
+       count(*) OVER (PARTITION BY name) AS n_entries,
+       CAST(sum(n_votes) OVER (PARTITION BY name) AS BIGINT) AS combined_votes
+FROM (SELECT movie_id, title, nfc_normalize(lower(trim(title))) AS name, count(rating) AS n_votes
+      FROM movies LEFT JOIN {CLEAN} USING (movie_id) GROUP BY ALL)
+WHERE name <> '' QUALIFY n_entries > 1
+"""
+
+
 def derive_date_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw rating with the UTC date and year that it would be stored under."""
     return cleaning.with_calendar(RawTables(spark, data_dir).ratings)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.operators import rankings, users
+from reelmark.operators.cleaning import clean
 from reelmark.queries.inputs import genre_ratings, stored_ratings
 from reelmark.queries.sql_parts import BEST_FIRST, CLEAN, MOVIE_GENRES, ROUNDED_MEAN, titled
 from reelmark.sources.schemas import PAIR
@@ -24,6 +25,21 @@ GROUP BY user_id
 """
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new raters came back in later years."""
+    return users.retention(clean(RawTables(spark, data_dir).ratings))
+
+
+RATER_RETENTION_SQL = f"""
+WITH dated AS (FROM {CLEAN} WHERE ts IS NOT NULL),
+cohorts AS (SELECT *, count(*) OVER (PARTITION BY first_year) AS size
+            FROM (SELECT user_id, min(rating_year) AS first_year FROM dated GROUP BY user_id))
+SELECT first_year, rating_year, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT user_id) / any_value(size) AS retained_share
+FROM dated JOIN cohorts USING (user_id) GROUP BY first_year, rating_year
+"""
+
+
 def user_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three favourite genres."""
     return users.favourite_genres(genre_ratings(RawTables(spark, data_dir)))

@@ -1,7 +1,10 @@
 """Watch whether a saved taste model still predicts incoming ratings well."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmark.functions.dates import utc_date
+from reelmark.functions.votes import rmse
 from reelmark.models.taste import TasteModel
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources import schemas
@@ -29,3 +32,13 @@ class ModelScoring(StreamJob):
 
     def result(self) -> DataFrame:
         return self._scored.read()
+
+    def daily_error(self) -> DataFrame:
+        """Per UTC day, the model's error beside that of its mean, and how many pairs it knew."""
+        days = self.result().groupBy(utc_date(F.col("ts")).alias("rating_date"))
+        return days.agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_known").alias("n_known"),
+            rmse(F.col("prediction")).alias("rmse"),
+            rmse(F.lit(self._model.mean)).alias("baseline_rmse"),
+        )

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from reelmark.queries.registry import QUERIES
 from reelmark.session import build_session, isolated_session
 from reelmark.sources.scratch import scratch_scope
 from tests import awkward_tables, planted_tables
@@ -11,6 +13,8 @@ pytest.register_assert_rewrite("tests.support", "tests.guarantees")
 # Thousands of short jobs gain nothing from the JVM's slower, optimizing compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
+QUERIES_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -71,3 +75,35 @@ def planted_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def background(spark):
+    """A pool of threads, and the runs that each test function has started in it."""
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_query(request, background, name):
+    """Run the query ``name`` of a parametrized test and return its columns and rows.
+
+    A small query leaves most cores idle, so the test's first case starts those of all its cases.
+    """
+    pool, started = background
+
+    def collect(name, session, folder):
+        with scratch_scope(session):
+            result = QUERIES[name](session, folder)
+            return result.columns, result.collect()
+
+    def run(session, folder):
+        test = request.function
+        if test not in started:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            started[test] = {name: pool.submit(collect, name, session, folder) for name in names}
+        return started[test].pop(name).result()
+
+    return run

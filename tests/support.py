@@ -101,15 +101,17 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame, sql, folder, allow_empty=True):
+def assert_matches_sql(result, sql, folder, allow_empty=True):
+    """``result`` is a frame, or its columns and rows."""
+    columns, found = result if isinstance(result, tuple) else (result.columns, result.collect())
     with duckdb.connect() as database:
         for name in COLUMNS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = database.sql(sql)
-        assert frame.columns == list(expected.columns)
+        assert columns == list(expected.columns)
         rows = expected.fetchall()
     assert rows or allow_empty, "the data gives this query nothing to find"
-    assert_same_rows(frame, rows)
+    assert_same_rows(found, rows)
 
 
 def _in_order(rows):

@@ -1,12 +1,15 @@
 """The commands, on CSV files that are made up for the tests."""
 
 import itertools
+from datetime import date
 
 import pytest
+from pytest import approx
 
 from reelmark import cli
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV
-from tests.support import epoch, rows_of, write_lines
+from reelmark.streaming.scoring import ModelScoring
+from tests.support import assert_same_rows, epoch, raw_frame, rows_of, write_lines
 
 IN_2000, IN_2001 = epoch(2000, 1, 1), epoch(2001, 1, 1)
 
@@ -41,6 +44,7 @@ def test_the_life_of_a_table(call, tmp_path):
     land(tmp_path, "third.csv", f"2,1,1.0,{IN_2001}")
     assert call("watch", "ratings", "silver", "state") == [(2000, 1), (2001, 2)]
     land(tmp_path, "late.csv", f"4,1,1.0,{IN_2000}")
+    assert call("reconcile", "ratings", "silver") == [(2000, 1, 2, True), (2001, 2, 2, False)]
     assert call("backfill --year 2000", "ratings", "silver") == [(2000, 2), (2001, 2)]
     assert [row[-1] for row in call("compact", "silver")] == [1, 1]
     chart = call("publish --min-votes 1 --top-n 1 --strict", "silver", "movies", "gold")
@@ -49,13 +53,21 @@ def test_the_life_of_a_table(call, tmp_path):
     assert {row[2:4] for row in call("compare-shuffles", "silver")} == {(2, 4)}
 
 
-def test_a_saved_model_recommends(call, tmp_path):
+def test_a_saved_model_recommends_and_scores_a_feed(spark, call, tmp_path):
     land(tmp_path, "avid.csv", *(f"7,{movie},3.0,{IN_2000}" for movie in range(2, 7)))
     call("merge", "ratings", "silver")
     assert len(call("train", "silver", "model")) == 6
     [offer] = call("recommend --min-votes 1", "model", "silver", "movies")
     assert offer[:3] == (7, 1, 1)
 
+    raw_frame(spark, [(7, 1, 5.0, 0), (8, 1, 1.0, None)]).write.parquet(str(tmp_path / "feed"))
+    known, stranger = call("stream --job scoring", "feed", "state", "model")
+    mean = 24 / 7
+    assert known[4:] == (True, approx(offer[3])) and stranger[4:] == (False, approx(mean))
+    days = ModelScoring(spark, str(tmp_path / "state"), str(tmp_path / "model")).daily_error()
+    errors = [(date(1970, 1, 1), 1, 1, 5 - known[5], 5 - mean), (None, 1, 0, mean - 1, mean - 1)]
+    assert_same_rows(days, errors)
+
 
 def test_checks_and_refreshes_of_a_delivery(call, tmp_path):
     [report] = call(f"audit --kind ratings --files {tmp_path / 'ratings'}")
@@ -70,8 +82,16 @@ def test_a_query_is_shown_unless_an_output_is_named(call, awkward_dir, capsys):
     assert "deduplicated" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("line", ["", "compact", "quarantine --ratings x --min-rating 9"])
-def test_wrong_usage_ends_with_a_message(line, capsys):
+@pytest.mark.parametrize(
+    "line",
+    [
+        "",
+        "compact",
+        "quarantine --ratings x --min-rating 9",
+        "stream --job genre-chart --feed x --state y",
+    ],
+)
+def test_wrong_usage_ends_with_a_message(call, line, capsys):
     with pytest.raises(SystemExit):
         cli.main(line.split())
     assert "error:" in capsys.readouterr().err

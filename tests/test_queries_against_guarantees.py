@@ -16,10 +16,12 @@ def test_every_query_has_a_statement_or_a_check():
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_on_sample_data(spark, data_dir, name):
-    CHECKS[name](QUERIES[name](spark, data_dir).collect(), facts_of(data_dir))
+def test_on_sample_data(run_query, spark, data_dir, name):
+    _, rows = run_query(spark, data_dir)
+    CHECKS[name](rows, facts_of(data_dir))
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_on_planted_data_at_scale(at_scale, planted_dir, name):
-    CHECKS[name](QUERIES[name](at_scale, planted_dir).collect(), facts_of(planted_dir))
+def test_on_planted_data_at_scale(run_query, at_scale, planted_dir, name):
+    _, rows = run_query(at_scale, planted_dir)
+    CHECKS[name](rows, facts_of(planted_dir))

@@ -13,20 +13,20 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_on_sample_data(run_query, spark, data_dir, name):
+    assert_matches_sql(run_query(spark, data_dir), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_at_scale(at_scale, awkward_dir, name):
-    result = QUERIES[name](at_scale, awkward_dir)
+def test_on_awkward_data_at_scale(run_query, at_scale, awkward_dir, name):
+    result = run_query(at_scale, awkward_dir)
     assert_matches_sql(result, STATEMENTS[name], awkward_dir, allow_empty=False)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(run_query, spark, empty_dir, name):
+    _, rows = result = run_query(spark, empty_dir)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
-        assert len(result.collect()) == ALWAYS_HAVE_ROWS.get(name, 0)
+        assert len(rows) == ALWAYS_HAVE_ROWS.get(name, 0)
