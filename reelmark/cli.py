@@ -44,6 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(argv))
     command, output = options.pop("command"), options.pop("output")
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     if "rules" in inspect.signature(command).parameters:
         try:
             options["rules"] = Rules(*(options.pop(rule.name) for rule in fields(Rules)))
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmark").setLevel(logging.INFO)
-    spark = build_session(f"reelmark {command.__name__}")
+    spark = build_session(f"reelmark {command.__name__}", settings)
     with scratch_scope(spark):
         try:
             result = command(spark, **options)
@@ -72,7 +73,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(_dashed(command.__name__), help=about, description=about)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
-        subparser.add_argument("--output", help="new folder for the result; default: show its start")
+        subparser.add_argument("--output", help="new folder for the result; default: a preview")
+        subparser.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 

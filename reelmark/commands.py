@@ -35,7 +35,7 @@ STREAM_JOBS = {
 
 
 class UsageError(ValueError):
-    """The options of a command do not fit together."""
+    """A command cannot do anything sensible with its options."""
 
 
 def run(
@@ -58,6 +58,9 @@ def publish(
 ) -> DataFrame:
     """Publish the gold rankings from stored silver."""
     job = Medallion(YearTable(spark, silver), gold, rules, strict=strict)
+    job.silver.recover()
+    if job.silver.read().isEmpty():
+        raise UsageError(f"{silver} has no rows, as after a failed load; gold is left as it was")
     return job.build_gold(MOVIES_CSV.read(spark, movies, check_header=strict)).top_per_genre
 
 

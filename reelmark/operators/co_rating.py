@@ -1,4 +1,4 @@
-"""Pairs of movies that share many raters, found exactly and without listing each user's pairs.
+"""Pairs of movies that share many raters, found exactly and without a self-join of the ratings.
 
 This is a sparse matrix product, computed row by row. Movies get a ``place`` by the size of their
 audience. Each rating carries the later part of its user's history to its movie as one array, and
@@ -75,7 +75,8 @@ def _with_later_movies(entries: DataFrame) -> DataFrame:
     """Give each entry of a short history the places and ratings that follow it there."""
     history = F.sort_array(F.collect_list(F.struct("place", "rating", "needed", "n_lanes")))
     n_later = F.size("partners") - F.col("index") - 1
-    later = [F.slice(name, F.col("index") + 2, n_later).alias(name) for name in ("partners", "marks")]
+    start = F.col("index") + 2
+    later = [F.slice(name, start, n_later).alias(name) for name in ("partners", "marks")]
     return (
         entries.groupBy("user_id")
         .agg(history.alias("history"))
@@ -125,7 +126,8 @@ def _add_up_with_reserves(
 
     graded = with_reserve(avid)
     is_reserved = F.coalesce(F.col("level") >= F.col("from_level"), F.lit(False))
-    short = _with_later_movies(with_reserve(lookup_join(entries, long_histories, "user_id", "anti")))
+    casual = lookup_join(entries, long_histories, "user_id", "anti")
+    short = _with_later_movies(with_reserve(casual))
     chunked = _with_chunks(graded.where(~is_reserved), avid, chunk_size)
     met = materialize(_add_up(short.union(chunked.select(short.columns))), "met-partners")
 

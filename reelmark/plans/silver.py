@@ -21,7 +21,7 @@ from reelmark.operators.cleaning import (
 )
 from reelmark.operators.sifting import rows_without_keys
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.session import cached
+from reelmark.session import cached, side_by_side
 from reelmark.sources import files, schemas
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
 from reelmark.sources.scratch import materialize, scratch_scope
@@ -59,10 +59,13 @@ def load_silver(raw: DataFrame, table: YearTable, rules: Rules = DEFAULT_RULES)
     tally = grouped_by_year(with_calendar(tally_pairs(raw))).observe(counts, *rows_left(rules))
     table.overwrite(as_silver(tally, rules))
     left = counts.get
-    if left["deduplicated"] > left["in_range"]:
-        _withhold(latest_per_pair(drop_incomplete(raw).where(~in_range(rules))), table, rules)
 
-    report = LoadReport(left, dict(table.year_counts().collect()))
+    def withhold_invalid() -> None:
+        if left["deduplicated"] > left["in_range"]:
+            _withhold(latest_per_pair(drop_incomplete(raw).where(~in_range(rules))), table, rules)
+
+    year_counts, _ = side_by_side(table.spark, table.year_counts().collect, withhold_invalid)
+    report = LoadReport(left, dict(year_counts))
     for stage, n_dropped in report.rows_dropped.items():
         logger.info("stage %s: %d rows left, %d dropped", stage, left[stage], n_dropped)
     for year in sorted(report.rows_per_year, key=lambda year: year or 0):

@@ -29,6 +29,7 @@ from reelmark.queries.sql_parts import (
     genre_chart,
     titled,
 )
+from reelmark.session import side_by_side
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV
 from reelmark.sources.scratch import materialize, new_folder
 from reelmark.sources.tables import RawTables
@@ -42,14 +43,13 @@ GOLD_COLUMNS = ["movie_id", "title", "genres", "genre", "genre_rank", "avg_ratin
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from CSV files to silver and gold; returns the stored chart per genre."""
     tables = RawTables(spark, data_dir)
-    result = run_from_csv(
+    ratings_csv, movies_csv = side_by_side(
         spark,
-        ratings_csv=restored_csv(tables.rating_lines, RATINGS_CSV),
-        movies_csv=restored_csv(tables.movie_lines, MOVIES_CSV),
-        silver_path=new_folder(spark, "silver"),
-        gold_path=new_folder(spark, "gold"),
+        lambda: restored_csv(tables.rating_lines, RATINGS_CSV),
+        lambda: restored_csv(tables.movie_lines, MOVIES_CSV),
     )
-    return result.gold.top_per_genre
+    silver_path, gold_path = new_folder(spark, "silver"), new_folder(spark, "gold")
+    return run_from_csv(spark, ratings_csv, movies_csv, silver_path, gold_path).gold.top_per_genre
 
 
 MEDALLION_RUN_SQL = f"SELECT * FROM {genre_chart(CSV_RATINGS, CSV_MOVIES)}"

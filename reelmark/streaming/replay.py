@@ -20,7 +20,7 @@ from reelmark.streaming.job import DISK_STATE_SETTINGS, StreamJob
 N_DELIVERIES = 3
 
 # The width of a stream's state is fixed at its first start, so it is chosen from the input's size.
-INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
 def split_by(rows: DataFrame, column: str, n_parts: int) -> list[DataFrame]:

@@ -17,7 +17,7 @@ IN_2000, IN_2001 = epoch(2000, 1, 1), epoch(2001, 1, 1)
 @pytest.fixture
 def call(spark, tmp_path, monkeypatch):
     """Run a command with the named folders of the test as options, and return its sorted rows."""
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     write_lines(tmp_path / "movies/all.csv", MOVIES_CSV.header, "1,Velmor,Heist", "2,Yal,Heist")
     first = [f"1,1,4.0,{IN_2000}", f"2,1,5.0,{IN_2000}", "3,1,?,0"]
     write_lines(tmp_path / "ratings/first.csv", RATINGS_CSV.header, *first)
@@ -77,6 +77,13 @@ def test_checks_and_refreshes_of_a_delivery(call, tmp_path):
     assert top_rated == [(1, 4.5, 2)]
 
 
+def test_an_empty_silver_table_is_not_published(call, tmp_path):
+    (tmp_path / "silver").mkdir()
+    with pytest.raises(SystemExit):
+        call("publish", "silver", "movies", "gold")
+    assert not (tmp_path / "gold").exists()
+
+
 def test_a_query_is_shown_unless_an_output_is_named(call, awkward_dir, capsys):
     cli.main(["query", "--name", "cleaning_report", "--data", awkward_dir])
     assert "deduplicated" in capsys.readouterr().out

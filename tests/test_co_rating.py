@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, raw_frame, rows_of
 
 
 def audiences():
-    """Ratings by movie and user. One movie has all users, and three users have nearly all movies."""
+    """Ratings by movie and user. One movie has all users; three users have nearly all movies."""
     rng = random.Random(3)
     movies, users = [2**63 - 1, *range(-2, 38)], [-(2**63), *range(90)]
     chance = {user: 0.95 if user < 2 else rng.choice([0.05, 0.15, 0.4]) for user in users}

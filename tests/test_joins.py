@@ -38,7 +38,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, is_broadcast)
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(at_scale):
-    facts, lookup = facts_and_lookup(isolated_session(at_scale, {"spark.sql.shuffle.partitions": 16}))
+    wide = isolated_session(at_scale, {"spark.sql.shuffle.partitions": 16})
+    facts, lookup = facts_and_lookup(wide)
     assert max(partition_sizes(facts.join(lookup, "key", "left"))) >= 3_000
     assert max(partition_sizes(lookup_join(facts, lookup, "key", "left"))) < 1_000
 

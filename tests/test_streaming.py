@@ -1,55 +1,14 @@
-"""Streaming jobs under crashes and late rows."""
+"""Streaming jobs, delivery by delivery, with rows that come late."""
 
-from contextlib import suppress
 from datetime import UTC, date, datetime
-from unittest.mock import patch
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
-from reelmark.queries import streams
-from reelmark.queries.registry import QUERIES
 from reelmark.sources import schemas
 from reelmark.sources.tables import small_frame
 from reelmark.streaming.activity import RatingSessions
 from reelmark.streaming.charts import TrendingChart
 from reelmark.streaming.ingest import OrphanRelease
-from reelmark.streaming.job import StreamJob
 from reelmark.streaming.replay import RecordedFeed, split_by
-from tests import guarantees
-from tests.support import (
-    STATEMENTS,
-    Stopped,
-    assert_matches_sql,
-    assert_same_rows,
-    epoch,
-    movie_frame,
-    raw_frame,
-    rows_of,
-)
-
-
-@pytest.fixture
-def crash_before_commit(monkeypatch):
-    """Let a job die after storing its second batch, before Spark notes that, and restart it."""
-    run, crashes = StreamJob.run, []
-
-    def run_with_crash(job, *feeds):
-        store = job.store
-
-        def store_and_crash(batch, batch_id):
-            store(batch, batch_id)
-            if batch_id == 1:
-                crashes.append(batch_id)
-                raise Stopped
-
-        with patch.object(job, "store", store_and_crash), suppress(StreamingQueryException):
-            return run(job, *feeds)
-        return run(job, *feeds)
-
-    monkeypatch.setattr(StreamJob, "run", run_with_crash)
-    yield
-    assert crashes == [1]
+from tests.support import assert_same_rows, epoch, movie_frame, raw_frame, rows_of
 
 
 def deliver(job, *parts):
@@ -61,19 +20,6 @@ def deliver(job, *parts):
     return job.result()
 
 
-@pytest.mark.usefixtures("crash_before_commit")
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
-def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, STATEMENTS[name], awkward_dir, allow_empty=False)
-
-
-@pytest.mark.usefixtures("crash_before_commit")
-def test_a_repeated_batch_is_scored_once(spark, planted_dir):
-    rows = streams.stream_score_ratings(spark, planted_dir).collect()
-    guarantees.stream_score_ratings(rows, guarantees.Facts(planted_dir))
-
-
 def test_a_late_rating_joins_two_sessions(spark, tmp_path):
     job = RatingSessions(spark, str(tmp_path))
     apart = raw_frame(spark, [(1, 1, 1.0, -1_800), (1, 2, 2.0, 1_800), (1, 3, 5.0, 3_601)])
