@@ -35,6 +35,11 @@ def vote() -> Column:
     return F.struct("ts", "rating")
 
 
+def latest_first() -> list[Column]:
+    """The order that puts the row with the greatest `vote` first."""
+    return [F.desc_nulls_last("ts"), F.desc("rating")]
+
+
 def mean_rating(total: str = "rating_sum", count: str = "n_votes") -> Column:
     """Mean from a sum and a count; null if the count is zero."""
     return F.try_divide(total, count)

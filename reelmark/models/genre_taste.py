@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.genres import genre_sets, ratings_by_genre, user_genre_totals
+from reelmark.operators.genres import genre_sets, genre_sizes, ratings_by_genre, user_genre_totals
 from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import top_per_group
 from reelmark.operators.rankings import movie_totals
@@ -13,7 +13,7 @@ from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize
 
-# The most-rated genres get a dimension each. Any others, usually misspellings, are hashed into
+# The commonest genres get a dimension each. Any others, usually misspellings, are hashed into
 # shared dimensions, which bounds a profile's size and roughly keeps distances.
 OWN_DIMENSIONS = 128
 SHARED_DIMENSIONS = 64
@@ -25,22 +25,25 @@ PROFILE_WEIGHT = 1_000_000
 
 
 def segment_users(
-    by_genre: DataFrame, n_segments: int = 8, min_ratings: int = 10, seed: int = 1
+    by_genre: DataFrame,
+    movies: DataFrame,
+    n_segments: int = 8,
+    min_ratings: int = 10,
+    seed: int = 1,
 ) -> DataFrame:
     """Cluster users by the fraction of their ratings that falls to each genre.
 
     Only ratings of catalog movies with a genre count, and only users with ``min_ratings`` of them.
     """
-    totals = materialize(user_genre_totals(by_genre).drop("rating_sum"), "user-genres")
-    votes = totals.groupBy("genre").agg(F.sum("n_ratings").alias("n_votes"))
-    names = [row.genre for row in votes.orderBy(F.desc("n_votes"), "genre").take(OWN_DIMENSIONS)]
+    commonest = genre_sizes(movies).orderBy(F.desc("n_movies"), "genre")
+    names = [row.genre for row in commonest.take(OWN_DIMENSIONS)]
     width = len(names) + (SHARED_DIMENSIONS if len(names) == OWN_DIMENSIONS else 0)
     own = F.array_position(F.lit(names).cast("array<string>"), F.col("genre"))
     shared = OWN_DIMENSIONS + 1 + F.pmod(F.xxhash64("genre"), F.lit(SHARED_DIMENSIONS))
 
     counts = (
-        totals.groupBy("user_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
-        .agg(F.sum("n_ratings").alias("n"), F.sum("n_leading").alias("n_leading"))
+        by_genre.groupBy("user_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("genre_no") == 0).alias("n_leading"))
         .groupBy("user_id")
         .agg(
             F.sum("n_leading").alias("n_ratings"),

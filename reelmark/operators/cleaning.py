@@ -4,13 +4,13 @@ The order of the stages matters. An incomplete row never displaces another, whil
 latest rating is out of range disappears even if an older rating was valid.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.dates import has_date, utc_date
-from reelmark.functions.votes import in_range, is_complete, vote
-from reelmark.operators.joins import lookup_join
-from reelmark.operators.ordering import count_up, scan_in_order, top_per_group
+from reelmark.functions.votes import in_range, is_complete, latest_first, vote
+from reelmark.operators.joins import HotKeys
+from reelmark.operators.ordering import scan_in_order, top_per_group
 from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
@@ -29,8 +29,7 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
 
     Each task reduces its copies of a pair to one before the shuffle.
     """
-    latest_first = [F.desc_nulls_last("ts"), F.desc("rating")]
-    return top_per_group(rows, PAIR, latest_first, 1, "place").drop("place")
+    return top_per_group(rows, PAIR, latest_first(), 1, "place").drop("place")
 
 
 def with_calendar(ratings: DataFrame) -> DataFrame:
@@ -83,51 +82,63 @@ def stage_counts(tally: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def rejected_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every row that `clean` removes, repeats included, with the ``reason``."""
-    complete = drop_incomplete(raw)
-    is_repeated = F.col("n_complete") > 1
-    winners = tally_pairs(complete).drop("n_raw")
-    suspects = materialize(winners.where(is_repeated | ~in_range(rules)), "suspect-pairs")
-
-    repeated = suspects.where(is_repeated).select(*PAIR, vote().alias("winner"))
-    copies = (
-        lookup_join(complete, repeated, PAIR)
-        .groupBy(*RATING_COLUMNS, (vote() == F.col("winner")).cast("int").alias("n_kept"))
-        .agg((F.count("*") - F.col("n_kept")).alias("n_spare"))
-    )
-    by_reason = {
-        "incomplete": raw.where(~is_complete()),
-        "duplicate": count_up(copies, "n_spare", "copy_no"),
-        "out_of_range": suspects.where(~in_range(rules)),
-    }
-    incomplete, duplicate, out_of_range = (
-        rows.select(*RATING_COLUMNS, F.lit(reason).alias("reason"))
-        for reason, rows in by_reason.items()
-    )
-    return incomplete.union(duplicate).union(out_of_range)
+    """Every row that `clean` removes, repeats included, with the ``reason``.
+
+    The rows of a hot pair first compete in several heats, and only the heats' winners meet.
+    """
+
+    def compete(rows: DataFrame, group: list[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(group).orderBy(latest_first()))
+        return rows.select(*RATING_COLUMNS, (place > 1).alias("has_lost"))
+
+    complete, has_lost = drop_incomplete(raw), F.col("has_lost")
+    reason = F.when(has_lost, "duplicate").when(~in_range(rules), "out_of_range")
+    hot = HotKeys.find(complete, PAIR)
+    heats = compete(hot.scatter(complete), hot.salted_keys)
+    suspects = materialize(heats.where(reason.isNotNull() | hot.is_hot()), "suspect-rows")
+    judged = suspects.where(has_lost).union(compete(suspects.where(~has_lost), PAIR))
+    beaten = judged.select(*RATING_COLUMNS, reason.alias("reason")).dropna(subset="reason")
+    return beaten.union(raw.where(~is_complete()).select(*RATING_COLUMNS, F.lit("incomplete")))
 
 
 def revisions(raw: DataFrame) -> DataFrame:
-    """Pairs with several complete rows: how often the rating changed, from what and to what."""
-    complete = drop_incomplete(raw)
-    pairs = complete.groupBy(PAIR).agg(
-        F.count("*").alias("n_rows"),
-        F.min(vote())["rating"].alias("first_rating"),
-        F.max(vote())["rating"].alias("last_rating"),
-        (F.min("rating") != F.max("rating")).alias("has_changed"),
-    )
-    repeated = materialize(pairs.where(F.col("n_rows") > 1), "repeated-pairs")
+    """Pairs with several complete rows: how often the rating changed, from what and to what.
 
-    # Only three or more rows that disagree have to be put in order to count their changes.
-    tangled = repeated.where(F.col("has_changed") & (F.col("n_rows") > 2))
-    versions = lookup_join(complete, tangled, PAIR, "semi").distinct()
-    steps = scan_in_order(versions, PAIR, ["ts", "rating"], following={"next": F.col("rating")})
-    counted = steps.groupBy(PAIR).agg(F.count_if(F.col("next") != F.col("rating")).alias("n_steps"))
+    An ordinary pair is put in order by one task. A hot one is spread over `scan_in_order`.
+    """
 
-    n_changes = F.coalesce("n_steps", F.col("has_changed").cast("long"))
-    return repeated.join(counted, PAIR, "left").select(
-        *PAIR, "n_rows", n_changes.alias("n_changes"), "first_rating", "last_rating"
+    def per_pair(steps: DataFrame) -> DataFrame:
+        pairs = steps.groupBy(PAIR).agg(
+            F.sum("count").alias("n_rows"),
+            F.count_if(F.col("next") != F.col("rating")).alias("n_changes"),
+            F.min(vote())["rating"].alias("first_rating"),
+            F.max(vote())["rating"].alias("last_rating"),
+        )
+        return pairs.where(F.col("n_rows") > 1)
+
+    complete, order = drop_incomplete(raw), ["ts", "rating"]
+    hot = HotKeys.find(complete, PAIR)
+    following = F.lead("rating").over(Window.partitionBy(PAIR).orderBy(order))
+    steps = complete.where(~hot.is_hot()).withColumns({"count": F.lit(1), "next": following})
+    if not hot.salts:
+        return per_pair(steps)
+    versions = complete.where(hot.is_hot()).groupBy(RATING_COLUMNS).count()
+    hot_steps = scan_in_order(versions, PAIR, order, following={"next": F.col("rating")})
+    return per_pair(steps).union(per_pair(hot_steps))
+
+
+def clean_before_and_after(
+    raw: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The clean ratings of ``raw`` alone and, marked ``with_batch``, of both, from one shuffle."""
+    old = drop_incomplete(raw).withColumn("is_old", F.lit(True))
+    both = old.unionByName(drop_incomplete(batch), allowMissingColumns=True)
+    pairs = both.groupBy(PAIR).agg(
+        F.max(F.when(F.col("is_old"), vote()))["rating"].alias("before"),
+        F.max(vote())["rating"].alias("after"),
     )
+    editions = F.stack(F.lit(2), F.lit(False), "before", F.lit(True), "after")
+    return pairs.select(*PAIR, editions.alias("with_batch", "rating")).where(in_range(rules))
 
 
 def new_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -58,17 +58,30 @@ class HotKeys:
         salts = {row.value: math.ceil(row.approx_rows / (share * row.total_rows)) for row in hot}
         return cls(keys, {key_hash: count for key_hash, count in salts.items() if count > 1})
 
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns to join or group by after `scatter` and `replicate`."""
+        return [*self.keys, SALT] if self.salts else list(self.keys)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return self._salt_count() > 1
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give every fact one of its key's salts.
 
         The input partition takes part so that identical rows are spread too. Unlike a random
         number, it is the same when a lost task is run again.
         """
+        if not self.salts:
+            return facts
         spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
         return facts.withColumn(SALT, F.pmod(spread, self._salt_count()).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat every lookup row for each salt of its key."""
+        if not self.salts:
+            return lookup
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
@@ -100,9 +113,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = HotKeys.find(facts if skew_of is None else skew_of, keys)
-    if not hot.salts:
-        return facts.join(lookup, keys, how)
-    return hot.scatter(facts).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    return hot.scatter(facts).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
 
 
 class RepeatedJoin:
@@ -139,7 +150,7 @@ class RepeatedJoin:
 
         if key in self._arranged:
             hot, facts = self._arranged[key]
-            return facts.join(hot.replicate(lookup).hint("merge"), [key, SALT]).drop(SALT)
+            return facts.join(hot.replicate(lookup).hint("merge"), hot.salted_keys).drop(SALT)
         # Facts that are partitioned by another key add up by that key before they are shuffled.
         facts = next((facts for _, facts in self._arranged.values()), self._facts)
         return facts.drop(SALT).join(F.broadcast(lookup), key)
@@ -152,8 +163,8 @@ class RepeatedJoin:
             self._broadcast_keys.add(key)
             return
         hot = HotKeys.find(self._facts, [key])
-        salted = hot.scatter(self._facts).repartition(shuffle_width(spark), key, SALT)
-        facts = salted.sortWithinPartitions(key, SALT).persist()
+        salted = hot.scatter(self._facts).repartition(shuffle_width(spark), *hot.salted_keys)
+        facts = salted.sortWithinPartitions(hot.salted_keys).persist()
         self._arranged[key] = hot, facts
         # Spark relies on the partitioning of a cache only once the cache is filled.
         facts.count()

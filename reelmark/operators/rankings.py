@@ -63,15 +63,17 @@ def top_overall(titled: DataFrame, size: int) -> DataFrame:
     return titled.orderBy(best_first()).limit(size).select(place.alias("list_rank"), *CHART_COLUMNS)
 
 
-def top_per_genre(titled: DataFrame, rules: Rules = DEFAULT_RULES, once: bool = False) -> DataFrame:
-    """The best rows of `with_genres` in each genre.
+def top_per_genre(
+    titled: DataFrame, rules: Rules = DEFAULT_RULES, once: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
+    """The best rows of `with_genres` in each genre, and for each value of further columns ``by``.
 
     A movie that lists a genre twice takes two of its places, unless ``once`` is set.
     """
     entries = titled.withColumn("genre", F.explode(genre_set() if once else genre_list()))
     order = [*best_first(), F.asc_nulls_first("title")]
-    chart = top_per_group(entries, ["genre"], order, rules.top_n, "genre_rank")
-    return chart.select("genre", "genre_rank", *CHART_COLUMNS)
+    chart = top_per_group(entries, [*by, "genre"], order, rules.top_n, "genre_rank")
+    return chart.select(*by, "genre", "genre_rank", *CHART_COLUMNS)
 
 
 def top_per_year(ratings: DataFrame, movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,9 +100,12 @@ def top_per_decade(titled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def rank_changes(old_chart: DataFrame, new_chart: DataFrame) -> DataFrame:
-    """How each movie moved between two results of `top_per_genre` that list it only once."""
-    entry = ["genre", "movie_id"]
+def rank_changes(titled: DataFrame, is_new: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How movies moved in each genre's chart between two editions of `with_genres`.
+
+    The column ``is_new`` tells the editions apart. A movie takes one place per genre at most.
+    """
+    charts = top_per_genre(titled, rules, once=True, by=[is_new])
     old, new = F.col("old_rank"), F.col("new_rank")
     movement = (
         F.when(old.isNull(), "entered")
@@ -109,9 +114,11 @@ def rank_changes(old_chart: DataFrame, new_chart: DataFrame) -> DataFrame:
         .when(new > old, "down")
         .otherwise("same")
     )
-    before = old_chart.select(*entry, F.col("genre_rank").alias("old_rank"))
-    after = new_chart.select(*entry, F.col("genre_rank").alias("new_rank"))
-    return before.join(after, entry, "full").withColumn("movement", movement)
+    places = charts.groupBy("genre", "movie_id").agg(
+        F.max(F.when(~F.col(is_new), F.col("genre_rank"))).alias("old_rank"),
+        F.max(F.when(F.col(is_new), F.col("genre_rank"))).alias("new_rank"),
+    )
+    return places.withColumn("movement", movement)
 
 
 def weighted_scores(

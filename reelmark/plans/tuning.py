@@ -119,4 +119,4 @@ def _run_completely(result: DataFrame) -> _Run:
 
 def _summary(plan: str) -> str:
     steps = Counter(re.findall(r"\w+Join\b|BroadcastExchange|Exchange hashpartitioning", plan))
-    return ", ".join(f"{count} x {step}" for step, count in steps.items())
+    return ", ".join(f"{count} x {step}" for step, count in steps.items()) or "nothing to join"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.functions.votes import best_first
 from reelmark.operators import rankings, timelines
-from reelmark.operators.cleaning import clean
+from reelmark.operators.cleaning import clean, clean_before_and_after
 from reelmark.queries.inputs import clean_totals, titled_means
 from reelmark.queries.sql_parts import (
     BEST_FIRST,
@@ -111,11 +111,9 @@ QUALIFY decade_rank <= 3
 def gold_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which movies enter, leave or move in each genre's top three once the feed is added."""
     tables = RawTables(spark, data_dir)
-    old, new = (
-        rankings.top_per_genre(titled_means(raw, tables.movies), once=True)
-        for raw in (tables.ratings, tables.ratings_with_feed)
-    )
-    return rankings.rank_changes(old, new)
+    ratings = clean_before_and_after(tables.ratings, tables.rating_feed)
+    means = rankings.trusted_means(rankings.movie_totals(ratings, "with_batch"))
+    return rankings.rank_changes(rankings.with_genres(means, tables.movies), is_new="with_batch")
 
 
 GOLD_RANK_CHANGES_SQL = f"""

@@ -10,7 +10,7 @@ from reelmark.operators.cleaning import drop_incomplete
 from reelmark.operators.joins import lookup_join
 from reelmark.plans.silver import merge_into_silver
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.session import cached
+from reelmark.session import cached, side_by_side
 from reelmark.sources import schemas
 from reelmark.sources.batch_tables import BatchLog
 from reelmark.sources.scratch import materialize
@@ -114,9 +114,12 @@ class OrphanRelease(StreamJob):
         is_event = F.col("user_id").isNotNull()
         old_events = self._events.read(before=batch_id)
         old_movies = self._arrivals.read(before=batch_id)
-        new_events = self._events.write(batch_id, unknown.where(is_event).subtract(old_events))
         arrivals = unknown.where(~is_event).select("movie_id")
-        new_movies = self._arrivals.write(batch_id, arrivals.subtract(old_movies))
+        new_events, new_movies = side_by_side(
+            self.spark,
+            lambda: self._events.write(batch_id, unknown.where(is_event).subtract(old_events)),
+            lambda: self._arrivals.write(batch_id, arrivals.subtract(old_movies)),
+        )
 
         at_once = integrity.listed(new_events, old_movies.union(new_movies))
         at_last = integrity.listed(old_events, new_movies)

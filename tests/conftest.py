@@ -27,6 +27,7 @@ def spark():
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
+            "spark.stage.maxConsecutiveAttempts": 100,
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": 10,

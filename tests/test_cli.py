@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pytest import approx
@@ -9,7 +10,7 @@ from pytest import approx
 from reelmark import cli
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV
 from reelmark.streaming.scoring import ModelScoring
-from tests.support import assert_same_rows, epoch, raw_frame, rows_of, write_lines
+from tests.support import Stopped, assert_same_rows, epoch, raw_frame, rows_of, write_lines
 
 IN_2000, IN_2001 = epoch(2000, 1, 1), epoch(2001, 1, 1)
 
@@ -84,6 +85,12 @@ def test_an_empty_silver_table_is_not_published(call, tmp_path):
     assert not (tmp_path / "gold").exists()
 
 
+def test_settings_reach_the_session():
+    with patch.object(cli, "build_session", side_effect=Stopped) as build, pytest.raises(Stopped):
+        cli.main(["compact", "--silver", "x", "--conf", "spark.a=1", "--conf", "spark.b=-Dc=2"])
+    build.assert_called_once_with("reelmark compact", {"spark.a": "1", "spark.b": "-Dc=2"})
+
+
 def test_a_query_is_shown_unless_an_output_is_named(call, awkward_dir, capsys):
     cli.main(["query", "--name", "cleaning_report", "--data", awkward_dir])
     assert "deduplicated" in capsys.readouterr().out

@@ -117,6 +117,6 @@ def test_a_suggestion_ignores_the_movies_own_genres(spark, own_genres):
 def test_equal_profiles_share_a_segment_even_among_very_many_genres(spark):
     movies = movie_frame(spark, [(movie, "Yal", f"Genre {movie}") for movie in range(200)])
     rows = [(user, movie, 3.0, 0) for user in range(6) for movie in range(user % 2, 200, 2)]
-    segments = segment_users(ratings_by_genre(raw_frame(spark, rows), movies))
+    segments = segment_users(ratings_by_genre(raw_frame(spark, rows), movies), movies)
     labels = [row.segment for row in sorted(segments.collect())]
     assert labels == labels[:2] * 3 and labels[0] != labels[1]
