@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from reelmark.operators.heavy_hitters import heavy_hitters
 from reelmark.session import shuffle_width
@@ -71,11 +72,13 @@ class HotKeys:
         """Give every fact one of its key's salts.
 
         The input partition takes part so that identical rows are spread too. Unlike a random
-        number, it is the same when a lost task is run again.
+        number, it is the same when a lost task is run again. Nested columns take no part: they
+        may be large, and maps cannot be hashed.
         """
         if not self.salts:
             return facts
-        spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+        spread = F.xxhash64(F.spark_partition_id(), *plain)
         return facts.withColumn(SALT, F.pmod(spread, self._salt_count()).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:

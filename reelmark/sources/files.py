@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """The Parquet files at exactly these paths, with a declared schema."""
-    return spark.read.schema(schema).parquet(*map(_literally, paths))
+    return spark.read.schema(schema).parquet(*map(literally, paths))
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,7 +26,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern."""
-    file_system, location = locate(spark, f"{_literally(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literally(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
@@ -52,6 +52,6 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _literally(path: str) -> str:
+def literally(path: str) -> str:
     """Spark writes to a path as it is spelled, but reads it as a glob pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
