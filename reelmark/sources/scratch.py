@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmark.session import isolated_session, shuffle_width
 from reelmark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -26,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='reelmark-')}")
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -50,6 +52,40 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return files.read_table(spark, frame.schema, path)
 
 
+def materialize_and_release(frame: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but executors delete the step's shuffle files as soon as it has ended.
+
+    Otherwise the shuffles of a long job pile up on their disks until the next garbage collection.
+    """
+    spark = frame.sparkSession
+    view, path = f"reelmark_{uuid.uuid4().hex}", new_folder(spark, label)
+    # A global view carries the plan over to a session that may have its own settings.
+    frame.createGlobalTempView(view)
+    try:
+        session = isolated_session(spark, {SHUFFLE_CLEANUP_SETTING: True})
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        session.table(f"{database}.{view}").write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return files.read_table(spark, frame.schema, path)
+
+
+def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
+    """Like `materialize`, but the table joins on ``key`` without being shuffled.
+
+    A task writes one file for each bucket that it has rows of, so it should have few keys.
+    """
+    spark = frame.sparkSession
+    name = f"reelmark_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(shuffle_width(spark), most), key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, label), compression="zstd")
+    # Only a catalog can tell Spark about buckets. Once the frame exists, it needs just the files.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `new_folder` hands out in the block, once the block has succeeded.
@@ -65,3 +101,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     for path in made:
         file_system, location = files.locate(spark, path)
         file_system.delete(location, True)
+
+
+@cache
+def _temporary_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='reelmark-')}"
