@@ -39,6 +39,8 @@ def pack(rows: DataFrame, **keys: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that `pack` put away, with ``added`` in place of those with the same names."""
+    if not added:
+        return packed.select("row.*")
     holder = _unused_name()
     return _open(packed.select("row.*", record(**added).alias(holder)), holder)
 

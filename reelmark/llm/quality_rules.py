@@ -3,6 +3,7 @@
 Everything is a built-in expression over one row, so the job is a single scan without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ REPEAT_WINDOW = 3
 
 SENTENCE_END = r"""[.!?…।؟۔]["'’”»)\]]*+(?!\S)|[。！？]"""
 NOISE_MARK = r"[!?#*$%&<>~^=_{}\\]"
-MENU_SEPARATOR = r"[|›•·]| [>/»] "
+MENU_SEPARATORS = ("|", "•", " · ", " › ", " > ", " / ")
 
 # Lines that consist of one of these are links of a site's frame.
 MENU_LABELS = (
@@ -109,7 +110,7 @@ def _verdict(line: Column, rules: QualityRules) -> Column:
     """``blank``, ``prose`` or the name of the rule that removes the line."""
     length = F.length(line).cast("long")
     is_menu = let(
-        F.regexp_count(line, F.lit(MENU_SEPARATOR)).cast("long") + 1,
+        1 + sum(_occurrences(line, separator) for separator in MENU_SEPARATORS),
         lambda entries: (entries >= 3) & (length <= rules.max_menu_entry_chars * entries),
     )
     is_label = line.rlike(rf"(?iU)^\W*+(?:{'|'.join(MENU_LABELS)})\W*+$")
@@ -128,24 +129,46 @@ def _verdict(line: Column, rules: QualityRules) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that they cover."""
+    """Sort the windows, so that equal ones are neighbours, and count the words that they cover.
 
-    def window_at(start: Column) -> Column:
-        parts = (words[start + step] for step in range(REPEAT_WINDOW))
-        return record(text=F.concat_ws(" ", *parts), start=start)
+    Numbers sort far faster than strings. So all windows are sorted by half a hash, packed into
+    one number with their start, and only those that have a twin there are sorted by their text.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32) + start
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return record(text=F.concat_ws(" ", *window_at(start)), start=start)
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
+    suspects = _with_twins(windows, lambda packed: F.shiftright(packed, 32))
+    starts = _with_twins(F.transform(suspects, spelled), lambda window: window.text).start
+    places = F.transform(starts, lambda start: F.array(*(start + i for i in range(REPEAT_WINDOW))))
+    covered = _count(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
-    def covered_words(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their key first."""
+
+    def keep_twins(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window.text == before.text) | (window.text == after.text)
+            return (key(value) == key(before)) | (key(value) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), keep_twins)
 
-        starts = F.filter(ordered, has_twin).start
-        places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return _count(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    counted = let(F.sort_array(windows), covered_words)
-    return F.when(F.size(words) > REPEAT_WINDOW, counted).otherwise(0)
+def _occurrences(line: Column, part: str) -> Column:
+    removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(part)))
+    return removed / len(part.encode())
 
 
 def _lines_judged(*verdicts: str) -> Column:

@@ -3,21 +3,52 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmark.llm.bpe import Vocabulary, decode_ids, encode_texts
 from reelmark.llm.decontamination import find_contamination
+from reelmark.llm.jaccard_join import jaccard_classes
+from reelmark.llm.language_id import identify_languages, train_language_model
+from reelmark.llm.line_dedup import dedup_lines
 from reelmark.llm.personal_data import find_personal_data
 from reelmark.llm.quality_rules import judge_quality
 from reelmark.llm.sharding import write_shards
 from reelmark.llm.tables import TextTables
+from reelmark.llm.toxicity import score_toxicity, train_toxicity
 from reelmark.sources.scratch import new_folder
 
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and with how many documents it is linked."""
+    return jaccard_classes(TextTables(spark, folder).texts)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics, its removed lines, its cleaned text and its verdict."""
     return judge_quality(TextTables(spark, folder).texts).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a quarter of them."""
+    tables = TextTables(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_toxicity(tables.texts, tables.labels.where(~held_out))
+    scored = score_toxicity(tables.texts, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = Vocabulary.read()
+    encoded = encode_texts(TextTables(spark, folder).texts, vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four main kinds."""
 
@@ -42,6 +73,17 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line repeats, exactly or nearly."""
+    return dedup_lines(TextTables(spark, folder).texts)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's language, with a text model learned from the documents."""
+    tables = TextTables(spark, folder)
+    return identify_languages(tables.pages, train_language_model(tables.documents))
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     tables = TextTables(spark, folder)
