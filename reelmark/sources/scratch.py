@@ -57,33 +57,28 @@ def materialize_and_release(frame: DataFrame, label: str) -> DataFrame:
 
     Otherwise the shuffles of a long job pile up on their disks until the next garbage collection.
     """
-    spark = frame.sparkSession
-    view, path = f"reelmark_{uuid.uuid4().hex}", new_folder(spark, label)
-    # A global view carries the plan over to a session that may have its own settings.
-    frame.createGlobalTempView(view)
-    try:
-        session = isolated_session(spark, {SHUFFLE_CLEANUP_SETTING: True})
-        database = spark.conf.get("spark.sql.globalTempDatabase")
-        session.table(f"{database}.{view}").write.parquet(path)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-    return files.read_table(spark, frame.schema, path)
+    path = new_folder(frame.sparkSession, label)
+    _releasing_shuffles(frame).write.parquet(path)
+    return files.read_table(frame.sparkSession, frame.schema, path)
 
 
 def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
-    """Like `materialize`, but the table joins on ``key`` without being shuffled.
+    """Like `materialize_and_release`, but the table joins on ``key`` without being shuffled.
 
-    A task writes one file for each bucket that it has rows of, so it should have few keys.
+    A task writes one file for each bucket that it has rows of. So it should have few keys, or
+    come from a shuffle on the key.
     """
-    spark = frame.sparkSession
-    name = f"reelmark_{uuid.uuid4().hex}"
+    spark, name = frame.sparkSession, _new_name()
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    writer = frame.write.bucketBy(min(shuffle_width(spark), most), key)
-    writer.saveAsTable(name, "parquet", path=new_folder(spark, label), compression="zstd")
-    # Only a catalog can tell Spark about buckets. Once the frame exists, it needs just the files.
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return table
+    layout = frame.limit(0).write.bucketBy(min(shuffle_width(spark), most), key)
+    layout.saveAsTable(name, "parquet", path=new_folder(spark, label), compression="zstd")
+    try:
+        _releasing_shuffles(frame).write.insertInto(name)
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    finally:
+        # Only a catalog can tell Spark about buckets. Once it has, the frame needs just the files.
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -106,3 +101,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @cache
 def _temporary_folder() -> str:
     return f"file://{tempfile.mkdtemp(prefix='reelmark-')}"
+
+
+def _releasing_shuffles(frame: DataFrame) -> DataFrame:
+    """The same plan in a session of its own, to which a global view carries it."""
+    spark, view = frame.sparkSession, _new_name()
+    session = isolated_session(spark, {SHUFFLE_CLEANUP_SETTING: True})
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _new_name() -> str:
+    return f"reelmark_{uuid.uuid4().hex}"
