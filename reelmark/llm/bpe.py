@@ -13,20 +13,17 @@ Decoding joins the ids to the table of token bytes.
 import base64
 import os
 from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.llm.columns import text_of
-from reelmark.llm.kernels.arrays import binary_array, offsets_of, raw_bytes, slices
-from reelmark.llm.kernels.byte_pairs import character_kinds, merge_word, number_words, read_slots
+from reelmark.llm.kernels.byte_pairs import character_kinds, merge_word
+from reelmark.llm.kernels.word_blocks import bundle, cut_blocks, join_strips, reassemble
 from reelmark.llm.tasks import map_values, share
+from reelmark.session import shuffle_width
 from reelmark.sources.scratch import materialize_bucketed
 from reelmark.sources.tables import small_frame
 
@@ -37,9 +34,12 @@ MAX_RANK_FILE_BYTES = 32 << 20
 
 BLOCK_BYTES = 32 << 20
 
+# Decoding explodes the ids in strips of so many, since a row costs far more than a lookup.
+IDS_PER_STRIP = 8
+
 RUN = "struct<doc_ids: array<long>, n_words: array<long>, slots: binary>"
 BLOCKS = f"words array<binary>, runs array<{RUN}>"
-ANSWERS = "block long, slots binary, lengths binary, tokens binary"
+BUNDLES = "block long, index binary, tokens binary"
 ENCODED = "doc_id long, ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
 
@@ -77,17 +77,19 @@ class Vocabulary:
         return small_frame(spark, list(self.ranks.items()), "piece binary, id int")
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the token ``ids`` of its whole text.
 
-    There are no special tokens. A null or empty text has no ids. Repeated rows and null ids are
-    encoded like any other, a text longer than a block is a block of its own, an empty table stays
-    empty, and other columns are not read.
+    There are no special tokens, and of equal pairs the leftmost merges first. A null or empty text
+    has no ids. Repeated rows and null ids are encoded like any other, a text longer than a block
+    is a block of its own, an empty table stays empty, and other columns are not read.
     """
     spark, id_type = docs.sparkSession, vocabulary.id_type
     kinds, ranks = share(spark, character_kinds()), share(spark, vocabulary.ranks)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    blocks = texts.mapInArrow(lambda batches: _cut(batches, kinds.value, block_bytes), BLOCKS)
+    blocks = texts.mapInArrow(lambda rows: cut_blocks(rows, kinds.value, block_bytes), BLOCKS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(blocks, "word-blocks", "block")
 
@@ -95,101 +97,37 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLO
         return array(id_type, merge_word(word, ranks.value)).tobytes()
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    words = uses.select("word").distinct()
+    # Merging takes far longer than the words' bytes suggest, so partitions must not be combined.
+    words = uses.select("word").repartition(shuffle_width(spark), "word").distinct()
     encoded = words.withColumn("tokens", map_values(F.col("word"), merged, "binary"))
+    encoded = materialize_bucketed(encoded, "encoded-words", "word")
+
     answers = uses.join(encoded.hint("merge"), "word").select("block", "slot", "tokens")
-    answers = answers.mapInArrow(_bundle, ANSWERS).groupBy("block").agg(
-        F.collect_list(F.struct("slots", "lengths", "tokens")).alias("answers")
+    bundles = answers.sortWithinPartitions("block", "slot").mapInArrow(bundle, BUNDLES)
+    by_block = bundles.groupBy("block").agg(
+        F.collect_list(F.struct("index", "tokens")).alias("bundles")
     )
-    complete = blocks.drop("words").join(answers.hint("merge"), "block", "left")
-    return complete.mapInArrow(lambda batches: _reassemble(batches, id_type), ENCODED)
+    complete = blocks.drop("words").join(by_block.hint("merge"), "block", "left")
+    return complete.mapInArrow(lambda rows: reassemble(rows, id_type), ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per row of ``encoded``: its ``doc_id``, its ``ids`` and the ``decoded`` bytes.
 
-    Null ids count as none and give no bytes. The bytes are null if an id is null or not in the
+    A null list is empty and gives no bytes. The bytes are null if an id is null or not in the
     vocabulary. Other columns are not read, and nothing is shuffled.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"),
-        F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"),
-    )
-    pieces = tokens.join(F.broadcast(vocabulary.table(encoded.sparkSession)), "id", "left")
-    position = F.coalesce("position", F.lit(-1)).alias("position")
-    return pieces.select("doc_id", position, "id", "piece").mapInArrow(_concatenate, DECODED)
-
-
-def _cut(
-    batches: Iterator[pa.RecordBatch], kinds: np.ndarray, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], block_bytes):
-            words, layouts = number_words(batch["text"][part], kinds)
-            doc_ids = iter(batch["doc_id"][part].to_pylist())
-            runs = [
-                {"doc_ids": [next(doc_ids) for _ in counts], "n_words": counts, "slots": slots}
-                for counts, slots in layouts
-            ]
-            longs = pa.list_(pa.int64())
-            run = pa.struct({"doc_ids": longs, "n_words": longs, "slots": pa.binary()})
-            words = pa.ListArray.from_arrays([0, len(words)], words)
-            yield pa.record_batch({"words": words, "runs": pa.array([runs], pa.list_(run))})
-
-
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the answers for each block into one row, which halves the bytes of their shuffle."""
-    for batch in batches:
-        batch = batch.sort_by([("block", "ascending"), ("slot", "ascending")])
-        blocks, firsts = np.unique(batch["block"], return_index=True)
-        bounds = np.append(firsts, len(batch))
-        tokens, offsets = raw_bytes(batch["tokens"])
-        yield pa.record_batch(
-            {
-                "block": blocks,
-                "slots": binary_array(batch["slot"].to_numpy().tobytes(), 4 * bounds).cast(pa.binary()),
-                "lengths": binary_array(np.diff(offsets).astype("<i4").tobytes(), 4 * bounds).cast(pa.binary()),
-                "tokens": binary_array(tokens, offsets[bounds]).cast(pa.binary()),
-            }
-        )
-
-
-def _reassemble(batches: Iterator[pa.RecordBatch], id_type: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            answers = batch["answers"][row : row + 1].flatten().flatten()
-            slots, lengths, tokens = (raw_bytes(column)[0] for column in answers)
-            tokens = binary_array(tokens, offsets_of(np.frombuffer(lengths, "<i4")))
-            by_slot = tokens.take(np.argsort(np.frombuffer(slots, "<i4")))
-            for run in batch["runs"][row].as_py():
-                bounds = offsets_of(run["n_words"])
-                data, offsets = raw_bytes(by_slot.take(read_slots(run["slots"], bounds[-1])))
-                ids = np.frombuffer(data, id_type)
-                lists = pa.ListArray.from_arrays(offsets[bounds] // ids.itemsize, ids.astype("<i4"))
-                yield pa.record_batch({"doc_id": pa.array(run["doc_ids"], pa.int64()), "ids": lists})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the tokens of each document, which a broadcast join leaves next to each other."""
-    waiting = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() <= 0)
-        if len(starts):
-            yield _documents(pa.concat_batches([*waiting, batch[: starts[-1]]]))
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _documents(pa.concat_batches(waiting))
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    if ((positions > 0) & (np.diff(positions, prepend=-1) != 1)).any():
-        raise RuntimeError("the tokens of a document did not arrive in order")
-    starts, is_token = np.flatnonzero(positions <= 0), positions >= 0
-    bounds = offsets_of(is_token)[np.append(starts, len(tokens))]
-    ids, pieces = (
-        pa.ListArray.from_arrays(bounds, tokens[name].filter(is_token)) for name in ("id", "piece")
-    )
-    doc_ids = tokens["doc_id"].take(starts)
-    return pa.record_batch({"doc_id": doc_ids, "ids": ids, "decoded": pc.binary_join(pieces, b"")})
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    lists = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(IDS_PER_STRIP))
+    strips = lists.select("*", F.posexplode(starts).alias("position", "start"))
+
+    table, pieces = F.broadcast(vocabulary.table(encoded.sparkSession)), []
+    for step in range(IDS_PER_STRIP):
+        place = F.col("start") + step
+        matches = F.try_element_at("ids", place) == F.col(f"id_{step}")
+        strips = strips.join(table.toDF(f"piece_{step}", f"id_{step}"), matches, "left")
+        pieces.append(F.when(place > F.size("ids"), b"").otherwise(F.col(f"piece_{step}")))
+    own_ids = F.slice("ids", "start", IDS_PER_STRIP).alias("ids")
+    strips = strips.select("doc_id", "position", own_ids, F.concat(*pieces).alias("decoded"))
+    return strips.mapInArrow(join_strips, DECODED)

@@ -1,4 +1,4 @@
-r"""The steps of byte-level BPE: cutting texts into words, merging one word, and joining the parts.
+r"""The two local steps of byte-level BPE: cutting texts into words, and merging one word.
 
 Words are the matches of this pattern, found for a whole array at once:
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmark.llm.kernels.arrays import binary_array, raw_bytes, slices
+from reelmark.llm.kernels.arrays import binary_array, raw_bytes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -65,39 +65,6 @@ def pre_tokenize(texts: pa.Array, kind_of: np.ndarray) -> tuple[pa.Array, np.nda
     return binary_array(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
 
-def number_words(texts: pa.Array, kind_of: np.ndarray) -> tuple[pa.Array, list[tuple]]:
-    """The distinct words of a block, and for runs of its texts their word counts and word slots.
-
-    Frequent words get the low slots, and those of like frequency are in byte order. Both make the
-    slots and the words compress well.
-    """
-    runs = []
-    for part in slices(texts, 2 << 20):
-        words, counts = pre_tokenize(texts[part], kind_of)
-        runs.append((counts, words.cast(pa.binary()).dictionary_encode()))
-    local = pa.chunked_array([encoded.dictionary for _, encoded in runs]).dictionary_encode()
-    words = local.chunks[-1].dictionary if len(local) else pa.array([], pa.binary())
-    numbers = local.combine_chunks().indices.to_numpy()
-    renumberings = np.split(numbers, np.cumsum([len(encoded.dictionary) for _, encoded in runs]))
-    uses = np.zeros(len(words), np.int64)
-    for (_, encoded), renumbering in zip(runs, renumberings):
-        uses[renumbering] += np.bincount(encoded.indices)
-    rarity = -(np.log2(uses) // 3)
-    order = pc.sort_indices(pa.table({"rarity": rarity, "word": words}), [(0, "ascending"), (1, "ascending")])
-    slots = np.argsort(order).astype("<u4")
-    layouts = [
-        (counts, _compress(slots[renumbering][encoded.indices]))
-        for (counts, encoded), renumbering in zip(runs, renumberings)
-    ]
-    return words.take(order), layouts
-
-
-def read_slots(packed: bytes, count: int) -> np.ndarray:
-    """The ``count`` slots of one run of `number_words`."""
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").ravel()
-
-
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The tokens of a word: merge the adjacent pair of lowest rank, leftmost first, while any is.
 
@@ -126,8 +93,3 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _character_starts(data: bytes) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(data + b"\0", np.uint8) & 0xC0 != 0x80)
-
-
-def _compress(slots: np.ndarray) -> bytes:
-    planes = slots.view(np.uint8).reshape(-1, 4).T
-    return b"".join(pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)

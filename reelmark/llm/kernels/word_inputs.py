@@ -20,25 +20,40 @@ WHOLE_WORD, BEGINNING, ENDING, N_GRAM = range(4)
 
 
 class Windows(NamedTuple):
-    """Windows that cover some texts. Those of text i are ``rows[offsets[i]:offsets[i + 1]]``."""
+    """Windows that cover some texts. Those of text i are ``rows[offsets[i]:offsets[i + 1]]``.
+
+    Rows hold word numbers. Padding and words without a known feature all have the number 0.
+    """
 
-    words: pa.Array  # distinct; the last is empty and pads short texts
     rows: np.ndarray
     offsets: np.ndarray
+    n_words: int
+    words: np.ndarray  # with ``features``, the pairs of a word and a place in the vocabulary
+    features: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Self:
+    def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> Self:
         """Every text gets at least one window, and its last window ends at its last word."""
         words = normal_words(texts)
-        encoded = pa.concat_arrays([words.values, pa.array([b""], words.values.type)])
-        encoded = encoded.dictionary_encode()
+        encoded = words.values.dictionary_encode()
+        owners, features = word_features(encoded.dictionary)
+        found = pc.index_in(pa.array(features), pa.array(vocabulary)).fill_null(-1).to_numpy()
+        owners, found = owners[found >= 0], found[found >= 0]
+        is_known = np.bincount(owners, minlength=len(encoded.dictionary)) > 0
+        numbers = (np.cumsum(is_known) * is_known).astype(np.int32)
+
         last_starts = np.maximum(words.counts - WINDOW_WORDS, 0)
         n_windows = 1 - (-last_starts // WINDOW_STEP)
-        owners, numbers = spread(n_windows)
-        starts = words.offsets[owners] + np.minimum(WINDOW_STEP * numbers, last_starts[owners])
+        readers, steps = spread(n_windows)
+        starts = words.offsets[readers] + np.minimum(WINDOW_STEP * steps, last_starts[readers])
         places = starts[:, None] + np.arange(WINDOW_WORDS)
-        places[places >= words.offsets[owners + 1, None]] = -1
-        return cls(encoded.dictionary, encoded.indices.to_numpy()[places], offsets_of(n_windows))
+        places[places >= words.offsets[readers + 1, None]] = -1
+        rows = np.append(numbers[encoded.indices], np.int32(0))[places]
+        return cls(rows, offsets_of(n_windows), 1 + is_known.sum(), numbers[owners], found)
+
+    def vectors(self, embeddings: np.ndarray) -> np.ndarray:
+        """For each word number, the sum of the embeddings of its features."""
+        return add_rows(embeddings[self.features], self.words, self.n_words)
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +75,16 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([owners for owners, *_ in parts]), np.concatenate(features)
 
 
-def known_features(words: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and the place of one of its features in ``vocabulary``."""
-    owners, features = word_features(words)
-    places = pc.index_in(pa.array(features), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return owners[places >= 0], places[places >= 0]
+def distinct_features(texts: pa.Array) -> list[np.ndarray]:
+    """The features that occur in each text."""
+    words = normal_words(texts)
+    owners, features = word_features(words.values)
+    order = np.argsort(owners, kind="stable")
+    parts = np.split(features[order], np.searchsorted(owners[order], words.offsets[1:-1]))
+    return [pc.unique(part.view(np.int64)).to_numpy() for part in parts]
 
 
 def add_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
     """For each target, the sum of the rows that name it."""
     columns = [np.bincount(targets, column, n_targets) for column in rows.T]
-    return np.stack(columns, axis=1, dtype=rows.dtype)
+    return np.stack(columns, axis=1).astype(rows.dtype)

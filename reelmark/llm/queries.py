@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.llm.bpe import Vocabulary, decode_ids, encode_texts
+from reelmark.llm.columns import let
 from reelmark.llm.decontamination import find_contamination
 from reelmark.llm.jaccard_join import jaccard_classes
 from reelmark.llm.language_id import identify_languages, train_language_model
@@ -41,10 +42,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.read()
     encoded = encode_texts(TextTables(spark, folder).texts, vocabulary)
+    # JSON writes numbers twice as fast as a cast to strings.
+    in_brackets = F.to_json("ids").cast("binary")
+    listed = let(in_brackets, lambda whole: F.substring(whole, 2, F.length(whole) - 2))
     return decode_ids(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

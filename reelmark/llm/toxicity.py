@@ -5,7 +5,8 @@ character n-grams, so unseen spellings are recognised too. The network reads win
 that overlap by 8. A document is as toxic as its worst window: one insult is not diluted by a long
 text, and labels are needed only for whole documents.
 
-Training runs in NumPy on a bounded sample. Scoring is one scan without a shuffle.
+Spark draws a bounded sample and picks the vocabulary, NumPy fits the network, and scoring is one
+scan without a shuffle.
 """
 
 import math
@@ -13,28 +14,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.columns import record, text_of, with_fields
 from reelmark.llm.kernels.arrays import offsets_of, spread
 from reelmark.llm.kernels.recurrent import AttentiveGru, sigmoid
-from reelmark.llm.kernels.word_inputs import (
-    WHOLE_WORD,
-    Windows,
-    add_rows,
-    known_features,
-    word_features,
-)
-from reelmark.llm.kernels.words import normal_words
+from reelmark.llm.kernels.word_inputs import WHOLE_WORD, Windows, add_rows, distinct_features
 from reelmark.llm.tasks import map_slices, share
-from reelmark.operators.joins import lookup_join
+from reelmark.session import core_count
 from reelmark.sources.scratch import materialize
 
+# The more text is scored at once, the fewer of its words are new and need their n-grams looked up.
 SCORING_BYTES = 2 << 20
 
-# The G statistic that one in ten thousand features without any bearing on the label reaches.
-CHANCE_EVIDENCE = 15.0
+# The G statistic that one in five thousand features without any bearing on the label reaches.
+CHANCE_EVIDENCE = 13.8
+
+# Embeddings learn this much slower than the network, or they would memorise a small sample.
+EMBEDDING_RATE = 0.02
+
+# The share of toxic texts is estimated as if these had been seen besides.
+PRIOR_CLEAN, PRIOR_TOXIC = 9, 1
 
 
 class Training(NamedTuple):
@@ -45,7 +46,7 @@ class Training(NamedTuple):
     common words, which give the others their context.
     """
 
-    max_docs_per_label: int = 2_000
+    max_docs_per_label: int = 1_500
     max_doc_bytes: int = 16_000
     max_features: int = 1_024
     n_inputs: int = 8
@@ -65,14 +66,8 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of its most toxic window."""
-        windows = Windows.of(texts)
-        owners, features = known_features(windows.words, self.vocabulary)
-        # Words without a known feature share one zero vector.
-        known, owners = np.unique(owners, return_inverse=True)
-        numbers = np.full(len(windows.words), len(known))
-        numbers[known] = np.arange(len(known))
-        vectors = add_rows(self.embeddings[features], owners, len(known) + 1)
-        logits = self.network.logits(vectors, numbers[windows.rows])
+        windows = Windows.of(texts, self.vocabulary)
+        logits = self.network.logits(windows.vectors(self.embeddings), windows.rows)
         return sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1]).astype(np.float64))
 
 
@@ -94,118 +89,114 @@ def train_toxicity(
     """Fit a model to ``labels`` (doc_id, toxic) on a sample within the bounds of ``training``.
 
     Labels without an id or a value are ignored. An id or a text with both labels is toxic. Unless
-    both labels occur, there is nothing to learn, and every text gets their smoothed share.
+    both labels occur there is nothing to learn, and every text gets their smoothed share.
     """
-    sample, n_clean, n_toxic = _sample(docs, labels, training)
-    rows = sample.orderBy("draw").toArrow().combine_chunks()
+    sample, n_texts = _draw_sample(docs, labels, training)
+    rows = sample.toArrow().sort_by("draw")
     is_toxic = rows["toxic"].to_numpy() > 0
     features = _choose_features(sample, len(rows), int(is_toxic.sum()), training.max_features)
-    vocabulary, evidence = features["feature"].to_numpy().view(np.uint64), features["evidence"]
+    vocabulary = features["feature"].to_numpy().view(np.uint64)
 
+    # Whole words feed the first half of the inputs, character n-grams the second.
+    is_first_half = np.arange(training.n_inputs) < training.n_inputs // 2
+    feeds = (vocabulary[:, None] & 3 == WHOLE_WORD) == is_first_half
+    # Few labels cannot single out a word by descent alone, so telling features start out large.
+    embeddings = (features["strength"].to_numpy()[:, None] * feeds).astype(np.float32)
     rng = np.random.default_rng(training.seed)
     network = AttentiveGru.random(training.n_inputs, training.n_units, rng)
-    # Few labels cannot single out a word by descent alone, so telling features start out large.
-    strength = np.log1p(np.maximum(evidence.to_numpy() / CHANCE_EVIDENCE - 0.5, 0))
-    embeddings = strength[:, None] * _own_inputs(vocabulary, training.n_inputs) * STRENGTH
-    model = ToxicityModel(vocabulary, embeddings.astype(np.float32), network)
+    model = ToxicityModel(vocabulary, embeddings, network)
     if is_toxic.any() and not is_toxic.all():
-        _fit(model, Windows.of(rows["text"].chunk(0)), is_toxic, training, rng)
+        windows = Windows.of(rows["text"].combine_chunks(), vocabulary)
+        _fit(model, feeds, windows, is_toxic, training, rng)
     else:
         network.heads[:] = 0
-    # Both labels were equally common in training.
-    network.offset[:] += math.log((n_toxic + 1) / (n_clean + 9))
+    # In training, both labels were equally common.
+    odds = (n_texts.get(1, 0) + PRIOR_TOXIC) / (n_texts.get(0, 0) + PRIOR_CLEAN)
+    network.offset[:] += math.log(odds)
     return model
 
 
-STRENGTH = 0.25
-EMB_RATE = 0.05
+def _draw_sample(
+    docs: DataFrame, labels: DataFrame, training: Training
+) -> tuple[DataFrame, dict[int, int]]:
+    """A stored sample (draw, text, toxic), and how many texts of each label it was drawn from.
 
-
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, int, int]:
-    """A stored sample (draw, text, toxic), and how many texts of each label it was drawn from."""
-    toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
+    Texts are drawn by their hash, so only hashes are shuffled and copies count once.
+    """
+    worst = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(worst)
     texts = docs.select("doc_id", text_of().alias("text")).withColumn("draw", F.xxhash64("text"))
     short = texts.where(F.octet_length("text") <= training.max_doc_bytes)
-    drawn = materialize(short.drop("text").distinct().join(known, "doc_id").groupBy("draw").agg(toxic), "draws")
-    counts = dict(drawn.groupBy("toxic").count().collect())
+    labelled = short.drop("text").distinct().join(known, "doc_id")
+    draws = materialize(labelled.groupBy("draw").agg(worst), "draws")
     clean, toxic = (
-        drawn.where(F.col("toxic") == label).orderBy("draw").limit(training.max_docs_per_label)
+        draws.where(F.col("toxic") == label).orderBy("draw").limit(training.max_docs_per_label)
         for label in (0, 1)
     )
-    chosen = short.drop("doc_id").join(F.broadcast(clean.union(toxic)), "draw")
-    sample = chosen.dropDuplicates(["draw"]).repartition(SAMPLE_FILES)
-    return materialize(sample, "sample"), counts.get(0, 0), counts.get(1, 0)
-
-
-SAMPLE_FILES = 8
+    chosen = short.drop("doc_id").join(F.broadcast(clean.union(toxic)), "draw").distinct()
+    return materialize(chosen, "sample"), dict(draws.groupBy("toxic").count().collect())
 
 
 def _choose_features(sample: DataFrame, n_docs: int, n_toxic: int, most: int) -> pa.Table:
-    """The features with the most ``evidence`` of marking toxic texts, and the commonest words."""
-    features = F.explode(map_slices(F.col("text"), _distinct_features, "array<long>"))
-    counts = sample.select("toxic", features.alias("feature")).groupBy("feature").agg(
-        F.count("*").alias("n_with"), F.sum("toxic").alias("n_toxic_with")
+    """The features that best mark toxic texts, with their ``strength``, and the commonest words."""
+    found = F.explode(map_slices(F.col("text"), distinct_features, "array<long>"))
+    dealt = sample.repartition(core_count(sample.sparkSession), "draw")
+    counts = (
+        dealt.select("toxic", found.alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("n_with"), F.sum("toxic").alias("n_toxic_with"))
+        .where(F.col("n_with") > 1)
     )
     n_with, hits = F.col("n_with"), F.col("n_toxic_with")
-
-    def entropy(*parts):
-        return sum(F.when(part > 0, -part * F.log(part / sum(parts))).otherwise(0) for part in parts)
-
     g_statistic = 2 * (
-        entropy(F.lit(n_toxic), F.lit(n_docs - n_toxic))
-        - entropy(hits, n_with - hits)
-        - entropy(n_toxic - hits, n_docs - n_toxic - n_with + hits)
+        _entropy(F.lit(n_toxic), F.lit(n_docs))
+        - _entropy(hits, n_with)
+        - _entropy(n_toxic - hits, n_docs - n_with)
     )
     evidence = F.when(hits * n_docs > n_with * n_toxic, g_statistic).otherwise(0.0)
-    rated = materialize(counts.where(n_with > 1).withColumn("evidence", evidence), "features")
+    strength = F.log(F.greatest(evidence / CHANCE_EVIDENCE, F.lit(1))) * (hits / n_with) ** 2
+    rated = counts.withColumns({"evidence": evidence, "strength": strength})
+    rated = materialize(rated, "features")
     telling = rated.orderBy(F.desc("evidence"), "feature").limit(most)
     words = rated.where(F.col("feature").bitwiseAND(3) == WHOLE_WORD)
     common = words.orderBy(F.desc("n_with"), "feature").limit(most)
     return telling.union(common).distinct().toArrow().sort_by("feature")
 
 
-def _distinct_features(texts: pa.Array) -> list[np.ndarray]:
-    words = normal_words(texts)
-    owners, features = word_features(words.values)
-    order = np.argsort(owners, kind="stable")
-    parts = np.split(features[order], np.searchsorted(owners[order], words.offsets[1:-1]))
-    return [np.unique(part.view(np.int64)) for part in parts]
-
-
-def _own_inputs(vocabulary: np.ndarray, n_inputs: int) -> np.ndarray:
-    """Whole words feed the first half of the inputs, character n-grams the second."""
-    return (vocabulary[:, None] & 3 == WHOLE_WORD) == (np.arange(n_inputs) < n_inputs // 2)
+def _entropy(n_toxic: Column, n_docs: Column) -> Column:
+    """The information in the labels of so many documents, in nats."""
+    parts = n_toxic, n_docs - n_toxic
+    return sum(F.when(part > 0, part * F.log(n_docs / part)).otherwise(0) for part in parts)
 
 
 def _fit(
     model: ToxicityModel,
+    feeds: np.ndarray,
     windows: Windows,
     is_toxic: np.ndarray,
     training: Training,
     rng: np.random.Generator,
 ) -> None:
     """Adam steps on balanced batches, each through the highest-scoring window of its documents."""
-    vocabulary, embeddings, network = model
-    owners, features = known_features(windows.words, vocabulary)
-    known, owners = np.unique(owners, return_inverse=True)
-    numbers = np.full(len(windows.words), len(known))
-    numbers[known] = np.arange(len(known))
-    weights = [embeddings, *network]
-    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    _, embeddings, network = model
+    weights, rates = [embeddings, *network], [EMBEDDING_RATE, *(1 for _ in network)]
+    means, squares = ([*map(np.zeros_like, weights)] for _ in range(2))
     by_label = np.flatnonzero(~is_toxic), np.flatnonzero(is_toxic)
     for step in range(1, training.n_steps + 1):
         docs = np.concatenate([rng.choice(own, training.docs_per_step // 2) for own in by_label])
         n_windows = np.diff(windows.offsets)[docs]
         readers, places = spread(n_windows)
-        rows = numbers[windows.rows[windows.offsets[docs[readers]] + places]]
-        vectors = add_rows(embeddings[features], owners, len(known) + 1)
+        rows = windows.rows[windows.offsets[docs[readers]] + places]
+        vectors = windows.vectors(embeddings)
         worst = np.lexsort((-network.logits(vectors, rows), readers))[offsets_of(n_windows)[:-1]]
         d_network, d_vectors = network.gradients(vectors, rows[worst], is_toxic[docs])
-        d_embeddings = add_rows(d_vectors[owners], features, len(vocabulary))
-        gradients = [d_embeddings * _own_inputs(vocabulary, training.n_inputs), *d_network]
-        rate = training.learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for weight, gradient, mean, square in zip(weights, gradients, means, squares):
+        d_embeddings = feeds * add_rows(d_vectors[windows.words], windows.features, len(feeds))
+
+        cooling = min(1, 2 * (1 - (step - 1) / training.n_steps))
+        size = training.learning_rate * cooling * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for weight, rate, gradient, mean, square in zip(
+            weights, rates, [d_embeddings, *d_network], means, squares, strict=True
+        ):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weight -= rate * (EMB_RATE if weight is embeddings else 1) * mean / (np.sqrt(square) + 1e-6)
+            weight -= size * rate * mean / (np.sqrt(square) + 1e-6)
