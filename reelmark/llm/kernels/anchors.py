@@ -66,7 +66,7 @@ def _local_phone(text: str, start: int, end: int, floor: int) -> Parsed:
     if first is None:
         return None
     last, n_digits = _read_dialled(text, first)
-    return first, last, 7 <= n_digits <= 15
+    return (first, last, 7 <= n_digits <= 15) if n_digits else None
 
 
 def _ipv6(text: str, start: int, end: int, floor: int) -> Parsed:
@@ -107,7 +107,8 @@ def _account(text: str, start: int, end: int, floor: int) -> Parsed:
     if first is None:
         return None
     last, groups = _read_groups(text, first, CAPITALS_AND_DIGITS, "-")
-    return first, last, 6 <= sum(map(str.isdigit, "".join(groups))) and last - first <= 34
+    n_digits = sum(map(str.isdigit, "".join(groups)))
+    return (first, last, n_digits >= 6 and last - first <= 34) if n_digits else None
 
 
 def _secret(text: str, start: int, end: int, floor: int) -> Parsed:
