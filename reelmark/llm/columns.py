@@ -42,7 +42,9 @@ def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     if not added:
         return packed.select("row.*")
     holder = _unused_name()
-    return _open(packed.select("row.*", record(**added).alias(holder)), holder)
+    # In a single projection, the fields of the row could hide the columns that ``added`` uses.
+    computed = packed.select("row", record(**added).alias(holder))
+    return _open(computed.select("row.*", holder), holder)
 
 
 def _open(rows: DataFrame, holder: str) -> DataFrame:
