@@ -60,6 +60,8 @@ def any_scale(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01/", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -88,7 +90,7 @@ def background(spark):
 
 @pytest.fixture
 def run_query(request, background, name):
-    """Run the query ``name`` of a parametrized test and return its columns and rows.
+    """Run the query ``name`` of a parametrized test and return its column types and rows.
 
     A small query leaves most cores idle, so the test's first case starts those of all its cases.
     """
@@ -97,7 +99,7 @@ def run_query(request, background, name):
     def collect(name, session, folder):
         with scratch_scope(session):
             result = QUERIES[name](session, folder)
-            return result.columns, result.collect()
+            return result.dtypes, result.collect()
 
     def run(session, folder):
         test = request.function

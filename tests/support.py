@@ -23,6 +23,14 @@ STATEMENTS = {
     if name.endswith("_SQL")
 }
 
+# The DuckDB types that Spark calls by another name.
+SPARK_TYPES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -73,6 +81,19 @@ def final_plan(frame):
     return executed_plan(frame)
 
 
+def shuffled_columns(frame):
+    """The columns that running ``frame`` shuffles, leaving aside what filled its caches."""
+    frame.collect()
+    steps, names = [frame._jdf.queryExecution().executedPlan().executedPlan()], set()
+    for step in steps:
+        if step.nodeName() == "Exchange":
+            names.update(step.schema().fieldNames())
+        children = step.children()
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+        steps += [children.apply(index) for index in range(children.size())]
+    return names
+
+
 def data_files(folder):
     """The visible Parquet files under a folder, relative to it."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
@@ -102,13 +123,14 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, sql, folder, allow_empty=True):
-    """``result`` is a frame, or its columns and rows."""
-    columns, found = result if isinstance(result, tuple) else (result.columns, result.collect())
+    """``result`` is a frame, or its ``dtypes`` and rows. Names, types and rows must agree."""
+    dtypes, found = result if isinstance(result, tuple) else (result.dtypes, result.collect())
     with duckdb.connect() as database:
         for name in COLUMNS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = database.sql(sql)
-        assert columns == list(expected.columns)
+        types = (SPARK_TYPES.get(str(type_), str(type_).lower()) for type_ in expected.types)
+        assert dtypes == list(zip(expected.columns, types))
         rows = expected.fetchall()
     assert rows or allow_empty, "the data gives this query nothing to find"
     assert_same_rows(found, rows)
