@@ -141,21 +141,21 @@ def clean_before_and_after(
     return pairs.select(*PAIR, editions.alias("with_batch", "rating")).where(in_range(rules))
 
 
-def new_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def new_winners(stored: DataFrame, batch: DataFrame, **about_rivals: Column) -> DataFrame:
     """The rows of a raw ``batch`` that beat everything ``stored`` for their pair.
 
-    ``old_rating`` and ``old_ts`` describe the displaced row and are null for a new pair. A row
-    that is already stored does not beat itself, so a repeated batch yields nothing.
+    ``old_rating`` and ``old_ts`` describe the displaced row and are null for a new pair, as are the
+    aggregates ``about_rivals`` over all of the pair's stored rows. A row that is already stored
+    does not beat itself, so a repeated batch yields nothing.
     """
     incoming = latest_per_pair(drop_incomplete(batch))
     if stored.isEmpty():
-        nothing = F.lit(None)
-        return incoming.withColumns(
-            {"old_rating": nothing.cast("double"), "old_ts": nothing.cast("long")}
-        )
-    incoming = materialize(incoming, "incoming")
-    rivals = rows_with_keys(stored, incoming.select(PAIR))
-    incumbents = rivals.groupBy(PAIR).agg(F.max(vote()).alias("old"))
+        rivals = stored.limit(0)
+    else:
+        incoming = materialize(incoming, "incoming")
+        rivals = rows_with_keys(stored, incoming.select(PAIR))
+    further = (value.alias(name) for name, value in about_rivals.items())
+    incumbents = rivals.groupBy(PAIR).agg(F.max(vote()).alias("old"), *further)
     return (
         incoming.join(incumbents, PAIR, "left")
         .where(F.col("old").isNull() | (vote() > F.col("old")))

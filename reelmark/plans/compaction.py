@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.sources.schemas import PAIR
-from reelmark.sources.scratch import scratch_scope
 from reelmark.sources.tables import small_frame
 from reelmark.sources.year_table import YEAR, YearTable, in_years
 
@@ -38,20 +37,20 @@ Inventory = dict[int | None, YearInventory]
 def compact(table: YearTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Bring each year down to the files that its rows need, and report on all years.
 
-    The new files are checked against the old ones before they replace them. Years that have no
+    The new files are checked against the old ones and then moved into place. Years that have no
     surplus files stay untouched.
     """
     table.recover()
     before = _inventory(table)
     needed = {year: math.ceil(held.n_rows / rows_per_file) for year, held in before.items()}
     targets = {year: count for year, count in needed.items() if count < before[year].n_files}
+    after = before
     if targets:
-        with scratch_scope(table.spark):
-            staged = table.stage(_deal_into_files(table.read(), targets))
-            _verify({year: before[year] for year in targets}, _inventory(staged))
-            table.replace_years(targets, staged)
-    after = _inventory(table) if targets else before
-    _verify(before, after)
+        staged = table.stage(_deal_into_files(table.read(), targets))
+        rewritten = _inventory(staged)
+        _verify({year: before[year] for year in targets}, rewritten)
+        table.commit(staged, table.files_of(targets))
+        after = before | rewritten
     logger.info("compacted %d of %d years of %s", len(targets), len(before), table.path)
     rows = [
         (year, held.n_rows, held.rating_sum, before[year].n_files, held.n_files)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reelmark.functions.dates import utc_year
 from reelmark.functions.votes import in_range
 from reelmark.operators.cleaning import (
-    as_silver,
     drop_incomplete,
     latest_per_pair,
     new_winners,
@@ -21,19 +20,14 @@ from reelmark.operators.cleaning import (
 )
 from reelmark.operators.sifting import rows_without_keys
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.session import cached, side_by_side
-from reelmark.sources import files, schemas
+from reelmark.session import side_by_side
+from reelmark.sources import files
 from reelmark.sources.schemas import PAIR, RATING_COLUMNS
 from reelmark.sources.scratch import materialize, scratch_scope
-from reelmark.sources.tables import empty_frame
-from reelmark.sources.year_table import YearTable, grouped_by_year, in_years
+from reelmark.sources.year_table import WITHHELD, YEAR, YearTable, file_names, grouped_by_year
 
 logger = logging.getLogger(__name__)
 
-# Out-of-range ratings are kept beside the table under this name. Without them, a later merge
-# could not tell that an older valid rating of the same pair has to stay out.
-WITHHELD = "withheld"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -52,20 +46,14 @@ class LoadReport:
 def load_silver(raw: DataFrame, table: YearTable, rules: Rules = DEFAULT_RULES) -> LoadReport:
     """Replace ``table`` by the clean rows of ``raw`` and verify the result.
 
-    Cleaning, counting and writing are one job. The counts are taken in its last stage, where Spark
-    adds each task's figures once even if the task had to be run again.
+    Cleaning, counting and writing are one job, with one scan of ``raw``. The counts are taken in
+    its last stage, where Spark adds each task's figures once even if the task had to be run again.
     """
     counts = Observation()
-    tally = grouped_by_year(with_calendar(tally_pairs(raw))).observe(counts, *rows_left(rules))
-    table.overwrite(as_silver(tally, rules))
+    tally = grouped_by_year(_filed(tally_pairs(raw), rules)).observe(counts, *rows_left(rules))
+    table.overwrite(tally.where(F.col("rating").isNotNull()).drop("n_raw", "n_complete"))
     left = counts.get
-
-    def withhold_invalid() -> None:
-        if left["deduplicated"] > left["in_range"]:
-            _withhold(latest_per_pair(drop_incomplete(raw).where(~in_range(rules))), table, rules)
-
-    year_counts, _ = side_by_side(table.spark, table.year_counts().collect, withhold_invalid)
-    report = LoadReport(left, dict(year_counts))
+    report = LoadReport(left, dict(table.year_counts().collect()))
     for stage, n_dropped in report.rows_dropped.items():
         logger.info("stage %s: %d rows left, %d dropped", stage, left[stage], n_dropped)
     for year in sorted(report.rows_per_year, key=lambda year: year or 0):
@@ -81,25 +69,29 @@ def merge_into_silver(
 ) -> set[int | None]:
     """Merge raw ratings into ``table`` so that it equals a rebuild from everything it has seen.
 
-    Only the years that gain or lose a row are rewritten; they are returned. Applying a batch
-    again, also after a stop midway, gives the same table.
+    New rows go to new files, and only the files that hold a displaced row are rewritten. The years
+    that gain or lose a row are returned. Applying a batch again, also after a stop midway, gives
+    the same table.
     """
     spark = table.spark
     if not files.exists(spark, table.path):
         return set(load_silver(batch, table, rules).rows_per_year)
     table.recover()
     with scratch_scope(spark):
-        stored = table.read().select(RATING_COLUMNS).union(_withheld(table))
-        changes = materialize(new_winners(stored, batch), "changes")
-        years = _touched_years(changes, rules)
-        if years:
-            displaced = changes.where(in_range(rules, "old_rating")).select(PAIR)
-            staying = rows_without_keys(table.read().where(in_years(years)), displaced)
-            arriving = grouped_by_year(as_silver(changes, rules))
-            table.replace_years(years, table.stage(staying.unionByName(arriving)))
-        # This comes last: a withheld row no longer counts as a change when the batch is repeated.
-        _withhold(changes, table, rules)
-    logger.info("merged a batch into %d years of %s", len(years), table.path)
+        winners = new_winners(table.read_with_files(), batch, old_files=F.collect_set("file"))
+        changes = materialize(winners, "changes")
+        if changes.isEmpty():
+            return set()
+        years, replaced = side_by_side(
+            spark,
+            lambda: _touched_years(changes, rules),
+            lambda: file_names(changes.select(F.explode("old_files").alias("file"))),
+        )
+        displaced = changes.where(F.col("old_rating").isNotNull()).select(PAIR)
+        staying = _filed(rows_without_keys(table.read_files(replaced), displaced), rules)
+        arriving = grouped_by_year(_filed(changes.select(RATING_COLUMNS), rules))
+        table.commit(table.stage(staying.unionByName(arriving)), replaced)
+    logger.info("merged a batch into %s and rewrote %d files", table.path, len(replaced))
     return years
 
 
@@ -108,29 +100,29 @@ def backfill_year(
 ) -> None:
     """Replace one year of ``table`` by that year's part of all of ``raw`` cleaned together.
 
-    Rows of earlier years cannot beat a row of ``year``, so the scan skips them.
+    The year's withheld rows are replaced in the same commit. Rows of earlier years cannot beat a
+    row of ``year``, so the scan skips them.
     """
     table.recover()
     first_second = int(datetime(year, 1, 1, tzinfo=UTC).timestamp())
+    in_year = utc_year(F.col("ts")).eqNullSafe(year)
     winners = latest_per_pair(drop_incomplete(raw).where(F.col("ts") >= first_second))
-    with scratch_scope(table.spark), cached(winners.where(utc_year(F.col("ts")) == year)) as rows:
-        table.replace_years([year], table.stage(grouped_by_year(as_silver(rows, rules))))
-        _withhold(rows, table, rules)
+    mixed = file_names(table.read_withheld().where(in_year))
+    rows = winners.where(in_year).unionByName(table.read_files(mixed).where(~in_year))
+    staged = table.stage(grouped_by_year(_filed(rows, rules)))
+    table.commit(staged, [*table.files_of([year]), *mixed])
+
+
+def _filed(winners: DataFrame, rules: Rules) -> DataFrame:
+    """Add the calendar columns, and file the ratings that are out of range as withheld.
+
+    Without those, a later merge could not tell that an older valid rating has to stay out.
+    """
+    folder = F.when(in_range(rules), F.col(YEAR).cast("string")).otherwise(WITHHELD)
+    return with_calendar(winners).withColumn(YEAR, folder)
 
 
 def _touched_years(changes: DataFrame, rules: Rules) -> set[int | None]:
     gaining = changes.where(in_range(rules)).select(utc_year(F.col("ts")))
     losing = changes.where(in_range(rules, "old_rating")).select(utc_year(F.col("old_ts")))
     return {year for (year,) in gaining.union(losing).distinct().collect()}
-
-
-def _withhold(winners: DataFrame, table: YearTable, rules: Rules) -> None:
-    rows = winners.where(~in_range(rules)).select(RATING_COLUMNS).hint("rebalance")
-    rows.write.mode("append").parquet(table.state_path(WITHHELD))
-
-
-def _withheld(table: YearTable) -> DataFrame:
-    path = table.state_path(WITHHELD)
-    if not files.exists(table.spark, path):
-        return empty_frame(table.spark, schemas.RATINGS)
-    return files.read_table(table.spark, schemas.RATINGS, path)

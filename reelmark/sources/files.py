@@ -1,6 +1,7 @@
 """Tables, listings and small notes on whichever file system Spark reads a path from."""
 
 import re
+from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,19 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def move_within(spark: SparkSession, folder: str, moves: Mapping[str, str]) -> None:
+    """Rename files by their paths within ``folder``, in order. Moves already made are skipped."""
+    file_system, _ = locate(spark, folder)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    for parent in {target.rpartition("/")[0] for target in moves.values()}:
+        file_system.mkdirs(hadoop_path(f"{folder}/{parent}"))
+    for names in moves.items():
+        source, target = (hadoop_path(f"{folder}/{name}") for name in names)
+        is_due = file_system.exists(source)
+        if not (file_system.rename(source, target) if is_due else file_system.exists(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a short text, in place of any earlier one."""
     file_system, location = locate(spark, path)

@@ -1,14 +1,15 @@
 """A Parquet table of clean ratings with one folder per year."""
 
 import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.sources import files, schemas
-from reelmark.sources.scratch import new_folder
 from reelmark.sources.tables import empty_frame
 
 YEAR = "rating_year"
@@ -16,6 +17,10 @@ YEAR = "rating_year"
 # What Spark calls the folder of rows whose partition value is null.
 UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows written with this in place of a year are stored beside the table, hidden from its readers.
+WITHHELD = "withheld"
+WITHHELD_FOLDER = f"_state/{WITHHELD}"
+
 Years = Collection[int | None]
 
 
@@ -30,9 +35,18 @@ def grouped_by_year(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", YEAR)
 
 
+def file_names(rows: DataFrame) -> list[str]:
+    """The distinct files of some rows of `YearTable.read_with_files`."""
+    return [unquote(name) for (name,) in rows.select("file").distinct().collect()]
+
+
 @dataclass(frozen=True)
 class YearTable:
-    """Ratings partitioned by ``rating_year``. It takes one writer at a time."""
+    """Ratings partitioned by ``rating_year``. It takes one writer at a time.
+
+    A change is staged beside the table and committed by moving files, so no row is written twice.
+    Files are named by their path within the table.
+    """
 
     spark: SparkSession
     path: str
@@ -45,6 +59,31 @@ class YearTable:
         """The rows of a range of years, both ends included."""
         return self.read().where(F.col(YEAR).between(first_year, last_year))
 
+    def read_with_files(self) -> DataFrame:
+        """The rating columns of the stored and the withheld rows, each with its ``file``."""
+        year = F.coalesce(F.col(YEAR).cast("string"), F.lit(UNDATED_FOLDER))
+        file = F.concat(F.lit(f"{YEAR}="), year, F.lit("/"), "_metadata.file_name").alias("file")
+        return self.read().select(*schemas.RATING_COLUMNS, file).union(self.read_withheld())
+
+    def read_withheld(self) -> DataFrame:
+        """The rating columns of the withheld rows, each with its ``file``."""
+        if not files.exists(self.spark, f"{self.path}/{WITHHELD_FOLDER}"):
+            return empty_frame(self.spark, f"{schemas.RATINGS}, file string")
+        file = F.concat(F.lit(f"{WITHHELD_FOLDER}/"), "_metadata.file_name")
+        return self.read_files([WITHHELD_FOLDER]).withColumn("file", file)
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rating columns of the rows in some files."""
+        if not names:
+            return empty_frame(self.spark, schemas.RATINGS)
+        paths = (f"{self.path}/{name}" for name in names)
+        return files.read_table(self.spark, schemas.RATINGS, *paths)
+
+    def files_of(self, years: Years) -> list[str]:
+        """The data files of some years."""
+        folders = (UNDATED_FOLDER if year is None else year for year in years)
+        return [name for folder in folders for name in self._files_in(folder)]
+
     def year_counts(self) -> DataFrame:
         """The number of stored rows per year."""
         return self.read().groupBy(YEAR).agg(F.count("*").alias("n_rows"))
@@ -54,46 +93,48 @@ class YearTable:
 
         Each task writes a file for every year that it holds, so pass rows `grouped_by_year`.
         """
-        self._write(rows, "static")
+        self._write(rows)
+        self.recover()
 
     def stage(self, rows: DataFrame) -> "YearTable":
-        """Write ``rows``, which may derive from this table, to a new table for `replace_years`."""
-        staged = YearTable(self.spark, new_folder(self.spark, "staged-years"))
-        staged.overwrite(rows)
+        """Write ``rows``, which may derive from this table, beside it for `commit`."""
+        staged = YearTable(self.spark, self.state_path(f"staged/{uuid.uuid4().hex}"))
+        staged._write(rows)
         return staged
 
-    def replace_years(self, years: Years, staged: "YearTable") -> None:
-        """Give ``years`` the rows that they have in ``staged``, even if that is none.
+    def commit(self, staged: "YearTable", replaced: Collection[str]) -> None:
+        """Move the ``replaced`` files to ``_state/retired`` and the staged files into the table.
 
-        The files of other years stay untouched. Swapping folders is not atomic, so the intent is
-        noted first; after a stop, `recover` finishes the job from the staged table.
+        Other files stay untouched. The moves are noted first; after a stop, `recover` ends them.
         """
-        note = json.dumps({"years": list(years), "staged": staged.path})
-        files.write_note(self.spark, self.state_path("pending"), note)
+        folder = staged.path.removeprefix(f"{self.path}/")
+        moves = {name: f"_state/retired/{name}" for name in replaced}
+        moves |= {f"{folder}/{name}": _home_of(name) for name in staged._files_in("*")}
+        files.write_note(self.spark, self.state_path("pending"), f"{json.dumps(moves)}\n")
         self.recover()
 
     def recover(self) -> None:
-        """Finish a `replace_years` that was stopped. Call it before deriving new rows."""
+        """Finish a `commit` or `overwrite` that was stopped. Call it before deriving new rows."""
         note = files.read_note(self.spark, self.state_path("pending"))
-        if not note:
-            return
-        pending = json.loads(note)
-        staged = YearTable(self.spark, pending["staged"])
-        self._write(staged.read().where(in_years(pending["years"])), "dynamic")
-        filled = {path.rsplit("/", 1)[1] for path in files.matching(self.spark, staged.path, "*")}
-        for folder in {_folder_of(year) for year in pending["years"]} - filled:
-            no_rows = empty_frame(self.spark, schemas.SILVER).drop(YEAR)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        files.write_note(self.spark, self.state_path("pending"))
+        # A note without its line end was cut short, and so none of its files has moved.
+        moves = json.loads(note) if note.endswith("\n") else {}
+        moves |= {name: _home_of(name) for name in self._files_in(WITHHELD)}
+        files.move_within(self.spark, self.path, moves)
+        if note:
+            files.write_note(self.spark, self.state_path("pending"))
 
     def state_path(self, name: str) -> str:
         """A place for bookkeeping that Parquet readers skip and `overwrite` resets."""
         return f"{self.path}/_state/{name}"
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(YEAR).parquet(self.path)
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.mode("overwrite").partitionBy(YEAR).parquet(self.path)
+
+    def _files_in(self, year: int | str) -> list[str]:
+        paths = files.matching(self.spark, self.path, f"{YEAR}={year}/[^_.]*")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
 
 
-def _folder_of(year: int | None) -> str:
-    return f"{YEAR}={UNDATED_FOLDER if year is None else year}"
+def _home_of(name: str) -> str:
+    return name.replace(f"{YEAR}={WITHHELD}", WITHHELD_FOLDER)

@@ -2,9 +2,12 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmark.plans import compaction, silver
+from reelmark.session import isolated_session
+from reelmark.sources import files
 from reelmark.sources.schemas import RATING_COLUMNS
 from reelmark.sources.year_table import YearTable
 from tests.support import (
@@ -67,29 +70,62 @@ def test_a_merge_equals_a_rebuild_and_rewrites_only_what_it_must(table):
     assert data_files(table.path) == merged
 
 
-def test_a_merge_that_lost_a_year_in_the_swap_is_finished_by_the_next(table):
-    write = YearTable._write
+def test_a_merge_rewrites_only_files_with_a_displaced_pair_and_each_row_once(spark, table):
+    merge(table, [(7, 1, 3.0, IN_2020)])
+    before = set(files_of(table, 2020))
+    with patch.object(YearTable, "_write", autospec=True, side_effect=YearTable._write) as write:
+        merge(table, [(7, 1, 4.0, IN_2021)])
+    [(staged, _)] = [call.args for call in write.call_args_list]
+    assert staged.path.startswith(table.path) and data_files(staged.path) == []
+    assert len(before) == 2 and len(before - set(files_of(table, 2020))) == 1
+    assert_holds(table, cleaned([*HISTORY, (7, 1, 4.0, IN_2021)]))
 
-    def empty_one_year_and_stop(target, rows, overwrite_mode):
-        if target != table:
-            return write(target, rows, overwrite_mode)
-        rows.limit(0).write.mode("overwrite").parquet(f"{table.path}/rating_year=2020")
-        raise Stopped
 
-    with patch.object(YearTable, "_write", empty_one_year_and_stop), pytest.raises(Stopped):
+@pytest.mark.parametrize("n_moved", [0, 2, -1], ids=["before", "among the old", "among the new"])
+def test_a_merge_stopped_while_moving_files_is_finished_by_the_next(table, n_moved):
+    move = files.move_within
+
+    def move_some_and_stop(spark, folder, moves):
+        move(spark, folder, dict(list(moves.items())[:n_moved]))
+        if moves:
+            raise Stopped
+
+    with patch.object(files, "move_within", move_some_and_stop), pytest.raises(Stopped):
         merge(table, BATCH)
     merge(table, BATCH)
+    merge(table, HISTORY)
     assert_holds(table, cleaned(HISTORY + BATCH))
 
 
-def test_a_merge_stopped_before_its_last_step_still_keeps_older_rows_out(table):
-    with patch.object(silver, "_withhold", side_effect=Stopped), pytest.raises(Stopped):
-        merge(table, BATCH)
+def test_a_half_written_note_moves_nothing(spark, table):
+    files.write_note(spark, table.state_path("pending"), '{"rating_year=2018/pa')
     merge(table, BATCH)
-    merge(table, HISTORY)
     assert_holds(table, cleaned(HISTORY + BATCH))
 
 
+def test_a_load_reads_its_input_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    raw = raw_frame(spark, HISTORY)
+    table = YearTable(spark, str(tmp_path))
+    silver.load_silver(raw.mapInArrow(count, raw.schema), table)
+    assert n_read.value == len(HISTORY)
+    assert_same_rows(table.read_withheld().drop("file"), [(4, 1, 9.0, IN_2020)])
+
+
+def test_a_backfill_corrects_the_withheld_rows_of_its_year_alone(spark, tmp_path):
+    table = YearTable(spark, str(tmp_path / "silver [1]"))
+    silver.load_silver(raw_frame(spark, [(1, 1, 45.0, IN_2020), (2, 1, 9.0, IN_2019)]), table)
+    silver.backfill_year(raw_frame(spark, [(1, 1, 4.5, IN_2020)]), table, 2020)
+    merge(table, [(1, 1, 2.0, IN_2020 + 5), (2, 1, 3.0, IN_2018)])
+    assert_holds(table, [(1, 1, 2.0, IN_2020 + 5)])
+
+
 def test_a_backfill_replaces_its_year_alone_even_by_nothing(spark, table):
     everything = raw_frame(spark, HISTORY + BATCH)
     others = {year: files_of(table, year) for year in (2018, 2020)}
@@ -122,6 +158,17 @@ class TestCompaction:
         assert files_of(fragmented, 2018) == already_compact
         assert_holds(fragmented, self.ROWS)
 
+    def test_files_of_many_row_groups_stay_whole_and_then_settle(self, spark, tmp_path):
+        small_splits = {"parquet.block.size": 2_000, "spark.sql.files.maxPartitionBytes": 4_000}
+        table = YearTable(isolated_session(spark, small_splits), str(tmp_path))
+        rows = [(user * 2**40, user, 2.5, IN_2020 + user) for user in range(1_500)]
+        table.overwrite(silver_frame(spark, rows).repartition(3))
+        assert_same_rows(compaction.compact(table, 1_000), [(2020, 1_500, 3_750.0, 3, 2)])
+        compacted = data_files(table.path)
+        assert len(compacted) == 2 and pq.ParquetFile(tmp_path / compacted[0]).num_row_groups > 2
+        compaction.compact(table, 1_000)
+        assert data_files(table.path) == compacted
+
     def test_a_faulty_rewrite_never_reaches_the_table(self, fragmented):
         def lose_a_user(rows, _):
             return rows.where("user_id <> 7")
