@@ -4,6 +4,7 @@ Timing a bare ``count`` would let the optimizer drop the mean, the titles and mo
 each timed run here has to produce every column.
 """
 
+import logging
 import re
 import time
 from collections import Counter
@@ -20,11 +21,13 @@ from reelmark.session import isolated_session
 from reelmark.sources.tables import small_frame
 from reelmark.sources.year_table import YearTable
 
+logger = logging.getLogger(__name__)
+
 # The hint on the catalog that selects each join strategy.
 JOIN_HINTS = {"shuffle": "merge", "shuffle_hash": "shuffle_hash", "broadcast": "broadcast"}
 
-# The largest catalog that a measurement will broadcast, whatever the session's own threshold.
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# The largest table that Spark broadcasts by default, even when a hint tells it to.
+MAX_BROADCAST_BYTES = 8 * 1024**3
 
 JOIN_REPORT = (
     "strategy string, n_movies bigint, n_votes bigint, seconds double, plan_summary string"
@@ -67,18 +70,22 @@ def compare_joins(
 ) -> DataFrame:
     """Attach the catalog to the trusted means once per strategy of `JOIN_HINTS` and time each.
 
-    A catalog above ``max_broadcast_bytes`` is shuffled instead, and the plan summary says so.
+    No strategy ever stands in for another. So if ``broadcast`` is asked for and the catalog is
+    over ``max_broadcast_bytes``, this fails before anything runs. Whole plans go to the log.
     """
+    if "broadcast" in strategies and (n_bytes := size_in_bytes(movies)) > max_broadcast_bytes:
+        raise ValueError(
+            f"the catalog is too large to broadcast: {n_bytes} bytes, the limit is "
+            f"{max_broadcast_bytes}; compare the other strategies only"
+        )
     means = rankings.trusted_means(rankings.movie_totals(ratings), rules)
     # An untimed run keeps compilation and cold caches from counting against the first strategy.
     _run_completely(rankings.with_genres(means, movies))
     rows = []
     for strategy in strategies:
-        hint, remark = JOIN_HINTS[strategy], ""
-        if hint == "broadcast" and size_in_bytes(movies) > max_broadcast_bytes:
-            hint, remark = "merge", "catalog too large to broadcast: "
-        run = _run_completely(rankings.with_genres(means, movies.hint(hint)))
-        rows.append((strategy, run.n_movies, run.n_votes, run.seconds, remark + _summary(run.plan)))
+        run = _run_completely(rankings.with_genres(means, movies.hint(JOIN_HINTS[strategy])))
+        logger.info("plan of the %s join:\n%s", strategy, run.plan)
+        rows.append((strategy, run.n_movies, run.n_votes, run.seconds, _summary(run.plan)))
     return small_frame(ratings.sparkSession, rows, JOIN_REPORT)
 
 
@@ -100,6 +107,7 @@ def compare_shuffles(
         # Adaptive execution has to run the shuffle to answer, which also warms the session up.
         n_partitions = means.rdd.getNumPartitions()
         run = _run_completely(means)
+        logger.info("plan under %s:\n%s", setting, run.plan)
         rows.append((*setting, run.n_movies, run.n_votes, n_partitions, run.seconds))
     return small_frame(silver.spark, rows, SHUFFLE_REPORT)
 

@@ -1,5 +1,6 @@
 """Sessions and settings. No job changes the settings of the session it is given."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -69,3 +70,13 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
             for action in actions
         ]
     return [future.result() for future in running]
+
+
+def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same plan in another session. Its file scans keep the settings they were made under."""
+    view = f"reelmark_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.session import isolated_session, shuffle_width
+from reelmark.session import isolated_session, moved_to, shuffle_width
 from reelmark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -68,7 +68,7 @@ def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
     A task writes one file for each bucket that it has rows of. So it should have few keys, or
     come from a shuffle on the key.
     """
-    spark, name = frame.sparkSession, _new_name()
+    spark, name = frame.sparkSession, f"reelmark_{uuid.uuid4().hex}"
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     layout = frame.limit(0).write.bucketBy(min(shuffle_width(spark), most), key)
     layout.saveAsTable(name, "parquet", path=new_folder(spark, label), compression="zstd")
@@ -85,7 +85,7 @@ def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `new_folder` hands out in the block, once the block has succeeded.
 
-    After a failure they stay, because an interrupted table update is finished from them.
+    After a failure they stay, to be looked into.
     """
     made: list[str] = []
     token = _made_in_scope.set(made)
@@ -104,15 +104,4 @@ def _temporary_folder() -> str:
 
 
 def _releasing_shuffles(frame: DataFrame) -> DataFrame:
-    """The same plan in a session of its own, to which a global view carries it."""
-    spark, view = frame.sparkSession, _new_name()
-    session = isolated_session(spark, {SHUFFLE_CLEANUP_SETTING: True})
-    frame.createGlobalTempView(view)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
-def _new_name() -> str:
-    return f"reelmark_{uuid.uuid4().hex}"
+    return moved_to(isolated_session(frame.sparkSession, {SHUFFLE_CLEANUP_SETTING: True}), frame)

@@ -7,9 +7,15 @@ import pytest
 from reelmark.plans import tuning
 from reelmark.session import cached, isolated_session, side_by_side
 from reelmark.sources import files
-from reelmark.sources.scratch import new_folder, scratch_scope, shared_folder
+from reelmark.sources.scratch import (
+    materialize_and_release,
+    materialize_bucketed,
+    new_folder,
+    scratch_scope,
+    shared_folder,
+)
 from reelmark.sources.year_table import YearTable
-from tests.support import Stopped, movie_frame, silver_frame
+from tests.support import Stopped, assert_same_rows, final_plan, movie_frame, silver_frame
 
 RATINGS = [(user, 1, 4.0, 0) for user in range(50)]
 
@@ -29,11 +35,15 @@ def test_measuring_shuffles_changes_no_setting(spark, tmp_path):
     assert row.actual_partitions == 3 and spark.conf.getAll == settings
 
 
-def test_measuring_joins_does_not_broadcast_an_oversized_catalog(spark):
-    ratings, movies = silver_frame(spark, RATINGS), movie_frame(spark, [(1, "Velmor", "Heist")])
-    [row] = tuning.compare_joins(ratings, movies, ["broadcast"], max_broadcast_bytes=1).collect()
-    assert "too large" in row.plan_summary and "BroadcastExchange" not in row.plan_summary
-    assert (row.n_movies, row.n_votes) == (1, 50)
+def test_measuring_joins_refuses_an_oversized_catalog_and_never_swaps_a_strategy(at_scale):
+    ratings, movies = silver_frame(at_scale, RATINGS), movie_frame(at_scale, [(1, "Yal", "Heist")])
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        tuning.compare_joins(ratings, movies, max_broadcast_bytes=1)
+    [shuffled] = tuning.compare_joins(ratings, movies, ["shuffle"], max_broadcast_bytes=1).collect()
+    [broadcast] = tuning.compare_joins(ratings, movies, ["broadcast"]).collect()
+    assert "SortMergeJoin" in shuffled.plan_summary
+    assert "BroadcastHashJoin" in broadcast.plan_summary
+    assert (broadcast.n_movies, broadcast.n_votes) == (1, 50)
 
 
 def test_a_cache_is_released_by_whoever_made_it(spark):
@@ -56,11 +66,11 @@ def test_a_scope_removes_only_its_own_folders_and_only_on_success(spark):
     with scratch_scope(spark):
         inside = [filled_folder(), *side_by_side(spark, filled_folder, filled_folder)]
     with pytest.raises(Stopped), scratch_scope(spark):
-        needed_for_recovery = filled_folder()
+        left_behind = filled_folder()
         raise Stopped
     assert all(path.startswith(shared_folder(spark)) for path in inside)
     assert not any(files.exists(spark, path) for path in inside)
-    assert files.exists(spark, outside) and files.exists(spark, needed_for_recovery)
+    assert files.exists(spark, outside) and files.exists(spark, left_behind)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -69,10 +79,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_single_machine_gets_one_temporary_folder():
-    folders = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+def test_a_single_machine_gets_one_temporary_folder_and_no_checkpoint_setting():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
-    assert shared_folder(session) == shared_folder(session) == folders[1]
+    assert shared_folder(session) == shared_folder(session)
+
+
+def test_stored_steps_leave_no_setting_view_or_table_behind(at_scale):
+    settings, counts = at_scale.conf.getAll, at_scale.range(20).groupBy("id").count()
+    released = materialize_and_release(counts, "test")
+    bucketed = materialize_bucketed(counts, "test", "id")
+    assert_same_rows(bucketed, released.collect())
+    assert final_plan(bucketed.join(released, "id")).count("Exchange") == 1
+    assert at_scale.conf.getAll == settings and at_scale.catalog.listTables() == []
+    assert at_scale.catalog.listTables("global_temp") == []
