@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from reelmark.functions.positions import row_in_partition
+from reelmark.kernels.headers import skip_headers
+from reelmark.session import isolated_session, moved_to
 from reelmark.sources import schemas
 from reelmark.sources.scratch import materialize
 
@@ -50,8 +51,12 @@ def is_record() -> Column:
 class CsvLayout:
     """One kind of delivery: its expected header and the types of its fields.
 
-    Fields map by position whatever the header says. Empty, missing and unparsable fields become
-    null and extra ones are ignored, so a bad line never fails a load.
+    The first line of a file is its header, whatever it says, and fields map by position. Every
+    other line with more than spaces gives a row. Empty, missing and unparsable fields become null
+    and extra ones are ignored, so a bad line never fails a load.
+
+    Spark's CSV source drops lines of tabs or control characters, and takes the first record for the
+    header if the first line is blank. So files are read as text and parsed with ``from_csv``.
     """
 
     kind: str
@@ -63,20 +68,30 @@ class CsvLayout:
 
         With ``check_header``, a file whose header names other columns fails the read.
         """
-        columns = StructType.fromDDL(self.schema)
-        names = self.header.split(DIALECT["sep"])
-        as_delivered = [StructField(name, field.dataType) for name, field in zip(names, columns)]
-        reader = spark.read.options(header=True, enforceSchema=not check_header, **DIALECT)
-        return reader.schema(StructType(as_delivered)).csv(path).toDF(*columns.names)
+        # If opening a file costs a whole partition, no two files share one.
+        block_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        session = isolated_session(spark, {"spark.sql.files.openCostInBytes": block_size})
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        opens_block = row_in_partition(F.monotonically_increasing_id()) == 0
+        opens_file = opens_block & (F.col("_metadata.file_block_start") == 0)
+        lines = session.read.text(path).select("value", opens_file.alias("opens_file"))
+        skipped = F.col("opens_file")
+        if check_header:
+            skipped = F.when(skipped, self._check_header(F.col("value"))).otherwise(False)
+        return self._parse(moved_to(spark, lines).where(~skipped))
 
     def read_stream(
         self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None
     ) -> DataFrame:
         """Read CSV files as they land in a folder."""
-        reader = spark.readStream.schema(self.schema).options(header=True, **DIALECT)
+        reader = spark.readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.csv(folder)
+        in_first_block = F.col("_metadata.file_block_start") == 0
+        file = F.when(in_first_block, F.xxhash64("_metadata.file_path")).alias("file")
+        # Rows of a stream cannot be numbered by an expression.
+        lines = reader.text(folder).select("value", file).mapInArrow(skip_headers, "value string")
+        return self._parse(lines)
 
     def is_malformed(self, line: Column) -> Column:
         """Whether `read` would find too few fields in a line, too many, or an unparsable one."""
@@ -85,19 +100,27 @@ class CsvLayout:
         return parsed["rejected_line"].isNotNull()
 
     def restore(self, lines: DataFrame, folder: str) -> None:
-        """Add the records of an archived lines table to ``folder`` as CSV files.
+        """Add the lines of an archived lines table to ``folder`` as CSV files.
 
-        Each task writes the lines it holds under a header of its own. Nothing is shuffled, and a
-        very large delivery comes back as many files.
+        Each task writes the lines it holds, unchanged, under a header of its own. Nothing is
+        shuffled, and a very large delivery comes back as many files.
         """
-        line = F.col("raw_line")
-        # Spark's reader takes a line of tabs or control characters for blank unless it is quoted.
-        record = F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(F.format_string('"%s"', line))
         opens_file = row_in_partition(F.monotonically_increasing_id()) == 0
-        text = F.concat_ws("\n", F.when(opens_file, self.header), record)
-        writer = lines.where(is_record()).select(text).write
+        text = F.concat_ws("\n", F.when(opens_file, self.header), "raw_line")
+        writer = lines.where(~is_header()).select(text).write
         writer.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        # Behind a generator, a line is parsed once however many filters use its fields.
+        fields = F.inline(F.array(F.from_csv("value", self.schema, DIALECT)))
+        return lines.where(F.trim("value") != "").select(fields)
+
+    def _check_header(self, line: Column) -> Column:
+        """True, or an error if the line is not the expected header."""
+        conforms = F.lower(F.replace(line, F.lit(DIALECT["quote"]))) == self.header.lower()
+        message = F.concat(F.lit(f"CSV header does not conform to {self.header}: "), line)
+        return F.assert_true(conforms, message).isNull()
+
 
 RATINGS_CSV = CsvLayout("ratings", "userId,movieId,rating,timestamp", schemas.RATINGS)
 MOVIES_CSV = CsvLayout("movies", "movieId,title,genres", schemas.MOVIES)

@@ -1,11 +1,14 @@
 """The files here, corrupted lines included, are made up for the tests."""
 
+import gzip
 import math
 
 import pytest
 
 from reelmark.session import isolated_session
+from reelmark.sources import schemas
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV, read_lines
+from reelmark.sources.tables import small_frame
 from tests.support import assert_same_rows, rows_of, write_lines
 
 
@@ -24,6 +27,29 @@ def test_a_bad_rating_field_is_null_and_spares_the_others(spark, tmp_path):
     assert_same_rows(RATINGS_CSV.read(spark, path), parsed.values())
 
 
+def test_only_the_first_line_of_each_file_is_skipped_in_batch_and_stream(spark, tmp_path):
+    write_lines(tmp_path / "in" / "a.csv", "", "1,2,3.0,4", "\t", "5,6,4.0,7")
+    write_lines(tmp_path / "in" / "b.csv", *["8,8,1.0,8"] * 30)
+    write_lines(tmp_path / "in" / "c.csv", "9,9,1.0,9")
+    (tmp_path / "in" / "d.csv.gz").write_bytes(gzip.compress(b"header\r\n3,3,3.0,3\r\n"))
+    expected = [(1, 2, 3.0, 4), (None,) * 4, (5, 6, 4.0, 7), (3, 3, 3.0, 3), *[(8, 8, 1.0, 8)] * 29]
+    packing = {"maxPartitionBytes": 100, "openCostInBytes": 0, "maxPartitionNum": 2}
+    session = isolated_session(spark, {f"spark.sql.files.{k}": v for k, v in packing.items()})
+    assert_same_rows(RATINGS_CSV.read(session, str(tmp_path / "in")), expected)
+
+    writer = RATINGS_CSV.read_stream(session, str(tmp_path / "in")).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_restored_lines_are_unchanged(spark, tmp_path):
+    lines = [RATINGS_CSV.header, "\t", "", ' "1",2 ']
+    archive = small_frame(spark, [("a", *line) for line in enumerate(lines, 1)], schemas.CSV_LINES)
+    RATINGS_CSV.restore(archive.coalesce(1), str(tmp_path))
+    assert [path.read_text().splitlines() for path in tmp_path.glob("part-*")] == [lines]
+
+
 def test_titles_stay_intact(spark, tmp_path):
     parsed = {
         '1,"Velmor, The (1987)",Heist|Dance': (1, "Velmor, The (1987)", "Heist|Dance"),
