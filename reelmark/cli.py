@@ -33,6 +33,7 @@ OPTIONS = {
     "year": {"type": int, "help": "the UTC year to replace"},
     "batch_id": {"type": int, "help": "rising number of the batch; a repeated one counts once"},
     "rows_per_file": {"type": int, "help": "default: %(default)s"},
+    "gold_files": {"type": int, "help": "sorted files per gold table; default: %(default)s"},
     "run_id": {"help": "lets a repeated attempt skip a finished silver stage"},
     "every": {"help": "keep running and look this often, such as '5 minutes'"},
     "strict": {"action": "store_true", "help": "fail on orphans and on wrong headers"},

@@ -47,17 +47,24 @@ def run(
     rules: Rules,
     run_id: str | None = None,
     strict: bool = False,
+    gold_files: int = 1,
 ) -> DataFrame:
     """Load CSV files into silver and publish the gold rankings."""
-    result = run_from_csv(spark, ratings, movies, silver, gold, rules, run_id, strict)
+    result = run_from_csv(spark, ratings, movies, silver, gold, rules, run_id, strict, gold_files)
     return result.gold.top_per_genre
 
 
 def publish(
-    spark: SparkSession, silver: str, movies: str, gold: str, rules: Rules, strict: bool = False
+    spark: SparkSession,
+    silver: str,
+    movies: str,
+    gold: str,
+    rules: Rules,
+    strict: bool = False,
+    gold_files: int = 1,
 ) -> DataFrame:
     """Publish the gold rankings from stored silver."""
-    job = Medallion(YearTable(spark, silver), gold, rules, strict=strict)
+    job = Medallion(YearTable(spark, silver), gold, rules, strict=strict, gold_files=gold_files)
     job.silver.recover()
     if job.silver.read().isEmpty():
         raise UsageError(f"{silver} has no rows, as after a failed load; gold is left as it was")

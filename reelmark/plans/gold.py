@@ -40,11 +40,13 @@ def publish_gold(
     path: str,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    n_files: int = 1,
 ) -> GoldTables:
     """Overwrite ``top_rated``, ``with_genres`` and ``top_per_genre`` under ``path``.
 
     The ratings are scanned once; the integrity check and all rankings start from their totals per
     movie. Orphans are reported and left out, or with ``strict`` stop the run before it publishes.
+    Each table is one sorted file, or ``n_files`` sorted ranges.
     """
     with cached(rankings.movie_totals(ratings)) as totals:
         orphan_movies, n_orphans = _report_orphans(totals, movies, f"{path}/_reports/orphan_movies")
@@ -52,18 +54,22 @@ def publish_gold(
             raise OrphanRatingsError(f"{n_orphans} ratings have no movie in the catalog")
         top_rated = rankings.top_rated(totals, movies, rules)
         with cached(rankings.with_genres(rankings.trusted_means(totals, rules), movies)) as titled:
+            order = best_first()
             published = side_by_side(
                 ratings.sparkSession,
-                lambda: write_sorted(top_rated, f"{path}/top_rated", best_first()),
-                lambda: write_sorted(titled, f"{path}/with_genres", [*best_first(), "title"]),
-                lambda: publish_chart(titled, f"{path}/top_per_genre", rules),
+                lambda: write_sorted(top_rated, f"{path}/top_rated", order, n_files),
+                lambda: write_sorted(titled, f"{path}/with_genres", [*order, "title"], n_files),
+                lambda: publish_chart(titled, f"{path}/top_per_genre", rules, n_files),
             )
     return GoldTables(*published, orphan_movies, n_orphans)
 
 
-def publish_chart(titled: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def publish_chart(
+    titled: DataFrame, path: str, rules: Rules = DEFAULT_RULES, n_files: int = 1
+) -> DataFrame:
     """Overwrite ``path`` with the best movies of each genre and return them as read back."""
-    return write_sorted(rankings.top_per_genre(titled, rules), path, ["genre", "genre_rank"])
+    chart = rankings.top_per_genre(titled, rules)
+    return write_sorted(chart, path, ["genre", "genre_rank"], n_files)
 
 
 def _report_orphans(totals: DataFrame, movies: DataFrame, path: str) -> tuple[DataFrame, int]:

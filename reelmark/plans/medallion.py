@@ -38,6 +38,7 @@ class Medallion:
     rules: Rules = DEFAULT_RULES
     run_id: str | None = None
     strict: bool = False
+    gold_files: int = 1
 
     def run(self, raw: DataFrame, movies: DataFrame) -> MedallionResult:
         """Run both stages."""
@@ -58,7 +59,9 @@ class Medallion:
     def build_gold(self, movies: DataFrame) -> GoldTables:
         """Publish the rankings from the stored silver table."""
         self.silver.recover()
-        return publish_gold(self.silver.read(), movies, self.gold_path, self.rules, self.strict)
+        return publish_gold(
+            self.silver.read(), movies, self.gold_path, self.rules, self.strict, self.gold_files
+        )
 
 
 def run_from_csv(
@@ -70,12 +73,13 @@ def run_from_csv(
     rules: Rules = DEFAULT_RULES,
     run_id: str | None = None,
     strict: bool = False,
+    gold_files: int = 1,
 ) -> MedallionResult:
     """Run the whole job on rating and catalog CSV files, or folders of them.
 
     A ``strict`` run fails on a file with a wrong header and on ratings of unknown movies.
     """
-    job = Medallion(YearTable(spark, silver_path), gold_path, rules, run_id, strict)
+    job = Medallion(YearTable(spark, silver_path), gold_path, rules, run_id, strict, gold_files)
     raw = RATINGS_CSV.read(spark, ratings_csv, check_header=strict)
     with cached(MOVIES_CSV.read(spark, movies_csv, check_header=strict)) as movies:
         return job.run(raw, movies)

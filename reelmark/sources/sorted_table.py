@@ -1,26 +1,23 @@
 """Result tables that are stored in reading order."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from reelmark.session import cached
 from reelmark.sources.files import read_table
 
-ROWS_PER_FILE = 2_000_000
-
 
 def write_sorted(
-    rows: DataFrame, path: str, order: Sequence[Column | str], rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, path: str, order: Sequence[Column | str], n_files: int = 1
 ) -> DataFrame:
     """Overwrite ``path`` with ``rows`` in ``order`` and return the table as stored.
 
-    The table is one file as long as that is a fair load for one task. A larger table is cut into
-    ranges, and the order of the file names continues the order of the rows.
+    The rows are computed in parallel, but one task sorts and writes each file. For a very large
+    table ask for several: they hold ranges, and their names continue the order of the rows.
     """
-    with cached(rows):
-        n_files = math.ceil(rows.count() / rows_per_file)
-        parts = rows.repartitionByRange(n_files, *order) if n_files > 1 else rows.coalesce(1)
-        parts.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    if n_files < 1:
+        raise ValueError("a table needs at least one file")
+    parts = rows.repartitionByRange(n_files, *order) if n_files > 1 else rows.repartition(1)
+    writer = parts.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, rows.schema, path)

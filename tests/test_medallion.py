@@ -2,6 +2,7 @@
 
 import logging
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +83,9 @@ def test_only_a_finished_load_of_the_same_run_is_skipped(spark, tmp_path):
     assert repeated.load is None and rows_of(repeated.gold.top_rated) == [(20, 3.0, 2)]
 
 
-def test_a_large_result_is_sorted_across_its_files(spark, tmp_path):
-    write_sorted(spark.range(1_000), str(tmp_path), [F.desc("id")], rows_per_file=300)
-    parts = [pq.read_table(tmp_path / name)["id"].to_pylist() for name in data_files(tmp_path)]
-    assert len(parts) == 4 and sum(parts, []) == list(range(999, -1, -1))
+@pytest.mark.parametrize(("n_rows", "n_files"), [(2_100_000, []), (1_000, [4])])
+def test_a_result_is_one_sorted_file_unless_more_are_asked_for(spark, tmp_path, n_rows, n_files):
+    write_sorted(spark.range(n_rows), str(tmp_path), [F.desc("id")], *n_files)
+    parts = [pq.read_table(tmp_path / name)["id"].to_numpy() for name in data_files(tmp_path)]
+    assert [len(parts)] == (n_files or [1])
+    assert np.array_equal(np.concatenate(parts), np.arange(n_rows)[::-1])
