@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.votes import best_first, in_range
 from reelmark.operators import rankings
-from reelmark.operators.cleaning import new_winners
+from reelmark.operators.cleaning import latest_per_pair, new_winners
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.sources import schemas
-from reelmark.sources.batch_tables import BatchLog, Snapshot
+from reelmark.sources import files, schemas
+from reelmark.sources.batch_tables import FoldingLog, Snapshot, hash_segment
 from reelmark.sources.scratch import scratch_scope
 from reelmark.sources.sorted_table import write_sorted
 
@@ -18,23 +18,38 @@ VOTES = f"{schemas.RATINGS}, old_rating double, old_ts bigint"
 class VoteLedger:
     """The state behind incremental rankings: a log of winning votes and the totals per movie.
 
-    The log is only added to. A batch looks up the pairs that it mentions, logs the rows that beat
-    them, and moves the totals by the difference.
+    A batch looks up the pairs that it mentions, logs the rows that beat them, and moves the totals
+    by the difference.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
-        self._votes = BatchLog(spark, f"{path}/votes", VOTES)
+        self._receipts = f"{path}/counted"
+        segment = hash_segment("user_id")
+        self._votes = FoldingLog(spark, f"{path}/votes", VOTES, segment, latest_per_pair)
         self._totals = Snapshot(spark, f"{path}/totals", schemas.MOVIE_TOTALS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Count a batch of raw ratings. Ids must rise; a repeated id counts once."""
-        if self._totals.has_reached(batch_id):
+        """Count a batch of raw ratings. A repeated id counts once; new ids must rise."""
+        # A stop may have left the last batch logged but not counted.
+        for logged_id in self._votes.recent_batches()[-1:]:
+            if not self._totals.has_reached(logged_id):
+                self._count(self._votes.read_batches([logged_id]), logged_id)
+        if files.exists(self.spark, f"{self._receipts}/{batch_id}"):
             return
+        if self._totals.has_reached(batch_id):
+            raise ValueError(f"batch {batch_id} is new but not above batch {self._totals.version}")
+        self._votes.fold(before=batch_id)
         with scratch_scope(self.spark):
-            winners = new_winners(self._votes.read(before=batch_id), batch)
-            winners = self._votes.write(batch_id, winners)
+            winners = self._votes.write(batch_id, new_winners(self._votes.read(near=batch), batch))
+        self._count(winners, batch_id)
+
+    def totals(self) -> DataFrame:
+        """``n_votes`` and ``rating_sum`` of the clean ratings of each movie."""
+        return self._totals.read()
+
+    def _count(self, winners: DataFrame, batch_id: int) -> None:
         differences = winners.select(
             "movie_id",
             self._difference(F.lit(1), F.lit(1)).cast("long").alias("n_votes"),
@@ -46,12 +61,9 @@ class VoteLedger:
             updated = totals.unionByName(differences).groupBy("movie_id").agg(*sums)
             return updated.where(F.col("n_votes") > 0)
 
+        files.write_note(self.spark, f"{self._receipts}/{batch_id}")
         self._totals.update(add, version=batch_id)
 
-    def totals(self) -> DataFrame:
-        """``n_votes`` and ``rating_sum`` of the clean ratings of each movie."""
-        return self._totals.read()
-
     def _difference(self, new: Column, old: Column) -> Column:
         gained = F.when(in_range(self.rules), new).otherwise(0)
         return gained - F.when(in_range(self.rules, "old_rating"), old).otherwise(0)

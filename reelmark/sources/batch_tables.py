@@ -3,16 +3,24 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmark.sources import files
 from reelmark.sources.tables import empty_frame
 
+SEGMENT = "segment"
+N_HASH_SEGMENTS = 64
+
+# A folding log moves its batches into its base once there are so many.
+BATCHES_PER_FOLD = 8
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that grows by one folder per batch. A repeated batch replaces its own folder."""
+    """An output that grows by one folder per batch. A repeated batch replaces its own folder."""
 
     spark: SparkSession
     path: str
@@ -25,12 +33,10 @@ class BatchLog:
         writer.mode("overwrite").parquet(folder)
         return files.read_table(self.spark, self.schema, folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all completely written batches, or of those numbered below ``before``."""
+    def read(self) -> DataFrame:
+        """The rows of all completely written batches."""
         markers = files.matching(self.spark, self.path, "batch=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        if before is not None:
-            folders = [folder for folder in folders if _number_of(folder) < before]
         if not folders:
             return empty_frame(self.spark, self.schema)
         return files.read_table(self.spark, self.schema, *folders)
@@ -47,6 +53,12 @@ class Snapshot:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: str | None = None
+
+    @property
+    def version(self) -> int | None:
+        """The number of the newest complete version."""
+        return max(self._versions(), default=None)
 
     def read(self) -> DataFrame:
         """The newest complete version; no rows before the first."""
@@ -71,7 +83,8 @@ class Snapshot:
         earlier = [number for number in stored if number < version]
         source = stored[max(earlier)] if earlier else None
         target = "b" if source == "a" else "a"
-        change(self._read(source)).write.mode("overwrite").parquet(f"{self.path}/{target}")
+        writer = change(self._read(source)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{target}", "overwrite", self.partition_by)
         files.write_note(self.spark, f"{self.path}/{target}/_version_{version}")
 
     def _versions(self) -> dict[int, str]:
@@ -84,5 +97,87 @@ class Snapshot:
         return files.read_table(self.spark, self.schema, f"{self.path}/{folder}")
 
 
+class FoldingLog:
+    """A log whose reading cost does not grow with its number of batches.
+
+    The newest batches have a folder each. Older ones are folded into a base with one folder per
+    ``segment``, an integer expression, so that a lookup reads only the segments of its keys.
+    ``reduce`` drops or combines the rows that later ones have superseded. The folders of folded
+    batches are used again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        segment: Column,
+        reduce: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
+    ) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._segment, self._reduce = segment.cast("int"), reduce
+        self._base = Snapshot(spark, f"{path}/base", f"{schema}, {SEGMENT} int", SEGMENT)
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the newest batch, in place of an earlier attempt, and return it as stored."""
+        slots = self._slots()
+        free = next(slot for slot in count() if slot not in slots.values())
+        folder = self._folder(slots.get(batch_id, free))
+        rows.write.mode("overwrite").parquet(folder)
+        files.write_note(self._spark, f"{folder}/_batch_{batch_id}")
+        return files.read_table(self._spark, self._schema, folder)
+
+    def fold(self, before: int) -> None:
+        """Fold the batches below ``before`` if it is time. Frames read earlier become invalid."""
+        due = [number for number in self._slots() if number < before]
+
+        def merged(base: DataFrame) -> DataFrame:
+            rows = self._reduce(base.drop(SEGMENT).union(self.read_batches(due)))
+            return rows.withColumn(SEGMENT, self._segment).hint("rebalance", SEGMENT)
+
+        if len(due) >= BATCHES_PER_FOLD:
+            self._base.update(merged, version=max(due))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or of those below the newest if ``before`` names that.
+
+        With ``near``, rows in other segments than that stored table's may be left out.
+        """
+        numbers = [number for number in self._slots() if before is None or number < before]
+        if self._base.version is None:
+            return self.read_batches(numbers)
+        base = self._base.read()
+        if near is not None:
+            segments = [segment for (segment,) in near.select(self._segment).distinct().collect()]
+            base = base.where(F.col(SEGMENT).isin(segments))
+        return base.drop(SEGMENT).union(self.read_batches(numbers))
+
+    def recent_batches(self) -> list[int]:
+        """The numbers of the batches that have not been folded, in order."""
+        return sorted(self._slots())
+
+    def read_batches(self, numbers: list[int]) -> DataFrame:
+        """The rows of some of the `recent_batches`."""
+        if not numbers:
+            return empty_frame(self._spark, self._schema)
+        slots = self._slots()
+        folders = (self._folder(slots[number]) for number in numbers)
+        return files.read_table(self._spark, self._schema, *folders)
+
+    def _slots(self) -> dict[int, int]:
+        folded = self._base.version
+        markers = files.matching(self._spark, self._path, "recent/*/_batch_*")
+        slots = {_number_of(marker): int(marker.split("/")[-2]) for marker in markers}
+        return {number: slot for number, slot in slots.items() if folded is None or number > folded}
+
+    def _folder(self, slot: int) -> str:
+        return f"{self._path}/recent/{slot}"
+
+
+def hash_segment(key: str) -> Column:
+    """A segment for a `FoldingLog` that is looked up by ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(N_HASH_SEGMENTS))
+
+
 def _number_of(path: str) -> int:
     return int(re.search(r"-?\d+$", path).group())

@@ -9,7 +9,7 @@ from reelmark.functions.votes import mean_rating
 from reelmark.operators.cleaning import with_calendar
 from reelmark.operators.sifting import rows_with_keys
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.sources.batch_tables import BatchLog, Snapshot
+from reelmark.sources.batch_tables import FoldingLog, Snapshot, hash_segment
 from reelmark.sources.scratch import materialize
 from reelmark.streaming.job import StreamJob, first_deliveries, valid_ratings
 
@@ -59,7 +59,8 @@ class RatingSessions(StreamJob):
     together, so a user has at most one row per slot however much they rate.
 
     A session only ever grows or merges with others. Each batch logs the sessions that it changed,
-    and a logged session is outdated exactly if a larger one of the same user covers it.
+    and a logged session is outdated exactly if a larger one of the same user covers it. Folding
+    the log drops those, so a user's rows stay bounded by the calendar.
     """
 
     def __init__(
@@ -71,7 +72,8 @@ class RatingSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self._gap_seconds = gap_seconds
-        self._log = BatchLog(spark, f"{folder}/sessions", SPANS)
+        by_user = hash_segment("user_id")
+        self._log = FoldingLog(spark, f"{folder}/sessions", SPANS, by_user, _current)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated_events(stream, self.rules)
@@ -85,7 +87,8 @@ class RatingSessions(StreamJob):
             F.sum("rating").alias("rating_sum"),
         )
         new = materialize(slots.drop("slot"), "slots")
-        old = _current(rows_with_keys(self._log.read(before=batch_id), new.select("user_id")))
+        self._log.fold(before=batch_id)
+        old = _current(rows_with_keys(self._log.read(batch_id, near=new), new.select("user_id")))
         spans = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         self._log.write(batch_id, self._merge(spans).where("is_new").drop("is_new"))
 

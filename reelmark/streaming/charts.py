@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.dates import utc_date
 from reelmark.operators import rankings
+from reelmark.operators.joins import lookup_join
 from reelmark.operators.ordering import top_per_group
 from reelmark.operators.sifting import rows_with_keys
 from reelmark.plans.gold import publish_chart
 from reelmark.plans.vote_ledger import VoteLedger
 from reelmark.rules import DEFAULT_RULES, Rules
-from reelmark.sources.batch_tables import BatchLog, Snapshot
+from reelmark.sources.batch_tables import FoldingLog, Snapshot, hash_segment
 from reelmark.sources.files import read_table
 from reelmark.sources.schemas import PAIR
 from reelmark.streaming.job import StreamJob, valid_ratings
@@ -22,6 +23,8 @@ RATING_DAYS = "user_id bigint, movie_id bigint, day date"
 GAINS = "movie_id bigint, first_window int, last_window int, n_raters bigint"
 TRENDS = "window_start date, trend_rank int, movie_id bigint, n_raters bigint"
 
+DAYS_PER_SEGMENT = 32
+
 
 class GenreChart(StreamJob):
     """Replaces ``<folder>/top_per_genre`` after each batch with the best movies so far."""
@@ -65,8 +68,10 @@ class TrendingChart(StreamJob):
         self._window_days = window_days
         self._size = size
         self._min_raters = min_raters
-        self._days = BatchLog(spark, f"{folder}/rating_days", RATING_DAYS)
-        self._gains = BatchLog(spark, f"{folder}/gains", GAINS)
+        period = F.floor(F.unix_date("day") / max(DAYS_PER_SEGMENT, window_days))
+        self._days = FoldingLog(spark, f"{folder}/rating_days", RATING_DAYS, period)
+        by_movie = hash_segment("movie_id")
+        self._gains = FoldingLog(spark, f"{folder}/gains", GAINS, by_movie, _add_equal_runs)
         self._chart = Snapshot(spark, f"{folder}/chart", TRENDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -74,11 +79,17 @@ class TrendingChart(StreamJob):
         return valid_ratings(stream, self.rules).select(*PAIR, day).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._days.fold(before=batch_id)
+        self._gains.fold(before=batch_id)
         new_days = self._days.write(batch_id, batch.distinct())
-        old_days = rows_with_keys(self._days.read(before=batch_id), new_days.select(PAIR))
+        # Only days less than a window away can share one with a new day.
+        reach = F.array(*(F.date_add("day", step * self._window_days) for step in (-1, 0, 1)))
+        nearby = self._days.read(batch_id, near=new_days.select(F.explode(reach).alias("day")))
+        old_days = rows_with_keys(nearby, new_days.select(PAIR))
         gains = self._gains.write(batch_id, self._gained_windows(old_days, new_days))
+        gainers = gains.select("movie_id").distinct()
         raised = (
-            rows_with_keys(self._gains.read(), gains.select("movie_id"))
+            lookup_join(self._gains.read(near=gains), gainers, "movie_id", "semi")
             .withColumn("window_start", F.explode(F.sequence("first_window", "last_window")))
             .groupBy("window_start", "movie_id")
             .agg(F.sum("n_raters").alias("n_raters"))
@@ -115,3 +126,8 @@ class TrendingChart(StreamJob):
             .groupBy("movie_id", "first_window", "last_window")
             .agg(F.count("*").alias("n_raters"))
         )
+
+
+def _add_equal_runs(gains: DataFrame) -> DataFrame:
+    runs = gains.groupBy("movie_id", "first_window", "last_window")
+    return runs.agg(F.sum("n_raters").alias("n_raters"))

@@ -12,7 +12,7 @@ from reelmark.plans.silver import merge_into_silver
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.session import cached, side_by_side
 from reelmark.sources import schemas
-from reelmark.sources.batch_tables import BatchLog
+from reelmark.sources.batch_tables import BatchLog, FoldingLog, hash_segment
 from reelmark.sources.scratch import materialize
 from reelmark.sources.year_table import YearTable
 from reelmark.streaming.job import StreamJob, first_deliveries, valid_ratings
@@ -100,8 +100,9 @@ class OrphanRelease(StreamJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self._movies = movies
-        self._events = BatchLog(spark, f"{folder}/orphan_events", schemas.RATINGS)
-        self._arrivals = BatchLog(spark, f"{folder}/new_movies", "movie_id bigint")
+        by_movie = hash_segment("movie_id")
+        self._events = FoldingLog(spark, f"{folder}/orphan_events", schemas.RATINGS, by_movie)
+        self._arrivals = FoldingLog(spark, f"{folder}/new_movies", "movie_id bigint", by_movie)
         self.released = BatchLog(spark, f"{folder}/released", schemas.RATINGS)
 
     def prepare(self, ratings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -112,8 +113,10 @@ class OrphanRelease(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         unknown = materialize(integrity.orphans(batch, self._movies).distinct(), "unknown")
         is_event = F.col("user_id").isNotNull()
-        old_events = self._events.read(before=batch_id)
-        old_movies = self._arrivals.read(before=batch_id)
+        self._events.fold(before=batch_id)
+        self._arrivals.fold(before=batch_id)
+        old_events = self._events.read(batch_id, near=unknown)
+        old_movies = self._arrivals.read(batch_id, near=unknown)
         arrivals = unknown.where(~is_event).select("movie_id")
         new_events, new_movies = side_by_side(
             self.spark,

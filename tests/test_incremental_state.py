@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmark.plans.catalog_store import CatalogStore
 from reelmark.plans.vote_ledger import VoteLedger
-from reelmark.sources import files, schemas
-from reelmark.sources.batch_tables import BatchLog, Snapshot
+from reelmark.sources import batch_tables, files, schemas
+from reelmark.sources.batch_tables import BATCHES_PER_FOLD, BatchLog, FoldingLog, Snapshot
 from reelmark.sources.tables import small_frame
 from tests.support import Stopped, assert_same_rows, movie_frame, raw_frame, rows_of
 
@@ -21,7 +21,29 @@ def test_a_log_keeps_one_copy_of_each_finished_batch(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         log.write(11, spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()))
     assert_same_rows(log.read(), [(2,), (10,)])
-    assert rows_of(log.read(before=10)) == [(2,)]
+
+
+def test_a_folding_log_reads_few_files_however_many_batches_it_has_seen(spark, tmp_path):
+    n_segments, even = 2, spark.range(1)
+    log = FoldingLog(spark, str(tmp_path / "log [1]"), "id bigint", F.col("id") % n_segments)
+    for batch_id in (*range(26), 25):
+        log.fold(before=batch_id)
+        assert len(log.read(before=batch_id).inputFiles()) < n_segments + BATCHES_PER_FOLD
+        log.write(batch_id, spark.range(batch_id, batch_id + 2, numPartitions=1))
+    assert_same_rows(log.read(before=25), [(number,) for number in (*range(25), 24, 25)])
+    assert_same_rows(log.read(24, near=even), [(number,) for number in range(0, 25, 2)])
+    assert len(list((tmp_path / "log [1]" / "recent").iterdir())) == BATCHES_PER_FOLD
+
+
+@patch.object(batch_tables, "BATCHES_PER_FOLD", 1)
+def test_a_stopped_fold_loses_nothing(spark, tmp_path):
+    log = FoldingLog(spark, str(tmp_path), "id bigint", F.col("id"))
+    for batch_id in range(2):
+        log.fold(before=batch_id)
+        log.write(batch_id, spark.range(batch_id, batch_id + 1))
+    with patch.object(files, "write_note", side_effect=Stopped), pytest.raises(Stopped):
+        log.fold(before=2)
+    assert_same_rows(log.read(), [(0,), (1,)])
 
 
 def test_a_snapshot_survives_a_stop_and_counts_each_version_once(spark, tmp_path):
@@ -40,6 +62,7 @@ def test_a_snapshot_survives_a_stop_and_counts_each_version_once(spark, tmp_path
     assert_same_rows(snapshot.read(), [(0,), (1,), (2,)])
 
 
+@patch.object(batch_tables, "BATCHES_PER_FOLD", 2)
 def test_a_ledger_replaces_and_withdraws_votes(any_scale, tmp_path):
     ledger = VoteLedger(any_scale, str(tmp_path))
     first = raw_frame(any_scale, [(1, 1, 2.0, 10), (2, 1, 3.0, 10), (1, 2, 4.0, 10)])
@@ -52,6 +75,21 @@ def test_a_ledger_replaces_and_withdraws_votes(any_scale, tmp_path):
         assert rows_of(ledger.totals()) == [(1, 2, 8.0)]
 
 
+def test_a_ledger_ignores_no_batch_that_it_has_not_counted(spark, tmp_path):
+    ledger = VoteLedger(spark, str(tmp_path))
+
+    def apply(batch_id):
+        ledger.apply(raw_frame(spark, [(batch_id, 1, 2.0, 10)]), batch_id)
+
+    with patch.object(Snapshot, "update", side_effect=Stopped), pytest.raises(Stopped):
+        apply(1)
+    apply(3)
+    apply(1)
+    with pytest.raises(ValueError, match="batch 2 is new"):
+        apply(2)
+    assert rows_of(ledger.totals()) == [(1, 2, 4.0)]
+
+
 def test_catalog_changes_may_come_in_any_order_and_again(spark, tmp_path):
     def change(change_id, movie_id, title, day):
         return (change_id, movie_id, title, "", title is None, datetime(2025, 1, day, tzinfo=UTC))

@@ -1,4 +1,7 @@
-"""Every streaming job dies after storing its second batch, before Spark has noted that."""
+"""Every streaming job dies after storing its second batch, before Spark has noted that.
+
+Logs are folded before every batch, so a repeated batch also meets a fold.
+"""
 
 from contextlib import suppress
 from unittest.mock import patch
@@ -7,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmark.queries.registry import QUERIES
+from reelmark.sources import batch_tables
 from reelmark.streaming.job import StreamJob
 from tests.guarantees import CHECKS, Facts
 from tests.support import STATEMENTS, Stopped, assert_matches_sql
@@ -32,7 +36,8 @@ def crash_and_restart():
             return run(job, *feeds)
         return run(job, *feeds)
 
-    with patch.object(StreamJob, "run", run_with_crash):
+    fold_always = patch.object(batch_tables, "BATCHES_PER_FOLD", 1)
+    with patch.object(StreamJob, "run", run_with_crash), fold_always:
         yield
     assert jobs and crashed == jobs
 
