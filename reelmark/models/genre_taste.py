@@ -1,22 +1,19 @@
 """What the genres that users rate say about the users, and about the movies they share."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmark.operators.genres import genre_sets, genre_sizes, ratings_by_genre, user_genre_totals
 from reelmark.operators.joins import lookup_join
-from reelmark.operators.ordering import top_per_group
+from reelmark.operators.ordering import top_per_group, with_position
 from reelmark.operators.rankings import movie_totals
 from reelmark.rules import DEFAULT_RULES, Rules
+from reelmark.sources.files import read_table
 from reelmark.sources.schemas import PAIR
-from reelmark.sources.scratch import materialize
-
-# The commonest genres get a dimension each. Any others, usually misspellings, are hashed into
-# shared dimensions, which bounds a profile's size and roughly keeps distances.
-OWN_DIMENSIONS = 128
-SHARED_DIMENSIONS = 64
+from reelmark.sources.scratch import materialize, new_folder
 
 KMEANS_ITERATIONS = 20
 
@@ -24,6 +21,38 @@ KMEANS_ITERATIONS = 20
 PROFILE_WEIGHT = 1_000_000
 
 
+def genre_profiles(by_genre: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
+    """A stored table of users with ``n_ratings`` and the fraction of these in each genre.
+
+    The fractions are a sparse vector, ``features``, with one dimension for every catalog genre.
+    """
+    numbered = with_position(genre_sizes(movies).select("genre"), ["genre"], "number")
+    dimensions = numbered.select("genre", (F.col("number") - 1).cast("int").alias("dimension"))
+    counts = by_genre.groupBy("user_id", "genre").agg(
+        F.count("*").alias("n"), F.count_if(F.col("genre_no") == 0).alias("n_leading")
+    )
+    users = (
+        lookup_join(counts, dimensions, "genre")
+        .groupBy("user_id")
+        .agg(
+            F.sum("n_leading").alias("n_ratings"),
+            F.sort_array(F.collect_list(F.struct("dimension", "n"))).alias("entries"),
+        )
+        .where(F.col("n_ratings") >= min_ratings)
+    )
+    # No SQL function makes a sparse vector, but Spark reads one from its stored form.
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(dimensions.count()).alias("size"),
+        F.col("entries.dimension").alias("indices"),
+        F.transform("entries.n", lambda n: n / F.col("n_ratings")).alias("values"),
+    )
+    path = new_folder(movies.sparkSession, "profiles")
+    users.select("user_id", "n_ratings", sparse.alias("features")).write.parquet(path)
+    schema = StructType.fromDDL("user_id bigint, n_ratings bigint").add("features", VectorUDT())
+    return read_table(movies.sparkSession, schema, path)
+
+
 def segment_users(
     by_genre: DataFrame,
     movies: DataFrame,
@@ -35,34 +64,13 @@ def segment_users(
 
     Only ratings of catalog movies with a genre count, and only users with ``min_ratings`` of them.
     """
-    commonest = genre_sizes(movies).orderBy(F.desc("n_movies"), "genre")
-    names = [row.genre for row in commonest.take(OWN_DIMENSIONS)]
-    width = len(names) + (SHARED_DIMENSIONS if len(names) == OWN_DIMENSIONS else 0)
-    own = F.array_position(F.lit(names).cast("array<string>"), F.col("genre"))
-    shared = OWN_DIMENSIONS + 1 + F.pmod(F.xxhash64("genre"), F.lit(SHARED_DIMENSIONS))
-
-    counts = (
-        by_genre.groupBy("user_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("genre_no") == 0).alias("n_leading"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("n_leading").alias("n_ratings"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "n"))).alias("counts"),
-        )
-        .where(F.col("n_ratings") >= min_ratings)
-    )
-    fractions = F.transform(
-        F.sequence(F.lit(1), F.lit(width).cast("long")),
-        lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0)) / F.col("n_ratings"),
-    )
-    profiles = materialize(counts.withColumn("counts", fractions), "profiles")
-    points = profiles.withColumn("features", array_to_vector("counts"))
+    profiles = genre_profiles(by_genre, movies, min_ratings)
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         # The block solver fails if there are fewer distinct profiles than segments.
         kmeans = KMeans(k=n_segments, maxIter=KMEANS_ITERATIONS, seed=seed, solver="row")
-        labelled = kmeans.setPredictionCol("segment").fit(points).transform(points)
+        labelled = kmeans.setPredictionCol("segment").fit(profiles).transform(profiles)
     return labelled.select("user_id", "n_ratings", "segment")
 
 

@@ -1,16 +1,20 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from reelmark import Rules
+from reelmark.models import factorization, interest
 from reelmark.models.evaluation import hold_out_latest
 from reelmark.models.factorization import FactorSettings, RatingMatrix
-from reelmark.models.genre_taste import genres_from_audience, segment_users
-from reelmark.models.search import best_matches
+from reelmark.models.genre_taste import genre_profiles, genres_from_audience, segment_users
+from reelmark.models.search import EFFORT, MovieIndex, best_matches
 from reelmark.models.taste import TasteModel
 from reelmark.operators.genres import ratings_by_genre
 from reelmark.session import isolated_session
+from reelmark.sources.scratch import materialize
 from reelmark.sources.tables import small_frame
-from tests.support import assert_same_rows, movie_frame, raw_frame, rows_of
+from tests.support import assert_same_rows, movie_frame, raw_frame, rows_of, shuffled_columns
 
 TRAITS = "bias double, factors array<double>"
 
@@ -57,6 +61,59 @@ def test_the_paged_search_equals_scoring_every_pair(any_scale):
     assert_same_rows(found, expected)
 
 
+def unit_vectors(spark, key, count, seed):
+    """Directions around a few dozen tastes. Without biases or lengths, no bound can skip any."""
+    tastes = np.random.default_rng(0).normal(size=(40, 16))
+    rng = np.random.default_rng(seed)
+    vectors = rng.choice(tastes, count) + rng.normal(size=(count, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(number, 0.0, vector) for number, vector in enumerate(vectors.tolist())]
+    return small_frame(spark, rows, f"{key} bigint, {TRAITS}"), vectors
+
+
+def test_scored_pairs_grow_with_the_root_of_the_catalog(spark):
+    users, _ = unit_vectors(spark, "user_id", 50, 1)
+    seen = small_frame(spark, [], "user_id bigint, movie_id bigint")
+    scored = []
+    for n_movies in (2_000, 32_000):
+        index = MovieIndex(unit_vectors(spark, "movie_id", n_movies, 2)[0])
+        chosen = dict(rows_of(index.requests(users, seen, 10, EFFORT), "user_id", "cells"))
+        scored.append(sum(index.cell_sizes[cells].sum() for cells in chosen.values()))
+    assert scored[1] < 4.2 * scored[0] and scored[1] < 0.12 * 50 * 32_000
+
+
+def test_the_search_finds_nearly_all_best_movies_and_fills_every_list(spark):
+    users, directions = unit_vectors(spark, "user_id", 200, 1)
+    movies, points = unit_vectors(spark, "movie_id", 20_000, 2)
+    ranking = np.argsort(-directions @ points.T, axis=1).tolist()
+    seen = [(0, movie) for movie in ranking[0][:-10]]
+    ranking[0] = ranking[0][-10:]
+    seen = small_frame(spark, seen, "user_id bigint, movie_id bigint")
+    found = set(rows_of(best_matches(users, movies, seen, 10), "user_id", "movie_id"))
+    best = {(user, movie) for user, own in enumerate(ranking) for movie in own[:10]}
+    assert len(found) == len(best) and len(found & best) >= 0.97 * len(best)
+    assert {movie for user, movie in found if user == 0} == set(ranking[0])
+
+
+def test_without_broadcasts_an_iteration_shuffles_vectors_but_no_ratings(at_scale):
+    cells = [(user, movie, 1.0) for user in range(30) for movie in range(user % 3, 9, 2)]
+    cells = small_frame(at_scale, cells, "user_id bigint, movie_id bigint, value double")
+    matrix = RatingMatrix(cells)
+    shuffled = set()
+
+    def note_shuffles(frame, label):
+        shuffled.update(shuffled_columns(frame))
+        return materialize(frame, label)
+
+    with patch.object(factorization, "materialize", note_shuffles):
+        matrix.factorize(FactorSettings(iterations=2))
+    assert "factors" in shuffled and "value" not in shuffled
+
+
+def test_models_get_seven_iterations():
+    assert min(FactorSettings().iterations, interest.DEFAULT_SETTINGS.iterations) >= 7
+
+
 def test_a_movie_that_is_learned_in_shards_gets_one_fitting_vector(spark):
     rng = np.random.default_rng(4)
     truth = rng.normal(size=(300, 2)) @ rng.normal(size=(2, 12))
@@ -120,3 +177,11 @@ def test_equal_profiles_share_a_segment_even_among_very_many_genres(spark):
     segments = segment_users(ratings_by_genre(raw_frame(spark, rows), movies), movies)
     labels = [row.segment for row in sorted(segments.collect())]
     assert labels == labels[:2] * 3 and labels[0] != labels[1]
+
+
+def test_each_of_three_hundred_genres_has_its_own_dimension(any_scale):
+    movies = movie_frame(any_scale, [(movie, "Yal", f"All|Genre {movie}") for movie in range(299)])
+    ratings = raw_frame(any_scale, [(movie, movie, 3.0, 0) for movie in range(299)])
+    profiles = genre_profiles(ratings_by_genre(ratings, movies), movies, min_ratings=1)
+    shares = np.array([row.features.toArray() for row in profiles.collect()])
+    assert shares.sum(axis=0).tolist() == [299, *[1] * 299]
