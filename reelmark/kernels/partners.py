@@ -12,25 +12,27 @@ def add_up_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     A row is one ``rating`` of the movie at ``place``, with the same user's ``partners`` and their
     ``marks``. Rows are sorted by place. Partners met fewer than ``needed`` times are left out,
-    except for the movies at either end of a batch, whose rows may continue in another.
+    unless the movie may have more rows: in another lane, or beyond either end of the batch.
     """
     for batch in batches:
         place = batch["place"].to_numpy()
-        at_an_end = np.isin(place, [*place[:1], *place[-1:]])
-        needed = np.where(at_an_end, 1, batch["needed"].to_numpy())
+        is_partial = np.isin(place, [*place[:1], *place[-1:]]) | (batch["n_lanes"].to_numpy() > 1)
         row = pc.list_parent_indices(batch["partners"]).to_numpy()
         meetings = pa.table(
             {
                 "place": place[row],
                 "partner": batch["partners"].flatten(),
-                "needed": needed[row],
+                "row": row,
                 "product": batch["rating"].to_numpy()[row] * batch["marks"].flatten().to_numpy(),
             }
         )
         sums = meetings.group_by(["place", "partner"], use_threads=False).aggregate(
-            [([], "count_all"), ("product", "sum"), ("needed", "min")]
+            [([], "count_all"), ("product", "sum"), ("row", "min")]
         )
-        is_later = pc.greater(sums["partner"], sums["place"])
-        kept = sums.filter(pc.and_(is_later, pc.less_equal(sums["needed_min"], sums["count_all"])))
-        columns = kept.select(["place", "partner", "count_all", "product_sum"])
-        yield from columns.rename_columns(["place", "partner", "n_shared", "product"]).to_batches()
+        sums = sums.rename_columns({"count_all": "n_shared", "product_sum": "product"})
+        first_row = sums["row_min"].to_numpy()
+        needed = batch["needed"].to_numpy()[first_row]
+        may_suffice = is_partial[first_row] | (sums["n_shared"].to_numpy() >= needed)
+        is_later = sums["partner"].to_numpy() > sums["place"].to_numpy()
+        kept = sums.append_column("needed", [needed]).filter(is_later & may_suffice)
+        yield from kept.select(["place", "partner", "n_shared", "product", "needed"]).to_batches()

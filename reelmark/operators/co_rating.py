@@ -9,9 +9,14 @@ A history costs the square of its length. Each movie therefore puts its raters w
 histories into reserve, fewer than a partner has to share with it, so that every true partner is
 still met through the others (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Reserves
 are only looked up for the partners that were met.
+
+If pairs must overlap by a share of their audiences, a partner has to share many raters, so reserves
+are drawn from all of them, and a slice ends before the movies that are too large to overlap so.
 """
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.kernels.partners import add_up_partners
@@ -31,8 +36,10 @@ RESERVE_SHARE = 0.8
 # Long histories are graded on a logarithmic scale with this many levels per doubling.
 LEVELS_PER_DOUBLING = 8
 
+ENTRY = ["place", "rating", "needed", "n_lanes"]
+SIZE_BOUND = ["n_votes", "max_partner_votes"]
 MEETING = ["place", "partner"]
-SUMS = "place bigint, partner bigint, n_shared bigint, product double"
+SUMS = "place bigint, partner bigint, n_shared bigint, product double, needed bigint"
 
 
 def co_rated_pairs(
@@ -40,26 +47,33 @@ def co_rated_pairs(
     known: DataFrame,
     chunk_size: int = CHUNK_SIZE,
     votes_per_lane: int = VOTES_PER_LANE,
+    min_overlap: Fraction = Fraction(0),
 ) -> DataFrame:
     """Every two ``known`` movies that share as many raters as both of them ask for, once.
 
     ``known`` has ``movie_id``, ``n_votes``, a positive ``min_shared`` and any further columns. The
     result has the two movies' rows as the structs ``a`` and ``b``, the exact ``n_shared``, and as
-    ``product`` the sum over the shared raters of one rating times the other.
+    ``product`` the sum over the shared raters of one rating times the other. Pairs whose Jaccard
+    overlap is below ``min_overlap`` are left out.
     """
     numbered = known.orderBy("n_votes", "movie_id").select(
         "*", F.monotonically_increasing_id().alias("place")
     )
     numbered = materialize(numbered, "known-movies")
     n_lanes = F.ceil(F.col("n_votes") / votes_per_lane).alias("n_lanes")
-    routes = numbered.select("movie_id", "place", F.col("min_shared").alias("needed"), n_lanes)
+    # Partners have at least the movie's own votes, which gives both bounds.
+    part, whole, n_votes = min_overlap.numerator, min_overlap.denominator, F.col("n_votes")
+    needed = F.greatest("min_shared", F.ceil(n_votes * 2 * part / (whole + part))).alias("needed")
+    bounds = [n_votes, (n_votes * whole / part).alias("max_partner_votes")] if part else []
+    routes = numbered.select("movie_id", "place", needed, n_lanes, *bounds)
     entries = lookup_join(ratings.select(*PAIR, "rating"), routes, "movie_id").drop("movie_id")
     entries = materialize(entries, "known-ratings")
 
     lengths = entries.groupBy("user_id").agg(F.count("*").alias("n_movies"))
-    long_histories = materialize(lengths.where(F.col("n_movies") > chunk_size), "long-histories")
+    reserve_above = 1 if min_overlap else chunk_size
+    long_histories = materialize(lengths.where(F.col("n_movies") > reserve_above), "histories")
     if long_histories.isEmpty():
-        sums = _add_up(_with_later_movies(entries))
+        sums = _add_up(_with_later_movies(entries, F.lit(True)))
     else:
         sums = _add_up_with_reserves(entries, long_histories, chunk_size)
     sums = materialize(sums, "co-ratings")
@@ -68,22 +82,31 @@ def co_rated_pairs(
     pairs = lookup_join(sums, movies.toDF("place", "a"), "place")
     pairs = lookup_join(pairs, movies.toDF("partner", "b"), "partner", skew_of=sums)
     enough = F.col("n_shared") >= F.greatest("a.min_shared", "b.min_shared")
-    return pairs.where(enough).select("a", "b", "n_shared", "product")
-
-
-def _with_later_movies(entries: DataFrame) -> DataFrame:
-    """Give each entry of a short history the places and ratings that follow it there."""
-    history = F.sort_array(F.collect_list(F.struct("place", "rating", "needed", "n_lanes")))
-    n_later = F.size("partners") - F.col("index") - 1
+    n_either = F.col("a.n_votes") + F.col("b.n_votes") - F.col("n_shared")
+    overlaps = F.col("n_shared") * whole >= n_either * part
+    return pairs.where(enough & overlaps).select("a", "b", "n_shared", "product")
+
+
+def _with_later_movies(entries: DataFrame, carries: Column) -> DataFrame:
+    """Give each entry of a short history that ``carries`` the places and ratings that follow it."""
+    fields = [name for name in (*ENTRY, *SIZE_BOUND) if name in entries.columns]
+    history = F.sort_array(F.collect_list(F.struct(*fields, carries.alias("carries"))))
+    lists = {"partners": F.col("history.place"), "marks": F.col("history.rating")}
+    n_reached = F.size("partners")
+    if "max_partner_votes" in fields:
+        lists["sizes"] = F.col("history.n_votes")
+        n_reached = F.size(F.filter("sizes", lambda size: size <= F.col("entry.max_partner_votes")))
     start = F.col("index") + 2
-    later = [F.slice(name, start, n_later).alias(name) for name in ("partners", "marks")]
+    later = [F.slice(name, start, "n_later").alias(name) for name in ("partners", "marks")]
     return (
         entries.groupBy("user_id")
         .agg(history.alias("history"))
-        .withColumns({"partners": F.col("history.place"), "marks": F.col("history.rating")})
-        .select("user_id", "partners", "marks", F.posexplode("history").alias("index", "entry"))
-        .where(n_later > 0)
-        .select("user_id", "entry.*", *later)
+        .withColumns(lists)
+        .select("user_id", *lists, F.posexplode("history").alias("index", "entry"))
+        .where("entry.carries")
+        .withColumn("n_later", n_reached - F.col("index") - 1)
+        .where(F.col("n_later") > 0)
+        .select("user_id", *(f"entry.{name}" for name in ENTRY), *later)
     )
 
 
@@ -100,12 +123,11 @@ def _with_chunks(entries: DataFrame, histories: DataFrame, chunk_size: int) -> D
 
 
 def _add_up(carried: DataFrame) -> DataFrame:
-    """The sums per meeting. A lane sees only part of a movie, so it may leave no partner out."""
+    """The sums of the meetings that happen as often as their movie needs."""
     lane = F.pmod(F.xxhash64("user_id"), F.col("n_lanes"))
-    needed = F.when(F.col("n_lanes") == 1, F.col("needed")).otherwise(1).alias("needed")
     return _total(
         carried.repartition("place", lane)
-        .select("place", "rating", needed, "partners", "marks")
+        .select(*ENTRY, "partners", "marks")
         .sortWithinPartitions("place")
         .mapInArrow(add_up_partners, SUMS)
     )
@@ -126,9 +148,12 @@ def _add_up_with_reserves(
 
     graded = with_reserve(avid)
     is_reserved = F.coalesce(F.col("level") >= F.col("from_level"), F.lit(False))
-    casual = lookup_join(entries, long_histories, "user_id", "anti")
-    short = _with_later_movies(with_reserve(casual))
-    chunked = _with_chunks(graded.where(~is_reserved), avid, chunk_size)
+    is_short = F.col("n_movies") <= chunk_size
+    casual = with_reserve(lookup_join(entries, long_histories, "user_id", "anti"))
+    whole = casual.unionByName(graded.where(is_short), allowMissingColumns=True)
+    short = _with_later_movies(whole, ~is_reserved)
+    carriers = graded.where(~is_short & ~is_reserved)
+    chunked = _with_chunks(carriers, avid.where(~is_short), chunk_size)
     met = materialize(_add_up(short.union(chunked.select(short.columns))), "met-partners")
 
     reserved = graded.where(is_reserved).select("user_id", "place", "rating")
@@ -138,7 +163,7 @@ def _add_up_with_reserves(
         .join(marks, ["user_id", "partner"])
         .select(*MEETING, F.lit(1), F.col("rating") * F.col("mark"))
     )
-    return _total(met.union(found))
+    return _total(met.union(found).withColumn("needed", F.lit(1)))
 
 
 def _reserves(avid: DataFrame) -> DataFrame:
@@ -158,6 +183,6 @@ def _reserves(avid: DataFrame) -> DataFrame:
 
 
 def _total(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(MEETING).agg(
-        F.sum("n_shared").alias("n_shared"), F.sum("product").alias("product")
-    )
+    sums = [F.sum(name).alias(name) for name in ("n_shared", "product")]
+    totals = parts.groupBy(MEETING).agg(*sums, F.min("needed").alias("needed"))
+    return totals.where(F.col("n_shared") >= F.col("needed")).drop("needed")

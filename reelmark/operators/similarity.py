@@ -41,19 +41,16 @@ def shared_audiences(
 ) -> DataFrame:
     """The pairs of movies with enough votes whose Jaccard ``overlap`` reaches ``min_overlap``.
 
-    Such a pair shares at least that part of either audience, which rules out nearly all others
-    before they are formed.
+    Such movies have audiences of like size and share a good part of them, which rules out most
+    other pairs before they are shuffled.
     """
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
-    part, whole = min_overlap.numerator, min_overlap.denominator
-    min_shared = F.ceil(F.col("n_votes") * part / whole).alias("min_shared")
-    known = _audiences(ratings, rules).select("movie_id", "n_votes", min_shared)
+    known = _audiences(ratings, rules).select("movie_id", "n_votes", F.lit(1).alias("min_shared"))
     n_shared = F.col("n_shared")
     n_either = F.col("a.n_votes") + F.col("b.n_votes") - n_shared
     return (
-        co_rated_pairs(ratings, known)
-        .where(n_shared * whole >= n_either * part)
+        co_rated_pairs(ratings, known, min_overlap=min_overlap)
         .select(
             F.least("a.movie_id", "b.movie_id").alias("movie_a"),
             F.greatest("a.movie_id", "b.movie_id").alias("movie_b"),

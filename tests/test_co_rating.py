@@ -1,12 +1,18 @@
 import random
+from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelmark.operators import co_rating
 from reelmark.operators.co_rating import co_rated_pairs
 from reelmark.operators.components import assign_groups
+from reelmark.operators.similarity import shared_audiences
+from reelmark.queries.inputs import stored_ratings
 from reelmark.session import isolated_session
-from reelmark.sources.tables import small_frame
+from reelmark.sources.tables import RawTables, small_frame
 from tests.support import assert_same_rows, raw_frame, rows_of
 
 
@@ -49,6 +55,33 @@ def test_co_rated_pairs_equal_a_comparison_of_all_pairs(at_scale, limits):
     assert_same_rows([(*sorted(row[:2]), *row[2:]) for row in found], expected)
 
 
+@pytest.mark.parametrize("limits", [{}, {"chunk_size": 7, "votes_per_lane": 20}])
+def test_pruning_by_overlap_loses_no_pair(at_scale, limits):
+    marks = audiences()
+    rows = [(user, movie, mark, 0) for movie in marks for user, mark in marks[movie].items()]
+    known = [(movie, len(marks[movie]), 1) for movie in marks]
+    known = small_frame(at_scale, known, "movie_id bigint, n_votes bigint, min_shared bigint")
+    expected = [
+        (a, b, len(marks[a].keys() & marks[b].keys()))
+        for a, b in combinations(sorted(marks), 2)
+        if 3 * len(marks[a].keys() & marks[b].keys()) >= len(marks[a] | marks[b])
+    ]
+    pairs = co_rated_pairs(raw_frame(at_scale, rows), known, min_overlap=Fraction(1, 3), **limits)
+    found = rows_of(pairs, "a.movie_id", "b.movie_id", "n_shared")
+    assert 0 < len(expected) < len(marks) * (len(marks) - 1) / 4
+    assert_same_rows([(*sorted(row[:2]), row[2]) for row in found], expected)
+
+
+def test_the_overlap_search_shuffles_under_a_third_of_all_meetings(spark, data_dir):
+    ratings = stored_ratings(RawTables(spark, data_dir))
+    with patch.object(co_rating, "_add_up", side_effect=co_rating._add_up) as add_up:
+        shared_audiences(ratings)
+    [(n_shuffled,)] = add_up.call_args.args[0].agg(F.sum(F.size("partners"))).collect()
+    known = ratings.groupBy("movie_id").count().where("count >= 50")
+    lengths = rows_of(ratings.join(known, "movie_id").groupBy("user_id").count(), "count")
+    assert 3 * n_shuffled < sum(n * (n - 1) / 2 for (n,) in lengths)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (5, 5), (999, 200)]
