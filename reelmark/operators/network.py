@@ -7,7 +7,7 @@ combined before the shuffle and `RepeatedJoin` spreads hot nodes, so no node is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.joins import RepeatedJoin
+from reelmark.operators.joins import RepeatedJoin, lookup_join
 from reelmark.operators.rankings import movie_totals, overall_mean, trusted_means
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.schemas import PAIR
@@ -82,12 +82,18 @@ def established_core(
         trusted = movie_totals(votes).where(F.col("n_votes") >= rules.min_votes)
         return materialize(trusted.join(candidates.select("movie_id"), "movie_id", "semi"), "core")
 
+    def established(votes: DataFrame) -> DataFrame:
+        histories = votes.groupBy("user_id").count()
+        return histories.where(F.col("count") >= min_ratings).select("user_id")
+
+    # The first round removes by far the most, so later ones scan only what it has left.
     core = survivors(edges, movies)
-    n_before, n_movies = None, core.count()
+    on_core = lookup_join(edges, core, "movie_id", "semi")
+    users = materialize(established(on_core), "core")
+    edges = materialize(lookup_join(on_core, users, "user_id", "semi", edges), "core-ratings")
+    n_before, core = core.count(), survivors(edges, core)
     with RepeatedJoin(edges) as graph:
-        while n_movies not in (0, n_before):
-            histories = graph.join(core.select("movie_id"), "movie_id").groupBy("user_id").count()
-            users = histories.where(F.col("count") >= min_ratings).select("user_id")
-            core = survivors(graph.join(users, "user_id"), core)
-            n_before, n_movies = n_movies, core.count()
+        while (n_movies := core.count()) not in (0, n_before):
+            users = established(graph.join(core.select("movie_id"), "movie_id"))
+            n_before, core = n_movies, survivors(graph.join(users, "user_id"), core)
     return trusted_means(core, rules)

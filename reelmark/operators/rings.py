@@ -2,6 +2,9 @@
 
 Accounts are never compared with each other. The search finds surges of like-minded votes in each
 movie's timeline, keeps the accounts that mainly exist for them, and joins surges that share one.
+
+A ring is a lead, not proof. First-time raters who flock to a premiere and agree on it look exactly
+like a push and are reported as one.
 """
 
 from dataclasses import dataclass

@@ -31,7 +31,7 @@ def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATER_RETENTION_SQL = f"""
-WITH dated AS (FROM {CLEAN} WHERE ts IS NOT NULL),
+WITH dated AS (FROM {CLEAN} WHERE ts > 0),
 cohorts AS (SELECT *, count(*) OVER (PARTITION BY first_year) AS size
             FROM (SELECT user_id, min(rating_year) AS first_year FROM dated GROUP BY user_id))
 SELECT first_year, rating_year, count(DISTINCT user_id) AS n_users,

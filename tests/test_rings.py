@@ -1,5 +1,6 @@
 from statistics import fmean
 
+import pytest
 from pytest import approx
 
 from reelmark.operators.rings import find_rings, ring_impact
@@ -28,3 +29,9 @@ def test_planted_rings_are_found_and_a_premiere_is_not(spark, planted_dir):
             honest = [row[2] for row in rows if row[1] == movie and row[0] not in members]
             assert impact[movie].n_ring_votes == len(members)
             assert impact[movie].avg_without_rings == approx(fmean(honest), abs=0.00501)
+
+
+@pytest.mark.parametrize(("marks", "n_reported"), [((3.0, 4.0, 5.0, 4.0), 40), ((2.0, 3.5), 0)])
+def test_first_time_raters_at_a_premiere_pass_for_a_ring_if_they_agree(spark, marks, n_reported):
+    rows = [(user, 1, marks[user % len(marks)], START + 1_000 * user) for user in range(40)]
+    assert find_rings(materialize(raw_frame(spark, rows), "ratings")).count() == n_reported
