@@ -27,6 +27,7 @@ FRAME_TAGS = frozenset({"nav", "aside", "footer"})
 FRAME_CLASSES = frozenset({"ad", "ads", "advert", "banner", "menu", "sidebar"})
 
 LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
+META_NAMES = ("name", "property", "http-equiv")
 
 
 class Page(NamedTuple):
@@ -64,7 +65,7 @@ def read_page(html: str) -> Page:
         elif tag == "html":
             language = language or attributes.get("lang") or attributes.get("xml:lang")
         elif tag == "meta" and "content" in attributes:
-            names = (attributes[key] for key in ("name", "property", "http-equiv") if key in attributes)
+            names = (attributes[key] for key in META_NAMES if key in attributes)
             metas.append((next(names, "").lower(), attributes["content"]))
     rest = html[done:].replace("\n", " ")
     language = language or dict(metas).get("content-language")
@@ -82,7 +83,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decode(text: str) -> str:
-    return unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _lines(pieces: list[str]) -> str:

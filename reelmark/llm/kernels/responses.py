@@ -79,7 +79,7 @@ def _read_body(payload: bytes, headers: list[tuple[str, str]]) -> dict:
         source = payload.decode("utf-8", "replace")
     if not content_type.startswith(HTML_TYPES):
         return {"text": source}
-    page = read_page(source.removeprefix("﻿"))
+    page = read_page(source.removeprefix("\ufeff"))
     return {"html": (page.title, page.language, page.metas, page.links), "text": page.text}
 
 

@@ -38,7 +38,7 @@ def bundle(answers: Batches) -> Batches:
 
 
 def reassemble(blocks: Batches, id_type: str) -> Batches:
-    """The ``doc_id`` and ``ids`` of each document, from the ``runs`` and ``bundles`` of its block."""
+    """Each document's ``doc_id`` and ``ids``, from the ``runs`` and ``bundles`` of its block."""
     for batch in blocks:
         for runs, bundles in zip(batch["runs"], batch["bundles"]):
             tokens = _tokens_by_slot(bundles.as_py() or [{"index": b"", "tokens": b""}])

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmark.llm.kernels.arrays import GOLDEN, binary_array, mix, offsets_of, raw_bytes, spread, sums
+from reelmark.llm.kernels.arrays import (
+    GOLDEN,
+    binary_array,
+    mix,
+    offsets_of,
+    raw_bytes,
+    spread,
+    sums,
+)
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 IS_WORD_BYTE = bytes(byte not in SEPARATORS for byte in range(256))

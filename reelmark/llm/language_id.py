@@ -58,7 +58,7 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
 
     def likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each text has letters, and its likelihood in each language, scaled to sum to 1."""
+        """Whether each text has letters, and its likelihoods by language, scaled to sum to 1."""
         owners, buckets = _trigrams(texts)
         sums = [np.bincount(owners, row[buckets], len(texts)) for row in self.log_probabilities]
         # Every byte lies in three trigrams, which would count its evidence three times.
@@ -130,7 +130,8 @@ def identify_languages(
 
     declared = F.coalesce("trust", F.array_repeat(F.lit(1.0), n_languages))
     posterior = _normalised(_product(_product("likelihood", "prior"), declared))
-    rows = with_fields(rows.join(F.broadcast(trust), "declared", "left"), record(posterior=posterior))
+    rows = rows.join(F.broadcast(trust), "declared", "left")
+    rows = with_fields(rows, record(posterior=posterior))
 
     def likeliest(shares: str) -> Column:
         place = F.array_position(F.col(shares), F.array_max(shares))

@@ -40,7 +40,7 @@ ODD_ROWS = [
     (4, prose(70, 2)),
     (4, prose(70, 2)),
     (4, prose(80, 3)),
-    (-(2**63), "Ünï 😀 cödé x İ 漢字かな\x00\x1c\x85 end."),
+    (-(2**63), "Ünï 😀 cödé\xa0x İ 漢字かな\x00\x1c\x85 end."),
     (2**63 - 1, LONG_TEXT),
     (5, "y" * 30_000),
 ]

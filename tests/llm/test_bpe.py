@@ -17,9 +17,14 @@ from tests.llm.support import ODD_ROWS, doc_frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, table_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TRICKY_SIGNS = "''  \n\tstrevmldS1½.é漢😀\xa0\x1c\x85\u0301"
 KINDS = byte_pairs.character_kinds()
 
 
+def encoding(pattern, ranks):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.read()
@@ -27,10 +32,10 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding(PATTERN, vocabulary.ranks)
 
 
-@given(st.lists(st.text("''  \n\tstrevmldS1½.é漢😀\xa0\x1c\x85́", max_size=14), max_size=5))
+@given(st.lists(st.text(TRICKY_SIGNS, max_size=14), max_size=5))
 @settings(max_examples=1_000, deadline=None, database=None)
 def test_words_are_the_matches_of_the_pattern(texts):
     words, counts = byte_pairs.pre_tokenize(pa.array(texts, pa.string()), KINDS)
@@ -39,11 +44,13 @@ def test_words_are_the_matches_of_the_pattern(texts):
     assert counts.tolist() == [*map(len, expected)]
 
 
-@pytest.mark.parametrize(("kind", "pattern"), [("LETTER", r"\pL"), ("NUMBER", r"\pN"), ("SPACE", r"\s")])
+@pytest.mark.parametrize(
+    ("kind", "pattern"), [("LETTER", r"\pL"), ("NUMBER", r"\pN"), ("SPACE", r"\s")]
+)
 def test_every_character_has_the_kind_that_the_library_gives_it(kind, pattern):
     signs = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     ranks = {bytes([byte]): byte for byte in range(256)}
-    picker = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    picker = encoding(pattern, ranks)
     picked = [*map(ord, bytes(picker.encode_ordinary(signs)).decode())]
     assert (KINDS == getattr(byte_pairs, kind)).nonzero()[0].tolist() == picked
 

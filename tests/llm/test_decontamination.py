@@ -66,7 +66,8 @@ def test_findings_equal_a_search_for_every_window(spark, limit):
 def test_hits_are_cut_out_and_one_word_in_twenty_contaminates(spark):
     rows = [(1, "Né, the Quiz-item. " + "x " * 36), (2, "quiz item " + "x " * 39), (3, "quiz")]
     found = find_contamination(doc_frame(spark, rows), item_frame(spark, [(1, "quiz item")]))
-    expected = [(1, True, "Né, the . " + "x " * 36), (2, False, " " + "x " * 39), (3, False, "quiz")]
+    expected = [(1, True, "Né, the . " + "x " * 36), (2, False, " " + "x " * 39)]
+    expected.append((3, False, "quiz"))
     assert_same_rows(rows_of(found, "doc_id", "contaminated", "clean_text"), expected)
 
 

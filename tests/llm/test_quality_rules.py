@@ -35,9 +35,10 @@ def statistics(text):
 
 
 def test_statistics_equal_a_count_by_hand_on_odd_rows(spark):
-    rng, pieces = random.Random(1), ["a", "b", "#😀", " ", " ", "\n", "\t", " "]
+    rng, pieces = random.Random(1), ["a", "b", "#😀", " ", " ", "\n", "\t", "\xa0"]
     rows = [*ODD_ROWS, *((n, "".join(rng.choices(pieces, k=n))) for n in range(0, 400, 3))]
-    found = judge_quality(with_clashing_columns(doc_frame(spark, rows), "KEPT", "n_words")).collect()
+    docs = with_clashing_columns(doc_frame(spark, rows), "KEPT", "n_words", "judged")
+    found = judge_quality(docs).collect()
     expected = [(doc_id, *statistics(text)) for doc_id, text in rows]
     assert_same_rows(picked(found, "doc_id", *STATISTICS), expected)
     assert not any(row.kept for row in found if row.base_failed)
@@ -51,7 +52,7 @@ def test_each_rule_removes_its_lines_and_spares_prose(spark):
         "boilerplate": ["© 2020 Velmor.", "This site uses cookies."],
         "punctuation": ["buy cheap lamps today", "WIN!! NOW!! HERE!!", "$$$ Go. ###"],
     }
-    text = "\n".join([*removed["navigation"], *body, *removed["boilerplate"], *removed["punctuation"]])
+    text = "\n".join([body[0], *sum(removed.values(), []), *body[1:]])
     [row] = judge_quality(doc_frame(spark, [(1, text)])).collect()
     assert row.clean_text == "\n".join(body) and row.kept
     assert {rule: row[f"n_{rule}_lines"] for rule in removed} == {

@@ -63,4 +63,5 @@ def test_each_shard_is_one_file(spark, tmp_path):
 
 def test_the_sample_is_stored_whole(spark, data_dir):
     expected = [(row[0], len(row[1].encode())) for row in table_rows(data_dir, "documents")]
-    assert_same_rows(queries.shard_assignment(spark, data_dir).select("doc_id", "n_bytes"), expected)
+    stored = queries.shard_assignment(spark, data_dir)
+    assert_same_rows(stored.select("doc_id", "n_bytes"), expected)
