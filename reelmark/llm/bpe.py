@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelmark.llm.columns import text_of
 from reelmark.llm.kernels.byte_pairs import character_kinds, merge_word
 from reelmark.llm.kernels.word_blocks import bundle, cut_blocks, join_strips, reassemble
-from reelmark.llm.tasks import map_values, share
+from reelmark.llm.tasks import map_batches, map_values, share
 from reelmark.session import shuffle_width
 from reelmark.sources.scratch import materialize_bucketed
 from reelmark.sources.tables import small_frame
@@ -89,7 +89,7 @@ def encode_texts(
     spark, id_type = docs.sparkSession, vocabulary.id_type
     kinds, ranks = share(spark, character_kinds()), share(spark, vocabulary.ranks)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    blocks = texts.mapInArrow(lambda rows: cut_blocks(rows, kinds.value, block_bytes), BLOCKS)
+    blocks = map_batches(texts, lambda rows: cut_blocks(rows, kinds.value, block_bytes), BLOCKS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(blocks, "word-blocks", "block")
 
@@ -103,12 +103,12 @@ def encode_texts(
     encoded = materialize_bucketed(encoded, "encoded-words", "word")
 
     answers = uses.join(encoded.hint("merge"), "word").select("block", "slot", "tokens")
-    bundles = answers.sortWithinPartitions("block", "slot").mapInArrow(bundle, BUNDLES)
+    bundles = map_batches(answers.sortWithinPartitions("block", "slot"), bundle, BUNDLES)
     by_block = bundles.groupBy("block").agg(
         F.collect_list(F.struct("index", "tokens")).alias("bundles")
     )
     complete = blocks.drop("words").join(by_block.hint("merge"), "block", "left")
-    return complete.mapInArrow(lambda rows: reassemble(rows, id_type), ENCODED)
+    return map_batches(complete, lambda rows: reassemble(rows, id_type), ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,4 +130,4 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         pieces.append(F.when(place > F.size("ids"), b"").otherwise(F.col(f"piece_{step}")))
     own_ids = F.slice("ids", "start", IDS_PER_STRIP).alias("ids")
     strips = strips.select("doc_id", "position", own_ids, F.concat(*pieces).alias("decoded"))
-    return strips.mapInArrow(join_strips, DECODED)
+    return map_batches(strips, join_strips, DECODED)

@@ -1,12 +1,12 @@
 """Running kernels inside tasks."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -32,6 +32,16 @@ def map_values(texts: Column, function: Callable, returns: str) -> Column:
     return map_slices(texts, lambda part: [*map(function, part.to_pylist())], returns)
 
 
+def map_batches(rows: DataFrame, kernel: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` for a kernel that needs much memory, which an idle worker should not keep."""
+
+    def run_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_kernel, returns)
+
+
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast a value of bounded size together with the code of its classes."""
     return spark.sparkContext.broadcast(_WithCode(value))
