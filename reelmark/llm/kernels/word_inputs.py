@@ -1,5 +1,6 @@
 """What the toxicity network reads: overlapping windows of words, and each word's features."""
 
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -75,13 +76,11 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([owners for owners, *_ in parts]), np.concatenate(features)
 
 
-def distinct_features(texts: pa.Array) -> list[np.ndarray]:
-    """The features that occur in each text."""
+def features_by_text(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the features of its distinct words."""
     words = normal_words(texts)
-    owners, features = word_features(words.values)
-    order = np.argsort(owners, kind="stable")
-    parts = np.split(features[order], np.searchsorted(owners[order], words.offsets[1:-1]))
-    return [pc.unique(part.view(np.int64)).to_numpy() for part in parts]
+    distinct = (words.values[start:stop].unique() for start, stop in pairwise(words.offsets))
+    return [word_features(own)[1].view(np.int64) for own in distinct]
 
 
 def add_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:

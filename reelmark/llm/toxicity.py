@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelmark.llm.columns import record, text_of, with_fields
 from reelmark.llm.kernels.arrays import offsets_of, spread
 from reelmark.llm.kernels.recurrent import AttentiveGru, sigmoid
-from reelmark.llm.kernels.word_inputs import WHOLE_WORD, Windows, add_rows, distinct_features
+from reelmark.llm.kernels.word_inputs import WHOLE_WORD, Windows, add_rows, features_by_text
 from reelmark.llm.tasks import map_slices, share
 from reelmark.session import core_count
 from reelmark.sources.scratch import materialize
@@ -94,7 +94,7 @@ def train_toxicity(
     sample, n_texts = _draw_sample(docs, labels, training)
     rows = sample.toArrow().sort_by("draw")
     is_toxic = rows["toxic"].to_numpy() > 0
-    features = _choose_features(sample, len(rows), int(is_toxic.sum()), training.max_features)
+    features = _choose_features(sample, training.max_features)
     vocabulary = features["feature"].to_numpy().view(np.uint64)
 
     # Whole words feed the first half of the inputs, character n-grams the second.
@@ -137,36 +137,38 @@ def _draw_sample(
     return materialize(chosen, "sample"), dict(draws.groupBy("toxic").count().collect())
 
 
-def _choose_features(sample: DataFrame, n_docs: int, n_toxic: int, most: int) -> pa.Table:
-    """The features that best mark toxic texts, with their ``strength``, and the commonest words."""
-    found = F.explode(map_slices(F.col("text"), distinct_features, "array<long>"))
+def _choose_features(sample: DataFrame, most: int) -> pa.Table:
+    """The features that best mark toxic texts, with their ``strength``, and the commonest words.
+
+    Each distinct word of a text is one observation. So a stem that several words share weighs more
+    than one word repeated.
+    """
+    found = F.explode(map_slices(F.col("text"), features_by_text, "array<long>"))
     dealt = sample.repartition(core_count(sample.sparkSession), "draw")
-    counts = (
-        dealt.select("toxic", found.alias("feature"))
-        .groupBy("feature")
-        .agg(F.count("*").alias("n_with"), F.sum("toxic").alias("n_toxic_with"))
-        .where(F.col("n_with") > 1)
-    )
+    by_feature = dealt.select("toxic", found.alias("feature")).groupBy("feature")
+    counts = by_feature.agg(F.count("*").alias("n_with"), F.sum("toxic").alias("n_toxic_with"))
+    counts = materialize(counts, "features")
     n_with, hits = F.col("n_with"), F.col("n_toxic_with")
+    is_word = F.col("feature").bitwiseAND(3) == WHOLE_WORD
+    n_all, n_toxic = counts.where(is_word).agg(F.sum(n_with), F.sum(hits)).fillna(0).first()
+
     g_statistic = 2 * (
-        _entropy(F.lit(n_toxic), F.lit(n_docs))
+        _entropy(F.lit(n_toxic), F.lit(n_all))
         - _entropy(hits, n_with)
-        - _entropy(n_toxic - hits, n_docs - n_with)
+        - _entropy(n_toxic - hits, n_all - n_with)
     )
-    evidence = F.when(hits * n_docs > n_with * n_toxic, g_statistic).otherwise(0.0)
+    evidence = F.when(hits * n_all > n_with * n_toxic, g_statistic).otherwise(0.0)
     strength = F.log(F.greatest(evidence / CHANCE_EVIDENCE, F.lit(1))) * (hits / n_with) ** 2
     rated = counts.withColumns({"evidence": evidence, "strength": strength})
-    rated = materialize(rated, "features")
     telling = rated.orderBy(F.desc("evidence"), "feature").limit(most)
-    words = rated.where(F.col("feature").bitwiseAND(3) == WHOLE_WORD)
-    common = words.orderBy(F.desc("n_with"), "feature").limit(most)
+    common = rated.where(is_word).orderBy(F.desc("n_with"), "feature").limit(most)
     return telling.union(common).distinct().toArrow().sort_by("feature")
 
 
-def _entropy(n_toxic: Column, n_docs: Column) -> Column:
-    """The information in the labels of so many documents, in nats."""
-    parts = n_toxic, n_docs - n_toxic
-    return sum(F.when(part > 0, part * F.log(n_docs / part)).otherwise(0) for part in parts)
+def _entropy(n_toxic: Column, n_all: Column) -> Column:
+    """The information in the labels of so many observations, in nats."""
+    parts = n_toxic, n_all - n_toxic
+    return sum(F.when(part > 0, part * F.log(n_all / part)).otherwise(0) for part in parts)
 
 
 def _fit(
