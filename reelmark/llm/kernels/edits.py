@@ -1,14 +1,27 @@
 """Edit similarity of two lines."""
 
-ANCHOR_CHARS = 24
+from collections.abc import Iterator
+from itertools import accumulate, starmap
+
+ANCHOR_CHARS = 12
+
+# Small pieces settle most near copies in linear time. Only other pairs go on to the large ones.
+PIECE_CHARS = (48, 32_768)
 
 
 def is_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether 1 - Levenshtein distance / longer length is at least ``min_percent``."""
+    """Whether 1 - Levenshtein distance / longer length is at least ``min_percent``.
+
+    The distance takes quadratic time, so lines longer than the largest piece are compared piece by
+    piece. That can overstate their distance a little, but never understate it.
+    """
     allowed = (100 - min_percent) * max(len(first), len(second)) // 100
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    return _upper_bound(first, second) <= allowed or edit_distance(first, second) <= allowed
+
+    def fits(size: int) -> bool:
+        distances = starmap(edit_distance, _aligned_pieces(first, second, size))
+        return all(total <= allowed for total in accumulate(distances))
+
+    return abs(len(first) - len(second)) <= allowed and any(map(fits, PIECE_CHARS))
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -27,17 +40,17 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _upper_bound(first: str, second: str) -> int:
-    """The edits needed if the lines are aligned on a piece from the middle, and so on.
-
-    This is nearly linear and settles most near copies, however long they are.
-    """
+def _aligned_pieces(first: str, second: str, size: int) -> Iterator[tuple[str, str]]:
+    """Halve the longer line, and cut the other at the nearest place that continues alike."""
     if first == second:
-        return 0
-    size = min(ANCHOR_CHARS, len(first) // 4)
-    for start in (len(first) // 2, len(first) // 4, 2 * len(first) // 3) if size > 3 else ():
-        found = second.find(first[start : start + size], max(start - len(first) // 16, 0))
-        if found >= 0:
-            before = _upper_bound(first[:start], second[:found])
-            return before + _upper_bound(first[start + size :], second[found + size :])
-    return max(len(first), len(second))
+        return
+    shorter, longer = sorted((first, second), key=lambda line: (len(line), line))
+    if len(longer) <= size:
+        yield longer, shorter
+        return
+    middle, expected = len(longer) // 2, len(shorter) // 2
+    anchor = longer[middle : middle + ANCHOR_CHARS]
+    found = {shorter.find(anchor, expected), shorter.rfind(anchor, 0, expected + ANCHOR_CHARS)}
+    cut = min(sorted(found - {-1}), key=lambda place: abs(place - expected), default=expected)
+    yield from _aligned_pieces(longer[:middle], shorter[:cut], size)
+    yield from _aligned_pieces(longer[middle:], shorter[cut:], size)
