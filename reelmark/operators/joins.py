@@ -115,8 +115,19 @@ def lookup_join(
         lookup = lookup.select(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = HotKeys.find(facts if skew_of is None else skew_of, keys)
-    return hot.scatter(facts).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
+    return _salted_join(facts, lookup, keys, how, facts if skew_of is None else skew_of)
+
+
+def bulky_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, skew_of: DataFrame
+) -> DataFrame:
+    """`lookup_join` for facts with large values and a narrow lookup that grows with them.
+
+    Such a lookup is never broadcast. Each task hashes its part of it and streams the facts past,
+    so that they are shuffled but not sorted.
+    """
+    _check_join(facts, lookup, keys, how)
+    return _salted_join(facts, lookup.hint("shuffle_hash"), keys, how, skew_of)
 
 
 class RepeatedJoin:
@@ -173,6 +184,13 @@ class RepeatedJoin:
         facts.count()
 
 
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, skew_of: DataFrame
+) -> DataFrame:
+    hot = HotKeys.find(skew_of, keys)
+    return hot.scatter(facts).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
+
+
 def _check_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted lookup cannot serve a {how!r} join")

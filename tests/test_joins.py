@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmark.operators.joins import HotKeys, RepeatedJoin, lookup_join
+from reelmark.operators.joins import HotKeys, RepeatedJoin, bulky_join, lookup_join
 from reelmark.operators.sifting import rows_with_keys, rows_without_keys
 from reelmark.session import isolated_session
 from reelmark.sources.tables import small_frame
@@ -37,6 +37,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, is_broadcast)
     assert ("BroadcastExchange" in plan) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_bulky_join_neither_broadcasts_nor_sorts(spark, how):
+    facts, lookup = facts_and_lookup(spark)
+    joined = bulky_join(facts, lookup, ["key"], how, skew_of=facts)
+    assert_same_rows(joined, facts.join(lookup, "key", how).collect())
+    assert "Broadcast" not in final_plan(joined) and "Sort" not in final_plan(joined)
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(at_scale):
     wide = isolated_session(at_scale, {"spark.sql.shuffle.partitions": 16})
     facts, lookup = facts_and_lookup(wide)
