@@ -13,6 +13,8 @@ from reelmark.llm.kernels.words import hash_words, normal_words
 EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
 WORDS_PER_TALLY = 255
 
+ROWS_AT_ONCE = 128
+
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
     """For each line of each text: a hash of its words in order, their SimHash and their variety."""
@@ -65,7 +67,8 @@ def verify_tile(
 
 def _near_pairs(simhashes: np.ndarray, max_bits: int) -> np.ndarray:
     bits = simhashes.view(np.uint64)
-    is_near = np.bitwise_count(bits[:, None] ^ bits) <= max_bits
+    parts = np.split(bits, range(ROWS_AT_ONCE, len(bits), ROWS_AT_ONCE))
+    is_near = np.concatenate([np.bitwise_count(part[:, None] ^ bits) <= max_bits for part in parts])
     np.fill_diagonal(is_near, False)
     return is_near
 

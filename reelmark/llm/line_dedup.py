@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from reelmark.llm.columns import let, pack, text_of, unpack
 from reelmark.llm.kernels.simhash import cluster_tile, fingerprint_lines, normalise, verify_tile
 from reelmark.llm.tasks import map_slices
-from reelmark.llm.tiles import assign_tiles, compare_tiles
+from reelmark.llm.tiles import connect_members
 from reelmark.operators.components import connected_components
-from reelmark.operators.joins import lookup_join
+from reelmark.operators.joins import bulky_join, lookup_join
 from reelmark.sources.scratch import materialize, materialize_and_release
 
 DOCUMENT = ["rank", "text_hash"]
@@ -31,8 +31,8 @@ FINGERPRINTS = "array<struct<digest: long, simhash: long, n_distinct: long>>"
 
 # Comparing a fingerprint with this many others costs about as much as shuffling it once more.
 CHANCE_BUCKET_SIZE = 512
-FINGERPRINTS_PER_CHUNK = 1_024
-LINES_PER_CHUNK = 1_024
+FINGERPRINTS_PER_CHUNK = 2_048
+LINES_PER_CHUNK = 256
 BYTES_PER_CHUNK = 8 << 20
 
 
@@ -60,12 +60,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     no lines. Rows that repeat both id and text are one document, and each gets its result. An
     empty table stays empty.
     """
-    keyed = pack(
-        docs,
-        rank=F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK)),
-        text_hash=F.xxhash64("doc_id", "text"),
-        text=F.col("text").cast("string"),
-    )
+    keys = {
+        "rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK)),
+        "text_hash": F.xxhash64("doc_id", "text"),
+    }
+    keyed = docs.select("doc_id", "text").withColumns(keys)
     fingerprints = map_slices(text_of(), fingerprint_lines, FINGERPRINTS)
     lines = keyed.select(*DOCUMENT, F.posexplode(fingerprints).alias("line_no", "line"))
     lines = lines.select(*DOCUMENT, "line_no", "line.*").where(F.col("n_distinct") > 0)
@@ -79,9 +78,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     keepers = _keepers(nodes, _similar_lines(nodes, keyed, lines, similarity))
     losers = lookup_join(lines, keepers, FORM).where(place != F.col("keeper"))
     removals = losers.groupBy(DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
+    removals = materialize(removals, "removals")
 
-    edited = lookup_join(keyed, materialize(removals, "removals"), DOCUMENT, "left", skew_of=lines)
-    text, removed = F.col("text"), F.col("removed")
+    edited = bulky_join(pack(docs, **keys), removals, DOCUMENT, "left", skew_of=lines)
+    text, removed = F.col("row.text").cast("string"), F.col("removed")
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unpack(
         edited,
@@ -113,27 +113,23 @@ def _similar_lines(
 ) -> DataFrame:
     """Links (node, root) that connect every two similar lines."""
     members = _near_fingerprints(nodes, similarity)
-    wanted = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    wanted = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
     wanted = wanted.join(nodes, "node").select("first.*", "node", "simhash", "buckets")
     by_document = wanted.groupBy(DOCUMENT).agg(
         F.collect_list(F.struct("line_no", "node", "simhash", "buckets")).alias("wanted")
     )
     by_document = materialize_and_release(by_document, "wanted-lines")
-    holders = lookup_join(keyed, by_document, DOCUMENT, skew_of=lines)
+    holders = bulky_join(keyed, by_document, DOCUMENT, "inner", skew_of=lines)
     fetched = let(
         F.split(text_of(), "\n"),
-        lambda own: F.transform("wanted", lambda entry: entry.withField("line", own[entry.line_no])),
+        lambda own: F.transform("wanted", lambda one: one.withField("line", own[one.line_no])),
     )
     texts = holders.select(F.inline(fetched)).withColumn("n_bytes", F.octet_length("line"))
     texts = texts.withColumn("line", map_slices(F.col("line"), normalise, "string"))
     texts = materialize_and_release(texts, "near-lines").withColumn("bucket", F.explode("buckets"))
     load = F.greatest(F.lit(1 / LINES_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)
-    return compare_tiles(
-        assign_tiles(texts, load),
-        partial(verify_tile, max_bits=similarity.max_bits, min_percent=similarity.min_percent),
-        ["node", "simhash", "line"],
-        "node long, root long",
-    )
+    verify = partial(verify_tile, max_bits=similarity.max_bits, min_percent=similarity.min_percent)
+    return connect_members(texts.drop("buckets"), load, verify, ["node", "simhash", "line"])
 
 
 def _near_fingerprints(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -142,12 +138,9 @@ def _near_fingerprints(nodes: DataFrame, similarity: LineSimilarity) -> DataFram
     masks = block_masks(similarity.max_bits, nodes.count())
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
     entries = fuzzy.select("node", "simhash", F.explode(keys).alias("bucket"))
-    return compare_tiles(
-        assign_tiles(entries, F.lit(1 / FINGERPRINTS_PER_CHUNK)),
-        partial(cluster_tile, max_bits=similarity.max_bits),
-        ["node", "simhash"],
-        "node long, bucket long",
-    ).distinct()
+    cluster = partial(cluster_tile, max_bits=similarity.max_bits)
+    load = F.lit(1 / FINGERPRINTS_PER_CHUNK)
+    return connect_members(entries, load, cluster, ["node", "simhash"]).toDF("node", "bucket")
 
 
 def _keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -19,20 +19,28 @@ from reelmark.sources.scratch import materialize
 
 TILE = ("bucket", "low_chunk", "high_chunk")
 TILES_PER_BATCH = 1_000
+LINKS = "node long, root long"
 
 
-def assign_tiles(members: DataFrame, load: Column) -> DataFrame:
+def assign_tiles(members: DataFrame, load: Column, is_settled: Column | None = None) -> DataFrame:
     """Repeat each member (``bucket``, ``node``) for the tiles of its chunk.
 
-    ``load`` is the share of a chunk that a member takes. The members are scanned twice.
+    ``load`` is the share of a chunk that a member takes. Settled members have chunks of their own,
+    which meet only those of the others. The members are scanned twice.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("chunks"))
-    large = materialize(sizes.where(F.col("chunks") > 1), "large-buckets")
-    n_chunks = F.coalesce("chunks", F.lit(1))
-    meetings = lookup_join(members, large, "bucket", "left").select(
+    is_open = F.lit(True) if is_settled is None else ~is_settled
+    sizes = members.groupBy("bucket").agg(
+        _n_chunks(load, is_open).alias("n_open"), _n_chunks(load, ~is_open).alias("n_settled")
+    )
+    large = materialize(sizes.where("n_open > 1 OR n_settled > 0"), "large-buckets")
+    n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.zeroifnull("n_settled")
+    chunk = F.when(is_open, _draw(n_open)).otherwise(n_open + _draw(n_settled))
+    n_met = F.when(is_open, n_open + n_settled).otherwise(n_open)
+    sized = lookup_join(members, large, "bucket", "left").where(n_met > 0)
+    meetings = sized.select(
         *members.columns,
-        F.pmod(F.xxhash64("node"), n_chunks).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("other"),
+        chunk.alias("chunk"),
+        F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"),
     )
     return meetings.select(
         *members.columns,
@@ -42,6 +50,35 @@ def assign_tiles(members: DataFrame, load: Column) -> DataFrame:
     )
 
 
+def connect_members(
+    members: DataFrame, load: Column, kernel: Callable[..., tuple], inputs: Iterable[str]
+) -> DataFrame:
+    """Links (node, root) that connect all members of a bucket that ``kernel`` would connect.
+
+    The kernel returns nodes with the smallest node of their group. First the smallest node of a
+    large bucket, its pivot, visits every chunk. Members connected to the pivot need not meet each
+    other, so a huge group of near copies costs little more than its size.
+    """
+    sizes = members.groupBy("bucket").agg(
+        _n_chunks(load, F.lit(True)).alias("n_chunks"), F.min("node").alias("pivot")
+    )
+    large = materialize(sizes.where(F.col("n_chunks") > 1), "pivots")
+    if large.isEmpty():
+        return compare_tiles(_alone(members, F.lit(0)), kernel, inputs, LINKS)
+    crowd = materialize(lookup_join(members, large, "bucket"), "crowd")
+    every_chunk, own_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1), _draw(F.col("n_chunks"))
+    chunks = F.when(F.col("node") == F.col("pivot"), every_chunk).otherwise(F.array(own_chunk))
+    visits = _alone(crowd.withColumn("chunk", F.explode(chunks)), F.col("chunk"))
+    first = materialize(compare_tiles(visits, kernel, inputs, LINKS).distinct(), "first-links")
+
+    reached = first.select("node", F.col("root").alias("pivot"), F.lit(True).alias("is_reached"))
+    marked = crowd.join(reached, ["node", "pivot"], "left")
+    rest = assign_tiles(marked, load, is_settled=F.col("is_reached").isNotNull())
+    small = _alone(lookup_join(members, large, "bucket", "anti"), F.lit(0))
+    tiles = small.union(rest.select(small.columns))
+    return first.union(compare_tiles(tiles, kernel, inputs, LINKS))
+
+
 def compare_tiles(
     rows: DataFrame, kernel: Callable[..., tuple], inputs: Iterable[str], returns: str
 ) -> DataFrame:
@@ -70,6 +107,19 @@ def compare_tiles(
     return dealt.sortWithinPartitions(*TILE).mapInArrow(run_kernel, returns)
 
 
+def _alone(members: DataFrame, chunk: Column) -> DataFrame:
+    """Let each ``chunk`` of a bucket meet only itself."""
+    return members.withColumns({"low_chunk": chunk, "high_chunk": chunk})
+
+
+def _n_chunks(load: Column, counts: Column) -> Column:
+    return F.ceil(F.sum(F.when(counts, F.least(load, F.lit(1))).otherwise(0)))
+
+
+def _draw(n_chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), n_chunks)
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The inputs of one tile after another, from batches that are sorted by tile.
 

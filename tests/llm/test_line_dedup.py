@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from unittest.mock import patch
 
 import numpy as np
@@ -116,6 +117,16 @@ def test_edit_similarity_equals_the_textbook_table(first, second):
     assert is_similar(first, second, 60) == (5 * row[-1] <= 2 * max(len(first), len(second)))
 
 
+def test_very_long_lines_are_compared_in_linear_time():
+    line, shuffled = (prose(100_000, seed, ["ba", "ce"]) for seed in (1, 2))
+    periodic = "a b c d e " * 60_000
+    started = time.process_time()
+    assert is_similar(line, with_changed_words(line, 2_000), 80)
+    assert is_similar(periodic, periodic[100_000:], 80)
+    assert not is_similar(line, shuffled, 80)
+    assert time.process_time() - started < 60
+
+
 def test_the_sample_equals_a_comparison_of_all_lines(spark, data_dir):
     rows = [row[:2] for row in table_rows(data_dir, "documents")]
     assert_same_rows(queries.deduplicated_lines(spark, data_dir), list(compare_all_lines(rows)))
