@@ -5,9 +5,12 @@
 3. The buckets of one leader are merged, so a text travels once per leader, not once per band.
 4. Pairs that share a band are verified on their full n-gram sets, in tiles of bounded size. Only
    link counts and a spanning forest leave a tile, never the pairs.
+
+Counting every link takes time that grows with the square of a group of different near copies.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -15,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.columns import pack, text_of, unpack
-from reelmark.llm.kernels.minhash import NO_LEADER, band_hashes, verify_tile
+from reelmark.llm.kernels.minhash import NO_LEADER, band_hashes, connect_texts, count_links
 from reelmark.llm.tasks import map_slices
-from reelmark.llm.tiles import assign_tiles, compare_tiles
+from reelmark.llm.tiles import assign_tiles, compare_tiles, connect_members
 from reelmark.operators.components import connected_components
-from reelmark.operators.joins import lookup_join
+from reelmark.operators.joins import bulky_join, lookup_join
 from reelmark.sources.scratch import materialize, materialize_and_release
 
-TEXTS_PER_CHUNK = 512
+TEXTS_PER_CHUNK = 256
 BYTES_PER_CHUNK = 2 << 20
 
 
@@ -69,7 +72,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     other. A null id is ignored in naming a class, so only a class of such rows has a null id. An
     empty table stays empty, and other columns are not read.
     """
-    rows, classes = _classify(docs, similarity)
+    rows, classes = _classify(docs, similarity, _all_links)
     return lookup_join(rows.select("doc_id", "digest"), classes, "digest").select(
         "doc_id", "class_id", "class_size", "n_links"
     )
@@ -79,13 +82,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each class of `jaccard_classes`, that with the smallest id.
 
     Null ids come last. Equal ids are ordered by a digest of the text, and of rows equal in both,
-    any one stays.
+    any one stays. Links are not counted, so even a huge class of near copies is cheap.
     """
-    rows, classes = _classify(docs, similarity)
+    rows, classes = _classify(docs, similarity, _spanning_links)
     repeated = classes.where(F.col("class_size") > 1)
     lookup = materialize(repeated.select("digest", "class_id", "is_first"), "repeated-texts")
     packed = pack(docs, doc_id=F.col("doc_id"), digest=_digest())
-    judged = lookup_join(packed, lookup, "digest", "left", skew_of=rows)
+    judged = bulky_join(packed, lookup, ["digest"], "left", skew_of=rows)
     stays = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))
     kept = judged.where(F.col("is_first").isNull() | stays)
     twins = rows.groupBy("doc_id", "digest").count().where(F.col("count") > 1)
@@ -93,7 +96,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack(kept if twins.isEmpty() else kept.dropDuplicates(["digest"]))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, similarity: Similarity, verify: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each row's text, and the class of each digest."""
     width, threshold = similarity.n_gram_words, similarity.threshold
     if width < 1:
@@ -110,13 +115,24 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     members = _with_texts(_candidates(nodes, banding), docs, rows)
     led_by = F.array_remove(F.array_distinct("leaders"), NO_LEADER)
     load = F.greatest(F.lit(1 / TEXTS_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)
-    verified = compare_tiles(
-        assign_tiles(members.withColumn("bucket", F.explode(led_by)), load),
-        partial(verify_tile, width=width, threshold=threshold),
+    members = members.withColumn("bucket", F.explode(led_by))
+    verified = verify(members, load, width=width, threshold=threshold)
+    return rows, _name_classes(nodes, materialize(verified, "links"))
+
+
+def _all_links(members: DataFrame, load: Column, **measure: float) -> DataFrame:
+    return compare_tiles(
+        assign_tiles(members, load),
+        partial(count_links, **measure),
         ["node", "text", "n_copies", "leaders", "bucket", "side"],
         "node long, n_links long, root long",
     )
-    return rows, _name_classes(nodes, materialize(verified, "links"))
+
+
+def _spanning_links(members: DataFrame, load: Column, **measure: float) -> DataFrame:
+    connect = partial(connect_texts, **measure)
+    links = connect_members(members, load, connect, ["node", "text", "leaders"])
+    return links.withColumn("n_links", F.lit(0))
 
 
 def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -139,7 +155,8 @@ def _with_texts(candidates: DataFrame, docs: DataFrame, rows: DataFrame) -> Data
     """Store the candidates with one copy of their text."""
     candidates = materialize_and_release(candidates, "candidates")
     texts = docs.select("doc_id", _digest().alias("digest"), text_of().alias("text"))
-    found = lookup_join(texts, candidates.select("digest", "first_id"), "digest", skew_of=rows)
+    wanted = candidates.select("digest", "first_id")
+    found = bulky_join(texts, wanted, ["digest"], "inner", skew_of=rows)
     firsts = found.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("digest", "text")
     members = firsts.dropDuplicates(["digest"]).join(candidates, "digest")
     return materialize_and_release(members, "members")

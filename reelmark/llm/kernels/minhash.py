@@ -44,7 +44,7 @@ def band_hashes(texts: pa.Array, width: int, n_bands: int, n_rows: int) -> pa.Ar
     return pa.ListArray.from_arrays(offsets, bands.T.ravel().view(np.int64))
 
 
-def verify_tile(
+def count_links(
     nodes: np.ndarray,
     texts: np.ndarray,
     n_copies: np.ndarray,
@@ -65,11 +65,27 @@ def verify_tile(
     return nodes[used][n_links > 0], n_links[n_links > 0], roots[n_links > 0]
 
 
+def connect_texts(
+    nodes: np.ndarray, texts: np.ndarray, leaders: np.ndarray, width: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that are linked, directly or not, to a smaller one, and the smallest such."""
+    links = _jaccard(pa.array(texts), width) >= threshold
+    met = np.zeros_like(links)
+    for band in np.stack(leaders).T:
+        met |= _meetings(band)
+    roots = group_roots(nodes, links & met)
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
+def _meetings(band: np.ndarray) -> np.ndarray:
+    return (band[:, None] == band) & (band != NO_LEADER)
+
+
 def _first_met_under(leaders: np.ndarray, leader: int) -> np.ndarray:
     """The pairs whose first common bucket has this leader. No other tile counts them."""
     met, owned = np.zeros((2, len(leaders), len(leaders)), bool)
     for band in leaders.T:
-        meets = (band[:, None] == band) & (band != NO_LEADER)
+        meets = _meetings(band)
         owned |= meets & ~met & (band == leader)
         met |= meets
     return owned

@@ -66,8 +66,13 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs_also_in_tiles(at_scal
 def test_one_row_of_each_class_stays(spark):
     base = prose(100, 9)
     rows = [(None, base), (8, base), (7, with_changed_words(base, 1)), (9, base), *ODD_ROWS]
-    kept = drop_near_duplicates(with_clashing_columns(doc_frame(spark, rows))).collect()
+    copies = near_copies()
+    docs = with_clashing_columns(doc_frame(spark, rows + copies))
+    with patch.object(jaccard_join, "TEXTS_PER_CHUNK", 8):
+        kept = drop_near_duplicates(docs).collect()
+    class_ids = {class_id for _, class_id, *_ in compare_all_pairs(copies)}
     expected = {rows[2], *ODD_ROWS} - {(2, ""), (None, None)}
+    expected |= {row for row in copies if row[0] in class_ids}
     assert_same_rows(picked(kept, "doc_id", "text"), expected)
     assert_extras_kept(kept)
 
