@@ -9,7 +9,7 @@
 
 import math
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -102,10 +102,12 @@ def block_masks(max_bits: int, n_lines: int) -> list[int]:
         raise ValueError("max_bits must be from 0 to 16")
     wanted_bits = math.log2(max(n_lines / CHANCE_BUCKET_SIZE, 1))
     n_blocks = max(max_bits + 1, math.ceil(64 * max_bits / (64 - wanted_bits)))
-    edges = [1 << 64 * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [high - low for low, high in pairwise(edges)]
-    masks = map(sum, combinations(blocks, n_blocks - max_bits))
-    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
+    edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
+    blocks = [[1 << bit for bit in range(low, high)] for low, high in pairwise(edges)]
+    # Any part of a mask keeps the guarantee, and countless tiny buckets are slow to go through.
+    width = math.ceil(wanted_bits) + 2
+    masks = {sum([*chain(*own)][:width]) for own in combinations(blocks, n_blocks - max_bits)}
+    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in sorted(masks)]
 
 
 def _similar_lines(
