@@ -126,7 +126,9 @@ def _similar_lines(
         F.split(text_of(), "\n"),
         lambda own: F.transform("wanted", lambda one: one.withField("line", own[one.line_no])),
     )
-    texts = holders.select(F.inline(fetched)).withColumn("n_bytes", F.octet_length("line"))
+    # Repeated rows would bring a node many times, and all its copies would land in one tile.
+    texts = holders.select(F.inline(fetched)).distinct()
+    texts = texts.withColumn("n_bytes", F.octet_length("line"))
     texts = texts.withColumn("line", map_slices(F.col("line"), normalise, "string"))
     texts = materialize_and_release(texts, "near-lines").withColumn("bucket", F.explode("buckets"))
     load = F.greatest(F.lit(1 / LINES_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)

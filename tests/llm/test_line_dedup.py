@@ -13,6 +13,7 @@ from reelmark.llm import line_dedup, queries
 from reelmark.llm.kernels.edits import edit_distance, is_similar
 from reelmark.llm.kernels.simhash import fingerprint_lines
 from reelmark.llm.line_dedup import LineSimilarity, block_masks, dedup_lines
+from reelmark.llm.tiles import connect_members
 from reelmark.session import isolated_session
 from tests.llm.support import (
     ODD_ROWS,
@@ -90,6 +91,15 @@ def test_the_first_occurrence_stays_and_word_order_matters(spark):
     assert_same_rows(dedup_lines(doc_frame(spark, rows)), expected)
 
 
+def test_a_row_that_repeats_often_is_verified_once(spark):
+    line = prose(400, 1)
+    rows = [*[(1, line)] * 300, (2, with_changed_words(line, 1))]
+    with patch.object(line_dedup, "connect_members", side_effect=connect_members) as connect:
+        found = dedup_lines(doc_frame(spark, rows))
+    assert connect.call_args.args[0].count() == 2
+    assert_same_rows(found, [*[(1, line, 1, 0)] * 300, (2, "", 1, 1)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(doc_frame(spark, [])).collect() == []
 
