@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.llm.bpe import Vocabulary, decode_ids, encode_texts
-from reelmark.llm.columns import pack
 from reelmark.llm.decontamination import find_contamination
 from reelmark.llm.jaccard_join import drop_near_duplicates
 from reelmark.llm.line_dedup import dedup_lines
@@ -77,8 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """What an operator reads, with the whole ``row`` beside it."""
-    return pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    """What an operator reads, and beside it the ``row`` with an empty place for its text."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def _with_text(rows: DataFrame, text: Column) -> DataFrame:
