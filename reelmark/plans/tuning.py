@@ -117,12 +117,17 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _run_completely(result: DataFrame) -> _Run:
+def checked_totals(result: DataFrame) -> DataFrame:
+    """The rows and votes of ``result``, and a checksum that makes Spark compute every column."""
     every_column = F.bit_xor(F.xxhash64(*result.columns))
-    totals = result.agg(F.count("*"), F.sum("n_votes"), every_column)
+    return result.agg(F.count("*"), F.zeroifnull(F.sum("n_votes")), every_column)
+
+
+def _run_completely(result: DataFrame) -> _Run:
+    totals = checked_totals(result)
     started = time.perf_counter()
     [(n_movies, n_votes, _)] = totals.collect()
-    return _Run(n_movies, n_votes or 0, time.perf_counter() - started, executed_plan(totals))
+    return _Run(n_movies, n_votes, time.perf_counter() - started, executed_plan(totals))
 
 
 def _summary(plan: str) -> str:
