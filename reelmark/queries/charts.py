@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.functions.votes import best_first
-from reelmark.operators import rankings, timelines
+from reelmark.operators import chart_history, rankings, stability, timelines
 from reelmark.operators.cleaning import clean, clean_before_and_after
 from reelmark.queries.inputs import clean_totals, titled_means
 from reelmark.queries.sql_parts import (
+    ARRIVAL_DATE,
     BEST_FIRST,
     CLEAN,
+    COMPLETE,
     MOVIE_GENRES,
     ROUNDED_MEAN,
     WITH_FEED,
     genre_chart,
     titled,
 )
+from reelmark.sources.scratch import materialize
 from reelmark.sources.tables import RawTables
 
 VOTE_THRESHOLDS = (1, 10, 25, 50, 100, 500)
@@ -205,3 +208,49 @@ FROM (SELECT movie_id, rating_date, count(*) AS n_votes, avg(rating) AS avg_rati
       FROM clean WHERE ts IS NOT NULL GROUP BY ALL HAVING count(*) >= 20) AS busy
 WHERE 3 * n_votes >= prior_votes
 """
+
+
+def daily_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of the genre charts as they were known at the end of each day."""
+    tables = RawTables(spark, data_dir)
+    charts = chart_history.daily_charts(
+        tables.ratings, tables.rating_feed, tables.movies, tables.movie_changes
+    )
+    return materialize(charts, "chart-history")
+
+
+DAILY_CHART_HISTORY_SQL = f"""
+WITH arrivals AS (SELECT *, {ARRIVAL_DATE} AS known_on FROM rating_feed),
+edits AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(changed_at) / 86400) AS INTEGER)
+                    AS known_on FROM movie_changes),
+days AS (SELECT known_on AS chart_date FROM arrivals UNION SELECT known_on FROM edits),
+votes AS (
+    SELECT chart_date, movie_id, rating
+    FROM (FROM arrivals UNION ALL BY NAME SELECT *, DATE '-infinity' AS known_on FROM ratings)
+    JOIN days ON known_on <= chart_date WHERE {COMPLETE}
+    QUALIFY row_number() OVER (
+        PARTITION BY chart_date, user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
+means AS (
+    SELECT chart_date, movie_id, {ROUNDED_MEAN} AS avg_rating, count(*) AS n_votes
+    FROM votes WHERE rating BETWEEN 0.5 AND 5 GROUP BY ALL HAVING count(*) >= 50),
+listed AS (
+    SELECT chart_date, movie_id, title, genres
+    FROM (FROM edits UNION ALL BY NAME
+          SELECT *, false AS is_deleted, DATE '-infinity' AS known_on FROM movies)
+    JOIN days ON known_on <= chart_date
+    QUALIFY NOT is_deleted AND row_number() OVER (
+        PARTITION BY chart_date, movie_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)
+SELECT chart_date, genre,
+       CAST(row_number() OVER (PARTITION BY chart_date, genre ORDER BY {BEST_FIRST}) AS INTEGER)
+           AS genre_rank,
+       movie_id, title, avg_rating, n_votes
+FROM (SELECT *, unnest(string_split(genres, '|')) AS genre
+      FROM means JOIN listed USING (chart_date, movie_id))
+WHERE genre <> '(no genres listed)' QUALIFY genre_rank <= 3
+"""
+
+
+def chart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each ranked movie is to reach a genre's top three when its votes are redrawn."""
+    tables = RawTables(spark, data_dir)
+    return stability.top_chances(clean(tables.ratings), tables.movies)

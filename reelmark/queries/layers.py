@@ -10,6 +10,7 @@ from reelmark.operators.cleaning import clean
 from reelmark.plans import tuning
 from reelmark.plans.catalog_store import CatalogStore
 from reelmark.plans.gold import publish_gold
+from reelmark.plans.gold_profile import profile_gold
 from reelmark.plans.medallion import run_from_csv
 from reelmark.plans.silver import backfill_year, load_silver, merge_into_silver
 from reelmark.plans.vote_ledger import VoteLedger, refresh_top_rated
@@ -228,3 +229,9 @@ def join_strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and partition count of the per-movie aggregation under four shuffle settings."""
     return tuning.compare_shuffles(stored_silver(RawTables(spark, data_dir)))
+
+
+def gold_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan, stages, tasks and shuffled bytes of each gold table, with silver cached and not."""
+    tables = RawTables(spark, data_dir)
+    return profile_gold(stored_silver(tables), tables.movies)

@@ -75,6 +75,63 @@ def shuffle_settings_report(rows, facts):
         assert row.adaptive or row.actual_partitions == row.shuffle_partitions
 
 
+@check
+def gold_run_profile(rows, facts):
+    totals = {(row.gold_table, row.cached): (row.n_rows, row.n_votes) for row in rows}
+    ranked = (len(facts.ranked), sum(len(facts.by_movie[movie]) for movie in facts.ranked))
+    assert len(rows) == len(totals) == 6
+    assert totals.pop(("top_per_genre", True)) == totals.pop(("top_per_genre", False))
+    assert set(totals.values()) == {ranked}
+    for row in rows:
+        assert 2 <= row.n_stages <= row.n_tasks and row.shuffle_bytes > 0 and row.seconds > 0
+        assert row.cached == (row.cache_bytes > 0) == ("InMemoryRelation" in row.plan_text)
+
+
+@check
+def chart_stability(rows, facts):
+    rng, n_redraws, means = np.random.default_rng(5), 2_000, {}
+    for movie in sorted(facts.ranked, key=lambda movie: (-len(facts.by_movie[movie]), movie)):
+        stars = [row[2] for row in facts.by_movie[movie]]
+        sums = rng.choice(stars, (n_redraws, len(stars))).sum(axis=1)
+        means[movie] = (200 * sums + len(stars)) // (2 * len(stars))
+    entries = [(g, m, len(facts.by_movie[m])) for m in means for g in facts.genres[m]]
+    assert_same_rows([row[:3] for row in rows], entries)
+    for genre, found in _grouped(rows, lambda row: row.genre).items():
+        rivals = [movie for movie in means if genre in facts.genres[movie]]
+        best = np.argsort([-means[movie] for movie in rivals], axis=0, kind="stable")[:3]
+        expected = dict(zip(rivals, np.bincount(best.ravel(), minlength=len(rivals)) / n_redraws))
+        assert {row.movie_id: row.top_chance for row in found} == approx(expected, abs=0.07)
+        assert sum(row.top_chance for row in found) == approx(min(3, len(rivals)))
+
+
+@check
+def recommender_backtest(rows, facts):
+    def hundredths(movie):
+        votes = facts.by_movie[movie]
+        return (200 * sum(row[2] for row in votes) + len(votes)) // (2 * len(votes))
+
+    most_rated = sorted(facts.ranked, key=lambda movie: (-len(facts.by_movie[movie]), movie))
+    top_rated = sorted(most_rated, key=lambda movie: -hundredths(movie))
+    unseen = {u: facts.ranked - {row[1] for row in facts.by_user[u]} for u in facts.active}
+    targets = defaultdict(set)
+    for user, movie, rating, _ in cleaned([row[:4] for row in facts.feed]):
+        if rating >= 4 and movie in unseen.get(user, ()):
+            targets[user].add(movie)
+    assert sorted(row.user_id for row in rows) == sorted(targets)
+    by_chance = 0
+    for row in rows:
+        wanted, open_to, offers = targets[row.user_id], unseen[row.user_id], row.model_movie_ids
+        assert len(offers) == len(open_to.intersection(offers)) == min(10, len(open_to))
+        lists = ([m for m in one if m in open_to][:10] for one in (top_rated, most_rated, offers))
+        hits = [len(wanted.intersection(one)) for one in lists]
+        assert [row.top_rated_hits, row.most_rated_hits, row.model_hits] == hits
+        assert row.n_targets == len(wanted)
+        by_chance += len(wanted) * len(offers) / len(open_to)
+    lift = sum(row.model_hits for row in rows) / by_chance
+    assert lift >= 2 or min(len(facts.ranked), len(rows)) < 200
+    return lift
+
+
 @check
 def approx_genre_raters(rows, facts):
     voters = defaultdict(list)

@@ -5,7 +5,7 @@ import pytest
 from reelmark.queries.registry import QUERIES
 from tests.support import STATEMENTS, assert_matches_sql
 
-ALWAYS_HAVE_ROWS = {"join_strategy_report": 2, "shuffle_settings_report": 4}
+ALWAYS_HAVE_ROWS = {"join_strategy_report": 2, "shuffle_settings_report": 4, "gold_run_profile": 6}
 
 
 def test_every_statement_belongs_to_a_query():
