@@ -64,9 +64,10 @@ def _contenders(entries: DataFrame, top_n: int) -> DataFrame:
     worst = entries.select("genre", F.array_min("means").alias("worst"))
     firmest = top_per_group(worst, ["genre"], [F.desc("worst")], top_n, "place")
     bars = materialize(firmest.groupBy("genre").agg(F.min("worst").alias("bar")), "chart-bars")
+    redraws = F.posexplode("means").alias("redraw", "mean")
     return (
         lookup_join(entries, bars, "genre")
         .where(F.array_max("means") >= F.col("bar"))
-        .select("genre", "movie_id", "n_votes", "bar", F.posexplode("means").alias("redraw", "mean"))
+        .select("genre", "movie_id", "n_votes", "bar", redraws)
         .where(F.col("mean") >= F.col("bar"))
     )

@@ -50,7 +50,7 @@ def load_silver(raw: DataFrame, table: YearTable, rules: Rules = DEFAULT_RULES)
     its last stage, where Spark adds each task's figures once even if the task had to be run again.
     """
     counts = Observation()
-    tally = grouped_by_year(_filed(tally_pairs(raw), rules)).observe(counts, *rows_left(rules))
+    tally = grouped_by_year(filed(tally_pairs(raw), rules)).observe(counts, *rows_left(rules))
     table.overwrite(tally.where(F.col("rating").isNotNull()).drop("n_raw", "n_complete"))
     left = counts.get
     report = LoadReport(left, dict(table.year_counts().collect()))
@@ -88,8 +88,8 @@ def merge_into_silver(
             lambda: file_names(changes.select(F.explode("old_files").alias("file"))),
         )
         displaced = changes.where(F.col("old_rating").isNotNull()).select(PAIR)
-        staying = _filed(rows_without_keys(table.read_files(replaced), displaced), rules)
-        arriving = grouped_by_year(_filed(changes.select(RATING_COLUMNS), rules))
+        staying = filed(rows_without_keys(table.read_files(replaced), displaced), rules)
+        arriving = grouped_by_year(filed(changes.select(RATING_COLUMNS), rules))
         table.commit(table.stage(staying.unionByName(arriving)), replaced)
     logger.info("merged a batch into %s and rewrote %d files", table.path, len(replaced))
     return years
@@ -109,11 +109,11 @@ def backfill_year(
     winners = latest_per_pair(drop_incomplete(raw).where(F.col("ts") >= first_second))
     mixed = file_names(table.read_withheld().where(in_year))
     rows = winners.where(in_year).unionByName(table.read_files(mixed).where(~in_year))
-    staged = table.stage(grouped_by_year(_filed(rows, rules)))
+    staged = table.stage(grouped_by_year(filed(rows, rules)))
     table.commit(staged, [*table.files_of([year]), *mixed])
 
 
-def _filed(winners: DataFrame, rules: Rules) -> DataFrame:
+def filed(winners: DataFrame, rules: Rules) -> DataFrame:
     """Add the calendar columns, and file the ratings that are out of range as withheld.
 
     Without those, a later merge could not tell that an older valid rating has to stay out.

@@ -1,5 +1,6 @@
 """Building and maintaining the stored silver, gold and catalog tables."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from reelmark.plans.catalog_store import CatalogStore
 from reelmark.plans.gold import publish_gold
 from reelmark.plans.gold_profile import profile_gold
 from reelmark.plans.medallion import run_from_csv
+from reelmark.plans.purge import dormant_users, purge_users
 from reelmark.plans.silver import backfill_year, load_silver, merge_into_silver
 from reelmark.plans.vote_ledger import VoteLedger, refresh_top_rated
 from reelmark.queries.inputs import (
@@ -25,6 +27,7 @@ from reelmark.queries.sql_parts import (
     CLEAN,
     CSV_MOVIES,
     CSV_RATINGS,
+    ROUNDED_MEAN,
     WITH_FEED,
     cleaned,
     genre_chart,
@@ -34,10 +37,13 @@ from reelmark.session import side_by_side
 from reelmark.sources.csv_files import MOVIES_CSV, RATINGS_CSV
 from reelmark.sources.scratch import materialize, new_folder
 from reelmark.sources.tables import RawTables
+from reelmark.sources.year_table import YearTable
 from reelmark.streaming.replay import split_by
 
 N_FEED_BATCHES = 2
 
+DORMANT_SINCE = datetime(2010, 1, 1, tzinfo=UTC)
+
 GOLD_COLUMNS = ["movie_id", "title", "genres", "genre", "genre_rank", "avg_rating", "n_votes"]
 
 
@@ -165,6 +171,33 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_INCREMENTAL_REFRESH_SQL = f"SELECT movie_id, avg_rating, n_votes FROM {titled(WITH_FEED)}"
 
 
+def purge_dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stored silver and gold lose when the users who left before 2010 are erased."""
+    tables, folder = RawTables(spark, data_dir), new_folder(spark, "purge")
+    silver, gold_path = YearTable(spark, f"{folder}/silver"), f"{folder}/gold"
+    load_silver(tables.ratings, silver)
+    publish_gold(silver.read(), tables.movies, gold_path)
+    dormant = dormant_users(tables.ratings, tables.rating_feed, DORMANT_SINCE)
+    return purge_users(dormant, silver, tables.movies, gold_path)
+
+
+PURGE_DORMANT_USERS_SQL = f"""
+WITH before AS {CLEAN},
+dormant AS (SELECT user_id FROM ratings ANTI JOIN rating_feed USING (user_id)
+            GROUP BY user_id HAVING max(ts) > 0 AND max(ts) < epoch(DATE '2010-01-01')),
+votes AS (SELECT rating_year, movie_id, CASE WHEN dormant.user_id IS NULL THEN rating END AS rating
+          FROM before LEFT JOIN dormant ON before.user_id = dormant.user_id)
+SELECT 'silver' AS layer, rating_year, CAST(NULL AS BIGINT) AS movie_id, count(*) AS votes_before,
+       count(rating) AS votes_after, {ROUNDED_MEAN} AS avg_after
+FROM votes GROUP BY rating_year
+UNION ALL
+SELECT 'gold', NULL, movie_id, count(*),
+       CASE WHEN count(rating) >= 50 THEN count(rating) ELSE 0 END,
+       CASE WHEN count(rating) >= 50 THEN {ROUNDED_MEAN} END
+FROM votes SEMI JOIN movies USING (movie_id) GROUP BY movie_id HAVING count(*) >= 50
+"""
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after all additions, corrections and removals."""
     tables = RawTables(spark, data_dir)

@@ -6,7 +6,7 @@ COMPLETE = (
 VALID = f"{COMPLETE} AND rating BETWEEN 0.5 AND 5"
 RATING_DATE = "DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)"
 ARRIVAL_DATE = "DATE '1970-01-01' + CAST(floor(epoch(arrived_at) / 86400) AS INTEGER)"
-ROUNDED_MEAN = "floor((200 * sum(rating) + count(*)) / (2 * count(*))) / 100"
+ROUNDED_MEAN = "floor((200 * sum(rating) + count(rating)) / (2 * count(rating))) / 100"
 BEST_FIRST = "avg_rating DESC, n_votes DESC, movie_id"
 WITH_FEED = "(FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM rating_feed)"
 
