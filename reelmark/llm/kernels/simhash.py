@@ -1,4 +1,10 @@
-"""SimHash fingerprints of lines, and the comparison of the lines in one tile."""
+"""Digests and sketches of lines, and the comparison of the lines in one tile.
+
+A sketch is made of a line's character n-grams. Its MinHash bands decide which lines meet, and its
+independent SimHashes which of those are worth an edit distance.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -7,56 +13,89 @@ import pyarrow.compute as pc
 from reelmark.llm.kernels.arrays import GOLDEN, mix, offsets_of, spread, sums
 from reelmark.llm.kernels.edits import is_similar
 from reelmark.llm.kernels.graphs import group_roots
-from reelmark.llm.kernels.words import hash_words, normal_words
+from reelmark.llm.kernels.words import Words, hash_windows, hash_words, normal_words
+
+# Changing a fifth of a line word by word leaves a Jaccard similarity of about 0.5. Such a pair
+# shares one of these bands in 98% of cases.
+N_BANDS = 32
+MINIMA_PER_BAND = 3
+BANDS = [f"band_{number}" for number in range(N_BANDS)]
+SIMHASHES = [f"simhash_{number}" for number in range(4)]
 
-# Eight bits are counted at once, each in a byte, which holds the votes of up to 255 words.
+# The n-gram width from each line length on. Narrow n-grams survive more edits, but unrelated long
+# lines share most of theirs.
+WIDTH_FROM_LENGTH = {1: 3, 24: 4, 80: 5, 400: 6, 1_500: 8}
+
+# Eight bits are counted at once, each in a byte, which holds the votes of up to 255 n-grams.
 EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
-WORDS_PER_TALLY = 255
+VOTES_PER_TALLY = 255
 
 ROWS_AT_ONCE = 128
 
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
-    """For each line of each text: a hash of its words in order, their SimHash and their variety."""
+    """For each line of each text: two hashes of its words in order, and their number."""
     lines = pc.split_pattern(texts, "\n")
     words = normal_words(lines.flatten())
-    hashes = hash_words(words.values)
-    owners, places = spread(words.counts)
-    digests = sums(mix(hashes + places.view(np.uint64)), words.offsets)
-
-    # Each word votes once per line, or common words would make all long lines look alike.
-    entries = np.sort(owners.view(np.uint64) << 32 | hashes >> 32)
-    entries = np.delete(entries, np.flatnonzero(entries[1:] == entries[:-1]))
-    n_distinct = np.bincount((entries >> 32).view(np.int64), minlength=len(digests))
-    simhashes = np.zeros(len(digests), np.int64)
-    voters = mix((entries << 32) + GOLDEN)
-    simhashes[n_distinct > 0] = _majority_bits(voters, n_distinct[n_distinct > 0])
     fields = pa.StructArray.from_arrays(
-        [digests.view(np.int64), simhashes, n_distinct], ["digest", "simhash", "n_distinct"]
+        [*_digests(words), words.counts], ["digest", "checksum", "n_words"]
     )
     return pa.ListArray.from_arrays(lines.offsets, fields)
 
 
+def sketch_lines(texts: pa.Array, min_percent: int, min_words: int) -> pa.Array:
+    """For each text the sketches of its lines, each with an id and the digest of its line.
+
+    Two lines are compared at the n-gram width of the longer one. So a line has a sketch for its own
+    width and for that of every longer line that it could be similar to.
+    """
+    lines = pc.split_pattern(texts, "\n")
+    words = normal_words(lines.flatten())
+    forms = _joined(words)
+    lengths = pc.utf8_length(forms).to_numpy().astype(np.int64)
+    lengths *= [len(set(form.split())) >= min_words for form in forms.to_pylist()]
+    starts, widths = np.array([*WIDTH_FROM_LENGTH.items()]).T
+    own, last = np.searchsorted(starts, [lengths, 100 * lengths // max(min_percent, 1)], "right")
+    owners, steps = spread((last - own + 1) * (lengths > 0))
+    widths = widths[own[owners] - 1 + steps]
+    grams, counts = _distinct_grams(forms.take(owners), widths)
+
+    simhashes = []
+    for _ in SIMHASHES:
+        grams = mix(grams + GOLDEN)
+        simhashes.append(_majority_bits(grams, counts))
+    digests = _digests(words)[0][owners]
+    fields = pa.StructArray.from_arrays(
+        [digests + widths, digests, *simhashes, *_bands(grams, counts)],
+        ["sketch", "digest", *SIMHASHES, *BANDS],
+    )
+    offsets = np.searchsorted(owners, lines.offsets.to_numpy()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, fields)
+
+
 def normalise(lines: pa.Array) -> pa.Array:
     """The words of each line with one space between them."""
-    words = normal_words(lines)
-    lists = pa.LargeListArray.from_arrays(words.offsets, words.values.cast(pa.string()))
-    return pc.binary_join(lists, " ")
+    return _joined(normal_words(lines))
 
 
-def cluster_tile(nodes: np.ndarray, simhashes: np.ndarray, max_bits: int) -> tuple:
-    """The nodes that have a near fingerprint, each with the root of its chain of such."""
-    is_near = _near_pairs(simhashes, max_bits)
+def cluster_tile(
+    nodes: np.ndarray, bands: np.ndarray, *simhashes: np.ndarray, max_bits: int
+) -> tuple:
+    """The nodes that share a band with a near sketch, each with the root of its chain of such."""
+    _, groups, sizes = np.unique(bands, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(sizes[groups] > 1)
+    is_near = _near_pairs([bits[met] for bits in simhashes], max_bits)
+    is_near &= bands[met, None] == bands[met]
     used = np.flatnonzero(is_near.any(axis=1))
     if not len(used):
         return used, used
-    return nodes[used], group_roots(nodes[used], is_near[np.ix_(used, used)])
+    return nodes[met[used]], group_roots(nodes[met[used]], is_near[np.ix_(used, used)])
 
 
 def verify_tile(
-    nodes: np.ndarray, simhashes: np.ndarray, lines: np.ndarray, max_bits: int, min_percent: int
+    nodes: np.ndarray, lines: np.ndarray, *simhashes: np.ndarray, max_bits: int, min_percent: int
 ) -> tuple:
-    """Links that connect all lines with near fingerprints and enough edit similarity."""
+    """Links that connect all lines with near sketches and enough edit similarity."""
     roots = group_roots(
         nodes,
         _near_pairs(simhashes, max_bits),
@@ -65,10 +104,54 @@ def verify_tile(
     return nodes[nodes != roots], roots[nodes != roots]
 
 
-def _near_pairs(simhashes: np.ndarray, max_bits: int) -> np.ndarray:
-    bits = simhashes.view(np.uint64)
-    parts = np.split(bits, range(ROWS_AT_ONCE, len(bits), ROWS_AT_ONCE))
-    is_near = np.concatenate([np.bitwise_count(part[:, None] ^ bits) <= max_bits for part in parts])
+def _joined(words: Words) -> pa.Array:
+    lists = pa.LargeListArray.from_arrays(words.offsets, words.values.cast(pa.string()))
+    return pc.binary_join(lists, " ")
+
+
+def _digests(words: Words) -> list[np.ndarray]:
+    _, places = spread(words.counts)
+    terms = mix(hash_words(words.values) + places.view(np.uint64))
+    return [sums(own, words.offsets).view(np.int64) for own in (terms, mix(terms))]
+
+
+def _distinct_grams(lines: pa.Array, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each line's n-grams, and how many it has. Spaces pad both ends.
+
+    Each counts once per line, or common words would make all long lines look alike.
+    """
+    parts = [np.zeros(0, np.uint64)]
+    for width in np.unique(widths).tolist():
+        rows, margin = np.flatnonzero(widths == width), " " * (width - 1)
+        padded = [margin + line for line in lines.take(rows).to_pylist()]
+        signs = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), "<u4")
+        hashes = mix(hash_windows(signs.astype(np.uint64), width))
+        parts.append(np.repeat(rows.view(np.uint64), [*map(len, padded)]) << 32 | hashes >> 32)
+    entries = np.sort(np.concatenate(parts))
+    entries = np.delete(entries, np.flatnonzero(entries[1:] == entries[:-1]))
+    return entries << 32, np.bincount((entries >> 32).view(np.int64))
+
+
+def _bands(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    starts = offsets_of(counts)[:-1]
+    # Multiplying by an odd number permutes the odd numbers.
+    values = grams.astype(np.uint32) | 1
+    factors = mix(np.arange(1, N_BANDS * MINIMA_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
+    minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors | 1])
+    bands = np.arange(N_BANDS, dtype=np.uint64)[:, None]
+    for own in np.split(minima, MINIMA_PER_BAND):
+        bands = mix(bands * GOLDEN + own)
+    return bands.astype(np.int32)
+
+
+def _near_pairs(simhashes: Sequence[np.ndarray], max_bits: int) -> np.ndarray:
+    columns = [bits.view(np.uint64) for bits in simhashes]
+    distances = np.zeros((len(columns[0]),) * 2, np.uint16)
+    for start in range(0, len(distances), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        for bits in columns:
+            distances[rows] += np.bitwise_count(bits[rows, None] ^ bits)
+    is_near = distances <= max_bits
     np.fill_diagonal(is_near, False)
     return is_near
 
@@ -76,12 +159,13 @@ def _near_pairs(simhashes: np.ndarray, max_bits: int) -> np.ndarray:
 def _majority_bits(voters: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of voters, the bits that most of them have. The first voter breaks ties."""
     firsts = offsets_of(counts)[:-1]
-    n_tallies = -(-counts // WORDS_PER_TALLY)
+    n_tallies = -(-counts // VOTES_PER_TALLY)
     owners, places = spread(n_tallies)
-    starts = firsts[owners] + WORDS_PER_TALLY * places
+    starts = firsts[owners] + VOTES_PER_TALLY * places
     tallies = [np.add.reduceat(voters >> shift & EVERY_EIGHTH_BIT, starts) for shift in range(8)]
     by_bit = np.stack([tally.view(np.uint8) for tally in tallies], axis=1).reshape(-1, 64)
     votes = by_bit[places == 0].astype(np.int32)
-    np.add.at(votes, owners[places > 0], by_bit[places > 0])
+    for place in range(1, n_tallies.max(initial=0)):
+        votes[owners[places == place]] += by_bit[places == place]
     casting = np.unpackbits(mix(voters[firsts]).view(np.uint8)).reshape(-1, 64)
     return np.packbits(2 * votes + casting > counts[:, None].astype(np.int32)).view(np.int64)

@@ -1,22 +1,28 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-1. Every line is normalised and given a 64-bit SimHash. Equal lines become one node.
-2. Fingerprints that differ in k bits agree on some of their blocks if there are more than k, so
-   nodes are shuffled on those blocks and compared there.
-3. Only nodes with a near fingerprint have their text fetched and their edit similarity verified.
+1. Every line is normalised and hashed. Equal lines become one node.
+2. Its character n-grams give it MinHash bands and four 64-bit SimHashes. Nodes are shuffled on each
+   band, and those that share one have their SimHashes compared.
+3. Only nodes with near SimHashes have their text fetched and their edit similarity verified.
 4. Each connected group keeps its first occurrence.
 """
 
-import math
-from functools import partial
-from itertools import chain, combinations, pairwise
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.columns import let, pack, text_of, unpack
-from reelmark.llm.kernels.simhash import cluster_tile, fingerprint_lines, normalise, verify_tile
+from reelmark.llm.kernels.simhash import (
+    BANDS,
+    SIMHASHES,
+    cluster_tile,
+    fingerprint_lines,
+    normalise,
+    sketch_lines,
+    verify_tile,
+)
 from reelmark.llm.tasks import map_slices
 from reelmark.llm.tiles import connect_members
 from reelmark.operators.components import connected_components
@@ -24,27 +30,38 @@ from reelmark.operators.joins import bulky_join, lookup_join
 from reelmark.sources.scratch import materialize, materialize_and_release
 
 DOCUMENT = ["rank", "text_hash"]
-FORM = ["digest", "simhash"]
+FORM = ["digest", "checksum"]
 LAST_RANK = (1 << 63) - 1
 
-FINGERPRINTS = "array<struct<digest: long, simhash: long, n_distinct: long>>"
+FINGERPRINTS = "array<struct<digest: long, checksum: long, n_words: long>>"
+SKETCH_FIELDS = [*(f"{name}: long" for name in SIMHASHES), *(f"{name}: int" for name in BANDS)]
+SKETCHES = f"array<struct<sketch: long, digest: long, {', '.join(SKETCH_FIELDS)}>>"
 
-# Comparing a fingerprint with this many others costs about as much as shuffling it once more.
+# Sketching has work arrays with an entry per character, not per word.
+SKETCH_SLICE_BYTES = 1 << 16
+
+# Bands share buckets of about this size, because countless tiny buckets are slow to go through.
 CHANCE_BUCKET_SIZE = 512
 FINGERPRINTS_PER_CHUNK = 2_048
 LINES_PER_CHUNK = 256
 BYTES_PER_CHUNK = 8 << 20
 
+# The bands of a large corpus take turns, so that only a part of their shuffle is on disk at once.
+ENTRIES_PER_PASS = 12_000_000
+MAX_PASSES = 8
+
 
 class LineSimilarity(NamedTuple):
     """When two different lines count as the same.
 
-    Their fingerprints differ in at most ``max_bits``, and their edit similarity is at least
-    ``min_percent``. A line of fewer than ``min_words`` distinct words has no stable fingerprint
-    and matches only equal lines.
+    Their edit similarity is at least ``min_percent``. It is computed for lines that share a band
+    and whose SimHashes differ in at most ``max_bits`` of 256. Changing a fifth of a line word by
+    word flips about 70 bits; unrelated lines differ in about 120.
+
+    A line of fewer than ``min_words`` distinct words matches only equal lines.
     """
 
-    max_bits: int = 4
+    max_bits: int = 88
     min_percent: int = 80
     min_words: int = 5
 
@@ -67,13 +84,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     keyed = docs.select("doc_id", "text").withColumns(keys)
     fingerprints = map_slices(text_of(), fingerprint_lines, FINGERPRINTS)
     lines = keyed.select(*DOCUMENT, F.posexplode(fingerprints).alias("line_no", "line"))
-    lines = lines.select(*DOCUMENT, "line_no", "line.*").where(F.col("n_distinct") > 0)
+    lines = lines.select(*DOCUMENT, "line_no", "line.*").where(F.col("n_words") > 0)
     lines = materialize(lines, "lines")
 
     place = F.struct(*DOCUMENT, "line_no")
-    forms = lines.groupBy(*FORM, "n_distinct").agg(
-        F.min(place).alias("first"), F.count("*").alias("n_copies")
-    )
+    forms = lines.groupBy(FORM).agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
     nodes = materialize(forms.withColumn("node", F.monotonically_increasing_id()), "line-forms")
     keepers = _keepers(nodes, _similar_lines(nodes, keyed, lines, similarity))
     losers = lookup_join(lines, keepers, FORM).where(place != F.col("keeper"))
@@ -91,34 +106,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     )
 
 
-def block_masks(max_bits: int, n_lines: int) -> list[int]:
-    """Bit masks, under one of which any two fingerprints within ``max_bits`` are equal.
-
-    The 64 bits are cut into blocks, and a mask covers all but ``max_bits`` of them. More blocks
-    give more masks but wider ones. The count is chosen so that few of ``n_lines`` meet by chance;
-    the pairs found do not depend on it.
-    """
-    if not 0 <= max_bits <= 16:
-        raise ValueError("max_bits must be from 0 to 16")
-    wanted_bits = math.log2(max(n_lines / CHANCE_BUCKET_SIZE, 1))
-    n_blocks = max(max_bits + 1, math.ceil(64 * max_bits / (64 - wanted_bits)))
-    edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [[1 << bit for bit in range(low, high)] for low, high in pairwise(edges)]
-    # Any part of a mask keeps the guarantee, and countless tiny buckets are slow to go through.
-    width = math.ceil(wanted_bits) + 2
-    masks = {sum([*chain(*own)][:width]) for own in combinations(blocks, n_blocks - max_bits)}
-    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in sorted(masks)]
-
-
 def _similar_lines(
     nodes: DataFrame, keyed: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Links (node, root) that connect every two similar lines."""
-    members = _near_fingerprints(nodes, similarity)
-    wanted = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    wanted = wanted.join(nodes, "node").select("first.*", "node", "simhash", "buckets")
+    sketches = _sketches(keyed, similarity)
+    members = _near_sketches(sketches, similarity.max_bits)
+    wanted = members.groupBy("sketch").agg(F.collect_set("bucket").alias("buckets"))
+    wanted = wanted.join(sketches, "sketch").join(nodes, "digest")
+    wanted = wanted.select("first.*", "node", *SIMHASHES, "buckets")
     by_document = wanted.groupBy(DOCUMENT).agg(
-        F.collect_list(F.struct("line_no", "node", "simhash", "buckets")).alias("wanted")
+        F.collect_list(F.struct("line_no", "node", *SIMHASHES, "buckets")).alias("wanted")
     )
     by_document = materialize_and_release(by_document, "wanted-lines")
     holders = bulky_join(keyed, by_document, DOCUMENT, "inner", skew_of=lines)
@@ -133,18 +131,35 @@ def _similar_lines(
     texts = materialize_and_release(texts, "near-lines").withColumn("bucket", F.explode("buckets"))
     load = F.greatest(F.lit(1 / LINES_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)
     verify = partial(verify_tile, max_bits=similarity.max_bits, min_percent=similarity.min_percent)
-    return connect_members(texts.drop("buckets"), load, verify, ["node", "simhash", "line"])
+    return connect_members(texts.drop("buckets"), load, verify, ["node", "line", *SIMHASHES])
+
+
+def _sketches(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The stored sketches of all distinct lines."""
+    sketch = partial(
+        sketch_lines, min_percent=similarity.min_percent, min_words=similarity.min_words
+    )
+    sketches = docs.select(F.inline(map_slices(text_of(), sketch, SKETCHES, SKETCH_SLICE_BYTES)))
+    return materialize_and_release(sketches.distinct(), "line-sketches")
 
 
-def _near_fingerprints(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Rows (node, bucket) such that every two nodes with near fingerprints share a bucket."""
-    fuzzy = nodes.where(F.col("n_distinct") >= similarity.min_words)
-    masks = block_masks(similarity.max_bits, nodes.count())
-    keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    entries = fuzzy.select("node", "simhash", F.explode(keys).alias("bucket"))
-    cluster = partial(cluster_tile, max_bits=similarity.max_bits)
+def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
+    """Rows (sketch, bucket) such that every two near sketches with a common band share a bucket."""
+    n_sketches = sketches.count()
+    n_passes = min(n_sketches * len(BANDS) // ENTRIES_PER_PASS + 1, MAX_PASSES)
+    cluster = partial(cluster_tile, max_bits=max_bits)
     load = F.lit(1 / FINGERPRINTS_PER_CHUNK)
-    return connect_members(entries, load, cluster, ["node", "simhash"]).toDF("node", "bucket")
+
+    def search(bands: list[str]) -> DataFrame:
+        n_buckets = n_sketches * len(bands) // CHANCE_BUCKET_SIZE + 1
+        entries = sketches.select(
+            F.col("sketch").alias("node"), F.explode(F.array(*bands)).alias("band"), *SIMHASHES
+        )
+        dealt = entries.withColumn("bucket", F.pmod("band", F.lit(n_buckets).cast("long")))
+        members = connect_members(dealt, load, cluster, entries.columns)
+        return materialize_and_release(members.toDF("sketch", "bucket"), "near-sketches")
+
+    return reduce(DataFrame.union, (search(BANDS[turn::n_passes]) for turn in range(n_passes)))
 
 
 def _keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:

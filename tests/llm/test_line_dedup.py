@@ -1,18 +1,17 @@
 import random
 import re
 import time
+from bisect import bisect_left
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmark.llm import line_dedup, queries
 from reelmark.llm.kernels.edits import edit_distance, is_similar
-from reelmark.llm.kernels.simhash import fingerprint_lines
-from reelmark.llm.line_dedup import LineSimilarity, block_masks, dedup_lines
+from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
 from reelmark.session import isolated_session
 from tests.llm.support import (
@@ -30,8 +29,19 @@ from tests.support import assert_same_rows, table_rows
 RESULT = ("doc_id", "text", "n_lines", "n_removed_lines")
 
 
-def simhashes(lines):
-    return fingerprint_lines(pa.array(lines)).flatten().field("simhash").to_numpy().view(np.uint64)
+def similar_pairs(forms, min_percent):
+    """Try all pairs of lines, which come sorted by length, without any sketch.
+
+    To save time, two lines of over 40 characters must share a fifth of their word pairs.
+    """
+    lengths = [*map(len, forms)]
+    word_pairs = [set(map(" ".join, pairwise(form.split()))) for form in forms]
+    for second, own in enumerate(word_pairs):
+        least = len(own) / 5 if lengths[second] > 40 else 0
+        for first in range(bisect_left(lengths, lengths[second] * min_percent / 100), second):
+            if len(own & word_pairs[first]) >= least:
+                if is_similar(forms[first], forms[second], min_percent):
+                    yield first, second
 
 
 def compare_all_lines(rows, similarity=LineSimilarity()):
@@ -41,16 +51,8 @@ def compare_all_lines(rows, similarity=LineSimilarity()):
         for number, line in enumerate((text or "").split("\n")):
             if form := " ".join(re.findall(r"[^\W_]+", line.lower())):
                 places.setdefault(form, []).append((doc_id is None, doc_id, text, number))
-    forms = list(places)
-    bits = simhashes(forms)
-    is_fuzzy = np.array([len(set(form.split())) >= similarity.min_words for form in forms])
-    links = [
-        (first, second)
-        for first in np.flatnonzero(is_fuzzy)
-        for second in np.flatnonzero(np.bitwise_count(bits ^ bits[first]) <= similarity.max_bits)
-        if first < second and is_fuzzy[second]
-        if is_similar(forms[first], forms[second], similarity.min_percent)
-    ]
+    forms = sorted(places, key=len)
+    links = similar_pairs(forms, similarity.min_percent)
     groups = {}
     for form, root in zip(forms, components(len(forms), links)):
         groups.setdefault(root, []).extend(places[form])
@@ -104,15 +106,38 @@ def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(doc_frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-@pytest.mark.parametrize("max_bits", [0, 3, 6])
-def test_near_fingerprints_agree_under_some_mask(max_bits, n_lines):
-    rng, masks = random.Random(1), block_masks(max_bits, n_lines)
-    for _ in range(300):
-        difference = sum(1 << bit for bit in rng.sample(range(64), max_bits))
-        assert any(difference & mask == 0 for mask in masks)
-    widths = [(mask % 2**64).bit_count() for mask in masks]
-    assert n_lines / 2 ** np.mean(widths) <= line_dedup.CHANCE_BUCKET_SIZE
+def barely_similar(line, seed):
+    """The line with as many words changed as an edit similarity of 0.8 allows."""
+    rng, words = random.Random(seed), line.split()
+    for place in rng.sample(range(len(words)), len(words)):
+        old, words[place] = words[place], prose(1, rng.random()).strip(".")
+        if not is_similar(line, " ".join(words), 80):
+            words[place] = old
+            break
+    return " ".join(words)
+
+
+def test_nine_in_ten_lines_at_the_threshold_are_found_at_any_length(spark):
+    sizes = (6, 10, 20, 40, 60, 100, 250)
+    rows = []
+    for size in sizes:
+        lines = [prose(size, 1_000 * size + seed).replace(".", "") for seed in range(60)]
+        copies = [barely_similar(line, seed) for seed, line in enumerate(lines)]
+        rows += [(-size, "\n".join(lines)), (size, "\n".join(copies))]
+    found = dedup_lines(doc_frame(spark, rows)).collect()
+    removed = dict(picked(found, "doc_id", "n_removed_lines"))
+    assert all(removed[-size] == 0 and removed[size] >= 54 for size in sizes), removed
+
+
+def test_bands_that_take_turns_find_what_brute_force_finds(spark):
+    lines = [prose(size, size).replace(".", "") for size in range(8, 70)]
+    lines += [with_changed_words(line, 1) + " qrst" for line in lines]
+    pairs = combinations(enumerate(lines), 2)
+    expected = {later for (_, first), (later, second) in pairs if is_similar(first, second, 80)}
+    with patch.object(line_dedup, "ENTRIES_PER_PASS", 2_000):
+        found = dedup_lines(doc_frame(spark, list(enumerate(lines)))).collect()
+    assert len(expected) > 55
+    assert {row.doc_id for row in found if row.n_removed_lines} == expected
 
 
 @given(*[st.lists(st.sampled_from(["a", "b", "é", "abcdefghij"]), max_size=30).map("".join)] * 2)
