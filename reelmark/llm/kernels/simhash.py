@@ -43,7 +43,7 @@ def fingerprint_lines(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(lines.offsets, fields)
 
 
-def sketch_lines(texts: pa.Array, min_percent: int, min_words: int) -> pa.Array:
+def sketch_lines(texts: pa.Array, min_percent: int) -> pa.Array:
     """For each text the sketches of its lines, each with an id and the digest of its line.
 
     Two lines are compared at the n-gram width of the longer one. So a line has a sketch for its own
@@ -53,7 +53,6 @@ def sketch_lines(texts: pa.Array, min_percent: int, min_words: int) -> pa.Array:
     words = normal_words(lines.flatten())
     forms = _joined(words)
     lengths = pc.utf8_length(forms).to_numpy().astype(np.int64)
-    lengths *= [len(set(form.split())) >= min_words for form in forms.to_pylist()]
     starts, widths = np.array([*WIDTH_FROM_LENGTH.items()]).T
     own, last = np.searchsorted(starts, [lengths, 100 * lengths // max(min_percent, 1)], "right")
     owners, steps = spread((last - own + 1) * (lengths > 0))

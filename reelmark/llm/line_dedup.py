@@ -57,13 +57,10 @@ class LineSimilarity(NamedTuple):
     Their edit similarity is at least ``min_percent``. It is computed for lines that share a band
     and whose SimHashes differ in at most ``max_bits`` of 256. Changing a fifth of a line word by
     word flips about 70 bits; unrelated lines differ in about 120.
-
-    A line of fewer than ``min_words`` distinct words matches only equal lines.
     """
 
     max_bits: int = 88
     min_percent: int = 80
-    min_words: int = 5
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -110,7 +107,7 @@ def _similar_lines(
     nodes: DataFrame, keyed: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Links (node, root) that connect every two similar lines."""
-    sketches = _sketches(keyed, similarity)
+    sketches = _sketches(keyed, similarity.min_percent)
     members = _near_sketches(sketches, similarity.max_bits)
     wanted = members.groupBy("sketch").agg(F.collect_set("bucket").alias("buckets"))
     wanted = wanted.join(sketches, "sketch").join(nodes, "digest")
@@ -134,11 +131,9 @@ def _similar_lines(
     return connect_members(texts.drop("buckets"), load, verify, ["node", "line", *SIMHASHES])
 
 
-def _sketches(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _sketches(docs: DataFrame, min_percent: int) -> DataFrame:
     """The stored sketches of all distinct lines."""
-    sketch = partial(
-        sketch_lines, min_percent=similarity.min_percent, min_words=similarity.min_words
-    )
+    sketch = partial(sketch_lines, min_percent=min_percent)
     sketches = docs.select(F.inline(map_slices(text_of(), sketch, SKETCHES, SKETCH_SLICE_BYTES)))
     return materialize_and_release(sketches.distinct(), "line-sketches")
 

@@ -140,6 +140,14 @@ def test_bands_that_take_turns_find_what_brute_force_finds(spark):
     assert {row.doc_id for row in found if row.n_removed_lines} == expected
 
 
+def test_lines_of_few_words_reach_the_edit_check(spark):
+    # The misspellings are made up for the test.
+    firsts = ["All rights reserved", "Unsubscribe", "Read the full story", "la " * 30, "Home"]
+    seconds = ["All right reserved", "Unsubscribed", "Read the full storey", "la " * 33, "Hose"]
+    rows = [(1, "\n".join(firsts)), (2, "\n".join(seconds))]
+    assert_same_rows(dedup_lines(doc_frame(spark, rows)), [(*rows[0], 5, 0), (2, "Hose", 5, 4)])
+
+
 @given(*[st.lists(st.sampled_from(["a", "b", "é", "abcdefghij"]), max_size=30).map("".join)] * 2)
 @settings(max_examples=300, deadline=None, database=None)
 def test_edit_similarity_equals_the_textbook_table(first, second):
