@@ -11,6 +11,7 @@ from tests.llm.support import (
     doc_frame,
     picked,
     prose,
+    with_changed_words,
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
@@ -62,6 +63,17 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
     assert_same_rows(picked(tokenized, "doc_id", "text"), expected)
 
 
+def test_a_copy_with_a_word_changed_in_several_lines_does_not_reach_the_output(spark, tmp_path):
+    lines = [prose(n_words, 100 + n_words) for n_words in range(10, 41, 2)]
+    edited = [with_changed_words(line, 1 - place % 2, place) for place, line in enumerate(lines)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited)), (3, prose(100, 30))]
+    doc_frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    items = small_frame(spark, [(1, ITEM)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert_same_rows(picked(result, "doc_id", "text"), [rows[0], rows[2]])
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "decontamination"])
 def test_a_later_stage_leaves_odd_rows_as_they_are(spark, folder, name):
     kept = STAGES[name](spark, documents(spark, ODD_ROWS), folder).collect()
