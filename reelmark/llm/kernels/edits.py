@@ -3,25 +3,34 @@
 from collections.abc import Iterator
 from itertools import accumulate, starmap
 
+import numpy as np
+
 ANCHOR_CHARS = 12
 
 # Small pieces settle most near copies in linear time. Only other pairs go on to the large ones.
 PIECE_CHARS = (48, 32_768)
 
+# The band of the distance table is narrowed after so many columns.
+COLUMNS_PER_BAND = 2_048
+
 
 def is_similar(first: str, second: str, min_percent: int) -> bool:
     """Whether 1 - Levenshtein distance / longer length is at least ``min_percent``.
 
-    The distance takes quadratic time, so lines longer than the largest piece are compared piece by
-    piece. That can overstate their distance a little, but never understate it.
+    The distance takes quadratic time, so long lines are first compared piece by piece. That can
+    only overstate their distance, and pairs that it does not accept are settled exactly.
     """
-    allowed = (100 - min_percent) * max(len(first), len(second)) // 100
+    longest = max(len(first), len(second))
+    allowed = (100 - min_percent) * longest // 100
 
     def fits(size: int) -> bool:
         distances = starmap(edit_distance, _aligned_pieces(first, second, size))
         return all(total <= allowed for total in accumulate(distances))
 
-    return abs(len(first) - len(second)) <= allowed and any(map(fits, PIECE_CHARS))
+    if abs(len(first) - len(second)) > allowed:
+        return False
+    is_cut = longest > PIECE_CHARS[-1]
+    return any(map(fits, PIECE_CHARS)) or (is_cut and is_within(first, second, allowed))
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -29,15 +38,56 @@ def edit_distance(first: str, second: str) -> int:
     places: dict[str, int] = {}
     for place, sign in enumerate(first):
         places[sign] = places.get(sign, 0) | 1 << place
-    full = (1 << len(first)) - 1
-    rises, falls = full, 0
-    for sign in second:
+    rises, falls = _advance(places, second, len(first), (1 << len(first)) - 1, 0)
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def is_within(first: str, second: str, allowed: int) -> bool:
+    """Whether the Levenshtein distance is at most ``allowed``.
+
+    Only the band of rows from which the end can still be reached is computed (Ukkonen, 1985).
+    """
+    codes = np.frombuffer(first.encode("utf-32-le"), "<u4")
+    rows = column = np.arange(len(first) + 1)
+    for start in range(0, len(second), COLUMNS_PER_BAND):
+        signs = second[start : start + COLUMNS_PER_BAND]
+        surplus = len(first) - rows - (len(second) - start)
+        live = np.flatnonzero(column + abs(surplus) <= allowed)
+        if not len(live):
+            return False
+        reach = (rows + (allowed - column + surplus) // 2)[live].max() + len(signs)
+        rows = np.arange(rows[live[0]], min(reach, len(first)) + 1)
+        band = codes[rows[0] : rows[-1]]
+        steps = np.ones(len(band), np.int64)
+        steps[: live[-1] - live[0]] = np.diff(column[live[0] : live[-1] + 1])
+        places = {sign: _packed(band == ord(sign)) for sign in set(signs)}
+        rises, falls = _advance(places, signs, len(band), _packed(steps > 0), _packed(steps < 0))
+        steps = _unpacked(rises, len(band)) - _unpacked(falls, len(band))
+        column = np.append(column[live[0]] + len(signs), steps).cumsum()
+    return bool((column + len(first) - rows).min() <= allowed)
+
+
+def _advance(
+    places: dict[str, int], signs: str, n_rows: int, rises: int, falls: int
+) -> tuple[int, int]:
+    """The rows at which a column rises and falls, one column further for each of ``signs``."""
+    full = (1 << n_rows) - 1
+    for sign in signs:
         matches = places.get(sign, 0) | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         gains = (falls | full ^ (level | rises)) << 1 | 1
         losses = (rises & level) << 1
         rises, falls = (losses | full ^ (level | gains)) & full, gains & level & full
-    return len(second) + rises.bit_count() - falls.bit_count()
+    return rises, falls
+
+
+def _packed(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _unpacked(bits: int, count: int) -> np.ndarray:
+    data = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(data, count=count, bitorder="little").astype(np.int64)
 
 
 def _aligned_pieces(first: str, second: str, size: int) -> Iterator[tuple[str, str]]:

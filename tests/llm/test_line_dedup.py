@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmark.llm import line_dedup, queries
-from reelmark.llm.kernels.edits import edit_distance, is_similar
+from reelmark.llm.kernels import edits
+from reelmark.llm.kernels.edits import edit_distance, is_similar, is_within
 from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
 from reelmark.session import isolated_session
@@ -160,6 +161,23 @@ def test_edit_similarity_equals_the_textbook_table(first, second):
     assert is_similar(first, second, 60) == (5 * row[-1] <= 2 * max(len(first), len(second)))
 
 
+@given(st.text("abé", max_size=40), st.text("abé", max_size=40), st.integers(1, 9))
+@settings(max_examples=500, deadline=None, database=None)
+def test_the_banded_distance_is_exact(first, second, n_columns):
+    distance = edit_distance(first, second)
+    with patch.object(edits, "COLUMNS_PER_BAND", n_columns):
+        assert is_within(first, second, distance)
+        assert not is_within(first, second, distance - 1)
+
+
+def test_a_misleading_anchor_does_not_part_long_near_copies():
+    start, left, right = prose(200, 1), prose(6_000, 2), prose(7_000, 3)
+    anchor = "0123456789ab"
+    half = start + anchor + left
+    line = half + (anchor + right)[: len(half)]
+    assert is_similar(line, half + line[len(half) + 1 :], 80)
+
+
 def test_very_long_lines_are_compared_in_linear_time():
     line, shuffled = (prose(100_000, seed, ["ba", "ce"]) for seed in (1, 2))
     periodic = "a b c d e " * 60_000
