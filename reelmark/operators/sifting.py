@@ -1,50 +1,16 @@
-"""Look a batch of keys up in a much larger table without shuffling that table.
+"""Look a batch of keys up in a much larger table, keeping the order of its columns.
 
-Few keys are broadcast as they are. Many are condensed into a blocked Bloom filter of bounded size
-(Putze, Sanders and Singler, 2007), and only the rows that pass it go on to an exact join. Still
-more would fill the filter, and then the whole table is joined.
+Spark chooses the join and any runtime filter. Where a key may be hot, use `lookup_join` instead.
 """
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelmark.operators.joins import fits_broadcast
-
-# A key sets four bits of one 64-bit word. At four keys per word one stranger in 200 passes, and at
-# sixteen one in six.
-BITS_PER_KEY = 4
-KEYS_PER_WORD = 4
-MAX_KEYS_PER_WORD = 16
-MAX_WORDS = 1 << 22
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that match a row of the stored table ``keys`` in all its columns."""
-    candidates, _ = _preselect(table, keys)
-    return candidates.join(keys, keys.columns, "semi").select(table.columns)
+    return table.join(keys, keys.columns, "semi").select(table.columns)
 
 
 def rows_without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that `rows_with_keys` leaves out."""
-    candidates, strangers = _preselect(table, keys)
-    return strangers.unionByName(candidates.join(keys, keys.columns, "anti"))
-
-
-def _preselect(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``table`` into the rows that may match a key and those that cannot."""
-    if fits_broadcast(keys) or (n_keys := keys.count()) > MAX_WORDS * MAX_KEYS_PER_WORD:
-        return table, table.limit(0)
-    n_words = min(math.ceil((n_keys + 1) / KEYS_PER_WORD), MAX_WORDS)
-    key_hash = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(key_hash, 6 * BITS_PER_KEY), F.lit(n_words)).alias("_word")
-    pattern = F.lit(0)
-    for index in range(BITS_PER_KEY):
-        bit = F.shiftright(key_hash, 6 * index).bitwiseAND(63).cast("int")
-        pattern = pattern.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-    words = keys.groupBy(word).agg(F.bit_or(pattern).alias("_bits"))
-    probed = table.select("*", word).join(F.broadcast(words), "_word", "left")
-    may_match = F.col("_bits").bitwiseAND(pattern).eqNullSafe(pattern)
-    return tuple(probed.where(part).select(table.columns) for part in (may_match, ~may_match))
+    return table.join(keys, keys.columns, "anti").select(table.columns)

@@ -7,7 +7,7 @@ from reelmark.functions.catalog import genre_set
 from reelmark.functions.dates import time_slot
 from reelmark.functions.votes import mean_rating
 from reelmark.operators.cleaning import with_calendar
-from reelmark.operators.sifting import rows_with_keys
+from reelmark.operators.joins import lookup_join
 from reelmark.rules import DEFAULT_RULES, Rules
 from reelmark.sources.batch_tables import FoldingLog, Snapshot, hash_segment
 from reelmark.sources.scratch import materialize
@@ -88,7 +88,7 @@ class RatingSessions(StreamJob):
         )
         new = materialize(slots.drop("slot"), "slots")
         self._log.fold(before=batch_id)
-        old = _current(rows_with_keys(self._log.read(batch_id, near=new), new.select("user_id")))
+        old = _current(lookup_join(self._log.read(batch_id, near=new), new, "user_id", "semi"))
         spans = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         self._log.write(batch_id, self._merge(spans).where("is_new").drop("is_new"))
 

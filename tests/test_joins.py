@@ -80,3 +80,9 @@ def test_sifting_splits_a_table_exactly(any_scale):
     keys = lookup.select("key")
     assert_same_rows(rows_with_keys(table, keys), [row for row in FACTS if row[0] in wanted])
     assert_same_rows(rows_without_keys(table, keys), [row for row in FACTS if row[0] not in wanted])
+
+
+@pytest.mark.parametrize("sift", [rows_with_keys, rows_without_keys])
+def test_sifting_broadcasts_nothing_where_the_session_forbids_it(at_scale, sift):
+    table, lookup = facts_and_lookup(at_scale)
+    assert "BroadcastExchange" not in final_plan(sift(table, lookup.select("key")))
