@@ -9,6 +9,7 @@ if an operator has a column of the same name.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reelmark.llm.jaccard_join import drop_near_duplicates
 from reelmark.llm.line_dedup import dedup_lines
 from reelmark.llm.quality_rules import WORD, judge_quality
 from reelmark.llm.tables import TextTables
-from reelmark.sources.scratch import materialize_and_release
+from reelmark.sources.scratch import materialize_and_tidy
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written to the shared folder and reread."""
     docs = TextTables(spark, sf_dir).documents
     for name, stage in STAGES:
-        docs = materialize_and_release(stage(spark, docs, sf_dir), name)
+        docs = materialize_and_tidy(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

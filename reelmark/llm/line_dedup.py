@@ -27,7 +27,7 @@ from reelmark.llm.tasks import map_slices
 from reelmark.llm.tiles import connect_members
 from reelmark.operators.components import connected_components
 from reelmark.operators.joins import bulky_join, lookup_join
-from reelmark.sources.scratch import materialize, materialize_and_release
+from reelmark.sources.scratch import materialize, materialize_and_release, materialize_and_tidy
 
 DOCUMENT = ["rank", "text_hash"]
 FORM = ["digest", "checksum"]
@@ -48,7 +48,7 @@ BYTES_PER_CHUNK = 8 << 20
 
 # The bands of a large corpus take turns, so that only a part of their shuffle is on disk at once.
 ENTRIES_PER_PASS = 12_000_000
-MAX_PASSES = 8
+MAX_PASSES = 16
 
 
 class LineSimilarity(NamedTuple):
@@ -86,11 +86,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
     place = F.struct(*DOCUMENT, "line_no")
     forms = lines.groupBy(FORM).agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
-    nodes = materialize(forms.withColumn("node", F.monotonically_increasing_id()), "line-forms")
+    nodes = forms.withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize_and_release(nodes, "line-forms")
     keepers = _keepers(nodes, _similar_lines(nodes, keyed, lines, similarity))
     losers = lookup_join(lines, keepers, FORM).where(place != F.col("keeper"))
     removals = losers.groupBy(DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
-    removals = materialize(removals, "removals")
+    removals = materialize_and_release(removals, "removals")
 
     edited = bulky_join(pack(docs, **keys), removals, DOCUMENT, "left", skew_of=lines)
     text, removed = F.col("row.text").cast("string"), F.col("removed")
@@ -107,15 +108,9 @@ def _similar_lines(
     nodes: DataFrame, keyed: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Links (node, root) that connect every two similar lines."""
-    sketches = _sketches(keyed, similarity.min_percent)
-    members = _near_sketches(sketches, similarity.max_bits)
-    wanted = members.groupBy("sketch").agg(F.collect_set("bucket").alias("buckets"))
-    wanted = wanted.join(sketches, "sketch").join(nodes, "digest")
-    wanted = wanted.select("first.*", "node", *SIMHASHES, "buckets")
-    by_document = wanted.groupBy(DOCUMENT).agg(
-        F.collect_list(F.struct("line_no", "node", *SIMHASHES, "buckets")).alias("wanted")
-    )
-    by_document = materialize_and_release(by_document, "wanted-lines")
+    spark = nodes.sparkSession
+    find_wanted = partial(_wanted_lines, nodes, keyed, similarity)
+    by_document = materialize_and_tidy(spark, find_wanted, "wanted-lines")
     holders = bulky_join(keyed, by_document, DOCUMENT, "inner", skew_of=lines)
     fetched = let(
         F.split(text_of(), "\n"),
@@ -128,7 +123,21 @@ def _similar_lines(
     texts = materialize_and_release(texts, "near-lines").withColumn("bucket", F.explode("buckets"))
     load = F.greatest(F.lit(1 / LINES_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)
     verify = partial(verify_tile, max_bits=similarity.max_bits, min_percent=similarity.min_percent)
-    return connect_members(texts.drop("buckets"), load, verify, ["node", "line", *SIMHASHES])
+    inputs = ["node", "line", *SIMHASHES]
+    connect = partial(connect_members, texts.drop("buckets"), load, verify, inputs)
+    return materialize_and_tidy(spark, connect, "line-links")
+
+
+def _wanted_lines(nodes: DataFrame, keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per document, the nodes that it holds first and that share ``buckets`` with near ones."""
+    sketches = _sketches(keyed, similarity.min_percent)
+    members = _near_sketches(sketches, similarity.max_bits)
+    wanted = members.groupBy("sketch").agg(F.collect_set("bucket").alias("buckets"))
+    wanted = wanted.join(sketches, "sketch").join(nodes, "digest")
+    wanted = wanted.select("first.*", "node", *SIMHASHES, "buckets")
+    return wanted.groupBy(DOCUMENT).agg(
+        F.collect_list(F.struct("line_no", "node", *SIMHASHES, "buckets")).alias("wanted")
+    )
 
 
 def _sketches(docs: DataFrame, min_percent: int) -> DataFrame:

@@ -15,6 +15,7 @@ from reelmark.llm.kernels.edits import edit_distance, is_similar, is_within
 from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
 from reelmark.session import isolated_session
+from reelmark.sources import files, scratch
 from tests.llm.support import (
     ODD_ROWS,
     assert_extras_kept,
@@ -103,6 +104,25 @@ def test_a_row_that_repeats_often_is_verified_once(spark):
     assert_same_rows(found, [*[(1, line, 1, 0)] * 300, (2, "", 1, 1)])
 
 
+def test_sketches_leave_the_disk_before_lines_are_verified(spark):
+    folders, on_disk, new_folder = {}, [], scratch.new_folder
+
+    def note_folder(session, label):
+        folders[label] = new_folder(session, label)
+        return folders[label]
+
+    def note_disk(*arguments):
+        on_disk.append({label for label, path in folders.items() if files.exists(spark, path)})
+        return connect_members(*arguments)
+
+    line = prose(40, 1)
+    with patch.object(scratch, "new_folder", note_folder):
+        with patch.object(line_dedup, "connect_members", note_disk):
+            found = dedup_lines(doc_frame(spark, [(1, line), (2, with_changed_words(line, 1))]))
+    assert {"line-sketches", "near-sketches"} <= folders.keys() - on_disk[-1]
+    assert_same_rows(found, [(1, line, 1, 0), (2, "", 1, 1)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(doc_frame(spark, [])).collect() == []
 
