@@ -5,6 +5,8 @@ from itertools import accumulate, starmap
 
 import numpy as np
 
+from reelmark.llm.kernels.arrays import offsets_of
+
 ANCHOR_CHARS = 12
 
 # Small pieces settle most near copies in linear time. Only other pairs go on to the large ones.
@@ -13,6 +15,94 @@ PIECE_CHARS = (48, 32_768)
 # The band of the distance table is narrowed after so many columns.
 COLUMNS_PER_BAND = 2_048
 
+# Lines of up to so many words of bits, one bit per character, are compared many pairs at once.
+# That pays from some pairs on, and from some more for each word.
+WORD_BITS = 64
+MAX_WORDS = 64
+MIN_PAIRS, MIN_PAIRS_PER_WORD = 20, 5
+MAX_PAIRS = 8_192
+MAX_ENTRIES = 1 << 21
+
+# A line's bag counts its characters in so many classes, each up to eight, in unary.
+BAG_CLASSES = 32
+
+
+class EditCheck:
+    """`is_similar` for many pairs of the same lines, which are named by their positions."""
+
+    def __init__(self, lines: np.ndarray, min_percent: int) -> None:
+        self._min_percent = min_percent
+        self._lengths = np.fromiter(map(len, lines), np.int64)
+        is_held = self._lengths <= WORD_BITS * MAX_WORDS
+        self._starts = offsets_of(self._lengths * is_held)
+        signs = np.frombuffer("".join(lines[is_held]).encode("utf-32-le"), "<u4")
+        self._codes = np.cumsum(np.bincount(signs) > 0, dtype=np.int32)[signs]
+        self._n_codes = int(self._codes.max(initial=0)) + 1
+        classes = np.repeat(np.arange(len(lines), dtype=np.int32), np.diff(self._starts))
+        classes = classes * BAG_CLASSES + self._codes % BAG_CLASSES
+        counts = np.bincount(classes, minlength=len(lines) * BAG_CLASSES)
+        bags = ((1 << np.minimum(counts, 8)) - 1).astype(np.uint8).view(np.uint64)
+        self._bags = bags.reshape(len(lines), -1).T.copy()
+
+    def settle(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are similar, and which are still open because they are too long or too few.
+
+        An edit changes the bag and the length by two at most, which rules out many pairs unseen.
+        """
+        own, other = self._lengths[first], self._lengths[second]
+        shorter, longer = np.where(own <= other, [first, second], [second, first])
+        longest, changes = np.maximum(own, other), abs(own - other)
+        allowed, n_words = (100 - self._min_percent) * longest // 100, -(-longest // WORD_BITS)
+        is_open, is_link = changes <= allowed, np.zeros(len(first), bool)
+        for bags in self._bags:
+            changes += np.bitwise_count(bags[first] ^ bags[second])
+        is_open &= (changes <= 2 * allowed) | (n_words > MAX_WORDS)
+        for size in 1 << np.arange(MAX_WORDS.bit_length()):
+            pairs = np.flatnonzero(is_open & (size // 2 < n_words) & (n_words <= size))
+            if len(pairs) >= MIN_PAIRS + MIN_PAIRS_PER_WORD * size:
+                pairs = pairs[np.argsort(-longest[pairs])]
+                at_once = min(MAX_ENTRIES // max(size * WORD_BITS, self._n_codes), MAX_PAIRS)
+                for part in np.array_split(pairs, -(-len(pairs) // at_once)):
+                    is_link[part] = self._are_within(shorter[part], longer[part], allowed[part])
+                is_open[pairs] = False
+        return is_link, is_open
+
+    def _are_within(self, first: np.ndarray, second: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """`is_within` for pairs by falling length of ``second``, a word of rows at a time.
+
+        A word runs only through the columns that a path within ``allowed`` can cross (Hyyrö, 2003).
+        """
+        n_rows, totals = self._lengths[first], self._lengths[second]
+        left, right = (totals - n_rows - allowed).min() // 2, (totals - n_rows + allowed).max() // 2
+        n_running = np.searchsorted(-totals, -np.arange(totals[0])).tolist()
+        signs = self._table_places(second, 0, totals[0])
+        gained, lost = (np.full(signs.shape, bit, np.uint64) for bit in (1, 0))
+        one, last = np.uint64(1), np.uint64(WORD_BITS - 1)
+        for top in range(0, n_rows.max(), WORD_BITS):
+            table = np.zeros(self._n_codes * len(first), np.uint64)
+            for bit, places in enumerate(self._table_places(first, top, top + WORD_BITS)):
+                table[places] |= np.uint64(1 << bit)
+            falls = np.zeros(len(first), np.uint64)
+            rises = ~falls
+            for column in range(max(top + left - 1, 0), min(top + WORD_BITS + right, len(signs))):
+                n = n_running[column]
+                up, down, gain, loss = rises[:n], falls[:n], gained[column, :n], lost[column, :n]
+                matches = table.take(signs[column, :n]) | loss
+                level = (((matches & up) + up) ^ up) | matches | down
+                gains, losses = down | ~(level | up), up & level
+                gains_above, losses_above = gains << one | gain, losses << one | loss
+                gain[:], loss[:] = gains >> last, losses >> last
+                up[:], down[:] = losses_above | ~(level | gains_above), gains_above & level
+            unused = np.clip(top + WORD_BITS - n_rows, 0, WORD_BITS).astype(np.uint64)
+            totals += np.bitwise_count(rises << unused)
+            totals -= np.bitwise_count(falls << unused)
+        return totals <= allowed
+
+    def _table_places(self, lines: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Where some characters of each line lie in a table of all codes by these lines."""
+        codes = self._codes.take(np.arange(start, stop)[:, None] + self._starts[lines], mode="clip")
+        return codes * len(lines) + np.arange(len(lines))
+
 
 def is_similar(first: str, second: str, min_percent: int) -> bool:
     """Whether 1 - Levenshtein distance / longer length is at least ``min_percent``.

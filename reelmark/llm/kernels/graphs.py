@@ -26,3 +26,12 @@ def group_roots(
             reached += linked
         roots[reached] = nodes[seed]
     return roots
+
+
+def join_groups(groups: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Link pairs of rows. ``groups`` holds the first row of each row's group, and is updated."""
+    while (is_apart := groups[first] != groups[second]).any():
+        first, second = groups[first[is_apart]], groups[second[is_apart]]
+        np.minimum.at(groups, np.maximum(first, second), np.minimum(first, second))
+        while ((above := groups[groups]) != groups).any():
+            groups[:] = above

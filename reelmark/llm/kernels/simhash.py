@@ -4,15 +4,23 @@ A sketch is made of a line's character n-grams. Its MinHash bands decide which l
 independent SimHashes which of those are worth an edit distance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmark.llm.kernels.arrays import GOLDEN, mix, offsets_of, spread, sums
-from reelmark.llm.kernels.edits import is_similar
-from reelmark.llm.kernels.graphs import group_roots
+from reelmark.llm.kernels.arrays import (
+    GOLDEN,
+    binary_array,
+    mix,
+    offsets_of,
+    raw_bytes,
+    spread,
+    sums,
+)
+from reelmark.llm.kernels.edits import EditCheck, is_similar
+from reelmark.llm.kernels.graphs import group_roots, join_groups
 from reelmark.llm.kernels.words import Words, hash_windows, hash_words, normal_words
 
 # Changing a fifth of a line word by word leaves a Jaccard similarity of about 0.5. Such a pair
@@ -30,7 +38,20 @@ WIDTH_FROM_LENGTH = {1: 3, 24: 4, 80: 5, 400: 6, 1_500: 8}
 EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
 VOTES_PER_TALLY = 255
 
-ROWS_AT_ONCE = 128
+# One band of one sketch, as it travels in a parcel.
+ENTRY = np.dtype([("node", "<i8"), ("band", "<i4"), *((name, "<i8") for name in SIMHASHES)])
+
+DISTANCES_AT_ONCE = 1 << 18
+
+# Edit distances are cheaper in bulk, so near pairs are gathered until there are so many.
+PAIRS_AT_ONCE = 1 << 18
+
+# Of these, each group tries so many in turn, and at last all that still lead to another group.
+PAIRS_PER_GROUP = (1, 2, 8, np.inf)
+
+# Bands of up to so many sketches are gone through together, and so many lines pair by pair.
+SMALL_BAND = 96
+FEW_LINES = 16
 
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
@@ -77,29 +98,81 @@ def normalise(lines: pa.Array) -> pa.Array:
     return _joined(normal_words(lines))
 
 
+def pack_entries(
+    sketches: Iterator[pa.RecordBatch], bands: Sequence[str], skipped: np.ndarray, n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    """From each batch, one ``parcel`` of entries for each ``shard`` of the band values."""
+    for batch in filter(len, sketches):
+        entries = np.empty((len(bands), len(batch)), ENTRY)
+        entries["band"] = [batch[name].to_numpy() for name in bands]
+        for name in ("node", *SIMHASHES):
+            entries[name] = batch[name].to_numpy()
+        values = entries["band"].ravel().astype(np.int64)
+        sent = np.flatnonzero(~np.isin(values, skipped))
+        sent = sent[np.argsort(values[sent] % n_shards)]
+        shards, counts = np.unique(values[sent] % n_shards, return_counts=True)
+        parcels = binary_array(entries.take(sent).tobytes(), offsets_of(counts * ENTRY.itemsize))
+        yield pa.record_batch({"shard": shards, "parcel": parcels.cast(pa.binary())})
+
+
+def cluster_parcels(parcels: pa.Table, max_bits: int) -> pa.Table:
+    """`cluster_tile` for the entries in the parcels of one shard."""
+    entries = np.frombuffer(raw_bytes(parcels["parcel"].combine_chunks())[0], ENTRY)
+    found = cluster_tile(*(entries[name] for name in ENTRY.names), max_bits=max_bits)
+    return pa.table([*found], ["node", "root"])
+
+
 def cluster_tile(
     nodes: np.ndarray, bands: np.ndarray, *simhashes: np.ndarray, max_bits: int
 ) -> tuple:
     """The nodes that share a band with a near sketch, each with the root of its chain of such."""
-    _, groups, sizes = np.unique(bands, return_inverse=True, return_counts=True)
-    met = np.flatnonzero(sizes[groups] > 1)
-    is_near = _near_pairs([bits[met] for bits in simhashes], max_bits)
-    is_near &= bands[met, None] == bands[met]
-    used = np.flatnonzero(is_near.any(axis=1))
-    if not len(used):
-        return used, used
-    return nodes[met[used]], group_roots(nodes[met[used]], is_near[np.ix_(used, used)])
+    order = np.argsort(bands)
+    _, sizes = np.unique(bands, return_counts=True)
+    met, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    met = met[np.lexsort((nodes[met], bands[met]))]
+    nodes, bits = nodes[met], np.stack([own[met] for own in simhashes]).view(np.uint64)
+
+    groups, (owners, places) = np.arange(len(met)), spread(sizes)
+    n_later, first = sizes[owners] - places - 1, np.flatnonzero(sizes[owners] <= SMALL_BAND)
+    links = [np.zeros((2, 0), np.int64)]
+    for gap in range(1, n_later[first].max(initial=0) + 1):
+        first = first[n_later[first] >= gap]
+        near = first[_distances(bits.take(first, 1), bits.take(first + gap, 1)) <= max_bits]
+        links.append(np.stack([near, near + gap]))
+    join_groups(groups, *np.hstack(links))
+
+    for start, size in zip(offsets_of(sizes)[:-1][sizes > SMALL_BAND], sizes[sizes > SMALL_BAND]):
+        own = np.arange(size)
+        for pairs in _near_pairs(bits[:, start : start + size], max_bits, own):
+            join_groups(own, *pairs)
+        groups[start : start + size] = start + own
+    is_used = np.bincount(groups)[groups] > 1
+    return nodes[is_used], nodes[groups[is_used]]
 
 
 def verify_tile(
     nodes: np.ndarray, lines: np.ndarray, *simhashes: np.ndarray, max_bits: int, min_percent: int
 ) -> tuple:
     """Links that connect all lines with near sketches and enough edit similarity."""
-    roots = group_roots(
-        nodes,
-        _near_pairs(simhashes, max_bits),
-        lambda first, second: is_similar(lines[first], lines[second], min_percent),
-    )
+    order = np.argsort(nodes)
+    nodes, lines, bits = nodes[order], lines[order], np.stack(simhashes).take(order, 1)
+    bits = bits.view(np.uint64)
+
+    def is_link(first: int, second: int) -> bool:
+        return is_similar(lines[first], lines[second], min_percent)
+
+    if len(nodes) <= FEW_LINES:
+        roots = group_roots(nodes, _distances(bits[:, :, None], bits) <= max_bits, is_link)
+    else:
+        groups, check = np.arange(len(nodes)), EditCheck(lines, min_percent)
+        for first, second in _nearest_first(bits, max_bits, groups):
+            are_links, are_open = check.settle(first, second)
+            join_groups(groups, first[are_links], second[are_links])
+            for one, other in zip(first[are_open].tolist(), second[are_open].tolist()):
+                if groups[one] != groups[other] and is_link(one, other):
+                    low, high = sorted((groups[one], groups[other]))
+                    groups[groups == high] = low
+        roots = nodes[groups]
     return nodes[nodes != roots], roots[nodes != roots]
 
 
@@ -143,16 +216,55 @@ def _bands(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bands.astype(np.int32)
 
 
-def _near_pairs(simhashes: Sequence[np.ndarray], max_bits: int) -> np.ndarray:
-    columns = [bits.view(np.uint64) for bits in simhashes]
-    distances = np.zeros((len(columns[0]),) * 2, np.uint16)
-    for start in range(0, len(distances), ROWS_AT_ONCE):
-        rows = slice(start, start + ROWS_AT_ONCE)
-        for bits in columns:
-            distances[rows] += np.bitwise_count(bits[rows, None] ^ bits)
-    is_near = distances <= max_bits
-    np.fill_diagonal(is_near, False)
-    return is_near
+def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The number of differing bits. The first axis runs over the SimHashes of a sketch."""
+    counts = (np.bitwise_count(own ^ other) for own, other in zip(first, second))
+    return sum(counts, np.uint16(0))
+
+
+def _near_pairs(
+    bits: np.ndarray, max_bits: int, groups: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of near sketches in different ``groups``, for some rows at a time.
+
+    The caller joins groups in between. The first steps are short, so that a crowd of near copies
+    is one group before most of its pairs are looked at.
+    """
+    start = 0
+    while (n_left := len(groups) - start) > 1:
+        stop = start + min(16 * start, DISTANCES_AT_ONCE // n_left) + 1
+        own, later = groups[start:stop, None], np.arange(start + 1, len(groups))
+        if (own == own[0]).all():
+            later = later[groups[later] != own[0]]
+        is_near = _distances(bits[:, start:stop, None], bits.take(later, 1)) <= max_bits
+        found = np.flatnonzero(is_near & (own != groups[later]))
+        first, second = np.divmod(found, max(len(later), 1))
+        first, second = first + start, later[second]
+        if len(found):
+            yield first[first < second], second[first < second]
+        start = stop
+
+
+def _nearest_first(bits: np.ndarray, max_bits: int, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """`_near_pairs` in growing lots. The likeliest links come first and make many others moot."""
+    found = _near_pairs(bits, max_bits, groups)
+    for some in found:
+        gathered, n_pairs = [some], len(some[0])
+        while n_pairs < PAIRS_AT_ONCE and (more := next(found, None)):
+            gathered.append(more)
+            n_pairs += len(more[0])
+        pairs = np.hstack(gathered)
+        distances = _distances(bits.take(pairs[0], 1), bits.take(pairs[1], 1))
+        pairs = pairs.take(np.argsort(distances, kind="stable"), 1)
+        for quota in PAIRS_PER_GROUP:
+            (own, other), sizes = groups[pairs], np.bincount(groups)
+            smaller = np.where(sizes[own] < sizes[other], own, other)
+            is_due = np.empty(len(smaller), bool)
+            is_due[np.argsort(smaller, kind="stable")] = spread(np.bincount(smaller))[1] < quota
+            yield pairs.compress(is_due, 1)
+            pairs = pairs.compress(~is_due & (groups[pairs[0]] != groups[pairs[1]]), 1)
+            if not pairs.size:
+                break
 
 
 def _majority_bits(voters: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@
 from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,20 @@ from reelmark.llm.columns import let, pack, text_of, unpack
 from reelmark.llm.kernels.simhash import (
     BANDS,
     SIMHASHES,
+    cluster_parcels,
     cluster_tile,
     fingerprint_lines,
     normalise,
+    pack_entries,
     sketch_lines,
     verify_tile,
 )
 from reelmark.llm.tasks import map_slices
-from reelmark.llm.tiles import connect_members
+from reelmark.llm.tiles import LINKS, connect_members
 from reelmark.operators.components import connected_components
 from reelmark.operators.joins import bulky_join, lookup_join
 from reelmark.sources.scratch import materialize, materialize_and_release, materialize_and_tidy
+from reelmark.sources.tables import small_frame
 
 DOCUMENT = ["rank", "text_hash"]
 FORM = ["digest", "checksum"]
@@ -40,10 +44,17 @@ SKETCHES = f"array<struct<sketch: long, digest: long, {', '.join(SKETCH_FIELDS)}
 # Sketching has work arrays with an entry per character, not per word.
 SKETCH_SLICE_BYTES = 1 << 16
 
-# Bands share buckets of about this size, because countless tiny buckets are slow to go through.
-CHANCE_BUCKET_SIZE = 512
-FINGERPRINTS_PER_CHUNK = 2_048
-LINES_PER_CHUNK = 256
+# Bands travel in parcels to shards of about this size, because a row for each is slow to shuffle.
+ENTRIES_PER_SHARD = 250_000
+
+# A band with more sketches than a chunk is spread over tiles instead. A sample of about so many
+# sketches per chunk finds the largest; any other is compared just as fully within its shard.
+SAMPLE_PER_CHUNK = 64
+MAX_CROWDED_BANDS = 100_000
+
+# The members of a bucket are shuffled once for each of its chunks, so chunks must not be small.
+FINGERPRINTS_PER_CHUNK = 16_384
+LINES_PER_CHUNK = 4_096
 BYTES_PER_CHUNK = 8 << 20
 
 # The bands of a large corpus take turns, so that only a part of their shuffle is on disk at once.
@@ -151,19 +162,38 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
     """Rows (sketch, bucket) such that every two near sketches with a common band share a bucket."""
     n_sketches = sketches.count()
     n_passes = min(n_sketches * len(BANDS) // ENTRIES_PER_PASS + 1, MAX_PASSES)
-    cluster = partial(cluster_tile, max_bits=max_bits)
-    load = F.lit(1 / FINGERPRINTS_PER_CHUNK)
+    crowded = _crowded_bands(sketches)
+    named = sketches.withColumnRenamed("sketch", "node")
 
     def search(bands: list[str]) -> DataFrame:
-        n_buckets = n_sketches * len(bands) // CHANCE_BUCKET_SIZE + 1
-        entries = sketches.select(
-            F.col("sketch").alias("node"), F.explode(F.array(*bands)).alias("band"), *SIMHASHES
-        )
-        dealt = entries.withColumn("bucket", F.pmod("band", F.lit(n_buckets).cast("long")))
-        members = connect_members(dealt, load, cluster, entries.columns)
-        return materialize_and_release(members.toDF("sketch", "bucket"), "near-sketches")
-
-    return reduce(DataFrame.union, (search(BANDS[turn::n_passes]) for turn in range(n_passes)))
+        n_shards = n_sketches * len(bands) // ENTRIES_PER_SHARD + 1
+        deal = partial(pack_entries, bands=bands, skipped=np.int64(crowded), n_shards=n_shards)
+        entries = named.select("node", *bands, *SIMHASHES)
+        shards = entries.mapInArrow(deal, "shard long, parcel binary").groupBy("shard")
+        members = shards.applyInArrow(lambda parcels: cluster_parcels(parcels, max_bits), LINKS)
+        return materialize_and_release(members, "near-sketches")
+
+    def search_crowds() -> DataFrame:
+        bands = small_frame(named.sparkSession, [(band,) for band in crowded], "band int")
+        entries = named.select("node", F.explode(F.array(*BANDS)).alias("band"), *SIMHASHES)
+        crowds = materialize(entries.join(F.broadcast(bands), "band", "semi"), "crowded-bands")
+        dealt = crowds.withColumn("bucket", F.col("band").cast("long"))
+        cluster = partial(cluster_tile, max_bits=max_bits)
+        return connect_members(dealt, F.lit(1 / FINGERPRINTS_PER_CHUNK), cluster, entries.columns)
+
+    found = [search(BANDS[turn::n_passes]) for turn in range(n_passes)]
+    if crowded:
+        found.append(materialize_and_tidy(named.sparkSession, search_crowds, "near-sketches"))
+    return reduce(DataFrame.union, found).toDF("sketch", "bucket")
+
+
+def _crowded_bands(sketches: DataFrame) -> list[int]:
+    """The band values that seem to have more sketches than fit a chunk."""
+    step = max(FINGERPRINTS_PER_CHUNK // SAMPLE_PER_CHUNK, 1)
+    sample = sketches.where(F.col("sketch") % step == 0)
+    sizes = sample.select(F.explode(F.array(*BANDS)).alias("band")).groupBy("band").count()
+    large = sizes.where(F.col("count") * step > FINGERPRINTS_PER_CHUNK)
+    return [row.band for row in large.orderBy(F.desc("count"), "band").take(MAX_CROWDED_BANDS)]
 
 
 def _keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:

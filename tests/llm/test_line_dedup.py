@@ -5,13 +5,14 @@ from bisect import bisect_left
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmark.llm import line_dedup, queries
-from reelmark.llm.kernels import edits
-from reelmark.llm.kernels.edits import edit_distance, is_similar, is_within
+from reelmark.llm.kernels import edits, simhash
+from reelmark.llm.kernels.edits import EditCheck, edit_distance, is_similar, is_within
 from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
 from reelmark.session import isolated_session
@@ -190,6 +191,43 @@ def test_the_banded_distance_is_exact(first, second, n_columns):
         assert not is_within(first, second, distance - 1)
 
 
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_pairs_settled_together_get_the_verdict_of_single_ones(min_percent):
+    rng, lines = random.Random(5), []
+    for length in (1, 5, 20, 64, 65, 128, 190, 512):
+        base = rng.choices("abcé字 ", k=length)
+        for share in np.linspace(0, 0.6, 20):
+            edited = (rng.choice(["", "a", "𝄞b"]) if rng.random() < share else s for s in base)
+            lines.append("".join(edited))
+    pairs = [(a, b) for a in range(len(lines)) for b in range(len(lines)) if abs(a - b) < 14]
+    are_links, are_open = EditCheck(np.array(lines, object), min_percent).settle(*np.array(pairs).T)
+    expected = np.array([is_similar(lines[a], lines[b], min_percent) for a, b in pairs])
+    assert are_open.mean() < 0.15 and (are_links == expected & ~are_open).all()
+
+
+def test_a_crowd_of_short_lines_is_not_compared_pair_by_pair():
+    rng = random.Random(6)
+    lines = sorted({"the " + "".join(rng.choices("abcdefgh", k=7)) for _ in range(300)})
+    pairs = list(combinations(range(len(lines)), 2))
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b], 80)]
+    tile = np.arange(len(lines)), np.array(lines, object), *np.zeros((4, len(lines)), np.int64)
+    with patch.object(simhash, "is_similar", side_effect=is_similar) as one_by_one:
+        found = np.column_stack(simhash.verify_tile(*tile, max_bits=88, min_percent=80)).tolist()
+    assert links and components(len(lines), found) == components(len(lines), links)
+    assert one_by_one.call_count < len(pairs) / 100
+
+
+def test_small_and_large_bands_are_clustered_like_all_their_pairs():
+    rng = np.random.default_rng(7)
+    bands = rng.permutation(np.repeat(np.arange(6), [1, 2, 9, 90, 100, 300]))
+    bits = rng.integers(0, 64, (4, len(bands)))
+    is_near = np.bitwise_count(bits[:, :, None] ^ bits[:, None]).sum(axis=0) <= 4
+    roots = components(len(bands), np.argwhere(is_near & (bands[:, None] == bands)).tolist())
+    expected = {(node, root) for node, root in enumerate(roots) if roots.count(root) > 1}
+    found = simhash.cluster_tile(np.arange(len(bands)), bands, *bits, max_bits=4)
+    assert expected and set(zip(*found)) == expected
+
+
 def test_a_misleading_anchor_does_not_part_long_near_copies():
     start, left, right = prose(200, 1), prose(6_000, 2), prose(7_000, 3)
     anchor = "0123456789ab"
