@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -94,6 +95,17 @@ def shuffled_columns(frame):
     return names
 
 
+def shuffle_files(spark):
+    """The sizes of the shuffle files that a local session has on disk, by their names."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name] = path.stat().st_size
+    return sizes
+
+
 def data_files(folder):
     """The visible Parquet files under a folder, relative to it."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

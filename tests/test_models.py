@@ -12,9 +12,17 @@ from reelmark.models.search import EFFORT, MovieIndex, best_matches
 from reelmark.models.taste import TasteModel
 from reelmark.operators.genres import ratings_by_genre
 from reelmark.session import isolated_session
+from reelmark.sources import files, scratch
 from reelmark.sources.scratch import materialize
 from reelmark.sources.tables import small_frame
-from tests.support import assert_same_rows, movie_frame, raw_frame, rows_of, shuffled_columns
+from tests.support import (
+    assert_same_rows,
+    movie_frame,
+    raw_frame,
+    rows_of,
+    shuffle_files,
+    shuffled_columns,
+)
 
 TRAITS = "bias double, factors array<double>"
 
@@ -110,6 +118,23 @@ def test_without_broadcasts_an_iteration_shuffles_vectors_but_no_ratings(at_scal
     assert "factors" in shuffled and "value" not in shuffled
 
 
+def test_iterations_leave_neither_shuffled_vectors_nor_those_of_users_on_disk(at_scale):
+    columns = "id div 3 AS user_id", "id % 7 AS movie_id", "sin(id) AS value"
+    cells = at_scale.range(12_000).selectExpr(*columns)
+    matrix, folders, new_folder = RatingMatrix(cells), [], scratch.new_folder
+
+    def note_folder(session, label):
+        folders.append(new_folder(session, label))
+        return folders[-1]
+
+    before = shuffle_files(at_scale)
+    with patch.object(scratch, "new_folder", note_folder):
+        matrix.factorize(FactorSettings(n_factors=48, iterations=3), empty_weight=0.1)
+    left = sum(size for name, size in shuffle_files(at_scale).items() if name not in before)
+    kept = [at_scale.read.parquet(path).count() for path in folders if files.exists(at_scale, path)]
+    assert kept.count(4_000) == 1 and left < 4_000 * 48 * 4
+
+
 def test_models_get_seven_iterations():
     assert min(FactorSettings().iterations, interest.DEFAULT_SETTINGS.iterations) >= 7
 
