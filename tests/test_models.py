@@ -90,6 +90,17 @@ def test_scored_pairs_grow_with_the_root_of_the_catalog(spark):
     assert scored[1] < 4.2 * scored[0] and scored[1] < 0.12 * 50 * 32_000
 
 
+def test_a_user_travels_once_per_page_and_with_its_cells_only(spark):
+    users, movies = unit_vectors(spark, "user_id", 50, 1), unit_vectors(spark, "movie_id", 9_000, 2)
+    seen = small_frame(spark, [], "user_id bigint, movie_id bigint")
+    whole, paged = (
+        rows_of(index.requests(users[0], seen, 10, EFFORT), "cells")
+        for index in (MovieIndex(movies[0]), MovieIndex(movies[0], page_size=3_000))
+    )
+    n_whole, n_paged = (sum(len(cells) for (cells,) in rows) for rows in (whole, paged))
+    assert len(whole) == 50 and n_whole <= n_paged <= n_whole + 2 * 50
+
+
 def test_the_search_finds_nearly_all_best_movies_and_fills_every_list(spark):
     users, directions = unit_vectors(spark, "user_id", 200, 1)
     movies, points = unit_vectors(spark, "movie_id", 20_000, 2)
