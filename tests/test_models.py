@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelmark import Rules
-from reelmark.models import factorization, interest
+from reelmark.models import factorization, interest, search
 from reelmark.models.evaluation import hold_out_latest
 from reelmark.models.factorization import FactorSettings, RatingMatrix
 from reelmark.models.genre_taste import genre_profiles, genres_from_audience, segment_users
@@ -192,6 +192,18 @@ def test_predictions_are_clipped_and_strangers_get_the_mean(spark):
     assert_same_rows(model.predict(pairs), expected)
 
 
+def test_recommending_stores_no_table_of_users(spark):
+    users, movies = (
+        unit_vectors(spark, key, 30, 1)[0].selectExpr("*", "50 AS n_ratings")
+        for key in ("user_id", "movie_id")
+    )
+    ratings = raw_frame(spark, [(number, number, 3.0, 0) for number in range(30)])
+    with patch.object(search, "materialize", side_effect=materialize) as store:
+        lists = TasteModel(3.0, users, movies).recommend(ratings, movies).collect()
+    assert len(lists) == 300 and all(row.user_id != row.movie_id for row in lists)
+    assert not any("user_id" in call.args[0].columns for call in store.call_args_list)
+
+
 def test_a_missing_model_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TasteModel.load(spark, str(tmp_path))
