@@ -5,6 +5,7 @@ import pytest
 
 from reelmark import Rules
 from reelmark.models import factorization, interest, search
+from reelmark.models.backtest import backtest
 from reelmark.models.evaluation import hold_out_latest
 from reelmark.models.factorization import FactorSettings, RatingMatrix
 from reelmark.models.genre_taste import genre_profiles, genres_from_audience, segment_users
@@ -204,6 +205,22 @@ def test_recommending_stores_no_table_of_users(spark):
     assert not any("user_id" in call.args[0].columns for call in store.call_args_list)
 
 
+def test_a_backtest_keeps_its_lists_but_not_the_model(spark):
+    rated = [(user, (user + step) % 8, 4.0, 0) for user in range(8) for step in range(6)]
+    history, future = raw_frame(spark, rated), raw_frame(spark, [(0, 7, 5.0, 1)])
+    movies = movie_frame(spark, [(movie, "Yal", "Heist") for movie in range(8)])
+    folders, new_folder = {}, scratch.new_folder
+
+    def note_folder(session, label):
+        path = folders[label] = new_folder(session, label)
+        return path
+
+    with patch.object(scratch, "new_folder", note_folder):
+        report = backtest(history, future, movies, Rules(min_votes=1))
+    assert rows_of(report, "user_id", "n_targets", "model_hits") == [(0, 1, 1)]
+    assert not any(files.exists(spark, folders[label]) for label in ("factors", "user-factors"))
+
+
 def test_a_missing_model_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TasteModel.load(spark, str(tmp_path))
