@@ -221,6 +221,18 @@ def test_a_backtest_keeps_its_lists_but_not_the_model(spark):
     assert not any(files.exists(spark, folders[label]) for label in ("factors", "user-factors"))
 
 
+def test_related_movies_are_the_nearest_and_need_no_table_of_requests(spark):
+    rated = np.argwhere(np.random.default_rng(3).random((40, 12)) < 0.4).tolist()
+    ratings = raw_frame(spark, [(*pair, 3.0, 0) for pair in rated])
+    model = interest.InterestModel(ratings, FactorSettings(4, 0.005, iterations=1))
+    vectors = np.array([row.taste_vector for row in sorted(model.movie_vectors().collect())])
+    nearest = np.argmax(vectors @ vectors.T - 2 * np.eye(12), axis=1).tolist()
+    with patch.object(search, "materialize", side_effect=materialize) as store:
+        related = model.related_movies(1, Rules(min_votes=1))
+    assert_same_rows(rows_of(related, "movie_id", "related_movie_id"), list(enumerate(nearest)))
+    assert not any("cells" in call.args[0].columns for call in store.call_args_list)
+
+
 def test_a_missing_model_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TasteModel.load(spark, str(tmp_path))
