@@ -1,9 +1,11 @@
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmark import Rules
+from reelmark.kernels.least_squares import LeastSquares
 from reelmark.models import factorization, interest, search
 from reelmark.models.backtest import backtest
 from reelmark.models.evaluation import hold_out_latest
@@ -147,6 +149,26 @@ def test_iterations_leave_neither_shuffled_vectors_nor_those_of_users_on_disk(at
     assert kept.count(4_000) == 1 and left < 4_000 * 48 * 4
 
 
+def test_a_block_is_solved_without_a_copy_of_its_cells():
+    rng, n_cells, held = np.random.default_rng(8), 200_000, []
+    ids, others = np.arange(n_cells) // 100, rng.integers(0, 50, n_cells)
+    columns = [ids, np.full(n_cells, 100), rng.random(n_cells), others]
+    cells = pa.table(columns, ["id", "n_ratings", "value", "other"])
+    vectors = pa.table({"other": rng.permutation(50), "factors": rng.random((50, 2)).tolist()})
+
+    class Watched(LeastSquares):
+        def solve_cells(self, batches):
+            for solved in super().solve_cells(batches):
+                held.append(pa.total_allocated_bytes())
+                yield solved
+
+    solver, before = Watched([(2, 0.1)], np.zeros((2, 2))), pa.total_allocated_bytes()
+    in_order = solver.solve_block(cells, vectors)
+    assert max(held) - before < cells.nbytes / 4
+    mixed = solver.solve_block(cells.take(rng.permutation(n_cells)), vectors)
+    assert np.allclose(in_order["factors"].to_pylist(), mixed["factors"].to_pylist())
+
+
 def test_models_get_seven_iterations():
     assert min(FactorSettings().iterations, interest.DEFAULT_SETTINGS.iterations) >= 7
 
