@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import NO_GENRES, folded, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
-from reelmark.operators.joins import lookup_join
+from reelmark.operators.joins import lookup_join, spread_by
 from reelmark.operators.rankings import movie_totals
 
 
@@ -56,7 +56,7 @@ def user_genre_totals(by_genre: DataFrame) -> DataFrame:
     ``n_leading`` counts a rating only under its movie's first genre, so over a user's rows it
     adds up to their number of ratings of movies that have a genre.
     """
-    return by_genre.groupBy("user_id", "genre").agg(
+    return spread_by(by_genre, "user_id").groupBy("user_id", "genre").agg(
         F.count("*").alias("n_ratings"),
         F.sum("rating").alias("rating_sum"),
         F.count_if(F.col("genre_no") == 0).alias("n_leading"),

@@ -1,9 +1,11 @@
 """The properties of physical plans that the jobs rely on to scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from reelmark.operators import joins
 from reelmark.plans.tuning import executed_plan
 from reelmark.queries import charts, layers, quality
 from reelmark.queries.registry import QUERIES
@@ -63,3 +65,16 @@ def test_a_period_reads_only_its_years(spark, awkward_dir):
 def test_large_inputs_meet_no_broadcast_single_task_or_python(at_scale, data_dir, name):
     plan = executed_plan(QUERIES[name](at_scale, data_dir))
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python|Arrow", plan)
+
+
+def user_tasks(plan):
+    """The number of partitions of each shuffle by user alone."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L, (\d+)\)", plan)]
+
+
+def test_raters_of_genres_are_counted_in_more_tasks_the_larger_the_input(at_scale, data_dir):
+    widths = []
+    for n_bytes in (20_000, 2_000):
+        with patch.object(joins, "INPUT_BYTES_PER_TASK", n_bytes):
+            widths += user_tasks(executed_plan(QUERIES["genre_stats"](at_scale, data_dir)))
+    assert len(widths) == 2 and widths[1] > 9 * widths[0]
