@@ -78,3 +78,10 @@ def test_raters_of_genres_are_counted_in_more_tasks_the_larger_the_input(at_scal
         with patch.object(joins, "INPUT_BYTES_PER_TASK", n_bytes):
             widths += user_tasks(executed_plan(QUERIES["genre_stats"](at_scale, data_dir)))
     assert len(widths) == 2 and widths[1] > 9 * widths[0]
+
+
+def test_favourite_genres_are_added_up_and_ranked_after_one_shuffle_by_user(at_scale, data_dir):
+    plan = executed_plan(QUERIES["user_top_genres"](at_scale, data_dir))
+    found = steps(plan)
+    assert len(user_tasks(plan)) == 1
+    assert "Exchange hashpartitioning" not in found[found.index("HashAggregate") :]
