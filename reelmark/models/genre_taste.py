@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmark.operators.genres import genre_sets, genre_sizes, ratings_by_genre, user_genre_totals
-from reelmark.operators.joins import lookup_join
+from reelmark.operators.joins import lookup_join, spread_by
 from reelmark.operators.ordering import top_per_group, with_position
 from reelmark.operators.rankings import movie_totals
 from reelmark.rules import DEFAULT_RULES, Rules
@@ -28,7 +28,7 @@ def genre_profiles(by_genre: DataFrame, movies: DataFrame, min_ratings: int) ->
     """
     numbered = with_position(genre_sizes(movies).select("genre"), ["genre"], "number")
     dimensions = numbered.select("genre", (F.col("number") - 1).cast("int").alias("dimension"))
-    counts = by_genre.groupBy("user_id", "genre").agg(
+    counts = spread_by(by_genre, "user_id").groupBy("user_id", "genre").agg(
         F.count("*").alias("n"), F.count_if(F.col("genre_no") == 0).alias("n_leading")
     )
     users = (

@@ -6,13 +6,14 @@ import pytest
 
 from reelmark import Rules
 from reelmark.kernels.least_squares import LeastSquares
-from reelmark.models import factorization, interest, search
+from reelmark.models import factorization, genre_taste, interest, search
 from reelmark.models.backtest import backtest
 from reelmark.models.evaluation import hold_out_latest
 from reelmark.models.factorization import FactorSettings, RatingMatrix
 from reelmark.models.genre_taste import genre_profiles, genres_from_audience, segment_users
 from reelmark.models.search import EFFORT, MovieIndex, best_matches
 from reelmark.models.taste import TasteModel
+from reelmark.operators import joins
 from reelmark.operators.genres import ratings_by_genre
 from reelmark.session import isolated_session
 from reelmark.sources import files, scratch
@@ -21,6 +22,7 @@ from reelmark.sources.tables import small_frame
 from tests.support import (
     assert_same_rows,
     movie_frame,
+    partition_sizes,
     raw_frame,
     rows_of,
     shuffle_files,
@@ -284,3 +286,14 @@ def test_each_of_three_hundred_genres_has_its_own_dimension(any_scale):
     profiles = genre_profiles(ratings_by_genre(ratings, movies), movies, min_ratings=1)
     shares = np.array([row.features.toArray() for row in profiles.collect()])
     assert shares.sum(axis=0).tolist() == [299, *[1] * 299]
+
+
+def test_profiles_are_counted_in_tasks_of_bounded_input(spark):
+    movies = movie_frame(spark, [(0, "Yal", "Heist|Road")])
+    ratings = materialize(raw_frame(spark, [(user, 0, 3.0, 0) for user in range(500)]), "test")
+    with (
+        patch.object(joins, "INPUT_BYTES_PER_TASK", joins.size_in_bytes(ratings) // 20),
+        patch.object(genre_taste, "lookup_join", side_effect=joins.lookup_join) as join,
+    ):
+        profiles = genre_profiles(ratings_by_genre(ratings, movies), movies, min_ratings=1)
+    assert profiles.count() == 500 and len(partition_sizes(join.call_args.args[0])) >= 20
