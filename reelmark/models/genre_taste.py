@@ -20,14 +20,16 @@ KMEANS_ITERATIONS = 20
 # The weight of one rater's whole profile. Whole numbers let a movie's own part cancel exactly.
 PROFILE_WEIGHT = 1_000_000
 
+# The profiles of a movie with more raters are added up in several tasks, its lanes.
+RATERS_PER_LANE = 50_000
+
 
 def genre_profiles(by_genre: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
     """A stored table of users with ``n_ratings`` and the fraction of these in each genre.
 
     The fractions are a sparse vector, ``features``, with one dimension for every catalog genre.
     """
-    numbered = with_position(genre_sizes(movies).select("genre"), ["genre"], "number")
-    dimensions = numbered.select("genre", (F.col("number") - 1).cast("int").alias("dimension"))
+    dimensions = _dimensions(movies)
     counts = spread_by(by_genre, "user_id").groupBy("user_id", "genre").agg(
         F.count("*").alias("n"), F.count_if(F.col("genre_no") == 0).alias("n_leading")
     )
@@ -87,19 +89,37 @@ def genres_from_audience(
     targets = catalog.where(F.col("n_votes") >= rules.min_votes)
 
     by_genre = ratings_by_genre(ratings.select(*PAIR, "rating"), movies)
-    totals = materialize(user_genre_totals(by_genre).drop("rating_sum"), "user-genres")
-    lengths = totals.groupBy("user_id").agg(F.sum("n_leading").alias("n_movies"))
-    profiles = lookup_join(totals.drop("n_leading"), materialize(lengths, "lengths"), "user_id")
-    raters = lookup_join(ratings.select(PAIR), targets.select("movie_id", "has_genres"), "movie_id")
+    dimensions = _dimensions(movies)
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "n_ratings")))
+    profiles = (
+        lookup_join(user_genre_totals(by_genre), dimensions, "genre")
+        .groupBy("user_id")
+        .agg(F.sum("n_leading").alias("n_movies"), entries.alias("entries"))
+        .withColumn("dimensions", F.col("entries.dimension"))
+        .withColumn("counts", F.col("entries.n_ratings").cast("array<int>"))
+        .drop("entries")
+    )
+    n_lanes = F.ceil(F.col("n_votes") / RATERS_PER_LANE).alias("n_lanes")
+    wanted = targets.select("movie_id", "has_genres", n_lanes)
+    raters = lookup_join(ratings.select(PAIR), wanted, "movie_id")
+    raters = lookup_join(raters, materialize(profiles, "profiles"), "user_id", skew_of=ratings)
+    # A profile is opened only in its movie's task, which so holds the sums of few movies.
+    raters = raters.withColumn("lane", F.pmod(F.xxhash64("user_id"), "n_lanes"))
+    entry = F.inline(F.arrays_zip("dimensions", "counts")).alias("dimension", "n_ratings")
 
     n_others = F.col("n_movies") - F.col("has_genres").cast("long")
     weight = F.ceil(PROFILE_WEIGHT / n_others)
     own_part = F.when(F.array_contains("genre_set", F.col("genre")), F.col("weight")).otherwise(0)
-    support = (
-        lookup_join(materialize(raters, "raters"), materialize(profiles, "profiles"), "user_id")
+    sums = (
+        spread_by(raters, "movie_id", "lane")
         .where(n_others > 0)
-        .groupBy("movie_id", "genre")
-        .agg(F.sum(weight * F.col("n_ratings")).alias("support"), F.sum(weight).alias("weight"))
+        .select("movie_id", weight.alias("weight"), entry)
+        .withColumn("support", F.col("weight") * F.col("n_ratings"))
+        .groupBy("movie_id", "dimension")
+        .agg(F.sum("support").alias("support"), F.sum("weight").alias("weight"))
+    )
+    support = (
+        lookup_join(materialize(sums, "genre-support"), dimensions, "dimension")
         .join(targets.select("movie_id", "genre_set"), "movie_id")
         .withColumn("support", F.col("support") - own_part)
         .where(F.col("support") > 0)
@@ -110,6 +130,12 @@ def genres_from_audience(
     return suggested.select("movie_id", "has_genres", suggestion.alias("suggested_genre"))
 
 
+def _dimensions(movies: DataFrame) -> DataFrame:
+    """A stored table that numbers the catalog's genres from 0."""
+    numbered = with_position(genre_sizes(movies).select("genre"), ["genre"], "number")
+    return numbered.select("genre", (F.col("number") - 1).cast("int").alias("dimension"))
+
+
 def _genre_of_best_known_other(catalog: DataFrame) -> Column:
     """The guess for a movie whose raters have rated nothing else that has a genre."""
     best_known = catalog.where("has_genres").orderBy(F.desc("n_votes"), "movie_id").take(2)

@@ -297,3 +297,17 @@ def test_profiles_are_counted_in_tasks_of_bounded_input(spark):
     ):
         profiles = genre_profiles(ratings_by_genre(ratings, movies), movies, min_ratings=1)
     assert profiles.count() == 500 and len(partition_sizes(join.call_args.args[0])) >= 20
+
+
+def test_whole_profiles_travel_to_the_lanes_of_their_movies(at_scale):
+    catalog = [(1, "Yal", None), (2, "Yal", "Heist"), (3, "Yal", "Road|Sea")]
+    rated = [(user, movie, 3.0, 0) for user in range(9) for movie in (1, 2 + (user > 3))]
+    ratings, shuffled = raw_frame(at_scale, rated), set()
+
+    def note_shuffles(frame, label):
+        shuffled.update(shuffled_columns(frame))
+        return materialize(frame, label)
+
+    with patch.multiple(genre_taste, RATERS_PER_LANE=2, materialize=note_shuffles):
+        found = genres_from_audience(ratings, movie_frame(at_scale, catalog), Rules(min_votes=9))
+    assert rows_of(found) == [(1, False, "Road")] and {"lane", "counts"} <= shuffled
