@@ -88,6 +88,8 @@ def merge_into_silver(
             lambda: file_names(changes.select(F.explode("old_files").alias("file"))),
         )
         displaced = changes.where(F.col("old_rating").isNotNull()).select(PAIR)
+        # Only once they are stored does Spark see how few they are, and leave the files unshuffled.
+        displaced = materialize(displaced, "displaced")
         staying = filed(rows_without_keys(table.read_files(replaced), displaced), rules)
         arriving = grouped_by_year(filed(changes.select(RATING_COLUMNS), rules))
         table.commit(table.stage(staying.unionByName(arriving)), replaced)

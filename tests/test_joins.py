@@ -1,11 +1,16 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelmark.operators import sifting
+from reelmark.operators.cleaning import new_winners
 from reelmark.operators.joins import HotKeys, RepeatedJoin, bulky_join, lookup_join
 from reelmark.operators.sifting import rows_with_keys, rows_without_keys
 from reelmark.session import isolated_session
+from reelmark.sources.scratch import materialize
 from reelmark.sources.tables import small_frame
-from tests.support import assert_same_rows, final_plan, partition_sizes
+from tests.support import assert_same_rows, final_plan, partition_sizes, raw_frame
 
 HOT_KEY = 7
 FACTS = [
@@ -86,3 +91,12 @@ def test_sifting_splits_a_table_exactly(any_scale):
 def test_sifting_broadcasts_nothing_where_the_session_forbids_it(at_scale, sift):
     table, lookup = facts_and_lookup(at_scale)
     assert "BroadcastExchange" not in final_plan(sift(table, lookup.select("key")))
+
+
+def test_a_batch_too_large_to_broadcast_meets_only_filtered_stored_rows(at_scale):
+    stored = materialize(raw_frame(at_scale, [(user, 1, 3.0, 5) for user in range(500)]), "test")
+    batch = raw_frame(at_scale, [(1, 1, 4.0, 6), (2, 1, 4.0, 4), (3, 2, 4.0, 4)])
+    with patch.object(sifting, "materialize", side_effect=materialize) as store:
+        winners = new_winners(stored, batch)
+    assert_same_rows(winners, [(1, 1, 4.0, 6, 3.0, 5), (3, 2, 4.0, 4, None, None)])
+    assert "might_contain" in final_plan(store.call_args.args[0])
