@@ -11,7 +11,7 @@ def add_up_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Count how often each movie meets each later partner, and sum the products of the ratings.
 
     A row is one ``rating`` of the movie at ``place``, with the same user's ``partners`` and their
-    ``marks``. Rows are sorted by place. Partners met fewer than ``needed`` times are left out,
+    marks. Rows are sorted by place. Partners met fewer than ``needed`` times are left out,
     unless the movie may have more rows: in another lane, or beyond either end of the batch.
     """
     for batch in batches:
@@ -23,7 +23,7 @@ def add_up_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "place": place[row],
                 "partner": batch["partners"].flatten(),
                 "row": row,
-                "product": batch["rating"].to_numpy()[row] * batch["marks"].flatten().to_numpy(),
+                "product": batch["rating"].to_numpy()[row] * _marks(batch, row),
             }
         )
         sums = meetings.group_by(["place", "partner"], use_threads=False).aggregate(
@@ -36,3 +36,13 @@ def add_up_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         is_later = sums["partner"].to_numpy() > sums["place"].to_numpy()
         kept = sums.append_column("needed", [needed]).filter(is_later & may_suffice)
         yield from kept.select(["place", "partner", "n_shared", "product", "needed"]).to_batches()
+
+
+def _marks(batch: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
+    """The partners' ratings. Zeros in a row's ``halves`` stand for its ``odd_marks`` in turn."""
+    marks = batch["halves"].flatten().to_numpy() / 2
+    gaps = np.flatnonzero(marks == 0)
+    owners, odd = row[gaps], batch["odd_marks"]
+    turns = np.arange(len(gaps)) - np.searchsorted(owners, owners)
+    marks[gaps] = odd.values.to_numpy()[odd.offsets.to_numpy()[owners] + turns]
+    return marks

@@ -3,7 +3,8 @@
 This is a sparse matrix product, computed row by row. Movies get a ``place`` by the size of their
 audience. Each rating carries the later part of its user's history to its movie as one array, and
 the movie's task adds these arrays up. Only partners that it met often enough become rows. The
-most-rated movies come last, so next to nothing is carried to them.
+most-rated movies come last, so next to nothing is carried to them. A carried rating takes four
+bytes for its place and, if it is a whole number of half stars, one for its mark.
 
 A history costs the square of its length. Each movie therefore puts its raters with the longest
 histories into reserve, fewer than a partner has to share with it, so that every true partner is
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmark.kernels.partners import add_up_partners
 from reelmark.operators.joins import lookup_join
+from reelmark.operators.ordering import with_position
 from reelmark.sources.schemas import PAIR
 from reelmark.sources.scratch import materialize
 
@@ -38,8 +40,9 @@ LEVELS_PER_DOUBLING = 8
 
 ENTRY = ["place", "rating", "needed", "n_lanes"]
 SIZE_BOUND = ["n_votes", "max_partner_votes"]
+CARRIED = ["partners", "halves", "odd_marks"]
 MEETING = ["place", "partner"]
-SUMS = "place bigint, partner bigint, n_shared bigint, product double, needed bigint"
+SUMS = "place int, partner int, n_shared bigint, product double, needed bigint"
 
 
 def co_rated_pairs(
@@ -56,10 +59,8 @@ def co_rated_pairs(
     ``product`` the sum over the shared raters of one rating times the other. Pairs whose Jaccard
     overlap is below ``min_overlap`` are left out.
     """
-    numbered = known.orderBy("n_votes", "movie_id").select(
-        "*", F.monotonically_increasing_id().alias("place")
-    )
-    numbered = materialize(numbered, "known-movies")
+    numbered = with_position(known, ["n_votes", "movie_id"], "place")
+    numbered = numbered.withColumn("place", F.col("place").cast("int"))
     n_lanes = F.ceil(F.col("n_votes") / votes_per_lane).alias("n_lanes")
     # Partners have at least the movie's own votes, which gives both bounds.
     part, whole, n_votes = min_overlap.numerator, min_overlap.denominator, F.col("n_votes")
@@ -87,17 +88,30 @@ def co_rated_pairs(
     return pairs.where(enough & overlaps).select("a", "b", "n_shared", "product")
 
 
+def _as_lists(entries: Column) -> dict[str, Column]:
+    """The places of some entries and their ratings in half stars, with 0 for the ``odd`` ones."""
+
+    def halves(entry: Column) -> Column:
+        count = entry.rating * 2
+        return F.when(count.between(1, 127) & (count % 1 == 0), count).otherwise(0).cast("byte")
+
+    odd = F.filter(entries, lambda entry: halves(entry) == 0)
+    return {"partners": entries["place"], "halves": F.transform(entries, halves), "odd": odd}
+
+
 def _with_later_movies(entries: DataFrame, carries: Column) -> DataFrame:
     """Give each entry of a short history that ``carries`` the places and ratings that follow it."""
     fields = [name for name in (*ENTRY, *SIZE_BOUND) if name in entries.columns]
     history = F.sort_array(F.collect_list(F.struct(*fields, carries.alias("carries"))))
-    lists = {"partners": F.col("history.place"), "marks": F.col("history.rating")}
+    lists = _as_lists(F.col("history"))
     n_reached = F.size("partners")
     if "max_partner_votes" in fields:
         lists["sizes"] = F.col("history.n_votes")
         n_reached = F.size(F.filter("sizes", lambda size: size <= F.col("entry.max_partner_votes")))
     start = F.col("index") + 2
-    later = [F.slice(name, start, "n_later").alias(name) for name in ("partners", "marks")]
+    later = [F.slice(name, start, "n_later").alias(name) for name in ("partners", "halves")]
+    later_odd = F.filter("odd", lambda other: other.place > F.col("entry.place"))
+    later.append(later_odd["rating"].alias("odd_marks"))
     return (
         entries.groupBy("user_id")
         .agg(history.alias("history"))
@@ -116,7 +130,8 @@ def _with_chunks(entries: DataFrame, histories: DataFrame, chunk_size: int) -> D
     chunks = (
         histories.groupBy("user_id", F.pmod(F.xxhash64("place"), n_chunks).alias("chunk"))
         .agg(F.collect_list(F.struct("place", "rating")).alias("part"))
-        .withColumns({"partners": F.col("part.place"), "marks": F.col("part.rating")})
+        .withColumns(_as_lists(F.col("part")))
+        .withColumn("odd_marks", F.col("odd.rating"))
     )
     requests = entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
     return requests.join(chunks, ["user_id", "chunk"])
@@ -127,7 +142,7 @@ def _add_up(carried: DataFrame) -> DataFrame:
     lane = F.pmod(F.xxhash64("user_id"), F.col("n_lanes"))
     return _total(
         carried.repartition("place", lane)
-        .select(*ENTRY, "partners", "marks")
+        .select(*ENTRY, *CARRIED)
         .sortWithinPartitions("place")
         .mapInArrow(add_up_partners, SUMS)
     )

@@ -82,6 +82,22 @@ def test_the_overlap_search_shuffles_under_a_third_of_all_meetings(spark, data_d
     assert 3 * n_shuffled < sum(n * (n - 1) / 2 for (n,) in lengths)
 
 
+def test_only_marks_between_half_stars_travel_in_full(spark):
+    marks = {1: [4.0, 3.7, 0.0, 2.5, 99.0], 2: [1.25, 5.0, 0.5, -1.0, 3.0]}
+    rows = [(user, movie, mark, 0) for user in marks for movie, mark in enumerate(marks[user])]
+    known = [(movie, 2, 1) for movie in range(5)]
+    known = small_frame(spark, known, "movie_id bigint, n_votes bigint, min_shared bigint")
+    with patch.object(co_rating, "_add_up", side_effect=co_rating._add_up) as add_up:
+        pairs = co_rated_pairs(raw_frame(spark, rows), known)
+    expected = [
+        (a, b, sum(own[a] * own[b] for own in marks.values())) for a, b in combinations(range(5), 2)
+    ]
+    assert_same_rows(rows_of(pairs, "a.movie_id", "b.movie_id", "product"), expected)
+    carried = add_up.call_args.args[0]
+    assert dict(carried.dtypes)["partners"] == "array<int>"
+    assert {mark for (mark,) in rows_of(carried, F.explode("odd_marks"))} == {3.7, 0.0, 99.0, -1.0}
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (5, 5), (999, 200)]
