@@ -67,16 +67,18 @@ def co_rated_pairs(
     needed = F.greatest("min_shared", F.ceil(n_votes * 2 * part / (whole + part))).alias("needed")
     bounds = [n_votes, (n_votes * whole / part).alias("max_partner_votes")] if part else []
     routes = numbered.select("movie_id", "place", needed, n_lanes, *bounds)
-    entries = lookup_join(ratings.select(*PAIR, "rating"), routes, "movie_id").drop("movie_id")
-    entries = materialize(entries, "known-ratings")
+    places = routes.select("movie_id", "place")
+    entries = lookup_join(ratings.select(*PAIR, "rating"), places, "movie_id").drop("movie_id")
+    # What belongs to a movie is attached as late as possible, so that the ratings stay narrow.
+    entries, routes = materialize(entries, "known-ratings"), routes.drop("movie_id")
 
     lengths = entries.groupBy("user_id").agg(F.count("*").alias("n_movies"))
     reserve_above = 1 if min_overlap else chunk_size
     long_histories = materialize(lengths.where(F.col("n_movies") > reserve_above), "histories")
     if long_histories.isEmpty():
-        sums = _add_up(_with_later_movies(entries, F.lit(True)))
+        sums = _add_up(_with_later_movies(lookup_join(entries, routes, "place"), F.lit(True)))
     else:
-        sums = _add_up_with_reserves(entries, long_histories, chunk_size)
+        sums = _add_up_with_reserves(entries, routes, long_histories, chunk_size)
     sums = materialize(sums, "co-ratings")
 
     movies = numbered.select("place", F.struct(*known.columns))
@@ -149,17 +151,18 @@ def _add_up(carried: DataFrame) -> DataFrame:
 
 
 def _add_up_with_reserves(
-    entries: DataFrame, long_histories: DataFrame, chunk_size: int
+    entries: DataFrame, routes: DataFrame, long_histories: DataFrame, chunk_size: int
 ) -> DataFrame:
     """Meet partners through the raters outside the reserves, then add what the reserves share."""
     level = F.floor(F.log2("n_movies") * LEVELS_PER_DOUBLING)
     avid = lookup_join(entries, long_histories, "user_id").withColumn("level", level)
     avid = materialize(avid, "long-history-ratings")
-    reserves = materialize(_reserves(avid), "reserves")
+    reserves = routes.join(_reserves(avid, routes), "place", "left")
+    reserves = reserves.withColumn("needed", F.col("needed") - F.zeroifnull("n_reserved"))
+    reserves = materialize(reserves.drop("n_reserved"), "reserves")
 
     def with_reserve(rows: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, reserves, "place", "left", skew_of=entries)
-        return joined.withColumn("needed", F.col("needed") - F.zeroifnull("n_reserved"))
+        return lookup_join(rows, reserves, "place", skew_of=entries)
 
     graded = with_reserve(avid)
     is_reserved = F.coalesce(F.col("level") >= F.col("from_level"), F.lit(False))
@@ -181,15 +184,16 @@ def _add_up_with_reserves(
     return _total(met.union(found).withColumn("needed", F.lit(1)))
 
 
-def _reserves(avid: DataFrame) -> DataFrame:
+def _reserves(avid: DataFrame, routes: DataFrame) -> DataFrame:
     """Per movie, the level from which its raters are in reserve, and how many those are.
 
     Cutting between levels takes a small histogram per movie instead of a sort of its audience.
     """
     from_top = F.sum("count").over(Window.partitionBy("place").orderBy(F.desc("level")))
     return (
-        avid.groupBy("place", "needed", "level")
+        avid.groupBy("place", "level")
         .count()
+        .join(routes.select("place", "needed"), "place")
         .withColumn("from_top", from_top)
         .where(F.col("from_top") <= RESERVE_SHARE * F.col("needed"))
         .groupBy("place")

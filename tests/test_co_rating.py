@@ -6,10 +6,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from reelmark import Rules
 from reelmark.operators import co_rating
 from reelmark.operators.co_rating import co_rated_pairs
 from reelmark.operators.components import assign_groups
-from reelmark.operators.similarity import shared_audiences
+from reelmark.operators.similarity import audience_circles, shared_audiences
 from reelmark.queries.inputs import stored_ratings
 from reelmark.session import isolated_session
 from reelmark.sources.tables import RawTables, small_frame
@@ -98,6 +99,15 @@ def test_only_marks_between_half_stars_travel_in_full(spark):
     assert {mark for (mark,) in rows_of(carried, F.explode("odd_marks"))} == {3.7, 0.0, 99.0, -1.0}
 
 
+def test_ratings_are_stored_without_the_figures_of_their_movies(spark):
+    ratings = raw_frame(spark, [(user, movie, 3.0, 0) for user in range(4) for movie in (1, 2)])
+    with patch.object(co_rating, "materialize", side_effect=co_rating.materialize) as store:
+        circles = audience_circles(ratings, rules=Rules(min_votes=2))
+    assert_same_rows(circles, [(1, 1, 2), (2, 1, 2)])
+    tables = [set(call.args[0].columns) for call in store.call_args_list]
+    assert not any("user_id" in names and names & {"needed", "n_votes"} for names in tables)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (5, 5), (999, 200)]
