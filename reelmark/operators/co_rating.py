@@ -78,7 +78,7 @@ def co_rated_pairs(
     if long_histories.isEmpty():
         sums = _add_up(_with_later_movies(lookup_join(entries, routes, "place"), F.lit(True)))
     else:
-        sums = _add_up_with_reserves(entries, routes, long_histories, chunk_size)
+        sums = _add_up_with_reserves(entries, routes, long_histories, reserve_above, chunk_size)
     sums = materialize(sums, "co-ratings")
 
     movies = numbered.select("place", F.struct(*known.columns))
@@ -151,7 +151,11 @@ def _add_up(carried: DataFrame) -> DataFrame:
 
 
 def _add_up_with_reserves(
-    entries: DataFrame, routes: DataFrame, long_histories: DataFrame, chunk_size: int
+    entries: DataFrame,
+    routes: DataFrame,
+    long_histories: DataFrame,
+    reserve_above: int,
+    chunk_size: int,
 ) -> DataFrame:
     """Meet partners through the raters outside the reserves, then add what the reserves share."""
     level = F.floor(F.log2("n_movies") * LEVELS_PER_DOUBLING)
@@ -167,8 +171,11 @@ def _add_up_with_reserves(
     graded = with_reserve(avid)
     is_reserved = F.coalesce(F.col("level") >= F.col("from_level"), F.lit(False))
     is_short = F.col("n_movies") <= chunk_size
-    casual = with_reserve(lookup_join(entries, long_histories, "user_id", "anti"))
-    whole = casual.unionByName(graded.where(is_short), allowMissingColumns=True)
+    whole = graded.where(is_short)
+    # A history of one movie links nothing.
+    if reserve_above > 1:
+        casual = with_reserve(lookup_join(entries, long_histories, "user_id", "anti"))
+        whole = casual.unionByName(whole, allowMissingColumns=True)
     short = _with_later_movies(whole, ~is_reserved)
     carriers = graded.where(~is_short & ~is_reserved)
     chunked = _with_chunks(carriers, avid.where(~is_short), chunk_size)

@@ -108,6 +108,14 @@ def test_ratings_are_stored_without_the_figures_of_their_movies(spark):
     assert not any("user_id" in names and names & {"needed", "n_votes"} for names in tables)
 
 
+def test_raters_of_one_movie_count_in_an_overlap_without_being_looked_up(spark):
+    ratings = raw_frame(spark, [(*pair, 3.0, 0) for pair in [(1, 1), (1, 2), (2, 1), (3, 2)]])
+    with patch.object(co_rating, "lookup_join", side_effect=co_rating.lookup_join) as join:
+        pairs = shared_audiences(ratings, rules=Rules(min_votes=2))
+    assert_same_rows(pairs, [(1, 2, 1, 1 / 3)])
+    assert not any(call.args[3:] == ("anti",) for call in join.call_args_list)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (5, 5), (999, 200)]
