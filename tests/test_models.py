@@ -151,6 +151,20 @@ def test_iterations_leave_neither_shuffled_vectors_nor_those_of_users_on_disk(at
     assert kept.count(4_000) == 1 and left < 4_000 * 48 * 4
 
 
+def test_the_disk_that_a_fit_takes_does_not_grow_with_its_iterations(spark):
+    ratings = raw_frame(spark, [(user, user % 5, 3.0, 0) for user in range(20)])
+    folders, new_folder = [], scratch.new_folder
+
+    def note_folder(session, label):
+        folders.append((label, new_folder(session, label)))
+        return folders[-1][1]
+
+    with patch.object(scratch, "new_folder", note_folder):
+        interest.InterestModel(ratings, FactorSettings(2, iterations=4))
+    is_kept = [files.exists(spark, path) for label, path in folders if label == "iteration"]
+    assert is_kept == [False, False, True]
+
+
 def test_a_block_is_solved_without_a_copy_of_its_cells():
     rng, n_cells, held = np.random.default_rng(8), 200_000, []
     ids, others = np.arange(n_cells) // 100, rng.integers(0, 50, n_cells)
