@@ -6,6 +6,7 @@ import pytest
 
 from reelmark import Rules
 from reelmark.kernels.least_squares import LeastSquares
+from reelmark.kernels.parcels import pack_ids, unpack_ids
 from reelmark.models import factorization, genre_taste, interest, search
 from reelmark.models.backtest import backtest
 from reelmark.models.evaluation import hold_out_latest
@@ -14,6 +15,7 @@ from reelmark.models.genre_taste import genre_profiles, genres_from_audience, se
 from reelmark.models.search import EFFORT, MovieIndex, best_matches
 from reelmark.models.taste import TasteModel
 from reelmark.operators import joins
+from reelmark.operators.blocks import Blocks
 from reelmark.operators.genres import ratings_by_genre
 from reelmark.session import isolated_session
 from reelmark.sources import files, scratch
@@ -165,6 +167,43 @@ def test_the_disk_that_a_fit_takes_does_not_grow_with_its_iterations(spark):
     assert is_kept == [False, False, True]
 
 
+def scattered_cells(spark):
+    """4,000 users with ten of 997 movies each."""
+    columns = "id div 10 AS user_id", "(id * 89 + id div 10) % 997 AS movie_id", "sin(id) AS value"
+    return spark.range(40_000).selectExpr(*columns)
+
+
+def test_vectors_travel_in_one_row_for_every_two_blocks(at_scale):
+    with patch.object(Blocks, "for_rows", return_value=Blocks(4)):
+        matrix, sent, deliver = RatingMatrix(scattered_cells(at_scale)), [], Blocks.deliver
+
+    def note_parcels(blocks, rows):
+        if "gram" in rows.columns:
+            sent.append(rows.toArrow())
+        return deliver(blocks, rows)
+
+    with patch.object(Blocks, "deliver", note_parcels):
+        matrix.factorize(FactorSettings(n_factors=8, iterations=1))
+    n_vectors = sum(map(len, unpack_ids(sent[-1]["ids"])))
+    assert [*map(len, sent)] == [16, 16] and sent[-1].nbytes < n_vectors * 8 * 4
+
+
+def test_ids_of_any_size_survive_a_parcel():
+    lists = [[-(2**63), -1, 2**63 - 1], [], [0, 7 << 40]]
+    packed = pa.array([pack_ids(np.int64(ids)) for ids in lists])
+    assert [ids.tolist() for ids in unpack_ids(packed)] == lists
+
+
+@pytest.mark.parametrize("empty_weight", [0, 0.1])
+def test_parcels_and_broadcasts_give_the_same_vectors(spark, at_scale, empty_weight):
+    def vectors(session):
+        matrix = RatingMatrix(scattered_cells(session), ratings_per_shard=40)
+        sides = matrix.factorize(FactorSettings(3, 0.005, iterations=2), empty_weight)
+        return np.array([row.factors for side in sides for row in sorted(side.collect())])
+
+    assert np.allclose(vectors(spark), vectors(at_scale), rtol=1e-4, atol=1e-7)
+
+
 def test_a_block_is_solved_without_a_copy_of_its_cells():
     rng, n_cells, held = np.random.default_rng(8), 200_000, []
     ids, others = np.arange(n_cells) // 100, rng.integers(0, 50, n_cells)
