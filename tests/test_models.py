@@ -188,6 +188,14 @@ def test_vectors_travel_in_one_row_for_every_two_blocks(at_scale):
     assert [*map(len, sent)] == [16, 16] and sent[-1].nbytes < n_vectors * 8 * 4
 
 
+def test_users_vectors_are_shuffled_as_rows_only_after_the_last_iteration(at_scale):
+    matrix, deliver = RatingMatrix(scattered_cells(at_scale).where("user_id < 3")), Blocks.deliver
+    with patch.object(Blocks, "deliver", autospec=True, side_effect=deliver) as shuffle:
+        users, _ = matrix.factorize(FactorSettings(iterations=3))
+    shuffled = [call.args[1].columns for call in shuffle.call_args_list]
+    assert users.count() == 3 and shuffled.count(["block", "id", "factors"]) == 3 + 1
+
+
 def test_ids_of_any_size_survive_a_parcel():
     lists = [[-(2**63), -1, 2**63 - 1], [], [0, 7 << 40]]
     packed = pa.array([pack_ids(np.int64(ids)) for ids in lists])
