@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.catalog import NO_GENRES, folded, genre_list, genre_set
 from reelmark.functions.votes import mean_rating
-from reelmark.operators.joins import lookup_join, spread_by
+from reelmark.operators.joins import spread_by, spread_join
 from reelmark.operators.rankings import movie_totals
 
 
@@ -44,9 +44,9 @@ def ratings_by_genre(
 ) -> DataFrame:
     """Each rating once per ``genre`` of its movie; ``genre_no`` counts these rows from 0.
 
-    ``skew_of`` is passed on to `lookup_join`.
+    ``skew_of`` is passed on to `spread_join`.
     """
-    joined = lookup_join(ratings, genre_sets(movies), "movie_id", skew_of=skew_of)
+    joined = spread_join(ratings, genre_sets(movies), "movie_id", skew_of=skew_of)
     return joined.select(*ratings.columns, F.posexplode("genre_set").alias("genre_no", "genre"))
 
 

@@ -6,9 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from reelmark.operators import joins
+from reelmark.operators.cleaning import clean, spread_pairs
+from reelmark.operators.genres import ratings_by_genre
 from reelmark.plans.tuning import executed_plan
 from reelmark.queries import charts, layers, quality
 from reelmark.queries.registry import QUERIES
+from reelmark.sources.scratch import materialize
+from tests.support import movie_frame, partition_sizes, raw_frame
 
 CORE_QUERIES = [
     "clean_ratings",
@@ -80,6 +84,24 @@ def test_raters_of_genres_are_counted_in_more_tasks_the_larger_the_input(at_scal
     assert len(widths) == 2 and widths[1] > 9 * widths[0]
 
 
+def test_ratings_meet_their_genres_in_more_tasks_the_larger_the_input(at_scale):
+    rows = [(user, user % 200 * (user % 3 > 0), 3.0, 0) for user in range(6_000)]
+    ratings = materialize(raw_frame(at_scale, rows), "test")
+    movies = movie_frame(at_scale, [(movie, "Yal", "Heist") for movie in range(200)])
+    with patch.object(joins, "INPUT_BYTES_PER_TASK", joins.size_in_bytes(ratings) // 60):
+        sizes = partition_sizes(ratings_by_genre(ratings, movies))
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 12
+
+
+def test_spread_ratings_are_cleaned_in_small_tasks_despite_a_hot_pair(at_scale):
+    rows = [(user * (user % 2), 1, 3.0, user) for user in range(6_000)]
+    raw = materialize(raw_frame(at_scale, rows), "test")
+    with patch.object(joins, "INPUT_BYTES_PER_TASK", joins.size_in_bytes(raw) // 30):
+        spread = spread_pairs(raw)
+    assert max(partition_sizes(spread)) < len(rows) / 30
+    assert sorted(clean(spread).collect()) == sorted(clean(raw).collect())
+
+
 def test_favourite_genres_are_added_up_and_ranked_after_one_shuffle_by_user(at_scale, data_dir):
     plan = executed_plan(QUERIES["user_top_genres"](at_scale, data_dir))
     found = steps(plan)
