@@ -1,17 +1,28 @@
 """Scores that pass back and forth between users and movies along their ratings.
 
 Each step joins one value per node to the ratings and adds up at their other end. The sums are
-combined before the shuffle and `RepeatedJoin` spreads hot nodes, so no node is held by one task.
+combined before the shuffle and hot nodes are spread, so no hot node is held by one task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.joins import RepeatedJoin, lookup_join
+from reelmark.kernels.offsets import ANSWERS, OFFSETS, REPORTS, OffsetSums
+from reelmark.operators.blocks import Blocks
+from reelmark.operators.joins import HotKeys, RepeatedJoin, lookup_join
 from reelmark.operators.rankings import movie_totals, overall_mean, trusted_means
 from reelmark.rules import DEFAULT_RULES, Rules
+from reelmark.session import cached
 from reelmark.sources.schemas import PAIR
-from reelmark.sources.scratch import materialize
+from reelmark.sources.scratch import materialize, materialize_and_release, materialize_in_turn
+
+# A movie travels once for each block that rates it, so a block is as large as a task can hold.
+RATINGS_PER_BLOCK = 5_000_000
+
+# The sums are stored after so many iterations, so a lost executor costs few of them.
+ITERATIONS_BETWEEN_CUTS = 4
 
 
 def adjust_for_raters(
@@ -21,28 +32,47 @@ def adjust_for_raters(
 
     Movie and user offsets from the overall mean are fitted in turn. The damping acts like that
     many neutral ratings, which keeps the offsets of rarely seen movies and users near zero.
+
+    The ratings stay in blocks by user, so a user's offset is fitted where it is used. Only sums
+    and offsets of movies travel, and those of the few users who are too large for one block.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    mean = F.lit(overall_mean(ratings)).cast("double")
-    edges = ratings.select(*PAIR, "rating")
-    unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
-    movie_offset = unexplained / (F.count("*") + movie_damping)
-    user_offset = unexplained / (F.count("*") + user_damping)
-
-    with_user_offsets = edges.withColumn("offset", F.lit(0.0))
-    with RepeatedJoin(edges) as graph:
-        for _ in range(iterations - 1):
-            movies = with_user_offsets.groupBy("movie_id").agg(movie_offset.alias("offset"))
-            with_movie_offsets = graph.join(movies, "movie_id")
-            users = with_movie_offsets.groupBy("user_id").agg(user_offset.alias("offset"))
-            with_user_offsets = graph.join(users, "user_id")
-        scores = with_user_offsets.groupBy("movie_id").agg(
-            F.count("*").alias("n_votes"),
-            F.avg("rating").alias("avg_rating"),
-            (mean + movie_offset).alias("adjusted_rating"),
+    mean, edges = overall_mean(ratings), ratings.select(*PAIR, "rating")
+    blocks = Blocks.for_rows(ratings.sparkSession, edges.count(), RATINGS_PER_BLOCK)
+    sums = OffsetSums(mean, {"movie_id": movie_damping, "user_id": user_damping}, blocks.count)
+    hot = HotKeys.find(edges, ["user_id"], blocks.count)
+    block = blocks.of("user_id", hot.salt(F.xxhash64("movie_id")))
+    dealt = edges.select(block.alias("block"), "*", hot.is_hot().alias("is_spread"))
+    by_user = blocks.deliver(dealt).sortWithinPartitions("block")
+
+    def answer(reports: DataFrame, key: str) -> DataFrame:
+        return blocks.apply(blocks.deliver(reports), partial(sums.answer, key=key), ANSWERS)
+
+    def iterate(reports: DataFrame, times: int) -> DataFrame:
+        for _ in range(times):
+            answers = answer(reports, "movie_id")
+            if hot.salts:
+                parts = blocks.meet(by_user, blocks.deliver(answers), sums.report_users, REPORTS)
+                answers = answers.union(answer(parts, "user_id"))
+            reports = blocks.meet(by_user, blocks.deliver(answers), sums.report_movies, REPORTS)
+        return reports
+
+    # With hot users an iteration reads the one before twice, so that one has to be stored.
+    stride = 1 if hot.salts else ITERATIONS_BETWEEN_CUTS
+    n_cuts, n_left = divmod(iterations - 1, stride)
+    with cached(by_user):
+        # Spark relies on the partitioning of a cache only once the cache is filled.
+        by_user.count()
+        first = blocks.apply(by_user, sums.report_movies, REPORTS)
+        stored = materialize_in_turn(first, [partial(iterate, times=stride)] * n_cuts, "iteration")
+        offsets = blocks.apply(blocks.deliver(iterate(stored, n_left)), sums.movie_offsets, OFFSETS)
+        votes = edges.groupBy("movie_id").agg(
+            F.count("*").alias("n_votes"), F.avg("rating").alias("avg_rating")
         )
-        return materialize(scores, "adjusted-ratings")
+        adjusted = (F.lit(mean).cast("double") + F.col("offset")).alias("adjusted_rating")
+        scores = votes.join(offsets.hint("merge"), "movie_id").select(*votes.columns, adjusted)
+        return materialize_and_release(scores, "adjusted-ratings")
 
 
 def pagerank(
