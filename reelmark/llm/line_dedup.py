@@ -31,7 +31,6 @@ from reelmark.llm.tiles import LINKS, connect_members
 from reelmark.operators.components import connected_components
 from reelmark.operators.joins import bulky_join, lookup_join
 from reelmark.sources.scratch import materialize, materialize_and_release, materialize_and_tidy
-from reelmark.sources.tables import small_frame
 
 DOCUMENT = ["rank", "text_hash"]
 FORM = ["digest", "checksum"]
@@ -174,9 +173,11 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
         return materialize_and_release(members, "near-sketches")
 
     def search_crowds() -> DataFrame:
-        bands = small_frame(named.sparkSession, [(band,) for band in crowded], "band int")
-        entries = named.select("node", F.explode(F.array(*BANDS)).alias("band"), *SIMHASHES)
-        crowds = materialize(entries.join(F.broadcast(bands), "band", "semi"), "crowded-bands")
+        # The other bands have been searched in their shards, and need not become rows.
+        bands, values = ", ".join(BANDS), ", ".join(map(str, crowded))
+        in_crowds = F.expr(f"filter(array({bands}), band -> band IN ({values}))")
+        entries = named.select("node", F.explode(in_crowds).alias("band"), *SIMHASHES)
+        crowds = materialize(entries, "crowded-bands")
         dealt = crowds.withColumn("bucket", F.col("band").cast("long"))
         cluster = partial(cluster_tile, max_bits=max_bits)
         return connect_members(dealt, F.lit(1 / FINGERPRINTS_PER_CHUNK), cluster, entries.columns)

@@ -15,6 +15,7 @@ from reelmark.llm.kernels import edits, simhash
 from reelmark.llm.kernels.edits import EditCheck, edit_distance, is_similar, is_within
 from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
+from reelmark.plans.tuning import executed_plan
 from reelmark.session import isolated_session
 from reelmark.sources import files, scratch
 from tests.llm.support import (
@@ -124,6 +125,24 @@ def test_sketches_leave_the_disk_before_lines_are_verified(spark):
     assert_same_rows(found, [(1, line, 1, 0), (2, "", 1, 1)])
 
 
+def test_one_crowded_band_does_not_turn_all_bands_into_rows(spark):
+    lines = [prose(40, seed) for seed in range(20)]
+    lines += [with_changed_words(lines[0], 1, seed) for seed in range(10)]
+    sketches, stored = line_dedup._sketches(doc_frame(spark, list(enumerate(lines))), 80), {}
+    band, n_members = sketches.groupBy("band_0").count().sort("count", ascending=False).first()
+
+    def note_table(frame, label):
+        stored[label] = executed_plan(frame), frame.count()
+        return scratch.materialize(frame, label)
+
+    expected = set(line_dedup._near_sketches(sketches, 88).collect())
+    with patch.multiple(line_dedup, _crowded_bands=lambda _: [band], materialize=note_table):
+        assert set(line_dedup._near_sketches(sketches, 88).collect()) == expected
+    plan, n_rows = stored["crowded-bands"]
+    after_exploding = plan.partition("Generate")[0]
+    assert n_rows == n_members > 1 and not re.search("Join|Filter", after_exploding)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(doc_frame(spark, [])).collect() == []
 
