@@ -21,6 +21,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_in_place(values: np.ndarray) -> None:
+    """`mix` without a new array for every step."""
+    spare = np.empty_like(values)
+    for shift, multiplier in zip((30, 27), MULTIPLIERS):
+        values ^= np.right_shift(values, shift, out=spare)
+        values *= multiplier
+    values ^= np.right_shift(values, 31, out=spare)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import accumulate, starmap
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from reelmark.llm.kernels.arrays import offsets_of
 
@@ -15,13 +16,11 @@ PIECE_CHARS = (48, 32_768)
 # The band of the distance table is narrowed after so many columns.
 COLUMNS_PER_BAND = 2_048
 
-# Lines of up to so many words of bits, one bit per character, are compared many pairs at once.
-# That pays from some pairs on, and from some more for each word.
-WORD_BITS = 64
-MAX_WORDS = 64
-MIN_PAIRS, MIN_PAIRS_PER_WORD = 20, 5
-MAX_PAIRS = 8_192
-MAX_ENTRIES = 1 << 21
+# Lines of up to so many characters are compared many pairs at once, in integers of about so many
+# bits. Pairs that are decided leave after each step, whose length must fit a byte.
+MAX_BULK_CHARS = 16_384
+BITS_AT_ONCE = 1 << 16
+COLUMNS_PER_STEP = 48
 
 # A line's bag counts its characters in so many classes, each up to eight, in unary.
 BAG_CLASSES = 32
@@ -33,75 +32,78 @@ class EditCheck:
     def __init__(self, lines: np.ndarray, min_percent: int) -> None:
         self._min_percent = min_percent
         self._lengths = np.fromiter(map(len, lines), np.int64)
-        is_held = self._lengths <= WORD_BITS * MAX_WORDS
-        self._starts = offsets_of(self._lengths * is_held)
+        is_held = self._lengths <= MAX_BULK_CHARS
+        offsets = offsets_of(self._lengths * is_held)
         signs = np.frombuffer("".join(lines[is_held]).encode("utf-32-le"), "<u4")
-        self._codes = np.cumsum(np.bincount(signs) > 0, dtype=np.int32)[signs]
-        self._n_codes = int(self._codes.max(initial=0)) + 1
-        classes = np.repeat(np.arange(len(lines), dtype=np.int32), np.diff(self._starts))
-        classes = classes * BAG_CLASSES + self._codes % BAG_CLASSES
+        ranks = np.cumsum(np.bincount(signs, minlength=1) > 0)
+        codes = ranks.astype(np.min_scalar_type(ranks[-1]))[signs]
+        # A band reaches beyond both ends of its line. What lies there has no effect.
+        margin = 2 * MAX_BULK_CHARS + 2 * COLUMNS_PER_STEP
+        self._codes, self._starts = np.pad(codes, margin), offsets + margin
+        classes = np.repeat(np.arange(len(lines)) * BAG_CLASSES, np.diff(offsets))
+        classes += codes % BAG_CLASSES
         counts = np.bincount(classes, minlength=len(lines) * BAG_CLASSES)
         bags = ((1 << np.minimum(counts, 8)) - 1).astype(np.uint8).view(np.uint64)
         self._bags = bags.reshape(len(lines), -1).T.copy()
 
     def settle(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs are similar, and which are still open because they are too long or too few.
+        """Which pairs are similar, and which are still open because they are too long.
 
         An edit changes the bag and the length by two at most, which rules out many pairs unseen.
         """
         own, other = self._lengths[first], self._lengths[second]
         shorter, longer = np.where(own <= other, [first, second], [second, first])
         longest, changes = np.maximum(own, other), abs(own - other)
-        allowed, n_words = (100 - self._min_percent) * longest // 100, -(-longest // WORD_BITS)
-        is_open, is_link = changes <= allowed, np.zeros(len(first), bool)
+        allowed, is_long = (100 - self._min_percent) * longest // 100, longest > MAX_BULK_CHARS
+        may_fit, is_link = changes <= allowed, np.zeros(len(first), bool)
         for bags in self._bags:
             changes += np.bitwise_count(bags[first] ^ bags[second])
-        is_open &= (changes <= 2 * allowed) | (n_words > MAX_WORDS)
-        for size in 1 << np.arange(MAX_WORDS.bit_length()):
-            pairs = np.flatnonzero(is_open & (size // 2 < n_words) & (n_words <= size))
-            if len(pairs) >= MIN_PAIRS + MIN_PAIRS_PER_WORD * size:
-                pairs = pairs[np.argsort(-longest[pairs])]
-                at_once = min(MAX_ENTRIES // max(size * WORD_BITS, self._n_codes), MAX_PAIRS)
-                for part in np.array_split(pairs, -(-len(pairs) // at_once)):
-                    is_link[part] = self._are_within(shorter[part], longer[part], allowed[part])
-                is_open[pairs] = False
-        return is_link, is_open
+        pairs = np.flatnonzero(may_fit & ~is_long & (changes <= 2 * allowed))
+        pairs = pairs[np.argsort(-longest[pairs])]
+        while len(pairs):
+            # All pairs of a part get the band of the first, so much shorter ones wait their turn.
+            widest = allowed[pairs[0]] + 8
+            part = pairs[: BITS_AT_ONCE // widest + 1]
+            part = part[2 * (allowed[part] + 8) > widest]
+            is_link[part] = self._are_within(shorter[part], longer[part], allowed[part])
+            pairs = pairs[len(part) :]
+        return is_link, may_fit & is_long
 
     def _are_within(self, first: np.ndarray, second: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """`is_within` for pairs by falling length of ``second``, a word of rows at a time.
+        """`is_within` for pairs in which ``second`` is the longer line.
 
-        A word runs only through the columns that a path within ``allowed`` can cross (Hyyrö, 2003).
+        A common start and end are left out. For the rest, a pair has a bit for each diagonal that
+        a path within ``allowed`` can touch (Hyyrö, 2003). Distances never fall along the diagonal
+        that ends the table, so most pairs are decided early.
         """
-        n_rows, totals = self._lengths[first], self._lengths[second]
-        left, right = (totals - n_rows - allowed).min() // 2, (totals - n_rows + allowed).max() // 2
-        n_running = np.searchsorted(-totals, -np.arange(totals[0])).tolist()
-        signs = self._table_places(second, 0, totals[0])
-        gained, lost = (np.full(signs.shape, bit, np.uint64) for bit in (1, 0))
-        one, last = np.uint64(1), np.uint64(WORD_BITS - 1)
-        for top in range(0, n_rows.max(), WORD_BITS):
-            table = np.zeros(self._n_codes * len(first), np.uint64)
-            for bit, places in enumerate(self._table_places(first, top, top + WORD_BITS)):
-                table[places] |= np.uint64(1 << bit)
-            falls = np.zeros(len(first), np.uint64)
-            rises = ~falls
-            for column in range(max(top + left - 1, 0), min(top + WORD_BITS + right, len(signs))):
-                n = n_running[column]
-                up, down, gain, loss = rises[:n], falls[:n], gained[column, :n], lost[column, :n]
-                matches = table.take(signs[column, :n]) | loss
-                level = (((matches & up) + up) ^ up) | matches | down
-                gains, losses = down | ~(level | up), up & level
-                gains_above, losses_above = gains << one | gain, losses << one | loss
-                gain[:], loss[:] = gains >> last, losses >> last
-                up[:], down[:] = losses_above | ~(level | gains_above), gains_above & level
-            unused = np.clip(top + WORD_BITS - n_rows, 0, WORD_BITS).astype(np.uint64)
-            totals += np.bitwise_count(rises << unused)
-            totals -= np.bitwise_count(falls << unused)
-        return totals <= allowed
-
-    def _table_places(self, lines: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Where some characters of each line lie in a table of all codes by these lines."""
-        codes = self._codes.take(np.arange(start, stop)[:, None] + self._starts[lines], mode="clip")
-        return codes * len(lines) + np.arange(len(lines))
+        n_left, surplus = self._lengths[first], self._lengths[second] - self._lengths[first]
+        columns, rows, end = self._starts[first], self._starts[second], len(self._codes) - n_left
+        n_left -= _n_equal(self._codes[::-1], end - columns, end - rows - surplus, n_left)
+        skipped = _n_equal(self._codes, columns, rows, n_left)
+        n_left -= skipped
+        allowed = np.minimum(allowed, n_left + surplus)
+        n_above = (allowed - surplus) // 2
+        width = (int(allowed.max()) + 9) // 8 * 8
+        falls, to_end = (_low_bits(count, width) for count in (n_above, n_above + surplus))
+        rises, top = ~falls, n_above.copy()
+        columns, rows = columns + skipped, rows + skipped - n_above
+        pairs, is_link = np.arange(len(first)), np.zeros(len(first), bool)
+        codes_from = sliding_window_view(self._codes, COLUMNS_PER_STEP + width)
+        while len(pairs):
+            step = int(np.clip(n_left.max(), 1, COLUMNS_PER_STEP))
+            matches = _band_matches(codes_from[columns, :step], codes_from[rows, : step + width])
+            # Past their end two lines count as alike, which leaves their distance as it is.
+            matches[np.arange(step)[:, None] >= n_left] = 0xFF
+            rises, falls, n_level = _advance_bands(matches, rises, falls)
+            top += step - n_level
+            up, down = (np.bitwise_count(bits & to_end).sum(1, np.int64) for bits in (rises, falls))
+            room, n_left = allowed - (top + up - down), np.maximum(n_left - step, 0)
+            is_link[pairs] = room >= n_left
+            going = np.flatnonzero((room >= 0) & (room < n_left))
+            pairs, allowed, n_left, top = pairs[going], allowed[going], n_left[going], top[going]
+            rises, falls, to_end = rises[going], falls[going], to_end[going]
+            columns, rows = columns[going] + step, rows[going] + step
+        return is_link
 
 
 def is_similar(first: str, second: str, min_percent: int) -> bool:
@@ -171,6 +173,59 @@ def _advance(
     return rises, falls
 
 
+def _n_equal(
+    codes: np.ndarray, first: np.ndarray, second: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """For how long, up to ``most``, the codes from two places on are equal."""
+    codes_from, counts = sliding_window_view(codes, COLUMNS_PER_STEP), np.zeros_like(most)
+    going = np.flatnonzero(codes[first] == codes[second])
+    while len(going):
+        own, other = (codes_from[starts[going] + counts[going]] for starts in (first, second))
+        differs = own != other
+        is_over = differs.any(axis=1)
+        counts[going] += np.where(is_over, differs.argmax(axis=1), COLUMNS_PER_STEP)
+        going = going[~is_over & (counts[going] < most[going])]
+    return np.minimum(counts, most)
+
+
+def _band_matches(columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """By column and pair, bytes whose bit i says that the row i places further on is equal."""
+    n_pairs, n_columns = columns.shape
+    signs = columns.T.ravel()
+    diagonals = sliding_window_view(rows.T.ravel(), len(signs))[:-1:n_pairs]
+    matches = np.zeros((len(diagonals) // 8, len(signs)), np.uint8)
+    for bit in reversed(range(8)):
+        matches += matches
+        matches |= (diagonals[bit::8] == signs).view(np.uint8)
+    return np.ascontiguousarray(matches.T).reshape(n_columns, n_pairs, -1)
+
+
+def _advance_bands(
+    columns: np.ndarray, rises: np.ndarray, falls: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_advance` for bands that sink a row with each column, and how often their top stayed level.
+
+    All bands lie side by side in one integer. The highest bit of each is spare and stops carries.
+    """
+    n_pairs, n_bytes = rises.shape
+    tops = int.from_bytes((1).to_bytes(n_bytes, "little") * n_pairs, "little")
+    full, n_level = (tops << 8 * n_bytes - 1) - tops, 0
+    up, down = (int.from_bytes(bits.tobytes(), "little") & full for bits in (rises, falls))
+    for column in columns:
+        matches = int.from_bytes(column.tobytes(), "little") | down
+        level = ((((matches & up) + up) ^ up) | matches) & full
+        gains, below = down | full ^ (level | up), level >> 1 & full
+        up, down = up & level | full ^ (below | gains), below & gains
+        n_level += level & tops
+    data = b"".join(bits.to_bytes(rises.size, "little") for bits in (up, down, n_level))
+    rises, falls, counts = np.frombuffer(data, np.uint8).reshape(3, n_pairs, n_bytes)
+    return rises, falls, counts[:, 0]
+
+
+def _low_bits(counts: np.ndarray, width: int) -> np.ndarray:
+    return np.packbits(np.arange(width) < counts[:, None], axis=1, bitorder="little")
+
+
 def _packed(flags: np.ndarray) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 

@@ -14,13 +14,14 @@ from reelmark.llm.kernels.arrays import (
     GOLDEN,
     binary_array,
     mix,
+    mix_in_place,
     offsets_of,
     raw_bytes,
     spread,
     sums,
 )
 from reelmark.llm.kernels.edits import EditCheck, is_similar
-from reelmark.llm.kernels.graphs import group_roots, join_groups
+from reelmark.llm.kernels.graphs import join_groups
 from reelmark.llm.kernels.words import Words, hash_windows, hash_words, normal_words
 
 # Changing a fifth of a line word by word leaves a Jaccard similarity of about 0.5. Such a pair
@@ -34,9 +35,14 @@ SIMHASHES = [f"simhash_{number}" for number in range(4)]
 # lines share most of theirs.
 WIDTH_FROM_LENGTH = {1: 3, 24: 4, 80: 5, 400: 6, 1_500: 8}
 
-# Eight bits are counted at once, each in a byte, which holds the votes of up to 255 n-grams.
-EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
-VOTES_PER_TALLY = 255
+# The votes of n-grams are added within 64-bit words: those of three in two bits, of a block in
+# four, and of a tally in eight. So many blocks fit the processor's cache.
+GRAMS_PER_BLOCK = 15
+BLOCKS_PER_TALLY = 17
+BLOCKS_AT_ONCE = 2_048
+LOW_OF_TWO = np.uint64(0x5555555555555555)
+LOW_OF_FOUR = np.uint64(0x3333333333333333)
+LOW_OF_EIGHT = np.uint64(0x0F0F0F0F0F0F0F0F)
 
 # One band of one sketch, as it travels in a parcel.
 ENTRY = np.dtype([("node", "<i8"), ("band", "<i4"), *((name, "<i8") for name in SIMHASHES)])
@@ -49,9 +55,8 @@ PAIRS_AT_ONCE = 1 << 18
 # Of these, each group tries so many in turn, and at last all that still lead to another group.
 PAIRS_PER_GROUP = (1, 2, 8, np.inf)
 
-# Bands of up to so many sketches are gone through together, and so many lines pair by pair.
-SMALL_BAND = 96
-FEW_LINES = 16
+# Bands and tiles of up to so many sketches are gone through together.
+SMALL_RUN = 96
 
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
@@ -79,14 +84,10 @@ def sketch_lines(texts: pa.Array, min_percent: int) -> pa.Array:
     owners, steps = spread((last - own + 1) * (lengths > 0))
     widths = widths[own[owners] - 1 + steps]
     grams, counts = _distinct_grams(forms.take(owners), widths)
-
-    simhashes = []
-    for _ in SIMHASHES:
-        grams = mix(grams + GOLDEN)
-        simhashes.append(_majority_bits(grams, counts))
+    simhashes, bands = _sketch_grams(grams, counts)
     digests = _digests(words)[0][owners]
     fields = pa.StructArray.from_arrays(
-        [digests + widths, digests, *simhashes, *_bands(grams, counts)],
+        [digests + widths, digests, *simhashes, *bands],
         ["sketch", "digest", *SIMHASHES, *BANDS],
     )
     offsets = np.searchsorted(owners, lines.offsets.to_numpy()).astype(np.int32)
@@ -103,18 +104,26 @@ def pack_entries(
 ) -> Iterator[pa.RecordBatch]:
     """From each batch, one ``parcel`` of entries for each ``shard`` of the band values."""
     for batch in filter(len, sketches):
-        entries = np.empty((len(bands), len(batch)), ENTRY)
-        entries["band"] = [batch[name].to_numpy() for name in bands]
+        own = np.empty(len(batch), ENTRY)
         for name in ("node", *SIMHASHES):
-            entries[name] = batch[name].to_numpy()
-        values = entries["band"].ravel().astype(np.int64)
+            own[name] = batch[name].to_numpy()
+        values = np.concatenate([batch[name].to_numpy() for name in bands])
         sent = np.flatnonzero(~np.isin(values, skipped))
-        sent = sent[np.argsort(values[sent] % n_shards)]
-        shards, counts = np.unique(values[sent] % n_shards, return_counts=True)
-        parcels = binary_array(entries.take(sent).tobytes(), offsets_of(counts * ENTRY.itemsize))
+        order, shards, counts = _sort_into_runs(values[sent] % n_shards)
+        entries = own.take(sent[order], mode="wrap")
+        entries["band"] = values[sent[order]]
+        parcels = binary_array(entries.tobytes(), offsets_of(counts * ENTRY.itemsize))
         yield pa.record_batch({"shard": shards, "parcel": parcels.cast(pa.binary())})
 
 
+def pick_bands(bands: Sequence[pa.Array], wanted: np.ndarray) -> pa.Array:
+    """For each sketch, a list of the values of its ``bands`` that are ``wanted``."""
+    values = np.column_stack(bands)
+    is_wanted = np.isin(values, wanted)
+    offsets = offsets_of(is_wanted.sum(axis=1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[is_wanted])
+
+
 def cluster_parcels(parcels: pa.Table, max_bits: int) -> pa.Table:
     """`cluster_tile` for the entries in the parcels of one shard."""
     entries = np.frombuffer(raw_bytes(parcels["parcel"].combine_chunks())[0], ENTRY)
@@ -126,53 +135,50 @@ def cluster_tile(
     nodes: np.ndarray, bands: np.ndarray, *simhashes: np.ndarray, max_bits: int
 ) -> tuple:
     """The nodes that share a band with a near sketch, each with the root of its chain of such."""
-    order = np.argsort(bands)
-    _, sizes = np.unique(bands, return_counts=True)
+    order, _, sizes = _sort_into_runs(bands)
     met, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    met = met[np.lexsort((nodes[met], bands[met]))]
-    nodes, bits = nodes[met], np.stack([own[met] for own in simhashes]).view(np.uint64)
+    bits = np.stack([own[met] for own in simhashes]).view(np.uint64)
 
-    groups, (owners, places) = np.arange(len(met)), spread(sizes)
-    n_later, first = sizes[owners] - places - 1, np.flatnonzero(sizes[owners] <= SMALL_BAND)
-    links = [np.zeros((2, 0), np.int64)]
-    for gap in range(1, n_later[first].max(initial=0) + 1):
-        first = first[n_later[first] >= gap]
-        near = first[_distances(bits.take(first, 1), bits.take(first + gap, 1)) <= max_bits]
-        links.append(np.stack([near, near + gap]))
+    groups = np.arange(len(met))
+    links = [np.zeros((2, 0), np.int64), *_near_pairs_of_small_runs(bits, sizes, max_bits)]
     join_groups(groups, *np.hstack(links))
-
-    for start, size in zip(offsets_of(sizes)[:-1][sizes > SMALL_BAND], sizes[sizes > SMALL_BAND]):
-        own = np.arange(size)
-        for pairs in _near_pairs(bits[:, start : start + size], max_bits, own):
+    for run in _large_runs(sizes):
+        own = np.arange(run.stop - run.start)
+        for pairs in _near_pairs(bits[:, run], max_bits, own):
             join_groups(own, *pairs)
-        groups[start : start + size] = start + own
-    is_used = np.bincount(groups)[groups] > 1
-    return nodes[is_used], nodes[groups[is_used]]
+        groups[run] = run.start + own
+
+    used = np.flatnonzero(np.bincount(groups)[groups] > 1)
+    nodes, roots = nodes[met[used]], np.full(len(met), np.iinfo(np.int64).max)
+    np.minimum.at(roots, groups[used], nodes)
+    return nodes, roots[groups[used]]
 
 
 def verify_tile(
-    nodes: np.ndarray, lines: np.ndarray, *simhashes: np.ndarray, max_bits: int, min_percent: int
+    nodes: np.ndarray,
+    lines: np.ndarray,
+    *simhashes: np.ndarray,
+    max_bits: int,
+    min_percent: int,
+    sizes: np.ndarray | None = None,
 ) -> tuple:
-    """Links that connect all lines with near sketches and enough edit similarity."""
-    order = np.argsort(nodes)
+    """Links that connect all lines with near sketches and enough edit similarity.
+
+    With ``sizes``, the rows are those of several tiles in turn. Lines meet only within their tile,
+    but the edit distances of all tiles are computed together.
+    """
+    sizes = np.array([len(nodes)]) if sizes is None else sizes
+    order = np.lexsort((nodes, spread(sizes)[0]))
     nodes, lines, bits = nodes[order], lines[order], np.stack(simhashes).take(order, 1)
-    bits = bits.view(np.uint64)
-
-    def is_link(first: int, second: int) -> bool:
-        return is_similar(lines[first], lines[second], min_percent)
-
-    if len(nodes) <= FEW_LINES:
-        roots = group_roots(nodes, _distances(bits[:, :, None], bits) <= max_bits, is_link)
-    else:
-        groups, check = np.arange(len(nodes)), EditCheck(lines, min_percent)
-        for first, second in _nearest_first(bits, max_bits, groups):
-            are_links, are_open = check.settle(first, second)
-            join_groups(groups, first[are_links], second[are_links])
-            for one, other in zip(first[are_open].tolist(), second[are_open].tolist()):
-                if groups[one] != groups[other] and is_link(one, other):
-                    low, high = sorted((groups[one], groups[other]))
-                    groups[groups == high] = low
-        roots = nodes[groups]
+    groups, check = np.arange(len(nodes)), EditCheck(lines, min_percent)
+    for first, second in _nearest_first(bits.view(np.uint64), sizes, max_bits, groups):
+        are_links, are_open = check.settle(first, second)
+        join_groups(groups, first[are_links], second[are_links])
+        for one, other in zip(first[are_open].tolist(), second[are_open].tolist()):
+            if groups[one] != groups[other] and is_similar(lines[one], lines[other], min_percent):
+                low, high = sorted((groups[one], groups[other]))
+                groups[groups == high] = low
+    roots = nodes[groups]
     return nodes[nodes != roots], roots[nodes != roots]
 
 
@@ -197,31 +203,103 @@ def _distinct_grams(lines: pa.Array, widths: np.ndarray) -> tuple[np.ndarray, np
         rows, margin = np.flatnonzero(widths == width), " " * (width - 1)
         padded = [margin + line for line in lines.take(rows).to_pylist()]
         signs = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), "<u4")
-        hashes = mix(hash_windows(signs.astype(np.uint64), width))
-        parts.append(np.repeat(rows.view(np.uint64), [*map(len, padded)]) << 32 | hashes >> 32)
-    entries = np.sort(np.concatenate(parts))
-    entries = np.delete(entries, np.flatnonzero(entries[1:] == entries[:-1]))
-    return entries << 32, np.bincount((entries >> 32).view(np.int64))
-
-
-def _bands(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    starts = offsets_of(counts)[:-1]
+        hashes = hash_windows(signs.astype(np.uint64), width)
+        mix_in_place(hashes)
+        hashes >>= 32
+        hashes |= np.repeat(rows.view(np.uint64) << 32, [*map(len, padded)])
+        parts.append(hashes)
+    entries = np.concatenate(parts)
+    entries.sort()
+    entries = entries[_is_first(entries)]
+    offsets = np.searchsorted(entries, np.arange(len(lines) + 1, dtype=np.uint64) << 32)
+    entries <<= 32
+    return entries, np.diff(offsets)
+
+
+def _sketch_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The SimHashes and the bands of each run of n-grams.
+
+    Runs are cut into blocks, the columns of a matrix, so that most of the work is on whole rows.
+    The last block of a run is filled up with repeats, which have no vote.
+    """
+    offsets, n_blocks = offsets_of(counts), -(-counts // GRAMS_PER_BLOCK)
+    owners, places = spread(n_blocks)
+    firsts, lasts = offsets[owners] + GRAMS_PER_BLOCK * places, offsets[owners + 1] - 1
     # Multiplying by an odd number permutes the odd numbers.
-    values = grams.astype(np.uint32) | 1
     factors = mix(np.arange(1, N_BANDS * MINIMA_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
-    minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors | 1])
+    votes = np.empty((len(SIMHASHES), 4, len(owners)), np.uint64)
+    minima = np.empty((len(factors), len(owners)), np.uint32)
+    for start in range(0, len(owners), BLOCKS_AT_ONCE):
+        part = slice(start, start + BLOCKS_AT_ONCE)
+        wanted = firsts[part] + np.arange(GRAMS_PER_BLOCK)[:, None]
+        blocks = grams.take(np.minimum(wanted, lasts[part]))
+        voting = (wanted <= lasts[part]) * LOW_OF_TWO
+        for own in votes:
+            blocks += GOLDEN
+            mix_in_place(blocks)
+            own[:, part] = _block_votes(blocks, voting)
+        values, permuted = blocks.astype(np.uint32) | 1, np.empty(blocks.shape, np.uint32)
+        for factor, own in zip(factors | 1, minima[:, part]):
+            np.minimum.reduce(np.multiply(values, factor, out=permuted), out=own)
+    minima = np.minimum.reduceat(minima, offsets_of(n_blocks)[:-1], axis=1)
+    return _majority_bits(votes, n_blocks, counts, grams[offsets[:-1]]), _bands(minima)
+
+
+def _bands(minima: np.ndarray) -> np.ndarray:
     bands = np.arange(N_BANDS, dtype=np.uint64)[:, None]
     for own in np.split(minima, MINIMA_PER_BAND):
         bands = mix(bands * GOLDEN + own)
     return bands.astype(np.int32)
 
 
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``values`` differ from the one before."""
+    is_first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_first[1:])
+    return is_first
+
+
+def _sort_into_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts 32-bit ``keys``, the distinct keys, and how often each occurs."""
+    placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    starts = np.flatnonzero(_is_first(placed >> 32))
+    return placed & 0xFFFFFFFF, placed[starts] >> 32, np.diff(starts, append=len(keys))
+
+
+def _large_runs(sizes: np.ndarray) -> Iterator[slice]:
+    offsets, large = offsets_of(sizes), np.flatnonzero(sizes > SMALL_RUN)
+    return map(slice, offsets[large], offsets[large + 1])
+
+
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The number of differing bits. The first axis runs over the SimHashes of a sketch."""
     counts = (np.bitwise_count(own ^ other) for own, other in zip(first, second))
     return sum(counts, np.uint16(0))
 
 
+def _near_pairs_of_small_runs(
+    bits: np.ndarray, sizes: np.ndarray, max_bits: int
+) -> Iterator[np.ndarray]:
+    """The pairs of near sketches within each small run, for all runs at once."""
+    owners, places = spread(sizes)
+    n_later, first = sizes[owners] - places - 1, np.flatnonzero(sizes[owners] <= SMALL_RUN)
+    for gap in range(1, n_later[first].max(initial=0) + 1):
+        first = first[n_later[first] >= gap]
+        near = first[_distances(bits.take(first, 1), bits.take(first + gap, 1)) <= max_bits]
+        yield np.stack([near, near + gap])
+
+
+def _near_pairs_of_tiles(
+    bits: np.ndarray, sizes: np.ndarray, max_bits: int, groups: np.ndarray
+) -> Iterator[np.ndarray]:
+    """`_near_pairs` within each of several tiles."""
+    for pairs in _near_pairs_of_small_runs(bits, sizes, max_bits):
+        yield pairs.compress(groups[pairs[0]] != groups[pairs[1]], 1)
+    for run in _large_runs(sizes):
+        for pairs in _near_pairs(bits[:, run], max_bits, groups[run]):
+            yield np.stack(pairs) + run.start
+
+
 def _near_pairs(
     bits: np.ndarray, max_bits: int, groups: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -245,12 +323,14 @@ def _near_pairs(
         start = stop
 
 
-def _nearest_first(bits: np.ndarray, max_bits: int, groups: np.ndarray) -> Iterator[np.ndarray]:
+def _nearest_first(
+    bits: np.ndarray, sizes: np.ndarray, max_bits: int, groups: np.ndarray
+) -> Iterator[np.ndarray]:
     """`_near_pairs` in growing lots. The likeliest links come first and make many others moot."""
-    found = _near_pairs(bits, max_bits, groups)
+    found = _near_pairs_of_tiles(bits, sizes, max_bits, groups)
     for some in found:
         gathered, n_pairs = [some], len(some[0])
-        while n_pairs < PAIRS_AT_ONCE and (more := next(found, None)):
+        while n_pairs < PAIRS_AT_ONCE and (more := next(found, None)) is not None:
             gathered.append(more)
             n_pairs += len(more[0])
         pairs = np.hstack(gathered)
@@ -267,16 +347,29 @@ def _nearest_first(bits: np.ndarray, max_bits: int, groups: np.ndarray) -> Itera
                 break
 
 
-def _majority_bits(voters: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each run of voters, the bits that most of them have. The first voter breaks ties."""
-    firsts = offsets_of(counts)[:-1]
-    n_tallies = -(-counts // VOTES_PER_TALLY)
+def _block_votes(blocks: np.ndarray, voting: np.ndarray) -> np.ndarray:
+    """Four words for each block. Word i counts its votes for bit i, bit i + 4 and so on."""
+    thirds = 3, GRAMS_PER_BLOCK // 3, -1
+    twos = np.stack([(own & voting).reshape(thirds).sum(axis=0) for own in (blocks, blocks >> 1)])
+    return np.concatenate([(own & LOW_OF_FOUR).sum(axis=1) for own in (twos, twos >> 2)])
+
+
+def _majority_bits(
+    votes: np.ndarray, n_blocks: np.ndarray, counts: np.ndarray, firsts: np.ndarray
+) -> np.ndarray:
+    """By SimHash and run, the bits that most of its n-grams vote for. The first one breaks ties."""
+    n_tallies = -(-n_blocks // BLOCKS_PER_TALLY)
     owners, places = spread(n_tallies)
-    starts = firsts[owners] + VOTES_PER_TALLY * places
-    tallies = [np.add.reduceat(voters >> shift & EVERY_EIGHTH_BIT, starts) for shift in range(8)]
-    by_bit = np.stack([tally.view(np.uint8) for tally in tallies], axis=1).reshape(-1, 64)
-    votes = by_bit[places == 0].astype(np.int32)
+    starts = offsets_of(n_blocks)[owners] + BLOCKS_PER_TALLY * places
+    halves = [np.add.reduceat(own & LOW_OF_EIGHT, starts, axis=2) for own in (votes, votes >> 4)]
+    tallies = np.concatenate(halves, axis=1).transpose(1, 2, 0).reshape(8, -1)
+    by_bit = np.stack(np.ascontiguousarray(tallies).view(np.uint8), axis=1)
+    by_bit, heads = by_bit.reshape(-1, 64 * len(SIMHASHES)), offsets_of(n_tallies)[:-1]
+    totals, long = by_bit[heads].astype(np.int32), np.arange(len(counts))
     for place in range(1, n_tallies.max(initial=0)):
-        votes[owners[places == place]] += by_bit[places == place]
-    casting = np.unpackbits(mix(voters[firsts]).view(np.uint8)).reshape(-1, 64)
-    return np.packbits(2 * votes + casting > counts[:, None].astype(np.int32)).view(np.int64)
+        long = long[n_tallies[long] > place]
+        totals[long] += by_bit[heads[long] + place]
+    casting = np.column_stack([firsts := mix(firsts + GOLDEN) for _ in SIMHASHES])
+    totals += totals
+    totals += np.unpackbits(mix(casting).view(np.uint8), axis=1)
+    return np.packbits(totals > counts[:, None].astype(np.int32), axis=1).view(np.int64).T.copy()

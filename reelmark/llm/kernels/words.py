@@ -20,8 +20,9 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 IS_WORD_BYTE = bytes(byte not in SEPARATORS for byte in range(256))
 LOWER_CASE = bytes(range(256)).lower()
 
-# A character of a script without spaces, or a space or mark beyond ASCII.
-UNSPACED_OR_MARK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]"
+# A character of a script without spaces, and a space or mark beyond ASCII.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+MARK = r"[^\x00-\x7f\pL\pN\pM]"
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -40,23 +41,61 @@ class Words(NamedTuple):
         return np.diff(self.offsets)
 
 
+def _character_keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of some UTF-8 characters as numbers, which are in the order of the characters."""
+    four_at = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
+    return four_at[starts] >> 8 * (4 - lengths)
+
+
+def _character_ranges() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ranges of like characters beyond ASCII start, and which are unspaced or marks."""
+    codes = np.r_[0x80:0xD800, 0xE000:0x110000].astype("<u4")
+    data = codes.tobytes().decode("utf-32-le").encode()
+    lengths = 2 + (codes >= 0x800) + (codes >= 0x10000)
+    offsets = offsets_of(lengths)
+    signs = binary_array(data, offsets).cast(pa.large_string())
+    kinds = np.stack([pc.match_substring_regex(signs, kind) for kind in (UNSPACED, MARK)])
+    firsts = np.flatnonzero(np.append(True, np.diff(kinds).any(axis=0)))
+    is_unspaced, is_mark = kinds[:, firsts]
+    keys = _character_keys(data, offsets[firsts], lengths[firsts])
+    return keys, is_unspaced, is_mark & ~is_unspaced
+
+
+# Looking characters up is much faster than running the patterns over every text.
+RANGE_STARTS, IS_UNSPACED, IS_MARK = _character_ranges()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Cut at ASCII characters other than letters and digits, and put A to Z in lower case."""
     data, bounds = raw_bytes(texts)
+    return _split(data, bounds, bounds)
+
+
+def normal_words(texts: pa.Array) -> Words:
+    """Lower-case runs of letters and digits of any script; each Han or kana character is a word."""
+    data, bounds = raw_bytes(pc.utf8_lower(texts))
+    spaced = np.frombuffer(data, np.uint8).copy()
+    starts = np.flatnonzero(spaced >= 0xC0)
+    lengths = 2 + (spaced[starts] >= 0xE0) + (spaced[starts] >= 0xF0)
+    ranges = np.searchsorted(RANGE_STARTS, _character_keys(data, starts, lengths), "right") - 1
+    marks, alone = np.flatnonzero(IS_MARK[ranges]), np.flatnonzero(IS_UNSPACED[ranges])
+    owners, places = spread(lengths[marks])
+    spaced[starts[marks][owners] + places] = ord(" ")
+    cuts = np.concatenate([bounds, starts[alone], starts[alone] + lengths[alone]])
+    return _split(spaced.tobytes(), bounds, cuts)
+
+
+def _split(data: bytes, bounds: np.ndarray, cuts: np.ndarray) -> Words:
+    """`split_words` for the texts between ``bounds``. No word runs across one of the ``cuts``."""
     in_word = np.frombuffer(b"\0" + data.translate(IS_WORD_BYTE) + b"\0", bool)
     before, after = in_word[:-1], in_word[1:]
     is_edge = before != after
-    is_edge[bounds] = True
+    is_edge[cuts] = True
     starts, ends = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
     values = binary_array(data.translate(LOWER_CASE, SEPARATORS), offsets_of(ends - starts))
     return Words(values, np.searchsorted(starts, bounds), starts, ends)
 
 
-def normal_words(texts: pa.Array) -> Words:
-    """Lower-case runs of letters and digits of any script; each Han or kana character is a word."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED_OR_MARK, r" \1 "))
-
-
 def hash_words(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word."""
     data, offsets = raw_bytes(values)

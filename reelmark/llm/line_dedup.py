@@ -23,6 +23,7 @@ from reelmark.llm.kernels.simhash import (
     fingerprint_lines,
     normalise,
     pack_entries,
+    pick_bands,
     sketch_lines,
     verify_tile,
 )
@@ -41,7 +42,7 @@ SKETCH_FIELDS = [*(f"{name}: long" for name in SIMHASHES), *(f"{name}: int" for
 SKETCHES = f"array<struct<sketch: long, digest: long, {', '.join(SKETCH_FIELDS)}>>"
 
 # Sketching has work arrays with an entry per character, not per word.
-SKETCH_SLICE_BYTES = 1 << 16
+SKETCH_SLICE_BYTES = 1 << 18
 
 # Bands travel in parcels to shards of about this size, because a row for each is slow to shuffle.
 ENTRIES_PER_SHARD = 250_000
@@ -133,8 +134,9 @@ def _similar_lines(
     texts = materialize_and_release(texts, "near-lines").withColumn("bucket", F.explode("buckets"))
     load = F.greatest(F.lit(1 / LINES_PER_CHUNK), F.col("n_bytes") / BYTES_PER_CHUNK)
     verify = partial(verify_tile, max_bits=similarity.max_bits, min_percent=similarity.min_percent)
-    inputs = ["node", "line", *SIMHASHES]
-    connect = partial(connect_members, texts.drop("buckets"), load, verify, inputs)
+    # Most buckets hold two or three lines, and edit distances are far cheaper in bulk.
+    inputs, in_bulk = ["node", "line", *SIMHASHES], True
+    connect = partial(connect_members, texts.drop("buckets"), load, verify, inputs, in_bulk)
     return materialize_and_tidy(spark, connect, "line-links")
 
 
@@ -174,9 +176,10 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
 
     def search_crowds() -> DataFrame:
         # The other bands have been searched in their shards, and need not become rows.
-        bands, values = ", ".join(BANDS), ", ".join(map(str, crowded))
-        in_crowds = F.expr(f"filter(array({bands}), band -> band IN ({values}))")
-        entries = named.select("node", F.explode(in_crowds).alias("band"), *SIMHASHES)
+        wanted = np.int32(crowded)
+        in_crowds = F.arrow_udf(lambda bands: pick_bands(bands.flatten(), wanted), "array<int>")
+        band = F.explode(in_crowds(F.struct(*BANDS))).alias("band")
+        entries = named.select("node", band, *SIMHASHES)
         crowds = materialize(entries, "crowded-bands")
         dealt = crowds.withColumn("bucket", F.col("band").cast("long"))
         cluster = partial(cluster_tile, max_bits=max_bits)

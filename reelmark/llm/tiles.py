@@ -5,6 +5,7 @@ A kernel compares the rows of a tile and returns at most a row for each of them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ TILE = ("bucket", "low_chunk", "high_chunk")
 TILES_PER_BATCH = 1_000
 LINKS = "node long, root long"
 
+# Tiles are handed over in lots of about this size, besides one tile that may be larger.
+BYTES_PER_LOT = 8 << 20
+
 
 def assign_tiles(members: DataFrame, load: Column, is_settled: Column | None = None) -> DataFrame:
     """Repeat each member (``bucket``, ``node``) for the tiles of its chunk.
@@ -51,7 +55,11 @@ def assign_tiles(members: DataFrame, load: Column, is_settled: Column | None = N
 
 
 def connect_members(
-    members: DataFrame, load: Column, kernel: Callable[..., tuple], inputs: Iterable[str]
+    members: DataFrame,
+    load: Column,
+    kernel: Callable[..., tuple],
+    inputs: Iterable[str],
+    in_bulk: bool = False,
 ) -> DataFrame:
     """Links (node, root) that connect all members of a bucket that ``kernel`` would connect.
 
@@ -64,27 +72,33 @@ def connect_members(
     )
     large = materialize(sizes.where(F.col("n_chunks") > 1), "pivots")
     if large.isEmpty():
-        return compare_tiles(_alone(members, F.lit(0)), kernel, inputs, LINKS)
+        return compare_tiles(_alone(members, F.lit(0)), kernel, inputs, LINKS, in_bulk)
     crowd = materialize(lookup_join(members, large, "bucket"), "crowd")
     every_chunk, own_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1), _draw(F.col("n_chunks"))
     chunks = F.when(F.col("node") == F.col("pivot"), every_chunk).otherwise(F.array(own_chunk))
     visits = _alone(crowd.withColumn("chunk", F.explode(chunks)), F.col("chunk"))
-    first = materialize(compare_tiles(visits, kernel, inputs, LINKS).distinct(), "first-links")
+    first = compare_tiles(visits, kernel, inputs, LINKS, in_bulk)
+    first = materialize(first.distinct(), "first-links")
 
     reached = first.select("node", F.col("root").alias("pivot"), F.lit(True).alias("is_reached"))
     marked = crowd.join(reached, ["node", "pivot"], "left")
     rest = assign_tiles(marked, load, is_settled=F.col("is_reached").isNotNull())
     small = _alone(lookup_join(members, large, "bucket", "anti"), F.lit(0))
     tiles = small.union(rest.select(small.columns))
-    return first.union(compare_tiles(tiles, kernel, inputs, LINKS))
+    return first.union(compare_tiles(tiles, kernel, inputs, LINKS, in_bulk))
 
 
 def compare_tiles(
-    rows: DataFrame, kernel: Callable[..., tuple], inputs: Iterable[str], returns: str
+    rows: DataFrame,
+    kernel: Callable[..., tuple],
+    inputs: Iterable[str],
+    returns: str,
+    in_bulk: bool = False,
 ) -> DataFrame:
     """Call ``kernel`` with the ``inputs`` of each tile as NumPy arrays; it returns columns.
 
     The input ``side`` is 0 where a chunk meets itself, and else -1 or 1 for the two chunks.
+    With ``in_bulk``, a call gets the rows of many tiles in turn, and their ``sizes``.
     """
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
@@ -102,9 +116,14 @@ def compare_tiles(
         if results:
             yield as_batch(results)
 
+    def run_in_bulk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, offsets in _lots(batches):
+            yield as_batch([kernel(*columns, sizes=np.diff(offsets))])
+
     # The work of a tile is far greater than its bytes suggest, so partitions must not be merged.
     dealt = rows.select(*TILE, *inputs).repartition(shuffle_width(rows.sparkSession), *TILE)
-    return dealt.sortWithinPartitions(*TILE).mapInArrow(run_kernel, returns)
+    run = run_in_bulk if in_bulk else run_kernel
+    return dealt.sortWithinPartitions(*TILE).mapInArrow(run, returns)
 
 
 def _alone(members: DataFrame, chunk: Column) -> DataFrame:
@@ -125,17 +144,35 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
 
     Most tiles are tiny, and ``applyInArrow`` would spend its time on a message for each.
     """
-    current, pieces = None, []
-    for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        tiles, inputs = np.stack(columns[: len(TILE)], axis=1), columns[len(TILE) :]
-        cuts = np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1)) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(tiles)]):
-            tile = tiles[start].tolist()
-            if pieces and tile != current:
-                yield [*map(np.concatenate, zip(*pieces))]
-                pieces = []
-            current = tile
-            pieces.append([column[start:stop] for column in inputs])
-    if pieces:
-        yield [*map(np.concatenate, zip(*pieces))]
+    for columns, offsets in _lots(batches):
+        for start, stop in pairwise(offsets.tolist()):
+            yield [column[start:stop] for column in columns]
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The inputs of some whole tiles at a time, and the offsets of those tiles in them."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        step = max(len(batch) * BYTES_PER_LOT // (8 * batch.nbytes), 1)
+        for start in range(0, len(batch), step):
+            piece = batch.slice(start, step)
+            n_bytes += piece.nbytes
+            if held and n_bytes >= BYTES_PER_LOT:
+                last = _tile_offsets([held[-1][-1:], piece])[-2] - 1
+                if last >= 0:
+                    yield _as_lot([*held, piece[:last]])
+                    held, piece, n_bytes = [], piece[last:], piece[last:].nbytes
+            held.append(piece)
+    if held:
+        yield _as_lot(held)
+
+
+def _as_lot(pieces: list[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    inputs = pa.Table.from_batches(pieces).columns[len(TILE) :]
+    return [column.to_numpy().copy() for column in inputs], _tile_offsets(pieces)
+
+
+def _tile_offsets(pieces: list[pa.RecordBatch]) -> np.ndarray:
+    """The rows at which tiles start, and the number of rows."""
+    keys = np.stack([key.to_numpy() for key in pa.Table.from_batches(pieces).columns[: len(TILE)]])
+    return np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), True])

@@ -6,13 +6,17 @@ from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmark.llm import line_dedup, queries
 from reelmark.llm.kernels import edits, simhash
+from reelmark.llm.kernels.arrays import GOLDEN, mix
 from reelmark.llm.kernels.edits import EditCheck, edit_distance, is_similar, is_within
+from reelmark.llm.kernels.words import normal_words, split_words
 from reelmark.llm.line_dedup import LineSimilarity, dedup_lines
 from reelmark.llm.tiles import connect_members
 from reelmark.plans.tuning import executed_plan
@@ -236,6 +240,59 @@ def test_a_crowd_of_short_lines_is_not_compared_pair_by_pair():
     assert one_by_one.call_count < len(pairs) / 100
 
 
+def test_tiny_tiles_share_one_edit_check_but_their_lines_stay_apart():
+    lines = []
+    for size in range(20, 220):
+        lines += [prose(size), with_changed_words(prose(size), size * (size % 7) // 12 + 1)]
+    nodes, sizes = np.arange(len(lines)), np.full(len(lines) // 2, 2)
+    expected = {(n + 1, n) for n in nodes[::2] if is_similar(lines[n], lines[n + 1], 80)}
+    tiles = nodes, np.array(lines, object), *np.zeros((4, len(lines)), np.int64)
+    with patch.object(simhash, "is_similar", side_effect=is_similar) as one_by_one:
+        found = simhash.verify_tile(*tiles, max_bits=88, min_percent=80, sizes=sizes)
+    assert 0 < len(expected) < len(sizes) and set(zip(*found)) == expected
+    assert not one_by_one.called
+
+
+@given(
+    st.lists(st.text("ab字", max_size=40), min_size=2, max_size=8),
+    st.integers(0, 100),
+    st.integers(1, 9),
+)
+@settings(max_examples=300, deadline=None, database=None)
+def test_pairs_decided_early_get_the_exact_verdict(lines, min_percent, n_columns):
+    pairs = np.array(list(combinations(range(len(lines)), 2)))
+    with patch.object(edits, "COLUMNS_PER_STEP", n_columns):
+        are_links, are_open = EditCheck(np.array(lines, object), min_percent).settle(*pairs.T)
+    assert are_links.tolist() == [is_similar(lines[a], lines[b], min_percent) for a, b in pairs]
+    assert not are_open.any()
+
+
+def test_sketches_made_in_blocks_equal_those_of_single_lines():
+    counts = np.array([1, 2, 14, 15, 16, 254, 255, 256, 3_000])
+    grams = mix(np.arange(counts.sum(), dtype=np.uint64))
+    with patch.object(simhash, "BLOCKS_AT_ONCE", 7):
+        simhashes, bands = simhash._sketch_grams(grams, counts)
+    factors = mix(np.arange(1, 97, dtype=np.uint64)).astype(np.uint32) | 1
+    for line, own in enumerate(np.split(grams, np.cumsum(counts)[:-1])):
+        for found in simhashes[:, line]:
+            own = mix(own + GOLDEN)
+            votes = np.unpackbits(own.view(np.uint8), bitorder="little").reshape(-1, 64).sum(0)
+            casting = np.unpackbits(mix(own[:1]).view(np.uint8))
+            assert found == np.packbits(2 * votes + casting > len(own)).view(np.int64)[0]
+        minima = np.outer(factors, own.astype(np.uint32) | 1).min(axis=1, keepdims=True)
+        assert (bands[:, [line]] == simhash._bands(minima)).all()
+
+
+def test_words_of_any_script_are_cut_without_a_pattern_over_the_text():
+    codes = [*range(0xD800), *range(0xE000, 0x33000), 0xE0100, 0x10FFFF]
+    texts = pa.array([None, "", *(f"{chr(code)}a{chr(code) * 2}É" for code in codes)])
+    pattern = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]"
+    expected = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), pattern, r" \1 "))
+    with patch.object(pc, "replace_substring_regex", side_effect=AssertionError):
+        found = normal_words(texts)
+    assert found.values.equals(expected.values) and (found.offsets == expected.offsets).all()
+
+
 def test_small_and_large_bands_are_clustered_like_all_their_pairs():
     rng = np.random.default_rng(7)
     bands = rng.permutation(np.repeat(np.arange(6), [1, 2, 9, 90, 100, 300]))

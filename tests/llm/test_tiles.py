@@ -1,10 +1,13 @@
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reelmark.llm.kernels.graphs import group_roots
-from reelmark.llm.tiles import TILE, assign_tiles, connect_members
+from reelmark.llm.tiles import TILE, assign_tiles, compare_tiles, connect_members
+from reelmark.session import isolated_session
 from tests.llm.support import components
 from tests.support import rows_of
 
@@ -38,3 +41,20 @@ def test_a_huge_group_is_connected_with_linear_work_and_strangers_in_it_still_me
     links = connect_members(one_bucket(spark, 20_000), F.lit(1 / 100), link_equal_kinds, ["node"])
     assert Counter(components(20_000, rows_of(links))) == {0: 19_980, 999: 20}
     assert n_compared.value < 2.5 * 20_000
+
+
+def test_tiles_in_bulk_arrive_whole_and_in_bounded_lots(spark):
+    session = isolated_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    rows = session.range(3_600).selectExpr("floor(sqrt(id))", "0", "0", "id").toDF(*TILE, "node")
+
+    def describe(nodes, sizes):
+        return nodes[np.cumsum(sizes) - 1], sizes, np.full(len(sizes), len(nodes))
+
+    with patch("reelmark.llm.tiles.BYTES_PER_LOT", 2_000):
+        lots = compare_tiles(rows, describe, ["node"], "node long, n long, lot long", in_bulk=True)
+        found = lots.collect()
+    expected = [(bucket, 2 * bucket + 1) for bucket in range(60)]
+    assert sorted((int(row.node**0.5), row.n) for row in found) == expected
+    largest_tile, bytes_per_row = 119, 24
+    assert any(row.lot > row.n for row in found)
+    assert max(row.lot for row in found) <= largest_tile + 2_000 // bytes_per_row + 7
