@@ -122,6 +122,8 @@ def is_similar(first: str, second: str, min_percent: int) -> bool:
     if abs(len(first) - len(second)) > allowed:
         return False
     is_cut = longest > PIECE_CHARS[-1]
+    if longest > MAX_BULK_CHARS and not is_cut:
+        return fits(PIECE_CHARS[0]) or is_within(first, second, allowed)
     return any(map(fits, PIECE_CHARS)) or (is_cut and is_within(first, second, allowed))
 
 

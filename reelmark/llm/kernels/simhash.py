@@ -5,6 +5,7 @@ independent SimHashes which of those are worth an edit distance.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from reelmark.llm.kernels.arrays import (
     mix_in_place,
     offsets_of,
     raw_bytes,
+    slices,
     spread,
     sums,
 )
@@ -39,7 +41,7 @@ WIDTH_FROM_LENGTH = {1: 3, 24: 4, 80: 5, 400: 6, 1_500: 8}
 # four, and of a tally in eight. So many blocks fit the processor's cache.
 GRAMS_PER_BLOCK = 15
 BLOCKS_PER_TALLY = 17
-BLOCKS_AT_ONCE = 2_048
+BLOCKS_AT_ONCE = 4_096
 LOW_OF_TWO = np.uint64(0x5555555555555555)
 LOW_OF_FOUR = np.uint64(0x3333333333333333)
 LOW_OF_EIGHT = np.uint64(0x0F0F0F0F0F0F0F0F)
@@ -59,39 +61,15 @@ PAIRS_PER_GROUP = (1, 2, 8, np.inf)
 SMALL_RUN = 96
 
 
-def fingerprint_lines(texts: pa.Array) -> pa.Array:
-    """For each line of each text: two hashes of its words in order, and their number."""
-    lines = pc.split_pattern(texts, "\n")
-    words = normal_words(lines.flatten())
-    fields = pa.StructArray.from_arrays(
-        [*_digests(words), words.counts], ["digest", "checksum", "n_words"]
-    )
-    return pa.ListArray.from_arrays(lines.offsets, fields)
-
-
 def sketch_lines(texts: pa.Array, min_percent: int) -> pa.Array:
-    """For each text the sketches of its lines, each with an id and the digest of its line.
+    """For each text its lines with a word: ``line_no``, two hashes of the words, and a sketch.
 
     Two lines are compared at the n-gram width of the longer one. So a line has a sketch for its own
-    width and for that of every longer line that it could be similar to.
+    width, at ``step`` 0, and one more for that of every longer line that it could be similar to.
+    A line that equals an earlier one of these texts has only step 0, without a sketch.
     """
-    lines = pc.split_pattern(texts, "\n")
-    words = normal_words(lines.flatten())
-    forms = _joined(words)
-    lengths = pc.utf8_length(forms).to_numpy().astype(np.int64)
-    starts, widths = np.array([*WIDTH_FROM_LENGTH.items()]).T
-    own, last = np.searchsorted(starts, [lengths, 100 * lengths // max(min_percent, 1)], "right")
-    owners, steps = spread((last - own + 1) * (lengths > 0))
-    widths = widths[own[owners] - 1 + steps]
-    grams, counts = _distinct_grams(forms.take(owners), widths)
-    simhashes, bands = _sketch_grams(grams, counts)
-    digests = _digests(words)[0][owners]
-    fields = pa.StructArray.from_arrays(
-        [digests + widths, digests, *simhashes, *bands],
-        ["sketch", "digest", *SIMHASHES, *BANDS],
-    )
-    offsets = np.searchsorted(owners, lines.offsets.to_numpy()).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, fields)
+    seen, parts = set(), slices(texts)
+    return pa.concat_arrays([_sketch_slice(texts[part], min_percent, seen) for part in parts])
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -108,11 +86,14 @@ def pack_entries(
         for name in ("node", *SIMHASHES):
             own[name] = batch[name].to_numpy()
         values = np.concatenate([batch[name].to_numpy() for name in bands])
-        sent = np.flatnonzero(~np.isin(values, skipped))
-        order, shards, counts = _sort_into_runs(values[sent] % n_shards)
-        entries = own.take(sent[order], mode="wrap")
-        entries["band"] = values[sent[order]]
-        parcels = binary_array(entries.tobytes(), offsets_of(counts * ENTRY.itemsize))
+        # Narrow keys are sorted by counting. The skipped values get the last key.
+        keys = (values.view(np.uint32) % n_shards).astype(np.min_scalar_type(n_shards))
+        keys[np.isin(values, skipped)] = n_shards
+        counts = np.bincount(keys)[:n_shards]
+        sent, shards = np.argsort(keys, kind="stable")[: counts.sum()], np.flatnonzero(counts)
+        entries = own.take(np.tile(np.arange(len(batch)), len(bands)).take(sent))
+        entries["band"] = values.take(sent)
+        parcels = binary_array(entries.tobytes(), offsets_of(counts[shards] * ENTRY.itemsize))
         yield pa.record_batch({"shard": shards, "parcel": parcels.cast(pa.binary())})
 
 
@@ -136,7 +117,7 @@ def cluster_tile(
 ) -> tuple:
     """The nodes that share a band with a near sketch, each with the root of its chain of such."""
     order, _, sizes = _sort_into_runs(bands)
-    met, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    met, sizes = _once_per_run(order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1], nodes)
     bits = np.stack([own[met] for own in simhashes]).view(np.uint64)
 
     groups = np.arange(len(met))
@@ -182,6 +163,34 @@ def verify_tile(
     return nodes[nodes != roots], roots[nodes != roots]
 
 
+def _sketch_slice(texts: pa.Array, min_percent: int, seen: set[tuple[int, int]]) -> pa.Array:
+    """`sketch_lines` for texts that follow the lines in ``seen``, to which theirs are added."""
+    lines = pc.split_pattern(texts, "\n")
+    words = normal_words(lines.flatten())
+    forms, (digests, checksums) = _joined(words), _digests(words)
+    is_new = np.zeros(len(forms), bool)
+    for line, form in enumerate(zip(digests.tolist(), checksums.tolist())):
+        is_new[line] = form not in seen
+        seen.add(form)
+    lengths = pc.utf8_length(forms).to_numpy().astype(np.int64)
+    starts, widths = np.array([*WIDTH_FROM_LENGTH.items()]).T
+    own, last = np.searchsorted(starts, [lengths, 100 * lengths // max(min_percent, 1)], "right")
+    owners, steps = spread((np.maximum(last - own, 0) * is_new + 1) * (lengths > 0))
+    widths, is_sketched = widths[own[owners] - 1 + steps], is_new[owners]
+    sketched, widths = owners[is_sketched], widths[is_sketched]
+    simhashes, bands = _sketch_grams(*_distinct_grams(forms.take(sketched), widths))
+    names = ["sketch", *SIMHASHES, *BANDS]
+    sketches = pa.record_batch([digests[sketched] + widths, *simhashes, *bands], names)
+    sketches = sketches.take(pa.array(np.cumsum(is_sketched) - 1, mask=~is_sketched))
+    offsets = lines.offsets.to_numpy()
+    numbers = spread(np.diff(offsets))[1]
+    fields = pa.StructArray.from_arrays(
+        [numbers[owners], steps, digests[owners], checksums[owners], *sketches.columns],
+        ["line_no", "step", "digest", "checksum", *names],
+    )
+    return pa.ListArray.from_arrays(np.searchsorted(owners, offsets).astype(np.int32), fields)
+
+
 def _joined(words: Words) -> pa.Array:
     lists = pa.LargeListArray.from_arrays(words.offsets, words.values.cast(pa.string()))
     return pc.binary_join(lists, " ")
@@ -198,22 +207,24 @@ def _distinct_grams(lines: pa.Array, widths: np.ndarray) -> tuple[np.ndarray, np
 
     Each counts once per line, or common words would make all long lines look alike.
     """
-    parts = [np.zeros(0, np.uint64)]
+    runs = [np.zeros(0, np.uint32)] * (len(lines) + 1)
     for width in np.unique(widths).tolist():
         rows, margin = np.flatnonzero(widths == width), " " * (width - 1)
         padded = [margin + line for line in lines.take(rows).to_pylist()]
         signs = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), "<u4")
         hashes = hash_windows(signs.astype(np.uint64), width)
         mix_in_place(hashes)
-        hashes >>= 32
-        hashes |= np.repeat(rows.view(np.uint64) << 32, [*map(len, padded)])
-        parts.append(hashes)
-    entries = np.concatenate(parts)
-    entries.sort()
-    entries = entries[_is_first(entries)]
-    offsets = np.searchsorted(entries, np.arange(len(lines) + 1, dtype=np.uint64) << 32)
-    entries <<= 32
-    return entries, np.diff(offsets)
+        hashes = (hashes >> 32).astype(np.uint32)
+        bounds = pairwise(accumulate(map(len, padded), initial=0))
+        # Many short sorts take far fewer steps than one long one.
+        for row, (start, stop) in zip(rows.tolist(), bounds):
+            runs[row] = hashes[start:stop]
+            runs[row].sort()
+    grams, offsets = np.concatenate(runs), offsets_of([*map(len, runs)])[:-1]
+    is_first = _is_first(grams)
+    is_first[offsets[:-1]] = True
+    kept = np.flatnonzero(is_first)
+    return grams[kept].astype(np.uint64) << 32, np.diff(np.searchsorted(kept, offsets))
 
 
 def _sketch_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +239,7 @@ def _sketch_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     # Multiplying by an odd number permutes the odd numbers.
     factors = mix(np.arange(1, N_BANDS * MINIMA_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
     votes = np.empty((len(SIMHASHES), 4, len(owners)), np.uint64)
-    minima = np.empty((len(factors), len(owners)), np.uint32)
+    minima = np.full((len(factors), len(counts)), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(owners), BLOCKS_AT_ONCE):
         part = slice(start, start + BLOCKS_AT_ONCE)
         wanted = firsts[part] + np.arange(GRAMS_PER_BLOCK)[:, None]
@@ -238,10 +249,14 @@ def _sketch_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
             blocks += GOLDEN
             mix_in_place(blocks)
             own[:, part] = _block_votes(blocks, voting)
-        values, permuted = blocks.astype(np.uint32) | 1, np.empty(blocks.shape, np.uint32)
-        for factor, own in zip(factors | 1, minima[:, part]):
-            np.minimum.reduce(np.multiply(values, factor, out=permuted), out=own)
-    minima = np.minimum.reduceat(minima, offsets_of(n_blocks)[:-1], axis=1)
+        values = blocks.astype(np.uint32).T.ravel() | 1
+        heads = GRAMS_PER_BLOCK * np.flatnonzero(_is_first(owners[part]))
+        runs, permuted = minima[:, owners[start] :][:, : len(heads)], np.empty_like(values)
+        # The first run may have begun in the part before.
+        carried = runs[:, 0].copy()
+        for factor, own in zip(factors | 1, runs):
+            np.minimum.reduceat(np.multiply(values, factor, out=permuted), heads, out=own)
+        runs[:, 0] = np.minimum(runs[:, 0], carried)
     return _majority_bits(votes, n_blocks, counts, grams[offsets[:-1]]), _bands(minima)
 
 
@@ -266,6 +281,22 @@ def _sort_into_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return placed & 0xFFFFFFFF, placed[starts] >> 32, np.diff(starts, append=len(keys))
 
 
+def _once_per_run(
+    rows: np.ndarray, sizes: np.ndarray, nodes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``rows`` without repeats of their nodes, and the sizes that are left.
+
+    Repeats would look like near copies. Sorting by a hash brings them together; one that a
+    collision hides costs an edit check and changes no link.
+    """
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    own = nodes[rows]
+    order = _sort_into_runs(mix(own.view(np.uint64) * GOLDEN + owners.view(np.uint64)) >> 33)[0]
+    is_kept = np.empty(len(rows), bool)
+    is_kept[order] = _is_first(own[order]) | _is_first(owners[order])
+    return rows[is_kept], np.bincount(owners[is_kept])
+
+
 def _large_runs(sizes: np.ndarray) -> Iterator[slice]:
     offsets, large = offsets_of(sizes), np.flatnonzero(sizes > SMALL_RUN)
     return map(slice, offsets[large], offsets[large + 1])
@@ -349,9 +380,10 @@ def _nearest_first(
 
 def _block_votes(blocks: np.ndarray, voting: np.ndarray) -> np.ndarray:
     """Four words for each block. Word i counts its votes for bit i, bit i + 4 and so on."""
-    thirds = 3, GRAMS_PER_BLOCK // 3, -1
-    twos = np.stack([(own & voting).reshape(thirds).sum(axis=0) for own in (blocks, blocks >> 1)])
-    return np.concatenate([(own & LOW_OF_FOUR).sum(axis=1) for own in (twos, twos >> 2)])
+    thirds = (np.split(own & voting, 3) for own in (blocks, blocks >> 1))
+    twos = [first + second + third for first, second, third in thirds]
+    twos += [own >> 2 for own in twos]
+    return np.stack([(own & LOW_OF_FOUR).sum(axis=0) for own in twos])
 
 
 def _majority_bits(

@@ -1,12 +1,13 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
 1. Every line is normalised and hashed. Equal lines become one node.
-2. Its character n-grams give it MinHash bands and four 64-bit SimHashes. Nodes are shuffled on each
-   band, and those that share one have their SimHashes compared.
+2. In the same pass, its character n-grams give it MinHash bands and four 64-bit SimHashes. Nodes
+   are shuffled on each band, and those that share one have their SimHashes compared.
 3. Only nodes with near SimHashes have their text fetched and their edit similarity verified.
 4. Each connected group keeps its first occurrence.
 """
 
+from contextvars import copy_context
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,7 +21,6 @@ from reelmark.llm.kernels.simhash import (
     SIMHASHES,
     cluster_parcels,
     cluster_tile,
-    fingerprint_lines,
     normalise,
     pack_entries,
     pick_bands,
@@ -31,18 +31,25 @@ from reelmark.llm.tasks import map_slices
 from reelmark.llm.tiles import LINKS, connect_members
 from reelmark.operators.components import connected_components
 from reelmark.operators.joins import bulky_join, lookup_join
-from reelmark.sources.scratch import materialize, materialize_and_release, materialize_and_tidy
+from reelmark.sources.scratch import (
+    materialize,
+    materialize_and_release,
+    materialize_and_tidy,
+    materialize_hashes,
+    scratch_scope,
+)
 
 DOCUMENT = ["rank", "text_hash"]
+PLACE = [*DOCUMENT, "line_no"]
 FORM = ["digest", "checksum"]
 LAST_RANK = (1 << 63) - 1
 
-FINGERPRINTS = "array<struct<digest: long, checksum: long, n_words: long>>"
+LINE_FIELDS = ["line_no: int", "step: int", *(f"{name}: long" for name in FORM)]
 SKETCH_FIELDS = [*(f"{name}: long" for name in SIMHASHES), *(f"{name}: int" for name in BANDS)]
-SKETCHES = f"array<struct<sketch: long, digest: long, {', '.join(SKETCH_FIELDS)}>>"
+SKETCHES = f"array<struct<{', '.join([*LINE_FIELDS, 'sketch: long', *SKETCH_FIELDS])}>>"
 
-# Sketching has work arrays with an entry per character, not per word.
-SKETCH_SLICE_BYTES = 1 << 18
+# Within so much text, equal lines are sketched only once.
+REMEMBERED_BYTES = 32 << 20
 
 # Bands travel in parcels to shards of about this size, because a row for each is slow to shuffle.
 ENTRIES_PER_SHARD = 250_000
@@ -85,24 +92,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     no lines. Rows that repeat both id and text are one document, and each gets its result. An
     empty table stays empty.
     """
-    keys = {
-        "rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK)),
-        "text_hash": F.xxhash64("doc_id", "text"),
-    }
+    keys = _document_keys()
     keyed = docs.select("doc_id", "text").withColumns(keys)
-    fingerprints = map_slices(text_of(), fingerprint_lines, FINGERPRINTS)
-    lines = keyed.select(*DOCUMENT, F.posexplode(fingerprints).alias("line_no", "line"))
-    lines = lines.select(*DOCUMENT, "line_no", "line.*").where(F.col("n_words") > 0)
-    lines = materialize(lines, "lines")
-
-    place = F.struct(*DOCUMENT, "line_no")
-    forms = lines.groupBy(FORM).agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
-    nodes = forms.withColumn("node", F.monotonically_increasing_id())
-    nodes = materialize_and_release(nodes, "line-forms")
-    keepers = _keepers(nodes, _similar_lines(nodes, keyed, lines, similarity))
-    losers = lookup_join(lines, keepers, FORM).where(place != F.col("keeper"))
-    removals = losers.groupBy(DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
-    removals = materialize_and_release(removals, "removals")
+    lines, wanted = _scan(docs, similarity)
+    removals = _removals(lines, _similar_lines(wanted, keyed, lines, similarity))
 
     edited = bulky_join(pack(docs, **keys), removals, DOCUMENT, "left", skew_of=lines)
     text, removed = F.col("row.text").cast("string"), F.col("removed")
@@ -115,13 +108,29 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     )
 
 
+def _document_keys() -> dict[str, Column]:
+    return {
+        "rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK)),
+        "text_hash": F.xxhash64("doc_id", "text"),
+    }
+
+
+def _scan(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """All lines with a word and the `_wanted_lines`, both stored, from one pass over the texts."""
+    # The sketches take most of the disk and go with the scope. Both results are made outside it.
+    keep = partial(copy_context().run, materialize_hashes)
+    with scratch_scope(docs.sparkSession):
+        sketches = _sketches(docs, similarity.min_percent)
+        wanted = _wanted_lines(sketches.where("sketch IS NOT NULL"), similarity.max_bits)
+        wanted = keep(wanted, "wanted-lines")
+        lines = sketches.where("step = 0").select("line_id", *PLACE, *FORM)
+        return keep(lines, "lines"), wanted
+
+
 def _similar_lines(
-    nodes: DataFrame, keyed: DataFrame, lines: DataFrame, similarity: LineSimilarity
+    by_document: DataFrame, keyed: DataFrame, lines: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Links (node, root) that connect every two similar lines."""
-    spark = nodes.sparkSession
-    find_wanted = partial(_wanted_lines, nodes, keyed, similarity)
-    by_document = materialize_and_tidy(spark, find_wanted, "wanted-lines")
+    """Links (node, root) that connect every two similar lines among the `_wanted_lines`."""
     holders = bulky_join(keyed, by_document, DOCUMENT, "inner", skew_of=lines)
     fetched = let(
         F.split(text_of(), "\n"),
@@ -137,26 +146,33 @@ def _similar_lines(
     # Most buckets hold two or three lines, and edit distances are far cheaper in bulk.
     inputs, in_bulk = ["node", "line", *SIMHASHES], True
     connect = partial(connect_members, texts.drop("buckets"), load, verify, inputs, in_bulk)
-    return materialize_and_tidy(spark, connect, "line-links")
+    return materialize_and_tidy(keyed.sparkSession, connect, "line-links")
 
 
-def _wanted_lines(nodes: DataFrame, keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per document, the nodes that it holds first and that share ``buckets`` with near ones."""
-    sketches = _sketches(keyed, similarity.min_percent)
-    members = _near_sketches(sketches, similarity.max_bits)
-    wanted = members.groupBy("sketch").agg(F.collect_set("bucket").alias("buckets"))
-    wanted = wanted.join(sketches, "sketch").join(nodes, "digest")
-    wanted = wanted.select("first.*", "node", *SIMHASHES, "buckets")
+def _wanted_lines(sketches: DataFrame, max_bits: int) -> DataFrame:
+    """Per document, its nodes that share ``buckets`` with near ones.
+
+    The node of equal lines is the one with the smallest ``line_id``.
+    """
+    # The rows of a sketch come from different shards, so grouping before the shuffle saves little.
+    members = _near_sketches(sketches, max_bits).repartition("sketch").distinct()
+    buckets = members.groupBy("sketch").agg(F.collect_list("bucket").alias("buckets"))
+    copies = buckets.hint("shuffle_hash").join(sketches, "sketch")
+    least = F.min(F.struct(F.col("line_id").alias("node"), *PLACE, *SIMHASHES, "buckets"))
+    wanted = copies.groupBy("sketch", "checksum").agg(least.alias("least")).select("least.*")
     return wanted.groupBy(DOCUMENT).agg(
         F.collect_list(F.struct("line_no", "node", *SIMHASHES, "buckets")).alias("wanted")
     )
 
 
 def _sketches(docs: DataFrame, min_percent: int) -> DataFrame:
-    """The stored sketches of all distinct lines."""
+    """All lines and their sketches, stored. Equal lines that lie far apart repeat a sketch."""
+    keys = (key.alias(name) for name, key in _document_keys().items())
     sketch = partial(sketch_lines, min_percent=min_percent)
-    sketches = docs.select(F.inline(map_slices(text_of(), sketch, SKETCHES, SKETCH_SLICE_BYTES)))
-    return materialize_and_release(sketches.distinct(), "line-sketches")
+    found = map_slices(text_of(), sketch, SKETCHES, REMEMBERED_BYTES)
+    sketches = docs.select(*keys, "text").select(*DOCUMENT, F.inline(found))
+    line_id = F.monotonically_increasing_id() - F.col("step")
+    return materialize_hashes(sketches.withColumn("line_id", line_id), "line-sketches")
 
 
 def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
@@ -172,14 +188,14 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
         entries = named.select("node", *bands, *SIMHASHES)
         shards = entries.mapInArrow(deal, "shard long, parcel binary").groupBy("shard")
         members = shards.applyInArrow(lambda parcels: cluster_parcels(parcels, max_bits), LINKS)
-        return materialize_and_release(members, "near-sketches")
+        return materialize_hashes(members, "near-sketches")
 
     def search_crowds() -> DataFrame:
         # The other bands have been searched in their shards, and need not become rows.
         wanted = np.int32(crowded)
         in_crowds = F.arrow_udf(lambda bands: pick_bands(bands.flatten(), wanted), "array<int>")
         band = F.explode(in_crowds(F.struct(*BANDS))).alias("band")
-        entries = named.select("node", band, *SIMHASHES)
+        entries = named.select("node", band, *SIMHASHES).distinct()
         crowds = materialize(entries, "crowded-bands")
         dealt = crowds.withColumn("bucket", F.col("band").cast("long"))
         cluster = partial(cluster_tile, max_bits=max_bits)
@@ -194,21 +210,30 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
 def _crowded_bands(sketches: DataFrame) -> list[int]:
     """The band values that seem to have more sketches than fit a chunk."""
     step = max(FINGERPRINTS_PER_CHUNK // SAMPLE_PER_CHUNK, 1)
-    sample = sketches.where(F.col("sketch") % step == 0)
+    sample = sketches.where(F.col("sketch") % step == 0).select("sketch", *BANDS).distinct()
     sizes = sample.select(F.explode(F.array(*BANDS)).alias("band")).groupBy("band").count()
     large = sizes.where(F.col("count") * step > FINGERPRINTS_PER_CHUNK)
     return [row.band for row in large.orderBy(F.desc("count"), "band").take(MAX_CROWDED_BANDS)]
 
 
-def _keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For every form that is not alone in its group, the place of the occurrence that stays."""
+def _removals(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """Per document, the ``removed`` numbers of its lines that are not the first of their group."""
     roots = connected_components(links)
     roots = roots.union(roots.select("root", "root").distinct())
-    repeated = nodes.join(roots, "node", "left").where("root IS NOT NULL OR n_copies > 1")
-    grouped = repeated.select(*FORM, "first", F.coalesce("root", "node").alias("root"))
-    grouped = materialize(grouped, "line-groups")
-    firsts = grouped.groupBy("root").agg(F.min("first").alias("keeper"))
-    return materialize(lookup_join(grouped, firsts, "root").select(*FORM, "keeper"), "keepers")
+    nodes = lines.groupBy(FORM).agg(F.min("line_id").alias("node"), F.count("*").alias("n_copies"))
+    repeated = nodes.join(roots, "node", "left")
+    repeated = repeated.where("root IS NOT NULL OR n_copies > 1")
+    groups = repeated.select(*FORM, F.coalesce("root", "node").alias("root"))
+    groups = materialize_hashes(groups, "line-groups")
+
+    # Finding a first place takes a sort, so it is done only for lines that are not alone.
+    grouped = lookup_join(lines, groups, FORM).select("root", *PLACE)
+    grouped, place = materialize_hashes(grouped, "grouped-lines"), F.struct(*PLACE)
+    keepers = grouped.groupBy("root").agg(F.min(place).alias("keeper"))
+    keepers = materialize_hashes(keepers, "keepers")
+    losers = lookup_join(grouped, keepers, "root").where(place != F.col("keeper"))
+    removals = losers.groupBy(DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
+    return materialize_and_release(removals, "removals")
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelmark.llm import line_dedup, queries
 from reelmark.llm.kernels import edits, simhash
@@ -147,6 +148,40 @@ def test_one_crowded_band_does_not_turn_all_bands_into_rows(spark):
     assert n_rows == n_members > 1 and not re.search("Join|Filter", after_exploding)
 
 
+def test_one_pass_over_the_texts_gives_digests_and_sketches(spark):
+    n_texts, map_slices = spark.sparkContext.accumulator(0), line_dedup.map_slices
+
+    def counting(texts, kernel, *arguments):
+        return map_slices(texts, lambda part: n_texts.add(len(part)) or kernel(part), *arguments)
+
+    rows = [(seed, prose(40, seed)) for seed in range(12)]
+    with patch.object(line_dedup, "map_slices", counting):
+        assert_same_rows(dedup_lines(doc_frame(spark, rows)), [(*row, 1, 0) for row in rows])
+    assert n_texts.value == len(rows)
+
+
+def test_equal_lines_of_a_batch_are_sketched_once():
+    line = prose(2_000, 1)
+    texts = pa.array([f"---\n{line}", *[line.upper()] * 200])
+    with patch.object(simhash, "_sketch_grams", side_effect=simhash._sketch_grams) as sketch:
+        entries = simhash.sketch_lines(texts, 80).flatten()
+    n_sketched = [len(call.args[1]) for call in sketch.call_args_list]
+    assert len(n_sketched) > 1 and sum(n_sketched) == 1
+    assert entries.field("line_no").to_pylist() == [1, *[0] * 200]
+    assert len(entries.field("digest").unique()) == 1
+
+
+def test_equal_lines_of_different_tasks_are_one_node_and_the_first_stays(at_scale):
+    line, footer = prose(100, 1)[:380], prose(30, 2)
+    rows = [(doc_id, f"{line}\n{footer}") for doc_id in (4, 3, 2, 1)]
+    rows.append((5, with_changed_words(line, 1)))
+    docs = doc_frame(at_scale, rows).repartitionByRange(5, F.desc("doc_id"))
+    with patch.object(line_dedup, "connect_members", side_effect=connect_members) as connect:
+        found = picked(dedup_lines(docs).collect(), "doc_id", "n_removed_lines")
+    assert connect.call_args.args[0].select("node").distinct().count() == 2
+    assert dict(found) == {1: 0, 2: 2, 3: 2, 4: 2, 5: 1}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(doc_frame(spark, [])).collect() == []
 
