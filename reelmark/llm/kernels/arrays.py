@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 # Work arrays take some fifty times the bytes of their text, and should fit the processor's cache.
 SLICE_BYTES = 1 << 19
+CACHE_LINE_BYTES = 64
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -21,15 +22,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def mix_in_place(values: np.ndarray) -> None:
-    """`mix` without a new array for every step."""
-    spare = np.empty_like(values)
+def mix_in_place(values: np.ndarray, spare: np.ndarray) -> None:
+    """`mix` without any new array. ``spare`` has the same shape and is overwritten."""
     for shift, multiplier in zip((30, 27), MULTIPLIERS):
         values ^= np.right_shift(values, shift, out=spare)
         values *= multiplier
     values ^= np.right_shift(values, 31, out=spare)
 
 
+def work_array(size: int, dtype: type) -> np.ndarray:
+    """An empty array that starts on a cache line, where vector instructions are fastest."""
+    n_bytes = size * np.dtype(dtype).itemsize
+    room = np.empty(n_bytes + CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES :][:n_bytes].view(dtype)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -63,13 +70,19 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, and the offsets of the texts in them."""
+    data, offsets = shared_bytes(texts)
+    return data.to_pybytes(), offsets
+
+
+def shared_bytes(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """`raw_bytes` without a copy."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: bytes | pa.Buffer | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `raw_bytes`."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

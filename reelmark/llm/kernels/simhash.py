@@ -5,7 +5,7 @@ independent SimHashes which of those are worth an edit distance.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,11 @@ from reelmark.llm.kernels.arrays import (
     mix,
     mix_in_place,
     offsets_of,
-    raw_bytes,
+    shared_bytes,
     slices,
     spread,
     sums,
+    work_array,
 )
 from reelmark.llm.kernels.edits import EditCheck, is_similar
 from reelmark.llm.kernels.graphs import join_groups
@@ -37,8 +38,11 @@ SIMHASHES = [f"simhash_{number}" for number in range(4)]
 # lines share most of theirs.
 WIDTH_FROM_LENGTH = {1: 3, 24: 4, 80: 5, 400: 6, 1_500: 8}
 
-# The votes of n-grams are added within 64-bit words: those of three in two bits, of a block in
-# four, and of a tally in eight. So many blocks fit the processor's cache.
+# The hashes of so many n-grams fit the processor's cache.
+GRAMS_AT_ONCE = 1 << 14
+
+# The votes of n-grams are added within 64-bit words: those of a block in four bits, and of a tally
+# in eight. So many blocks fit the processor's cache.
 GRAMS_PER_BLOCK = 15
 BLOCKS_PER_TALLY = 17
 BLOCKS_AT_ONCE = 4_096
@@ -78,38 +82,43 @@ def normalise(lines: pa.Array) -> pa.Array:
 
 
 def pack_entries(
-    sketches: Iterator[pa.RecordBatch], bands: Sequence[str], skipped: np.ndarray, n_shards: int
+    sketches: Iterator[pa.RecordBatch], bands: Sequence[str], crowded: np.ndarray, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """From each batch, one ``parcel`` of entries for each ``shard`` of the band values."""
+    """From each batch, one ``parcel`` of entries for each ``shard`` of the band values.
+
+    The entries of a ``crowded`` value would overload its shard, and are dealt by node instead.
+    """
     for batch in filter(len, sketches):
         own = np.empty(len(batch), ENTRY)
         for name in ("node", *SIMHASHES):
             own[name] = batch[name].to_numpy()
         values = np.concatenate([batch[name].to_numpy() for name in bands])
-        # Narrow keys are sorted by counting. The skipped values get the last key.
-        keys = (values.view(np.uint32) % n_shards).astype(np.min_scalar_type(n_shards))
-        keys[np.isin(values, skipped)] = n_shards
-        counts = np.bincount(keys)[:n_shards]
-        sent, shards = np.argsort(keys, kind="stable")[: counts.sum()], np.flatnonzero(counts)
+        keys, in_crowds = values.astype(np.uint32), np.flatnonzero(np.isin(values, crowded))
+        keys[in_crowds] = own["node"][in_crowds % len(batch)]
+        # Narrow keys are sorted by counting.
+        keys = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+        counts = np.bincount(keys)
+        sent, shards = np.argsort(keys, kind="stable"), np.flatnonzero(counts)
         entries = own.take(np.tile(np.arange(len(batch)), len(bands)).take(sent))
         entries["band"] = values.take(sent)
-        parcels = binary_array(entries.tobytes(), offsets_of(counts[shards] * ENTRY.itemsize))
+        parcels = binary_array(entries.view(np.uint8), offsets_of(counts[shards] * ENTRY.itemsize))
         yield pa.record_batch({"shard": shards, "parcel": parcels.cast(pa.binary())})
 
 
-def pick_bands(bands: Sequence[pa.Array], wanted: np.ndarray) -> pa.Array:
-    """For each sketch, a list of the values of its ``bands`` that are ``wanted``."""
-    values = np.column_stack(bands)
-    is_wanted = np.isin(values, wanted)
-    offsets = offsets_of(is_wanted.sum(axis=1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values[is_wanted])
+def cluster_parcels(parcels: pa.Table, crowded: np.ndarray, max_bits: int) -> pa.Table:
+    """`cluster_tile` for the entries in the parcels of one shard.
 
-
-def cluster_parcels(parcels: pa.Table, max_bits: int) -> pa.Table:
-    """`cluster_tile` for the entries in the parcels of one shard."""
-    entries = np.frombuffer(raw_bytes(parcels["parcel"].combine_chunks())[0], ENTRY)
-    found = cluster_tile(*(entries[name] for name in ENTRY.names), max_bits=max_bits)
-    return pa.table([*found], ["node", "root"])
+    Those of ``crowded`` values come back as they are, in the ``crowd`` of a row without a node.
+    """
+    entries = np.frombuffer(shared_bytes(parcels["parcel"].combine_chunks())[0], ENTRY)
+    order, values, sizes = _sort_into_runs(entries["band"])
+    is_crowded = np.isin(values, crowded)
+    is_met = (sizes > 1) & ~is_crowded
+    crowd, met = (entries.take(order.compress(own.repeat(sizes))) for own in (is_crowded, is_met))
+    found = _cluster_runs(met["node"], [met[name] for name in SIMHASHES], sizes[is_met], max_bits)
+    crowd = pa.StructArray.from_arrays([crowd[name].copy() for name in ENTRY.names], ENTRY.names)
+    left = pa.table({"crowd": pa.ListArray.from_arrays([0, len(crowd)], crowd)})
+    return pa.concat_tables([pa.table([*found], ["node", "root"]), left], promote_options="default")
 
 
 def cluster_tile(
@@ -117,22 +126,7 @@ def cluster_tile(
 ) -> tuple:
     """The nodes that share a band with a near sketch, each with the root of its chain of such."""
     order, _, sizes = _sort_into_runs(bands)
-    met, sizes = _once_per_run(order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1], nodes)
-    bits = np.stack([own[met] for own in simhashes]).view(np.uint64)
-
-    groups = np.arange(len(met))
-    links = [np.zeros((2, 0), np.int64), *_near_pairs_of_small_runs(bits, sizes, max_bits)]
-    join_groups(groups, *np.hstack(links))
-    for run in _large_runs(sizes):
-        own = np.arange(run.stop - run.start)
-        for pairs in _near_pairs(bits[:, run], max_bits, own):
-            join_groups(own, *pairs)
-        groups[run] = run.start + own
-
-    used = np.flatnonzero(np.bincount(groups)[groups] > 1)
-    nodes, roots = nodes[met[used]], np.full(len(met), np.iinfo(np.int64).max)
-    np.minimum.at(roots, groups[used], nodes)
-    return nodes, roots[groups[used]]
+    return _cluster_runs(nodes[order], [own[order] for own in simhashes], sizes, max_bits)
 
 
 def verify_tile(
@@ -163,6 +157,28 @@ def verify_tile(
     return nodes[nodes != roots], roots[nodes != roots]
 
 
+def _cluster_runs(
+    nodes: np.ndarray, simhashes: Sequence[np.ndarray], sizes: np.ndarray, max_bits: int
+) -> tuple:
+    """`cluster_tile` for entries that lie band by band, in runs of the given ``sizes``."""
+    met, sizes = _once_per_run(nodes, sizes)
+    bits = np.stack(simhashes).take(met, 1).view(np.uint64)
+
+    groups = np.arange(len(met))
+    links = [np.zeros((2, 0), np.int64), *_near_pairs_of_small_runs(bits, sizes, max_bits)]
+    join_groups(groups, *np.hstack(links))
+    for run in _large_runs(sizes):
+        own = np.arange(run.stop - run.start)
+        for pairs in _near_pairs(bits[:, run], max_bits, own):
+            join_groups(own, *pairs)
+        groups[run] = run.start + own
+
+    used = np.flatnonzero(np.bincount(groups)[groups] > 1)
+    nodes, roots = nodes[met[used]], np.full(len(met), np.iinfo(np.int64).max)
+    np.minimum.at(roots, groups[used], nodes)
+    return nodes, roots[groups[used]]
+
+
 def _sketch_slice(texts: pa.Array, min_percent: int, seen: set[tuple[int, int]]) -> pa.Array:
     """`sketch_lines` for texts that follow the lines in ``seen``, to which theirs are added."""
     lines = pc.split_pattern(texts, "\n")
@@ -177,11 +193,13 @@ def _sketch_slice(texts: pa.Array, min_percent: int, seen: set[tuple[int, int]])
     own, last = np.searchsorted(starts, [lengths, 100 * lengths // max(min_percent, 1)], "right")
     owners, steps = spread((np.maximum(last - own, 0) * is_new + 1) * (lengths > 0))
     widths, is_sketched = widths[own[owners] - 1 + steps], is_new[owners]
-    sketched, widths = owners[is_sketched], widths[is_sketched]
+    rows = np.flatnonzero(is_sketched)[np.argsort(widths[is_sketched], kind="stable")]
+    sketched, widths, places = owners[rows], widths[rows], np.zeros(len(owners), np.int64)
+    places[rows] = np.arange(len(rows))
     simhashes, bands = _sketch_grams(*_distinct_grams(forms.take(sketched), widths))
     names = ["sketch", *SIMHASHES, *BANDS]
     sketches = pa.record_batch([digests[sketched] + widths, *simhashes, *bands], names)
-    sketches = sketches.take(pa.array(np.cumsum(is_sketched) - 1, mask=~is_sketched))
+    sketches = sketches.take(pa.array(places, mask=~is_sketched))
     offsets = lines.offsets.to_numpy()
     numbers = spread(np.diff(offsets))[1]
     fields = pa.StructArray.from_arrays(
@@ -205,61 +223,90 @@ def _digests(words: Words) -> list[np.ndarray]:
 def _distinct_grams(lines: pa.Array, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each line's n-grams, and how many it has. Spaces pad both ends.
 
-    Each counts once per line, or common words would make all long lines look alike.
+    Each counts once per line, or common words would make all long lines look alike. The lines come
+    sorted by their ``widths``.
     """
-    runs = [np.zeros(0, np.uint32)] * (len(lines) + 1)
-    for width in np.unique(widths).tolist():
-        rows, margin = np.flatnonzero(widths == width), " " * (width - 1)
-        padded = [margin + line for line in lines.take(rows).to_pylist()]
-        signs = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), "<u4")
-        hashes = hash_windows(signs.astype(np.uint64), width)
-        mix_in_place(hashes)
-        hashes = (hashes >> 32).astype(np.uint32)
-        bounds = pairwise(accumulate(map(len, padded), initial=0))
-        # Many short sorts take far fewer steps than one long one.
-        for row, (start, stop) in zip(rows.tolist(), bounds):
-            runs[row] = hashes[start:stop]
-            runs[row].sort()
-    grams, offsets = np.concatenate(runs), offsets_of([*map(len, runs)])[:-1]
+    offsets = offsets_of(pc.utf8_length(lines).to_numpy() + widths - 1)
+    grams = np.empty(offsets[-1], np.uint32)
+    for first, last in pairwise([*np.flatnonzero(_is_first(widths)).tolist(), len(lines)]):
+        margin = " " * (widths[first] - 1)
+        joined = pc.binary_join(pa.ListArray.from_arrays([first, last], lines), margin)[0].as_py()
+        signs = np.frombuffer(f"{margin}{joined}{margin}".encode("utf-32-le"), "<u4")
+        grams[offsets[first] : offsets[last]] = _hash_grams(signs, widths[first])
+    # Many short sorts take far fewer steps than one long one.
+    for start, stop in pairwise(offsets.tolist()):
+        grams[start:stop].sort()
     is_first = _is_first(grams)
     is_first[offsets[:-1]] = True
-    kept = np.flatnonzero(is_first)
-    return grams[kept].astype(np.uint64) << 32, np.diff(np.searchsorted(kept, offsets))
+    counts = np.diff(offsets - np.searchsorted(np.flatnonzero(~is_first), offsets))
+    return np.left_shift(grams[is_first], 32, dtype=np.uint64), counts
+
+
+def _hash_grams(signs: np.ndarray, width: int) -> np.ndarray:
+    """A 32-bit hash of ``width`` characters from every place that has so many left."""
+    hashes = np.empty(len(signs) - width + 1, np.uint32)
+    spare = work_array(GRAMS_AT_ONCE, np.uint64)
+    for start in range(0, len(hashes), GRAMS_AT_ONCE):
+        stop = start + GRAMS_AT_ONCE
+        own = hash_windows(signs[start : stop + width - 1].astype(np.uint64), width)
+        mix_in_place(own, spare[: len(own)])
+        hashes[start:stop] = np.right_shift(own, 32, out=own)
+    return hashes
 
 
 def _sketch_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The SimHashes and the bands of each run of n-grams.
 
     Runs are cut into blocks, the columns of a matrix, so that most of the work is on whole rows.
-    The last block of a run is filled up with repeats, which have no vote.
+    The last block of a run has gaps, which have no vote and never hold the only minimum. All parts
+    use the same two work arrays, which so stay in the processor's cache.
     """
     offsets, n_blocks = offsets_of(counts), -(-counts // GRAMS_PER_BLOCK)
     owners, places = spread(n_blocks)
-    firsts, lasts = offsets[owners] + GRAMS_PER_BLOCK * places, offsets[owners + 1] - 1
-    # Multiplying by an odd number permutes the odd numbers.
-    factors = mix(np.arange(1, N_BANDS * MINIMA_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
+    firsts = offsets[owners] + GRAMS_PER_BLOCK * places
+    n_gaps = np.maximum(firsts + GRAMS_PER_BLOCK - offsets[owners + 1], 0)
+    factors, rows = _factor_steps(), np.arange(GRAMS_PER_BLOCK)[:, None]
     votes = np.empty((len(SIMHASHES), 4, len(owners)), np.uint64)
     minima = np.full((len(factors), len(counts)), np.iinfo(np.uint32).max, np.uint32)
+    work = [work_array(GRAMS_PER_BLOCK * BLOCKS_AT_ONCE, np.uint64) for _ in range(2)]
     for start in range(0, len(owners), BLOCKS_AT_ONCE):
         part = slice(start, start + BLOCKS_AT_ONCE)
-        wanted = firsts[part] + np.arange(GRAMS_PER_BLOCK)[:, None]
-        blocks = grams.take(np.minimum(wanted, lasts[part]))
-        voting = (wanted <= lasts[part]) * LOW_OF_TWO
+        size = GRAMS_PER_BLOCK * len(owners[part])
+        blocks, spare = (own[:size].reshape(GRAMS_PER_BLOCK, -1) for own in work)
+        grams.take(np.add(firsts[part], rows, out=spare.view(np.int64)), out=blocks, mode="clip")
+        columns, from_end = spread(n_gaps[part])
+        gaps = (GRAMS_PER_BLOCK - 1 - from_end) * blocks.shape[1] + columns
         for own in votes:
             blocks += GOLDEN
-            mix_in_place(blocks)
-            own[:, part] = _block_votes(blocks, voting)
-        values = blocks.astype(np.uint32).T.ravel() | 1
+            mix_in_place(blocks, spare)
+            blocks.ravel()[gaps] = 0
+            own[:, part] = _block_votes(blocks, spare)
+        blocks.ravel()[gaps] = blocks[0, columns]
+        values = spare.ravel().view(np.uint32)[:size]
+        values.reshape(-1, GRAMS_PER_BLOCK)[:] = blocks.T
+        values |= 1
         heads = GRAMS_PER_BLOCK * np.flatnonzero(_is_first(owners[part]))
-        runs, permuted = minima[:, owners[start] :][:, : len(heads)], np.empty_like(values)
+        runs = minima[:, owners[start] :][:, : len(heads)]
         # The first run may have begun in the part before.
         carried = runs[:, 0].copy()
-        for factor, own in zip(factors | 1, runs):
-            np.minimum.reduceat(np.multiply(values, factor, out=permuted), heads, out=own)
+        for factor, own in zip(factors, runs):
+            values *= factor
+            np.minimum.reduceat(values, heads, out=own)
         runs[:, 0] = np.minimum(runs[:, 0], carried)
     return _majority_bits(votes, n_blocks, counts, grams[offsets[:-1]]), _bands(minima)
 
 
+def _factor_steps() -> np.ndarray:
+    """What to multiply by to get from one permutation of the MinHash to the next.
+
+    Multiplying by an odd number permutes the odd 32-bit numbers, and can be undone.
+    """
+    seeds = np.arange(1, N_BANDS * MINIMA_PER_BAND + 1, dtype=np.uint64)
+    factors = mix(seeds).astype(np.uint32) | 1
+    inverses = factors[:-1] ** np.uint32((1 << 31) - 1)
+    return np.append(factors[0], factors[1:] * inverses)
+
+
 def _bands(minima: np.ndarray) -> np.ndarray:
     bands = np.arange(N_BANDS, dtype=np.uint64)[:, None]
     for own in np.split(minima, MINIMA_PER_BAND):
@@ -281,20 +328,17 @@ def _sort_into_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return placed & 0xFFFFFFFF, placed[starts] >> 32, np.diff(starts, append=len(keys))
 
 
-def _once_per_run(
-    rows: np.ndarray, sizes: np.ndarray, nodes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ``rows`` without repeats of their nodes, and the sizes that are left.
+def _once_per_run(nodes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that repeat no node of their run, and the sizes that are left.
 
     Repeats would look like near copies. Sorting by a hash brings them together; one that a
     collision hides costs an edit check and changes no link.
     """
     owners = np.repeat(np.arange(len(sizes)), sizes)
-    own = nodes[rows]
-    order = _sort_into_runs(mix(own.view(np.uint64) * GOLDEN + owners.view(np.uint64)) >> 33)[0]
-    is_kept = np.empty(len(rows), bool)
-    is_kept[order] = _is_first(own[order]) | _is_first(owners[order])
-    return rows[is_kept], np.bincount(owners[is_kept])
+    order = _sort_into_runs(mix(nodes.view(np.uint64) * GOLDEN + owners.view(np.uint64)) >> 33)[0]
+    is_kept = np.empty(len(nodes), bool)
+    is_kept[order] = _is_first(nodes.take(order)) | _is_first(owners[order])
+    return np.flatnonzero(is_kept), np.bincount(owners[is_kept])
 
 
 def _large_runs(sizes: np.ndarray) -> Iterator[slice]:
@@ -304,8 +348,9 @@ def _large_runs(sizes: np.ndarray) -> Iterator[slice]:
 
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The number of differing bits. The first axis runs over the SimHashes of a sketch."""
-    counts = (np.bitwise_count(own ^ other) for own, other in zip(first, second))
-    return sum(counts, np.uint16(0))
+    counts = [np.bitwise_count(own ^ other) for own, other in zip(first, second)]
+    # Three of the four counts still fit a byte.
+    return np.add(sum(counts[2:], counts[1]), counts[0], dtype=np.uint16)
 
 
 def _near_pairs_of_small_runs(
@@ -378,12 +423,47 @@ def _nearest_first(
                 break
 
 
-def _block_votes(blocks: np.ndarray, voting: np.ndarray) -> np.ndarray:
-    """Four words for each block. Word i counts its votes for bit i, bit i + 4 and so on."""
-    thirds = (np.split(own & voting, 3) for own in (blocks, blocks >> 1))
-    twos = [first + second + third for first, second, third in thirds]
-    twos += [own >> 2 for own in twos]
-    return np.stack([(own & LOW_OF_FOUR).sum(axis=0) for own in twos])
+def _block_votes(blocks: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Four words for each block. Word i counts its votes for bit i, bit i + 4 and so on.
+
+    The rows are added up into the four binary digits of every count, which then move together.
+    The result lies in ``spare``.
+    """
+    ones, twos, free = spare[:5], spare[5:10], spare[10:]
+    np.bitwise_xor(blocks[:5], blocks[5:10], out=ones)
+    np.bitwise_and(blocks[:5], blocks[5:10], out=twos)
+    twos |= np.bitwise_and(ones, blocks[10:], out=free)
+    ones ^= blocks[10:]
+    due = list(ones)
+    for digit, more in zip(free, (twos, (), (), ())):
+        digit[:] = due[0]
+        due = [*(_add_bits(digit, *pair) for pair in zip(due[1::2], due[2::2])), *more]
+    _swap_bits(free[0:4:2], free[1:4:2], 1, LOW_OF_TWO, ones[:2])
+    _swap_bits(free[0:2], free[2:4], 2, LOW_OF_FOUR, ones[:2])
+    return free[:4]
+
+
+def _add_bits(digit: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Add two rows to ``digit``, bit by bit, and return the carries. Both rows are overwritten."""
+    first ^= digit
+    second ^= digit
+    digit ^= first
+    digit ^= second
+    first |= second
+    first ^= digit
+    return first
+
+
+def _swap_bits(
+    first: np.ndarray, second: np.ndarray, shift: int, mask: np.uint64, spare: np.ndarray
+) -> None:
+    """Swap the bits of ``second`` in ``mask`` for those of ``first`` that lie ``shift`` higher."""
+    np.right_shift(first, shift, out=spare)
+    spare ^= second
+    spare &= mask
+    second ^= spare
+    spare <<= shift
+    first ^= spare
 
 
 def _majority_bits(

@@ -23,7 +23,6 @@ from reelmark.llm.kernels.simhash import (
     cluster_tile,
     normalise,
     pack_entries,
-    pick_bands,
     sketch_lines,
     verify_tile,
 )
@@ -31,6 +30,7 @@ from reelmark.llm.tasks import map_slices
 from reelmark.llm.tiles import LINKS, connect_members
 from reelmark.operators.components import connected_components
 from reelmark.operators.joins import bulky_join, lookup_join
+from reelmark.session import core_count
 from reelmark.sources.scratch import (
     materialize,
     materialize_and_release,
@@ -47,6 +47,8 @@ LAST_RANK = (1 << 63) - 1
 LINE_FIELDS = ["line_no: int", "step: int", *(f"{name}: long" for name in FORM)]
 SKETCH_FIELDS = [*(f"{name}: long" for name in SIMHASHES), *(f"{name}: int" for name in BANDS)]
 SKETCHES = f"array<struct<{', '.join([*LINE_FIELDS, 'sketch: long', *SKETCH_FIELDS])}>>"
+ENTRY_FIELDS = ["node: long", "band: int", *(f"{name}: long" for name in SIMHASHES)]
+LINKS_AND_CROWD = f"{LINKS}, crowd array<struct<{', '.join(ENTRY_FIELDS)}>>"
 
 # Within so much text, equal lines are sketched only once.
 REMEMBERED_BYTES = 32 << 20
@@ -54,6 +56,9 @@ REMEMBERED_BYTES = 32 << 20
 # Bands travel in parcels to shards of about this size, because a row for each is slow to shuffle.
 ENTRIES_PER_SHARD = 250_000
 
+# Starting a Python task costs about as much as the work on a shard, so a task takes several.
+SHARDS_PER_TASK = 4
+
 # A band with more sketches than a chunk is spread over tiles instead. A sample of about so many
 # sketches per chunk finds the largest; any other is compared just as fully within its shard.
 SAMPLE_PER_CHUNK = 64
@@ -179,32 +184,32 @@ def _near_sketches(sketches: DataFrame, max_bits: int) -> DataFrame:
     """Rows (sketch, bucket) such that every two near sketches with a common band share a bucket."""
     n_sketches = sketches.count()
     n_passes = min(n_sketches * len(BANDS) // ENTRIES_PER_PASS + 1, MAX_PASSES)
-    crowded = _crowded_bands(sketches)
+    spark, crowded = sketches.sparkSession, np.int32(_crowded_bands(sketches))
     named = sketches.withColumnRenamed("sketch", "node")
 
     def search(bands: list[str]) -> DataFrame:
         n_shards = n_sketches * len(bands) // ENTRIES_PER_SHARD + 1
-        deal = partial(pack_entries, bands=bands, skipped=np.int64(crowded), n_shards=n_shards)
-        entries = named.select("node", *bands, *SIMHASHES)
-        shards = entries.mapInArrow(deal, "shard long, parcel binary").groupBy("shard")
-        members = shards.applyInArrow(lambda parcels: cluster_parcels(parcels, max_bits), LINKS)
+        n_tasks = max(n_shards // SHARDS_PER_TASK, min(n_shards, core_count(spark)))
+        deal = partial(pack_entries, bands=bands, crowded=crowded, n_shards=n_shards)
+        entries = named.select("node", *bands, *SIMHASHES).coalesce(n_tasks)
+        dealt = entries.mapInArrow(deal, "shard long, parcel binary").repartition(n_tasks, "shard")
+        members = dealt.groupBy("shard").applyInArrow(
+            lambda parcels: cluster_parcels(parcels, crowded, max_bits), LINKS_AND_CROWD
+        )
         return materialize_hashes(members, "near-sketches")
 
     def search_crowds() -> DataFrame:
-        # The other bands have been searched in their shards, and need not become rows.
-        wanted = np.int32(crowded)
-        in_crowds = F.arrow_udf(lambda bands: pick_bands(bands.flatten(), wanted), "array<int>")
-        band = F.explode(in_crowds(F.struct(*BANDS))).alias("band")
-        entries = named.select("node", band, *SIMHASHES).distinct()
+        entries = searched.select(F.inline("crowd")).distinct()
         crowds = materialize(entries, "crowded-bands")
         dealt = crowds.withColumn("bucket", F.col("band").cast("long"))
         cluster = partial(cluster_tile, max_bits=max_bits)
         return connect_members(dealt, F.lit(1 / FINGERPRINTS_PER_CHUNK), cluster, entries.columns)
 
-    found = [search(BANDS[turn::n_passes]) for turn in range(n_passes)]
-    if crowded:
-        found.append(materialize_and_tidy(named.sparkSession, search_crowds, "near-sketches"))
-    return reduce(DataFrame.union, found).toDF("sketch", "bucket")
+    searched = reduce(DataFrame.union, [search(BANDS[turn::n_passes]) for turn in range(n_passes)])
+    found = searched.where("node IS NOT NULL").select("node", "root")
+    if len(crowded):
+        found = found.union(materialize_and_tidy(spark, search_crowds, "near-sketches"))
+    return found.toDF("sketch", "bucket")
 
 
 def _crowded_bands(sketches: DataFrame) -> list[int]:

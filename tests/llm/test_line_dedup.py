@@ -148,6 +148,44 @@ def test_one_crowded_band_does_not_turn_all_bands_into_rows(spark):
     assert n_rows == n_members > 1 and not re.search("Join|Filter", after_exploding)
 
 
+def test_crowded_bands_are_gathered_without_another_scan_of_the_sketches(spark):
+    lines = [with_changed_words(prose(40, 1), 1, seed) for seed in range(10)]
+    sketches, stored = line_dedup._sketches(doc_frame(spark, list(enumerate(lines))), 80), {}
+    bands = [band for row in sketches.select(simhash.BANDS).collect() for band in row]
+
+    def note_table(frame, label):
+        stored[label] = set(frame.inputFiles()), frame.count()
+        return scratch.materialize(frame, label)
+
+    expected = set(line_dedup._near_sketches(sketches, 88).collect())
+    with patch.multiple(
+        line_dedup, _crowded_bands=lambda _: bands, materialize=note_table, ENTRIES_PER_PASS=200
+    ):
+        assert set(line_dedup._near_sketches(sketches, 88).collect()) == expected
+    read, n_rows = stored["crowded-bands"]
+    assert expected and n_rows == len(bands)
+    assert read and read.isdisjoint(sketches.inputFiles())
+
+
+def test_a_crowded_band_is_spread_over_all_shards_and_comes_back_whole():
+    nodes, crowded = mix(np.arange(4_000, dtype=np.uint64)).view(np.int64), np.int32([-7])
+    columns = {name: nodes for name in ("node", *simhash.SIMHASHES)}
+    batch = pa.record_batch({**columns, "band_0": crowded.repeat(len(nodes))})
+    parcels = pa.Table.from_batches(simhash.pack_entries([batch], ["band_0"], crowded, 8))
+    shards = [parcels.slice(number, 1) for number in range(8)]
+    found = pa.concat_tables(simhash.cluster_parcels(shard, crowded, 88) for shard in shards)
+    crowds = found["crowd"].to_pylist()
+    assert found["node"].null_count == len(found) and max(map(len, crowds)) < 600
+    assert sorted(entry["node"] for crowd in crowds for entry in crowd) == sorted(nodes.tolist())
+
+
+def test_a_line_has_the_same_sketches_alone_and_among_lines_of_other_lengths():
+    texts = [prose(400, 1), "é字", None, prose(12, 2), "--", prose(3, 3), prose(70, 4), "a"]
+    alone = [simhash.sketch_lines(pa.array([text], pa.string()), 80)[0].as_py() for text in texts]
+    with patch.multiple(simhash, GRAMS_AT_ONCE=50, BLOCKS_AT_ONCE=7):
+        assert simhash.sketch_lines(pa.array(texts), 80).to_pylist() == alone
+
+
 def test_one_pass_over_the_texts_gives_digests_and_sketches(spark):
     n_texts, map_slices = spark.sparkContext.accumulator(0), line_dedup.map_slices
 
